@@ -4,8 +4,11 @@ A string gives its decoded contents, a boolean ``true`` or ``false``, a number i
 and an object or array compact JSON. A missing path or JSON null gives null. So does any document that
 is not one well-formed object: cut off, single-quoted or followed by other text.
 
-Paths such as ``status.person.name`` lead through objects only. To open JSON that is stored inside a
-string, read that value first and then read from the new column.
+Paths such as ``status.person.name`` lead through objects only, and names are case-sensitive. To open
+JSON that is stored inside a string, read that value first and then read from the new column.
+
+The work is done by ``json_tuple``. Where it is too lenient or respells a value, a cheap test picks out
+the few rows concerned, and only those are parsed again.
 """
 
 from __future__ import annotations
@@ -18,14 +21,11 @@ from pyspark.sql import DataFrame
 from tallyhouse.plans.reuse import with_columns_once
 from tallyhouse.quoting import identifier, literal
 
-_STRICT = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false')"
-
-# Spark respells some numbers (1.50 as 1.5, -0 as 0). To keep them they are turned into strings that
-# start with a mark of Unicode noncharacters, and turned back once the value has been extracted.
+# Unicode noncharacters, which are reserved for a program's internal use.
 _MARK = "\ufdd0\ufdd1"
-_UP_TO_RESPELLED_NUMBER = (
-    r'\G((?:"(?:[^"\\]++|\\.)*+"|[^"0-9-]++|(?!-0)-?[0-9]++(?![.eE]))*+)(-?[0-9][0-9.eE+-]*+)'
-)
+
+_NO_APOSTROPHE_OR_CONTROL = r"\A[^'\x00-\x1f]*+\z"
+_UP_TO_RESPELLED_NUMBER = r'\G((?:"(?:[^"\\]++|\\.)*+"|[^"0-9-]++|(?!-0)-?[0-9]++(?![.eE]))*+)(-?[0-9][0-9.eE+-]*+)'
 _MARKED_NUMBER = f'"{_MARK}([^"]*)"'
 
 
@@ -33,26 +33,24 @@ def with_json_values(rows: DataFrame, column: str, paths: Mapping[str, str], *,
     """Add one text column per entry of ``paths``, which maps column names to dotted paths.
 
     With ``scalars``, objects and arrays give null, while a string that merely looks like one is kept.
-    One strict parse validates a document and yields all its top-level members.
     """
     for path in paths.values():
         if not re.fullmatch(r"[^.\[\]'?*]+(\.[^.\[\]'?*]+)*", path):
             raise ValueError(f"{path!r} is not a dotted path of member names")
     document = identifier(column)
-    members = dict.fromkeys(path.partition(".")[0] for path in paths.values())
-    schema = f"ARRAY<STRUCT<{', '.join(f'{identifier(member)}: STRING' for member in members)}>>"
+    tops = {f"_top{place}": path for place, path in enumerate(paths.values())}
+    members = ", ".join(literal(path.partition(".")[0]) for path in tops.values())
+    parsed = rows.selectExpr("*", f"json_tuple({_sealed(document)}, '{_MARK}', {members}) AS (_seal, {', '.join(tops)})")
 
-    # As the first of two array elements, a document cannot hide trailing text from the parser.
-    parsed = rows.selectExpr("*", f"from_json('[' || {document} || ',null]', {literal(schema)}, {_STRICT}) AS _parsed")
-    drafts = {f"_draft{place}": path for place, path in enumerate(paths.values())}
-    drafted = parsed.selectExpr("*", *(f"{_draft(document, path)} AS {draft}" for draft, path in drafts.items()))
-    values = {name: _value(column, drafts[draft], draft, scalars) for name, draft in zip(paths, drafts)}
-    return with_columns_once(drafted, values).drop("_parsed", *drafts)
+    drafts = {f"{top}_draft": _draft(document, path, top) for top, path in tops.items()}
+    drafted = parsed.selectExpr("*", *(f"{sql} AS {draft}" for draft, sql in drafts.items()))
+    values = {name: _value(document, path, draft, scalars) for (name, path), draft in zip(paths.items(), drafts)}
+    return with_columns_once(drafted, values).drop("_seal", *tops, *drafts)
 
 
-def is_json_string(column: str, path: str) -> str:
-    """SQL for whether the value at a path is a JSON string. It parses the document again."""
-    return f"""startswith({_json_at(identifier(column), path)}, '"')"""
+def is_json_string(document: str, path: str) -> str:
+    """SQL for whether the SQL expression ``document`` holds a JSON string at a path. It parses again."""
+    return f"""startswith({_json_at(document, path)}, '"')"""
 
 
 def _json_at(document: str, path: str) -> str:
@@ -60,26 +58,37 @@ def _json_at(document: str, path: str) -> str:
     return f"get_json_object('[' || {document} || ']', {literal('$[*].' + path)})"
 
 
-def _draft(document: str, path: str) -> str:
-    """The value as Spark spells it."""
-    member, _, deeper = path.partition(".")
-    top = f"IF(size(_parsed) = 2 AND _parsed[1] IS NULL, _parsed[0].{identifier(member)}, NULL)"
-    if not deeper:
-        return top
-    return f"IF(startswith({top}, '{{'), get_json_object({document}, {literal('$.' + path)}), NULL)"
+def _sealed(document: str) -> str:
+    """The document with an extra last member, which the parser reaches only if no text trails the object.
 
+    Documents that may hold single quotes or raw control characters must also pass a strict parser.
+    """
+    trimmed = rf"trim(TRAILING ' \t\r\n' FROM {document})"
+    body = f"IF(endswith({document}, '}}'), {document}, {trimmed})"
+    strict = f"{document} RLIKE {literal(_NO_APOSTROPHE_OR_CONTROL)} OR try_parse_json({document}) IS NOT NULL"
+    unclosed = f"CAST(substring(CAST({body} AS BINARY), 1, octet_length({body}) - 1) AS STRING)"
+    return f"""IF(endswith({body}, '}}') AND ({strict}), {unclosed} || ',"{_MARK}":1}}', NULL)"""
 
-def _value(column: str, path: str, draft: str, scalars: bool) -> str:
-    """The draft, read again in the rare cases where it may hide the value's kind or spelling."""
-    document = identifier(column)
-    is_container = f"left({draft}, 1) IN ('{{', '[') AND NOT {is_json_string(column, path)}"
-    maybe_respelled = f"""contains({draft}, '.') OR contains({draft}, 'Infinity') OR contains({draft}, r'\\uD')
-        OR (contains({draft}, '0') AND contains({document}, '-0'))"""
 
+def _draft(document: str, path: str, top: str) -> str:
+    """The value as Spark spells it, given the top-level member on its path."""
+    if "." not in path:
+        return f"IF(_seal IS NULL, NULL, {top})"
+    return f"IF(_seal IS NOT NULL AND startswith({top}, '{{'), get_json_object({document}, {literal('$.' + path)}), NULL)"
+
+
+def _value(document: str, path: str, draft: str, scalars: bool) -> str:
+    """The draft, read again where it may hide the value's kind or its spelling.
+
+    Spark writes 1.50 as 1.5 and -0 as 0, so such numbers cross the parser as marked strings.
+    """
+    nested = f"(startswith({draft}, '{{') OR startswith({draft}, '['))"
+    maybe_respelled = f"""contains({draft}, '.') OR contains({draft}, 'Infinity') OR contains({draft}, '\\\\uD')
+        OR (({draft} = '0' OR {nested}) AND contains({document}, '-0'))"""
     marked = f"""regexp_replace({document}, {literal(_UP_TO_RESPELLED_NUMBER)}, '$1"{_MARK}$2"')"""
-    unmarked = f"regexp_replace({_json_at(marked, path)}, {literal(_MARKED_NUMBER)}, '$1')"
-    as_written = f"IF({is_json_string(column, path)}, {draft}, {unmarked})"
+    as_written = f"regexp_replace({_json_at(marked, path)}, {literal(_MARKED_NUMBER)}, '$1')"
     return f"""CASE
-        {f"WHEN {is_container} THEN NULL" if scalars else ""}
-        WHEN {maybe_respelled} THEN {as_written}
+        WHEN {draft} IS NULL THEN NULL
+        {f"WHEN {nested} AND NOT {is_json_string(document, path)} THEN NULL" if scalars else ""}
+        WHEN ({maybe_respelled}) AND NOT startswith({as_written}, '"') THEN {as_written}
         ELSE {draft} END"""

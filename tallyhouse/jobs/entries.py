@@ -31,9 +31,9 @@ ORGANIC_ROWS_SQL = f"""
 
 
 def with_attributes(entries: DataFrame, members: Mapping[str, str], *, scalars: bool = False) -> DataFrame:
-    """Replace ``entry_detail`` with members of its ``attribute``, an object or a string that holds one."""
-    opened = with_json_values(spread(entries), "entry_detail", {"_attribute": "attribute"})
-    return with_json_values(opened, "_attribute", members, scalars=scalars).drop("entry_detail", "_attribute")
+    """Add the ``attribute`` of ``entry_detail``, an object or a string that holds one, and members of it."""
+    opened = with_json_values(spread(entries), "entry_detail", {"attribute": "attribute"})
+    return with_json_values(opened, "attribute", members, scalars=scalars)
 
 
 def organic(entries: DataFrame, event_ids: Sequence[str] = TRACKED_CONTROLS) -> DataFrame:
@@ -43,12 +43,12 @@ def organic(entries: DataFrame, event_ids: Sequence[str] = TRACKED_CONTROLS) ->
     by an integer or a string of digits. Entries with malformed JSON are not organic.
     """
     tracked = entries.where(F.col("entry_event_id").isin(*event_ids)).where("poi_id IS NOT NULL")
-    opened = with_json_values(spread(tracked), "entry_detail", {"_attribute": "attribute"})
+    named_by_string = is_json_string("attribute", "poi_id")
     return (
-        with_json_values(opened, "_attribute", {"_ad": "ad", "_poi": "poi_id"})
+        with_attributes(tracked, {"_ad": "ad", "_poi": "poi_id"})
         .where("coalesce(_ad, '') = '' AND try_cast(_poi AS BIGINT) = poi_id")
-        .where(rf"_poi RLIKE r'\A[0-9]+\z' OR NOT {is_json_string('_attribute', 'poi_id')}")
-        .drop("_attribute", "_ad", "_poi")
+        .where(rf"_poi RLIKE r'\A[0-9]+\z' OR NOT {named_by_string}")
+        .drop("attribute", "_ad", "_poi")
     )
 
 
@@ -96,7 +96,8 @@ WHERE e.user_id IS NOT NULL GROUP BY dt, poi_id
 def flatten_entry_attributes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every entry's ad marker, named merchant and slot, taken out of its JSON as text columns."""
     entries = read_table(spark, data_dir, "entry_events").select("log_id", "entry_detail")
-    return with_attributes(entries, {"ad_text": "ad", "poi_text": "poi_id", "slot_text": "slot"})
+    members = {"ad_text": "ad", "poi_text": "poi_id", "slot_text": "slot"}
+    return with_attributes(entries, members).select("log_id", *members)
 
 
 FLATTEN_ENTRY_ATTRIBUTES_SQL = f"""

@@ -6,18 +6,42 @@ the empty string are two departments.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
+from tallyhouse.operators.aggregates import summarize
 from tallyhouse.operators.frames import Frame, with_range_frames, with_row_frames
-from tallyhouse.operators.joins import with_group_totals
-from tallyhouse.operators.windows import cume_dist, percent_rank, running_sum, with_windows
+from tallyhouse.operators.joins import skew_join, with_group_totals
+from tallyhouse.operators.windows import partition_sum, percent_rank, running_sum, with_windows
+from tallyhouse.plans.reuse import materialize
 from tallyhouse.sources.warehouse import read_table
 
 
+def _pay_levels(staff: DataFrame, within: Sequence[str], figure: str) -> DataFrame:
+    """One row per distinct salary with a figure, given as SQL over ``n_through``, ``n_all`` and ``pay_through``.
+
+    Pay ties heavily, so these rows are few, and the staff usually need no shuffle to be joined to them.
+    """
+    levels = materialize(summarize(staff, [*within, "salary"], n="count(1)", pay="sum(salary)"))
+    accumulated = with_windows(
+        levels,
+        partition_by=within,
+        order_by=["salary"],
+        n_through=running_sum("n"),
+        n_all=partition_sum("n"),
+        pay_through=running_sum("pay"),
+    )
+    return materialize(accumulated.selectExpr(*within, "salary", figure))
+
+
 def salary_cumulative_share(spark: SparkSession, data_dir: str) -> DataFrame:
     """The share of staff who earn at most as much as each employee, company-wide and in the department."""
-    staff = with_windows(read_table(spark, data_dir, "salaries"), order_by=["salary"], share_all=cume_dist())
-    return with_windows(staff, partition_by=["dept"], order_by=["salary"], share_dept=cume_dist())
+    staff = read_table(spark, data_dir, "salaries")
+    company = _pay_levels(staff, [], "n_through / n_all AS share_all")
+    departments = _pay_levels(staff, ["dept"], "n_through / n_all AS share_dept")
+    with_company = skew_join(staff, company, ["salary"], nulls_match=True)
+    return skew_join(with_company, departments, ["dept", "salary"], nulls_match=True)
 
 
 SALARY_CUMULATIVE_SHARE_SQL = """
@@ -41,8 +65,10 @@ FROM salaries
 
 def salary_running_total(spark: SparkSession, data_dir: str) -> DataFrame:
     """The payroll accumulated from the lowest salary up to each employee's, beside the department's total."""
-    staff = with_windows(read_table(spark, data_dir, "salaries"), order_by=["salary"], running_total=running_sum("salary"))
-    return with_group_totals(staff, ["dept"], dept_total="sum(salary)")
+    staff = read_table(spark, data_dir, "salaries")
+    levels = _pay_levels(staff, [], "pay_through AS running_total")
+    totals = skew_join(with_group_totals(staff, ["dept"], dept_total="sum(salary)"), levels, ["salary"], nulls_match=True)
+    return totals.select(*staff.columns, "running_total", "dept_total")
 
 
 SALARY_RUNNING_TOTAL_SQL = """

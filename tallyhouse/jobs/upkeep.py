@@ -53,8 +53,7 @@ SELECT DISTINCT * FROM order_facts WHERE dt = '20171101' UNION ALL SELECT * FROM
 
 def winning_corrections(lines: DataFrame) -> DataFrame:
     """Per order id, the last well-formed line of the latest delivery that has one."""
-    checked = ORDER_FILE.check(lines.withColumnRenamed("line_text", LINE))
-    corrections = checked.where(F.col(VERDICT) == ACCEPTED).drop(LINE, VERDICT)
+    corrections = ORDER_FILE.check(lines).where(F.col(VERDICT) == ACCEPTED).drop(LINE, VERDICT)
     return latest_per_key(corrections, ["id"], newest_by=["batch_no", "line_id"])
 
 

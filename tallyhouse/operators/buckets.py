@@ -3,22 +3,24 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
+from tallyhouse.operators.aggregates import summarize
 from tallyhouse.plans.sizing import fits_one_task, split_count
 from tallyhouse.quoting import table_identifier
 from tallyhouse.sources.catalog import describe_table
 from tallyhouse.sources.formats import read_files
 
-# A bucket may be this many times the mean bucket, or a scan split, before one task is too few for it.
-MAX_BUCKET_LOAD = 4
+# One task is too few for a bucket with this many times the mean bucket's rows, or a scan split's bytes.
+MAX_BUCKET_LOAD = 2
 
-_BUCKET_OF_FILE = "CAST(substring_index(substring_index(_metadata.file_name, '.', 1), '_', -1) AS INT)"
+
+def _bucket_of(file_name: str) -> str:
+    return f"CAST(substring_index(substring_index({file_name}, '.', 1), '_', -1) AS INT) AS bucket_no"
 
 
 def with_bucket_no(table: DataFrame) -> DataFrame:
     """Add ``bucket_no``, the bucket of the file that holds the row, to a scan of a bucketed table."""
-    return table.selectExpr("*", f"{_BUCKET_OF_FILE} AS bucket_no")
+    return table.selectExpr("*", _bucket_of("_metadata.file_name"))
 
 
 def read_buckets(spark: SparkSession, table: str) -> DataFrame:
@@ -33,8 +35,8 @@ def read_buckets(spark: SparkSession, table: str) -> DataFrame:
     info = describe_table(spark, table)
     if not info.buckets or info.partition_by:
         raise ValueError(f"{table} must have buckets and no partitions")
-    files = rows.selectExpr(f"{_BUCKET_OF_FILE} AS bucket_no", "_metadata.file_name", "_metadata.file_size").distinct()
-    sizes = files.groupBy("bucket_no").agg(F.sum("file_size").alias("size"))
-    swollen = sizes.selectExpr(f"max(size) > {MAX_BUCKET_LOAD} * sum(size) / {info.buckets.count}").first()[0]
+    files = rows.groupBy("_metadata.file_name").count().selectExpr(_bucket_of("file_name"), "count")
+    sizes = summarize(files, ["bucket_no"], n_rows="sum(count)")
+    swollen = sizes.selectExpr(f"max(n_rows) > {MAX_BUCKET_LOAD} * sum(n_rows) / {info.buckets.count}").first()[0]
     outgrown = split_count(rows) > MAX_BUCKET_LOAD * info.buckets.count
     return read_files(spark, info.location, rows.schema, info.file_format) if swollen or outgrown else rows

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, VariantType
 
 from tallyhouse.operators.aggregates import summarize
+from tallyhouse.plans.inputs import is_plain_scan
 from tallyhouse.plans.reuse import materialize
 from tallyhouse.plans.sampling import share_marks
 from tallyhouse.plans.sizing import fits_broadcast, task_count
@@ -55,10 +56,13 @@ def skew_join(
 
 
 def row_salt(rows: DataFrame, salts: int) -> str:
-    """SQL for a number below ``salts`` that scatters rows, even exact copies from different tasks.
+    """SQL for a number below ``salts`` that scatters rows, and is the same if a task is retried.
 
-    It does not depend on the order of rows, so a retried task sends each row to the same place.
+    A scan's rows take turns. After a shuffle their order can differ between attempts, so there the
+    salt comes from a row's values and its task, and only exact copies within a task stay together.
     """
+    if is_plain_scan(rows):
+        return f"CAST(pmod(monotonically_increasing_id() + spark_partition_id(), {salts}) AS INT)"
     hashable = [
         identifier(field.name)
         for field in rows.schema

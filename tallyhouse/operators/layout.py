@@ -12,12 +12,9 @@ from pyspark.sql import DataFrame
 from tallyhouse.operators.joins import skew_join
 from tallyhouse.operators.ordering import Order, sort_columns
 from tallyhouse.plans.reuse import materialize
-from tallyhouse.plans.sizing import spread, task_count
+from tallyhouse.plans.sizing import MAX_TASKS, spread, task_count
 from tallyhouse.quoting import identifier
 
-# Spark numbers part files with five digits, so names sort in shard order only up to this many.
-MAX_ORDERED_FILES = 100_000
-
 # monotonically_increasing_id() counts the rows of a partition in its lower 33 bits.
 _ROW_BITS = 2**33 - 1
 
@@ -48,7 +45,7 @@ def sort_across_shards(rows: DataFrame, order_by: Order, shards: int | None = No
     Rows that tie stay in one shard, so the order should end in a tie-breaker.
     """
     order = sort_columns(order_by)
-    shards = min(shards or task_count(rows), MAX_ORDERED_FILES)
+    shards = min(shards or task_count(rows), MAX_TASKS)
     return rows.repartitionByRange(shards, *order).sortWithinPartitions(*order)
 
 
@@ -61,15 +58,14 @@ def with_shard_places(rows: DataFrame) -> DataFrame:
 
 def with_file_places(exported: DataFrame) -> DataFrame:
     """Prepend ``file_no`` and ``row_no``, from 1, to a scan of exported Parquet files."""
-    return exported.selectExpr(
-        "CAST(split_part(_metadata.file_name, '-', 2) AS INT) AS file_no", "_metadata.row_index + 1 AS row_no", "*"
-    )
+    part_number = "substring_index(substring_index(_metadata.file_name, '-', 2), '-', -1)"
+    return exported.selectExpr(f"CAST({part_number} AS INT) AS file_no", "_metadata.row_index + 1 AS row_no", "*")
 
 
 def with_reading_places(exported: DataFrame) -> DataFrame:
     """Prepend ``row_no``, from 1, counting through exported Parquet files in name order."""
     placed = with_file_places(exported)
-    # One row per file, so this unpartitioned window sees at most MAX_ORDERED_FILES rows.
+    # One row per file, so this unpartitioned window sees at most MAX_TASKS rows.
     starts = placed.groupBy("file_no").count().selectExpr("file_no", "sum(count) OVER (ORDER BY file_no) - count AS _start")
     numbered = skew_join(placed, materialize(starts), ["file_no"])
     return numbered.selectExpr("_start + row_no AS row_no", *map(identifier, exported.columns))

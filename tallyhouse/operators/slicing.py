@@ -7,87 +7,101 @@ Poor cuts can cost balance, never correctness.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from itertools import groupby
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, LongType, StructType
 
-from tallyhouse.operators.ordering import SortKey, sort_columns
-from tallyhouse.plans.reuse import with_columns_once
+from tallyhouse.operators.ordering import SortKey
 from tallyhouse.plans.sampling import share_marks
 from tallyhouse.plans.sizing import fits_one_task
-from tallyhouse.quoting import identifier, identifiers
+from tallyhouse.quoting import identifier, identifiers, literal, map_literal
 from tallyhouse.sources.formats import MICROSECOND_TIMES
 
-PARTITION_HASH = "_partition_hash"
 SLICE = "_slice"
+CUT_PARTITION = "_cut_partition"
 
 # Rows that tie with a cut form a slice of their own, with an even number. A value that is common
 # enough to fill a task is bound to be drawn as a cut, so large ties always end up in such slices.
 IN_TIED_SLICE = f"{SLICE} % 2 = 0"
 
+_TIME_FORMATS = map_literal(MICROSECOND_TIMES)
+
+# Per type, expressions that rise as the value falls.
+_REVERSED = {
+    **dict.fromkeys(["byte", "short", "integer", "long"], ["~{}"]),
+    **dict.fromkeys(["float", "double"], ["NOT isnan({})", "-{}"]),
+    **dict.fromkeys(["string", "binary"], ["translate(hex({}), '0123456789ABCDEF', 'FEDCBA9876543210') || 'G'"]),
+    "decimal": ["-{}"],
+    "boolean": ["NOT {}"],
+    "date": ["~unix_date({})"],
+    "timestamp": ["~unix_micros({})"],
+    "timestamp_ntz": ["TIMESTAMP_NTZ '1970-01-01' - {}"],
+}
+
 
 def slice_large_partitions(
     rows: DataFrame, partition_by: Sequence[str], order_by: Sequence[SortKey]
 ) -> DataFrame | None:
-    """The rows with ``SLICE`` and ``PARTITION_HASH``, or ``None`` if no partition needs cutting.
+    """The rows with ``SLICE`` and ``CUT_PARTITION`` numbers, or ``None`` if no partition needs cutting.
 
-    Within a partition ``SLICE`` never falls along the order. Both columns are null in the partitions
-    that were left whole. Without ``partition_by`` the table is one partition, and is always cut.
+    Within a partition ``SLICE`` never falls along the order. Both are null in the partitions that were
+    left whole. Without ``partition_by`` the table is one partition, which is cut whatever its size.
+    Do not filter on them: pushing such a filter through the search doubles its size at every step.
     """
     if partition_by and fits_one_task(rows):
         return None
-    hashed = rows.selectExpr("*", f"xxhash64({identifiers(partition_by) or 0}) AS _hash")
-    cuts = _draw_cuts(hashed, order_by, min_marks=2 if partition_by else 1)
+    # One struct orders the rows: by partition, then after the partition's opening cut, then by the keys.
+    part = _fields("part", [f"hash({identifiers(partition_by) or 0})", *map(identifier, partition_by)])
+    place = _fields("place", ["true", *_ascending(rows, order_by)])
+    key = f"struct({', '.join(f'{sql} AS {name}' for name, sql in (part | place).items())})"
+    key_type = rows.selectExpr(key).schema[0].dataType.simpleString()
+    keyed = rows.selectExpr("*", f"CAST({key} AS {key_type}) AS _key")
+
+    partitions = _draw_cuts(keyed, list(part), min_marks=2 if partition_by else 1)
+    cuts = [cut for its_cuts in partitions for cut in its_cuts]
     if not cuts:
         return None
 
-    key_type = StructType([rows.schema[key.name] for key in order_by]).toNullable()
-    cuts_type = ArrayType(StructType().add("hash", LongType()).add("key", key_type))
-    cuts_column = F.from_json(F.lit(f"[{','.join(cuts)}]"), cuts_type, MICROSECOND_TIMES)
-
-    # A binary search for the last cut that a row has reached, unrolled so that it compiles.
-    searching = hashed.withColumns({"_cuts": cuts_column, "_last": F.lit(-1)})
-    for power in reversed(range(len(cuts).bit_length())):
-        probing = searching.selectExpr("*", f"get(_cuts, _last + {2**power}) AS _cut")
-        searching = probing.selectExpr(
-            "* EXCEPT (_last, _cut)", f"_last + IF({_reached(order_by)}, {2**power}, 0) AS _last"
-        )
-
-    tied = " AND ".join(f"{identifier(key.name)} <=> _cut.key.{identifier(key.name)}" for key in order_by)
-    found = {
-        PARTITION_HASH: "IF(_cut.hash = _hash, _cut.hash, NULL)",
-        SLICE: f"IF(_cut.hash = _hash, 2 * _last + IF(_cut.key IS NOT NULL AND {tied}, 0, 1), NULL)",
-    }
-    located = with_columns_once(searching.selectExpr("*", "get(_cuts, _last) AS _cut"), found)
-    return located.drop("_hash", "_cuts", "_last", "_cut")
-
-
-def _draw_cuts(hashed: DataFrame, order_by: Sequence[SortKey], min_marks: int) -> list[str]:
-    """The cuts as JSON, in order. Each large partition opens with a cut that has no key."""
-    names = [identifier(key.name) for key in order_by]
-    marks = share_marks(hashed.select("_hash", *names), ["_hash", *sort_columns(order_by)])
-    drawn = marks.select("_hash", F.to_json(F.struct(*names), MICROSECOND_TIMES)).collect()
-    cuts = []
-    for partition_hash, its_marks in groupby(drawn, key=lambda mark: mark[0]):
-        keys = [mark[1] for mark in its_marks]
-        if len(keys) >= min_marks:
-            cuts += [f'{{"hash":{partition_hash},"key":{key}}}' for key in dict.fromkeys(["null", *keys])]
-    return cuts
-
-
-def _reached(order_by: Sequence[SortKey]) -> str:
-    """SQL for whether a row comes at or after ``_cut``."""
-    decided_by_key = []
+    def array_of(some_cuts: Sequence[str]) -> str:
+        return f"from_json({literal('[' + ','.join(some_cuts) + ']')}, 'ARRAY<{key_type}>', {_TIME_FORMATS})"
+
+    # Count the cuts that a row has reached by binary search. Each step holds only the cuts it can probe.
+    searching = keyed.selectExpr("*", "0 AS _reached")
+    for step in (2**power for power in reversed(range(len(cuts).bit_length()))):
+        probe = f"get({array_of(cuts[step - 1 :: 2 * step])}, _reached)"
+        searching = searching.selectExpr("* EXCEPT (_reached)", f"2 * _reached + IF(_key >= {probe}, 1, 0) AS _reached")
+
+    owners = [number for number, its_cuts in enumerate(partitions) for _ in its_cuts]
+    same_partition = " AND ".join(f"_key.{name} <=> _cut.{name}" for name in part)
+    return searching.selectExpr("*", f"get({array_of(cuts)}, _reached - 1) AS _cut").selectExpr(
+        *map(identifier, rows.columns),
+        f"IF({same_partition}, 2 * _reached + IF(_key = _cut, 0, 1), NULL) AS {SLICE}",
+        f"IF({same_partition}, get(from_json('{owners}', 'ARRAY<INT>'), _reached - 1), NULL) AS {CUT_PARTITION}",
+    )
+
+
+def _ascending(rows: DataFrame, order_by: Sequence[SortKey]) -> Iterator[str]:
+    """SQL expressions whose ascending order is the given order."""
     for key in order_by:
-        own, cut = identifier(key.name), f"_cut.key.{identifier(key.name)}"
-        later = f"coalesce({own} < {cut}, {own} IS NULL)" if key.descending else f"coalesce({own} > {cut}, {cut} IS NULL)"
-        decided_by_key.append(f"WHEN NOT {own} <=> {cut} THEN {later}")
-    return f"""CASE
-        WHEN _cut IS NULL THEN false
-        WHEN _hash <> _cut.hash THEN _hash > _cut.hash
-        WHEN _cut.key IS NULL THEN true
-        {" ".join(decided_by_key)}
-        ELSE true END"""
+        name, kind = identifier(key.name), rows.schema[key.name].dataType.typeName()
+        if not key.descending:
+            yield name
+        elif kind in _REVERSED:
+            yield f"{name} IS NULL"
+            yield from (template.format(name) for template in _REVERSED[kind])
+        else:
+            raise ValueError(f"cannot order by {key.name} descending: its type is {kind}")
+
+
+def _fields(prefix: str, expressions: Sequence[str]) -> dict[str, str]:
+    return {f"{prefix}{number}": sql for number, sql in enumerate(expressions)}
+
+
+def _draw_cuts(keyed: DataFrame, part_fields: Sequence[str], min_marks: int) -> list[list[str]]:
+    """The cuts of each large partition as JSON, in order. The opening cut has the partition's fields only."""
+    opening = f"struct({', '.join(f'_key.{name}' for name in part_fields)})"
+    marks = share_marks(keyed.select("_key"), ["_key"])
+    drawn = marks.selectExpr(f"to_json({opening}, {_TIME_FORMATS})", f"to_json(_key, {_TIME_FORMATS})").collect()
+    by_partition = ((first, [mark[1] for mark in group]) for first, group in groupby(drawn, lambda mark: mark[0]))
+    return [[first, *dict.fromkeys(others)] for first, others in by_partition if len(others) >= min_marks]

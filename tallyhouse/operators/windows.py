@@ -18,10 +18,12 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.joins import join_on_keys, row_salt
+from tallyhouse.operators.aggregates import summarize
+from tallyhouse.operators.joins import row_salt
 from tallyhouse.operators.ordering import Order, SortKey, sort_keys
-from tallyhouse.operators.slicing import IN_TIED_SLICE, PARTITION_HASH, SLICE, slice_large_partitions
-from tallyhouse.plans.sampling import MAX_SHARES
+from tallyhouse.operators.slicing import CUT_PARTITION, IN_TIED_SLICE, SLICE, slice_large_partitions
+from tallyhouse.plans.sampling import SHARES_PER_CORE
+from tallyhouse.plans.sizing import task_count
 from tallyhouse.quoting import identifier, identifiers
 
 WindowFunction = Callable[["_WholeWindow"], str]
@@ -35,7 +37,10 @@ def with_windows(
     if not order:
         raise ValueError("a window needs an order")
     sliced = slice_large_partitions(rows, partition_by, order)
-    window = _WholeWindow(rows, partition_by, order) if sliced is None else _SlicedWindow(sliced, partition_by, order)
+    if sliced is None:
+        window = _WholeWindow(rows, partition_by, order)
+    else:
+        window = _SlicedWindow(sliced, partition_by, order, row_salt(rows, SHARES_PER_CORE * task_count(rows)))
     results = [f"{function(window)} AS {identifier(name)}" for name, function in functions.items()]
     return window.evaluate().selectExpr(*map(identifier, rows.columns), *results)
 
@@ -164,8 +169,9 @@ class _WholeWindow:
 class _SlicedWindow(_WholeWindow):
     """The same terms over sliced rows: the value within the slice plus that of the earlier slices."""
 
-    def __init__(self, rows: DataFrame, partition_by: Sequence[str], order_by: Sequence[SortKey]) -> None:
+    def __init__(self, rows: DataFrame, partition_by: Sequence[str], order_by: Sequence[SortKey], salt: str) -> None:
         super().__init__(rows, partition_by, order_by)
+        self._salt = salt
         self._slice_totals: dict[str, str] = {}
 
     def row_number(self) -> str:
@@ -175,7 +181,8 @@ class _SlicedWindow(_WholeWindow):
         return self._after_earlier_slices("sum(1)", super().rank())
 
     def dense_rank(self) -> str:
-        values = f"count(DISTINCT struct({identifiers(key.name for key in self._order_by)}))"
+        value = f"struct({identifiers(key.name for key in self._order_by)})"
+        values = f"count(DISTINCT IF({SLICE} IS NULL, NULL, {value}))"
         return self._after_earlier_slices(values, super().dense_rank())
 
     def through_row(self, value: str) -> str:
@@ -189,11 +196,11 @@ class _SlicedWindow(_WholeWindow):
         return f"IF({SLICE} IS NULL, {super().total(value)}, {self._per_slice(f'sum({value})')}_all)"
 
     def evaluate(self) -> DataFrame:
-        rows, keys = self._rows, [*self._partition_by, SLICE]
         # A tied slice gets all it needs from the totals, so its rows may go to any task.
-        salt = "0" if self._separates_ties else f"IF({IN_TIED_SLICE}, {row_salt(rows, MAX_SHARES)}, 0)"
-        windowed = self._with_local_terms(rows.selectExpr("*", f"{salt} AS _salt"), [*keys, "_salt"])
-        return join_on_keys(windowed, F.broadcast(self._totals()), keys, "left", nulls_match=True)
+        salt = "0" if self._separates_ties else f"IF({IN_TIED_SLICE}, {self._salt}, 0)"
+        salted = self._rows.selectExpr("*", f"{salt} AS _salt")
+        windowed = self._with_local_terms(salted, [SLICE, *self._partition_by, "_salt"])
+        return windowed.join(F.broadcast(self._totals()), SLICE, "left")
 
     def _per_slice(self, aggregate: str) -> str:
         return self._slice_totals.setdefault(aggregate, f"_total{len(self._slice_totals)}")
@@ -204,17 +211,11 @@ class _SlicedWindow(_WholeWindow):
 
     def _totals(self) -> DataFrame:
         """One row per slice. The number of slices is bounded by ``MAX_SHARES``, not by the data."""
-        partition = identifiers([*self._partition_by, PARTITION_HASH])
+        totals = {name: aggregate for aggregate, name in self._slice_totals.items()}
+        slices = summarize(self._rows, [SLICE], _owner=f"max({CUT_PARTITION})", **totals)
         earlier = f"ORDER BY {SLICE} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
-        names = self._slice_totals.values()
-        return (
-            self._rows.groupBy(*map(identifier, self._partition_by), PARTITION_HASH, SLICE)
-            .agg(*(F.expr(f"{aggregate} AS {name}") for aggregate, name in self._slice_totals.items()))
-            .where(f"{SLICE} IS NOT NULL")
-            .selectExpr(
-                "*",
-                *(f"sum({name}) OVER (PARTITION BY {partition} {earlier}) AS {name}_earlier" for name in names),
-                *(f"sum({name}) OVER (PARTITION BY {partition}) AS {name}_all" for name in names),
-            )
-            .drop(PARTITION_HASH)
+        return slices.selectExpr(
+            "*",
+            *(f"sum({name}) OVER (PARTITION BY _owner {earlier}) AS {name}_earlier" for name in totals),
+            *(f"sum({name}) OVER (PARTITION BY _owner) AS {name}_all" for name in totals),
         )

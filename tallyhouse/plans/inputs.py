@@ -1,4 +1,4 @@
-"""Which folders a DataFrame reads."""
+"""What a DataFrame reads, and how."""
 
 from __future__ import annotations
 
@@ -7,6 +7,8 @@ from collections.abc import Iterator
 from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame
 
+_ORDER_KEEPING_STEPS = {"LogicalRelation", "LocalRelation", "Range", "Project", "Filter"}
+
 
 def input_folders(rows: DataFrame) -> list[str]:
     """The root paths of the plan's file sources, found without listing their files."""
@@ -20,5 +22,14 @@ def input_folders(rows: DataFrame) -> list[str]:
     ]
 
 
+def is_plain_scan(rows: DataFrame) -> bool:
+    """Whether the rows are only read, filtered and projected, so a retried task sees them in the same order."""
+
+    def keeps_order(step: JavaObject) -> bool:
+        return step.nodeName() in _ORDER_KEEPING_STEPS and all(map(keeps_order, _items(step.children())))
+
+    return keeps_order(rows._jdf.queryExecution().optimizedPlan())
+
+
 def _items(sequence: JavaObject) -> Iterator[JavaObject]:
     return (sequence.apply(index) for index in range(sequence.size()))

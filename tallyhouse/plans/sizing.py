@@ -11,6 +11,12 @@ from pyspark.sql import DataFrame
 
 from tallyhouse.session import size_setting
 
+# With less stored input than this, a task costs more to start than to run.
+SMALLEST_TASK_BYTES = 64 * 1024
+
+# Spark numbers part files with five digits, so their names sort in task order only up to this many.
+MAX_TASKS = 100_000
+
 
 def estimated_bytes(rows: DataFrame) -> int:
     """Catalyst's size estimate, which assumes that filters and aggregates remove no rows."""
@@ -45,14 +51,21 @@ def split_count(rows: DataFrame) -> int:
 
 
 def task_count(rows: DataFrame) -> int:
-    """A number of tasks that uses every core and grows with the rows."""
-    return max(core_count(rows), split_count(rows))
+    """A number of tasks that uses every core and grows with the rows, up to ``MAX_TASKS``."""
+    return min(MAX_TASKS, max(core_count(rows), split_count(rows)))
 
 
 def spread(rows: DataFrame) -> DataFrame:
-    """Deal the rows out to every core ahead of costly per-row work, if the scan would leave cores idle.
+    """Deal a scan's rows out to more tasks ahead of costly per-row work, if it leaves most cores idle.
 
-    Streams, and inputs large enough to occupy the cluster by themselves, are not shuffled.
+    That happens with small inputs, and with files that Spark splits but that have a single row group.
+    Streams, and inputs large enough to occupy the cluster, are not shuffled.
     """
     cores = core_count(rows)
-    return rows if rows.isStreaming or 2 * split_count(rows) > cores else rows.repartition(cores)
+    if rows.isStreaming or split_count(rows) > cores:
+        return rows
+    size = estimated_bytes(rows)
+    if 2 * size > cores * size_setting(rows.sparkSession, "spark.sql.files.openCostInBytes"):
+        if 2 * rows.selectExpr("spark_partition_id()").distinct().count() > cores:
+            return rows
+    return rows.repartition(min(cores, 2 + size // SMALLEST_TASK_BYTES))

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 
 
 def identifier(name: str) -> str:
@@ -27,3 +27,8 @@ def literal(value: object) -> str:
         return "NULL"
     escaped = re.sub(r"[\\'${}\x00-\x1f]", lambda found: f"\\u{ord(found[0]):04x}", str(value))
     return f"'{escaped}'"
+
+
+def map_literal(entries: Mapping[str, object]) -> str:
+    """A map from strings to strings, as functions take their options."""
+    return f"map({', '.join(f'{literal(key)}, {literal(value)}' for key, value in entries.items())})"

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import json
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from urllib.parse import unquote
 
@@ -11,7 +11,7 @@ from pyspark.sql import SparkSession
 from pyspark.sql.types import StructType
 
 from tallyhouse.quoting import identifier, identifiers, literal, table_identifier
-from tallyhouse.sources.filesystem import qualify
+from tallyhouse.sources.filesystem import qualify, subfolders
 from tallyhouse.sources.formats import format_options
 
 
@@ -74,7 +74,7 @@ def create_table(
         comment and f"COMMENT {literal(comment)}",
     ]
     spark.sql(" ".join(filter(None, clauses)))
-    if location and partition_by:
+    if location and partition_by and subfolders(spark, location):
         spark.catalog.recoverPartitions(table_identifier(name))
 
 
@@ -85,7 +85,7 @@ def drop_table(spark: SparkSession, name: str) -> None:
 
 def describe_table(spark: SparkSession, name: str) -> TableInfo:
     """The layout and location of a table."""
-    found = json.loads(spark.sql(f"DESCRIBE EXTENDED {table_identifier(name)} AS JSON").collect()[0][0])
+    found = _describe(spark, table_identifier(name))
     buckets = None
     if "num_buckets" in found:
         buckets = Buckets(found["num_buckets"], found["bucket_columns"], found.get("sort_columns", []))
@@ -104,3 +104,17 @@ def list_partitions(spark: SparkSession, name: str) -> list[dict[str, str]]:
     """The partitions the catalog lists, each as its column values in text form."""
     listed = spark.sql(f"SHOW PARTITIONS {table_identifier(name)}").collect()
     return [dict(map(unquote, level.split("=", 1)) for level in row[0].split("/")) for row in listed]
+
+
+def partition_clause(values: Mapping[str, object]) -> str:
+    """SQL that names a partition by its column values."""
+    return f"PARTITION ({', '.join(f'{identifier(column)} = {literal(value)}' for column, value in values.items())})"
+
+
+def partition_location(spark: SparkSession, name: str, values: Mapping[str, object]) -> str:
+    """The folder that holds a partition's files."""
+    return qualify(spark, _describe(spark, f"{table_identifier(name)} {partition_clause(values)}")["location"])
+
+
+def _describe(spark: SparkSession, target: str) -> dict:
+    return json.loads(spark.sql(f"DESCRIBE EXTENDED {target} AS JSON").collect()[0][0])

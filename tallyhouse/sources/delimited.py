@@ -18,7 +18,7 @@ from pyspark.sql.types import StructType
 from tallyhouse.plans.reuse import with_columns_once
 from tallyhouse.quoting import identifier, literal
 
-LINE = "value"
+LINE = "line_text"
 VERDICT = "verdict"
 ACCEPTED = "loaded"
 
@@ -132,7 +132,7 @@ class TextLayout:
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """Every line of a file, or of all files below a folder, whatever the subfolders are called."""
-    return spark.read.text(path, recursiveFileLookup=True)
+    return spark.read.schema(f"{LINE} STRING").text(path, recursiveFileLookup=True)
 
 
 def read_delimited(spark: SparkSession, path: str, layout: TextLayout) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from pathlib import Path
 from urllib.parse import unquote
 
@@ -17,10 +18,12 @@ def qualify(spark: SparkSession, path: str) -> str:
 
 def subfolders(spark: SparkSession, folder: str) -> list[str]:
     """The folders directly inside ``folder``, sorted; none if it does not exist."""
-    system, target = _resolve(spark, folder)
-    if not system.exists(target):
-        return []
-    return sorted(entry.getPath().toString() for entry in system.listStatus(target) if entry.isDirectory())
+    return sorted(entry.getPath().toString() for entry in _entries(spark, folder) if entry.isDirectory())
+
+
+def files_in(spark: SparkSession, folder: str) -> list[str]:
+    """The files directly inside ``folder``, sorted; none if it does not exist."""
+    return sorted(entry.getPath().toString() for entry in _entries(spark, folder) if entry.isFile())
 
 
 def partition_folders(spark: SparkSession, folder: str, column: str) -> dict[str, str]:
@@ -65,6 +68,11 @@ def download_joined(spark: SparkSession, folder: str, local_file: Path) -> None:
         output.close()
 
 
+def _entries(spark: SparkSession, folder: str) -> Iterable[JavaObject]:
+    system, target = _resolve(spark, folder)
+    return system.listStatus(target) if system.exists(target) else ()
+
+
 def _resolve(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     target = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(str(path))
     return target.getFileSystem(spark._jsc.hadoopConfiguration()), target

@@ -52,7 +52,9 @@ def format_options(file_format: str) -> FormatOptions:
 
 def file_writer(rows: DataFrame, file_format: str = "parquet") -> DataFrameWriter:
     """A writer of the given format; the caller adds a mode, partitions and the path."""
-    return rows.write.format(file_format).options(**format_options(file_format).write)
+    writer = rows.write.format(file_format).options(**format_options(file_format).write)
+    # A lone null would be an empty line, which CSV readers skip.
+    return writer.option("nullValue", _UNUSED_TEXT) if file_format == "csv" and len(rows.columns) == 1 else writer
 
 
 def read_files(spark: SparkSession, folder: str, schema: StructType | str, file_format: str = "parquet") -> DataFrame:

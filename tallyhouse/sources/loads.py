@@ -67,8 +67,7 @@ def load_days_checked(spark: SparkSession, root: str, table: str, quarantine: st
     folders = partition_folders(spark, root, target.day_column)
     if folders:
         checked = layout.check(_day_lines(spark, root, folders, target.day_column))
-        rejected = checked.where(f"{VERDICT} <> '{ACCEPTED}'").withColumnRenamed(LINE, "line_text")
-        rejects.replace(folders.keys(), rejected)
+        rejects.replace(folders.keys(), checked.where(f"{VERDICT} <> '{ACCEPTED}'"))
         target.replace(folders.keys(), checked.where(f"{VERDICT} = '{ACCEPTED}'"), rebalance=False)
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 
 from tallyhouse.quoting import identifier, identifiers, literal, table_identifier
 from tallyhouse.session import scoped_settings
-from tallyhouse.sources.catalog import Buckets, TableInfo, create_table, describe_table
+from tallyhouse.sources.catalog import Buckets, TableInfo, create_table, describe_table, partition_clause
 from tallyhouse.sources.versions import PENDING_VERSION, DayTable
 
 # Per write mode: the INSERT keyword, and whether an overwrite spares partitions that get no rows.
@@ -37,8 +37,7 @@ def write_table(
         DayTable(spark, table)
 
     fixed = partition or {}
-    values = ", ".join(f"{identifier(column)} = {literal(value)}" for column, value in fixed.items())
-    target = table_identifier(table) + (f" PARTITION ({values})" if fixed else "")
+    target = f"{table_identifier(table)} {partition_clause(fixed) if fixed else ''}"
     columns = identifiers(column for column in info.columns if column not in fixed)
     keyword, overwrite_mode = _MODES[mode]
     with scoped_settings(spark, {"spark.sql.sources.partitionOverwriteMode": overwrite_mode}):

@@ -2,7 +2,7 @@
 
 New files are written in full to ``<table>/_versions/<id>``, and only then is the catalog pointed at
 them. The query that produces them may therefore read the table itself, a failed write changes
-nothing, and readers in mid-scan keep their files. Nothing is deleted here: ``superseded_folders``
+nothing, and readers in mid-scan keep their files. Nothing is deleted here: ``superseded_paths``
 names what a retention job may clear. A table has one writer at a time and is read by its name.
 """
 
@@ -15,8 +15,8 @@ from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.quoting import identifier, literal, table_identifier
-from tallyhouse.sources.catalog import TableInfo, describe_table, list_partitions
-from tallyhouse.sources.filesystem import make_folder, partition_folders
+from tallyhouse.sources.catalog import TableInfo, describe_table, list_partitions, partition_clause, partition_location
+from tallyhouse.sources.filesystem import files_in, make_folder, partition_folders, subfolders
 
 VERSIONS = "_versions"
 PENDING_VERSION = "tallyhouse.pending_version"
@@ -37,7 +37,7 @@ class DayTable:
     """A table with one partition per day, whose days can be replaced together.
 
     The catalog switches one partition at a time, so the new version is noted in a table property
-    until all have switched. Opening the table completes a switch that was stopped halfway.
+    until all have switched. A switch that was stopped halfway is completed on the table's next use.
     """
 
     def __init__(self, spark: SparkSession, name: str) -> None:
@@ -47,12 +47,13 @@ class DayTable:
         if len(self._info.partition_by) != 1 or self._info.buckets:
             raise ValueError(f"{name} must have exactly one partition column and no buckets")
         self.day_column = self._info.partition_by[0]
-        if pending := self._info.properties.get(PENDING_VERSION):
-            self._switch(partition_folders(spark, pending, self.day_column), self.days())
+        self._pending = self._info.properties.get(PENDING_VERSION)
+        self._complete_switch()
 
     def days(self) -> set[str]:
         """The days the catalog lists."""
-        return {partition[self.day_column] for partition in list_partitions(self.spark, self.name)}
+        self._complete_switch()
+        return self._listed_days()
 
     def days_of(self, rows: DataFrame) -> set[str]:
         """The days that occur in ``rows``; the calendar bounds their number."""
@@ -66,6 +67,7 @@ class DayTable:
 
     def read(self, days: Iterable[str] | None = None) -> DataFrame:
         """The table's rows, or those of the given days."""
+        self._complete_switch()
         rows = self.spark.table(table_identifier(self.name))
         return rows if days is None else rows.where(self.among(days))
 
@@ -88,24 +90,50 @@ class DayTable:
             folders[day] = f"{version}/{self.day_column}={day}"
             make_folder(self.spark, folders[day])
         self._alter(f"SET TBLPROPERTIES ('{PENDING_VERSION}' = {literal(version)})")
+        self._pending = version
         self._switch(folders, listed)
 
+    def _listed_days(self) -> set[str]:
+        return {partition[self.day_column] for partition in list_partitions(self.spark, self.name)}
+
+    def _complete_switch(self) -> None:
+        if self._pending:
+            self._switch(partition_folders(self.spark, self._pending, self.day_column), self._listed_days())
+
     def _switch(self, folders: dict[str, str], listed: set[str]) -> None:
         added = []
         for day, folder in folders.items():
-            partition = f"PARTITION ({identifier(self.day_column)} = {literal(day)})"
+            partition = partition_clause({self.day_column: day})
             if day in listed:
                 self._alter(f"{partition} SET LOCATION {literal(folder)}")
             else:
                 added.append(f"{partition} LOCATION {literal(folder)}")
         if added:
             self._alter(f"ADD {' '.join(added)}")
-        self._alter(f"UNSET TBLPROPERTIES ('{PENDING_VERSION}')")
+        self._alter(f"UNSET TBLPROPERTIES IF EXISTS ('{PENDING_VERSION}')")
+        self._pending = None
 
     def _alter(self, change: str) -> None:
         self.spark.sql(f"ALTER TABLE {table_identifier(self.name)} {change}")
 
 
+def superseded_paths(spark: SparkSession, table: str) -> list[str]:
+    """The files and folders below a table that it does not read: old versions and failed writes.
+
+    They may be deleted once no writer is running and the readers that started before have finished.
+    """
+    info = describe_table(spark, table)
+    root = _root(info)
+    versions = subfolders(spark, f"{root}/{VERSIONS}")
+    if not info.partition_by:
+        first_files = [] if info.location == root else files_in(spark, root)
+        return first_files + [version for version in versions if version != info.location]
+    days = DayTable(spark, table)
+    live = {partition_location(spark, table, {days.day_column: day}) for day in days.days()}
+    stored = (partition_folders(spark, folder, days.day_column).values() for folder in [root, *versions])
+    return [path for paths in stored for path in paths if path not in live]
+
+
 def _root(info: TableInfo) -> str:
     return info.location.partition(f"/{VERSIONS}/")[0]
 

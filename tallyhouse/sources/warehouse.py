@@ -6,6 +6,9 @@ The warehouse enforces no keys: rows may repeat, ids may dangle and most columns
 
 from __future__ import annotations
 
+import re
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 
 SCHEMAS = {
@@ -38,6 +41,18 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
 
 
+def run_statement(
+    spark: SparkSession, data_dir: str, statement: str, values: Mapping[str, object] | None = None
+) -> DataFrame:
+    """Run Spark SQL on the raw tables it names, which become temporary views.
+
+    ``values`` are bound to ``:name`` markers and never pasted into the text.
+    """
+    for name in SCHEMAS.keys() & set(re.findall(r"\w+", statement.lower())):
+        read_table(spark, data_dir, name).createOrReplaceTempView(name)
+    return spark.sql(statement, args=dict(values or {}))
+
+
 def with_file_row(table: DataFrame) -> DataFrame:
     """Add each row's place in its Parquet file, as ``FILE_ROW``.
 

@@ -25,7 +25,10 @@ from tallyhouse.sources.warehouse import run_statement
 
 
 def _compact(
-    spark: SparkSession, table: str, small_file_bytes: int = SMALL_FILE_BYTES, target_file_bytes: int = TARGET_FILE_BYTES
+    spark: SparkSession,
+    table: str,
+    small_file_bytes: int = SMALL_FILE_BYTES,
+    target_file_bytes: int = TARGET_FILE_BYTES,
 ) -> DataFrame:
     """Merge the small files of a day-partitioned table, and show its files as they were before."""
     return compact(DayTable(spark, table), small_file_bytes, target_file_bytes)
@@ -72,7 +75,8 @@ def _parser() -> argparse.ArgumentParser:
     subcommands = parser.add_subparsers(required=True, metavar="COMMAND")
     for name, function in (COMMANDS | all_jobs()).items():
         description = inspect.getdoc(function)
-        command = subcommands.add_parser(name, parents=[common], help=description.splitlines()[0], description=description)
+        summary = description.splitlines()[0]
+        command = subcommands.add_parser(name, parents=[common], help=summary, description=description)
         command.set_defaults(function=function)
         for parameter, (default, settings) in _parameters(function).items():
             if default is inspect.Parameter.empty:

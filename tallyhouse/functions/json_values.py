@@ -40,7 +40,8 @@ def with_json_values(rows: DataFrame, column: str, paths: Mapping[str, str], *,
     document = identifier(column)
     tops = {f"_top{place}": path for place, path in enumerate(paths.values())}
     members = ", ".join(literal(path.partition(".")[0]) for path in tops.values())
-    parsed = rows.selectExpr("*", f"json_tuple({_sealed(document)}, '{_MARK}', {members}) AS (_seal, {', '.join(tops)})")
+    parse = f"json_tuple({_sealed(document)}, '{_MARK}', {members}) AS (_seal, {', '.join(tops)})"
+    parsed = rows.selectExpr("*", parse)
 
     drafts = {f"{top}_draft": _draft(document, path, top) for top, path in tops.items()}
     drafted = parsed.selectExpr("*", *(f"{sql} AS {draft}" for draft, sql in drafts.items()))
@@ -74,7 +75,8 @@ def _draft(document: str, path: str, top: str) -> str:
     """The value as Spark spells it, given the top-level member on its path."""
     if "." not in path:
         return f"IF(_seal IS NULL, NULL, {top})"
-    return f"IF(_seal IS NOT NULL AND startswith({top}, '{{'), get_json_object({document}, {literal('$.' + path)}), NULL)"
+    deeper = f"get_json_object({document}, {literal('$.' + path)})"
+    return f"IF(_seal IS NOT NULL AND startswith({top}, '{{'), {deeper}, NULL)"
 
 
 def _value(document: str, path: str, draft: str, scalars: bool) -> str:

@@ -70,7 +70,9 @@ WHERE dt BETWEEN '20171101' AND '20171107' GROUP BY ALL
 """
 
 
-def organic_entry_conversion(spark: SparkSession, data_dir: str, event_ids: Sequence[str] = TRACKED_CONTROLS) -> DataFrame:
+def organic_entry_conversion(
+    spark: SparkSession, data_dir: str, event_ids: Sequence[str] = TRACKED_CONTROLS
+) -> DataFrame:
     """Per day and merchant, the share of known organic visitors who also ordered there that day.
 
     Entries and orders meet in an aggregation rather than a join, so repeats collapse before the shuffle.
@@ -164,7 +166,8 @@ FROM entry_events GROUP BY poi_id
 def daily_visitors_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per day and control, the entries and an estimate of the distinct visitors. No user id is shuffled."""
     entries = read_table(spark, data_dir, "entry_events")
-    return summarize(entries, ["dt", "entry_event_id"], n_entries="count(1)", approx_users=estimated_distinct("user_id"))
+    visitors = estimated_distinct("user_id")
+    return summarize(entries, ["dt", "entry_event_id"], n_entries="count(1)", approx_users=visitors)
 
 
 def drop_reloaded_entries(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -43,7 +43,8 @@ def distinct_ids_and_names(spark: SparkSession, data_dir: str, after: str = "201
     tables = {"id": f"{database}.ids", "name": f"{database}.names"}
     store_distinct_values(read_table(spark, data_dir, "access_logs").where(F.col("dt") > checked_day(after)), tables)
     ids = spark.table(tables["id"]).selectExpr("'ids' AS target", "id")
-    return ids.unionByName(spark.table(tables["name"]).selectExpr("'names' AS target", "name"), allowMissingColumns=True)
+    names = spark.table(tables["name"]).selectExpr("'names' AS target", "name")
+    return ids.unionByName(names, allowMissingColumns=True)
 
 
 DISTINCT_IDS_AND_NAMES_SQL = """
@@ -70,15 +71,16 @@ def delivery_bands_to_three_sinks(
     def band(minutes: str, **measure: str) -> Callable[[DataFrame], DataFrame]:
         return lambda counts: summarize(counts.where(f"delivery_minutes {minutes}"), ["channel"], **measure)
 
+    total_minutes = "sum(n * delivery_minutes)"
     fan_out(
         summarize(read_table(spark, data_dir, "order_facts"), ["channel", "delivery_minutes"], n="count(1)"),
         [
-            Branch(band("<= 20", n_rows="sum(n)"), partial(store_table, table=table)),
+            Branch(band("<= 20", n_rows="sum(n)"), lambda rows: store_table(rows, table)),
             Branch(
-                band("BETWEEN 21 AND 30", mean_minutes="sum(n * delivery_minutes) / sum(n)"),
-                partial(export_folder, folder=folder),
+                band("BETWEEN 21 AND 30", mean_minutes=f"{total_minutes} / sum(n)"),
+                lambda rows: export_folder(rows, folder),
             ),
-            Branch(band("> 30", total_minutes="sum(n * delivery_minutes)"), partial(export_local, local_folder=local_folder)),
+            Branch(band("> 30", total_minutes=total_minutes), lambda rows: export_local(rows, local_folder)),
         ],
     )
     outputs = {
@@ -129,6 +131,26 @@ def user_timelines_in_files(
     return with_file_places(_exported(distribute_by(entries, ["user_id"], ["event_time", "log_id"], shards), folder))
 
 
+def order_histories_newest_first(
+    spark: SparkSession, data_dir: str, folder: str | None = None, shards: int | None = None
+) -> DataFrame:
+    """Export the orders by user, each user's newest first, for readers that want recent history.
+
+    Bucketed tables cannot be sorted descending. These files cover ranges of users instead, so a lookup
+    still skips all but a few, and a very busy user continues into the next file.
+    """
+    orders = with_file_row(read_table(spark, data_dir, "order_facts")).select("user_id", "sub_time", "id", FILE_ROW)
+    in_order = sort_across_shards(orders, ["user_id", desc("sub_time"), "id", FILE_ROW], shards)
+    return with_reading_places(_exported(in_order.drop(FILE_ROW), folder))
+
+
+ORDER_HISTORIES_NEWEST_FIRST_SQL = """
+SELECT row_number() OVER (ORDER BY user_id NULLS FIRST, sub_time DESC NULLS LAST, id NULLS FIRST) AS row_no,
+       user_id, sub_time, id
+FROM order_facts
+"""
+
+
 def distribute_entries_by_merchant(spark: SparkSession, data_dir: str, shards: int | None = None) -> DataFrame:
     """Divide the entry log into shards so that all of a merchant's rows are in one of them."""
     entries = read_table(spark, data_dir, "entry_events").select("log_id", "poi_id")

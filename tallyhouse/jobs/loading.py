@@ -16,6 +16,7 @@ from tallyhouse.jobs.measures import REVENUE
 from tallyhouse.operators.aggregates import summarize
 from tallyhouse.sources.catalog import create_table
 from tallyhouse.sources.delimited import ACCEPTED, VERDICT
+from tallyhouse.sources.filesystem import partition_folders
 from tallyhouse.sources.loads import load_days, load_days_checked, load_files
 from tallyhouse.sources.workspace import new_database
 
@@ -63,6 +64,21 @@ QUALIFY batch_no = max(batch_no) OVER (PARTITION BY dt)
 """
 
 
+def archive_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keep every delivery, superseded ones too, by adding each to the partition named after its number."""
+    table = f"{new_database(spark, 'loading')}.delivered_orders"
+    create_table(spark, table, f"{ORDER_FILE.schema}, batch_no INT", partition_by=["batch_no"])
+    root = unpack_deliveries(spark, data_dir, ["batch_no"])
+    for number, delivery in partition_folders(spark, root, "batch_no").items():
+        load_files(spark, delivery, table, ORDER_FILE, partition={"batch_no": number})
+    return spark.table(table)
+
+
+ARCHIVE_DELIVERIES_SQL = f"""
+SELECT id, poi_id, city_id, original_price, remark, batch_no FROM ({DELIVERED_LINES_SQL})
+"""
+
+
 def load_files_validated(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the well-formed lines, quarantine the rest with a reason, and account for both per day."""
     database = new_database(spark, "loading")

@@ -50,12 +50,15 @@ FROM (
 """
 
 
-def merchant_penetration(spark: SparkSession, data_dir: str, begin: str = "20171101", end: str = "20171107") -> DataFrame:
+def merchant_penetration(
+    spark: SparkSession, data_dir: str, begin: str = "20171101", end: str = "20171107"
+) -> DataFrame:
     """For a range of days, the share of each city's listed merchants that received an order."""
     period = DayRange(begin, end)
-    listings = read_table(spark, data_dir, "merchant_days").where(period.covers()).selectExpr("poi_id", "false AS ordered")
-    orders = read_table(spark, data_dir, "order_facts").where(period.covers()).selectExpr("poi_id", "true AS ordered")
-    seen = summarize(listings.union(orders), ["poi_id"], listed="bool_or(NOT ordered)", active="bool_or(ordered)")
+    listings = read_table(spark, data_dir, "merchant_days").where(period.covers())
+    orders = read_table(spark, data_dir, "order_facts").where(period.covers())
+    mentions = listings.selectExpr("poi_id", "false AS ordered").union(orders.selectExpr("poi_id", "true AS ordered"))
+    seen = summarize(mentions, ["poi_id"], listed="bool_or(NOT ordered)", active="bool_or(ordered)")
     located = seen.where("listed").join(read_table(spark, data_dir, "merchants"), "poi_id")
     cities = summarize(located, ["city_id"], n_listed="count(1)", n_active="count_if(active)")
     return cities.select(F.lit(period.label).alias("dt_time"), "*", F.expr("n_active / n_listed AS penetration"))

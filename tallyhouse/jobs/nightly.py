@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from urllib.parse import unquote
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.jobs.deliveries import (
@@ -35,14 +37,16 @@ def run_nightly(spark: SparkSession, deliveries: str, database: str) -> DataFram
     """Load each day's latest delivery into ``<database>.orders`` and rebuild ``<database>.daily_report``.
 
     Both steps replace data only once its successor is complete, so after a stop the run is started again.
+    The tables are external, so this also works with a catalog that ends with its session.
     """
     orders, report = f"{database}.orders", f"{database}.daily_report"
     create_database(spark, database)
-    create_table(spark, orders, DAILY_ORDERS_SCHEMA, partition_by=["dt"])
+    folder = unquote(spark.catalog.getDatabase(database).locationUri)
+    create_table(spark, orders, DAILY_ORDERS_SCHEMA, partition_by=["dt"], location=f"{folder}/orders")
     load_days(spark, deliveries, orders, ORDER_FILE, latest_day_folders(spark, deliveries))
 
     days = daily_report(spark.table(orders))
-    create_table(spark, report, days.schema)
+    create_table(spark, report, days.schema, location=f"{folder}/daily_report")
     replace_table(days, report)
     return spark.table(report)
 

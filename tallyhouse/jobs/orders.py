@@ -85,7 +85,8 @@ def price_percentiles_approx(
     """Price percentiles per channel: exact below ``bins`` distinct prices, sketched from there on."""
     priced = read_table(spark, data_dir, "order_facts").where("original_price IS NOT NULL")
     channels = bounded_percentiles(priced, ["channel"], "original_price", [percent / 100 for percent in percents], bins)
-    return one_row_per_percent(channels, percents, "price").selectExpr("channel", "pct", "n_values AS n_prices", "price")
+    prices = one_row_per_percent(channels, percents, "price")
+    return prices.selectExpr("channel", "pct", "n_values AS n_prices", "price")
 
 
 def orders_with_merchant_day(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,6 +7,7 @@ report says otherwise.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import asdict
 from decimal import Decimal
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,7 +22,7 @@ from tallyhouse.operators.ordering import desc
 from tallyhouse.operators.percentiles import one_row_per_percent, sketched_percentiles
 from tallyhouse.operators.windows import cume_dist, ntile, with_windows
 from tallyhouse.plans.reuse import materialize
-from tallyhouse.sources.warehouse import read_table
+from tallyhouse.sources.warehouse import read_table, run_statement
 
 MERCHANT_DAY = ["dt", "city_id", "poi_id"]
 
@@ -32,7 +33,8 @@ def merchants_in_fifths(orders: DataFrame) -> DataFrame:
     Ties go to the lower merchant id. The first fifth is rounded up, so every city has a top merchant.
     """
     merchants = materialize(summarize(orders, MERCHANT_DAY, n_rows="count(1)", n_orders=ORDER_COUNT, amount=REVENUE))
-    return with_windows(merchants, partition_by=["dt", "city_id"], order_by=[desc("n_orders"), "poi_id"], fifth=ntile(5))
+    busiest_first = [desc("n_orders"), "poi_id"]
+    return with_windows(merchants, partition_by=["dt", "city_id"], order_by=busiest_first, fifth=ntile(5))
 
 
 def top_quintile_revenue(spark: SparkSession, data_dir: str, day: str = "20171101") -> DataFrame:
@@ -149,7 +151,8 @@ def merchant_revenue_cutoffs_approx(
     priced = read_table(spark, data_dir, "order_facts").where("original_price IS NOT NULL")
     totals = summarize(priced, MERCHANT_DAY, amount=REVENUE)
     cities = sketched_percentiles(totals, ["city_id"], "amount", [percent / 100 for percent in percents])
-    return one_row_per_percent(cities, percents, "cutoff").selectExpr("city_id", "pct", "n_values AS n_totals", "cutoff")
+    cutoffs = one_row_per_percent(cities, percents, "cutoff")
+    return cutoffs.selectExpr("city_id", "pct", "n_values AS n_totals", "cutoff")
 
 
 def top_merchants_per_city(spark: SparkSession, data_dir: str, places: int = 3) -> DataFrame:
@@ -197,6 +200,27 @@ FROM order_facts WHERE dt BETWEEN '20171101' AND '20171107' GROUP BY city_id
 """
 
 
+NAMED_CITY_REVENUE_STATEMENT = """
+SELECT c.city_id, c.city_name, o.n_orders, o.amount
+FROM (
+    SELECT city_id, count(id) AS n_orders, sum(original_price) AS amount
+    FROM order_facts WHERE dt BETWEEN :begin AND :end GROUP BY city_id
+) o, cities c
+WHERE o.city_id = c.city_id
+"""
+
+
+def named_city_revenue(spark: SparkSession, data_dir: str, begin: str = "20171101", end: str = "20171107") -> DataFrame:
+    """Orders and revenue of each known city, with its name, from a SQL statement with a bound range of days."""
+    return run_statement(spark, data_dir, NAMED_CITY_REVENUE_STATEMENT, asdict(DayRange(begin, end)))
+
+
+NAMED_CITY_REVENUE_SQL = """
+SELECT city_id, city_name, count(id) AS n_orders, CAST(sum(original_price) AS DECIMAL(28,2)) AS amount
+FROM order_facts JOIN cities USING (city_id) WHERE dt BETWEEN '20171101' AND '20171107' GROUP BY ALL
+"""
+
+
 def province_daily_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily orders and revenue per province. Orders in unknown cities are left out.
 

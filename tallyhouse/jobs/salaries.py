@@ -67,7 +67,8 @@ def salary_running_total(spark: SparkSession, data_dir: str) -> DataFrame:
     """The payroll accumulated from the lowest salary up to each employee's, beside the department's total."""
     staff = read_table(spark, data_dir, "salaries")
     levels = _pay_levels(staff, [], "pay_through AS running_total")
-    totals = skew_join(with_group_totals(staff, ["dept"], dept_total="sum(salary)"), levels, ["salary"], nulls_match=True)
+    with_departments = with_group_totals(staff, ["dept"], dept_total="sum(salary)")
+    totals = skew_join(with_departments, levels, ["salary"], nulls_match=True)
     return totals.select(*staff.columns, "running_total", "dept_total")
 
 

@@ -47,9 +47,8 @@ def _store_like_collectors(entries: DataFrame, collectors: int) -> DayTable:
     """Store the log by day as ``collectors`` writers taking turns would: in that many files or more."""
     spark = entries.sparkSession
     writers = collectors * split_count(entries)
-    turns = entries.sortWithinPartitions("dt", "log_id").selectExpr(
-        "*", f"CAST(spark_partition_id() * {collectors} + monotonically_increasing_id() % {collectors} AS INT) AS writer"
-    )
+    turn = f"spark_partition_id() * {collectors} + monotonically_increasing_id() % {collectors}"
+    turns = entries.sortWithinPartitions("dt", "log_id").selectExpr("*", f"CAST({turn} AS INT) AS writer")
     folder, table = new_folder(spark, "entry_events"), f"{new_database(spark, 'upkeep')}.entry_events"
     files = turns.repartitionById(writers, "writer").drop("writer")
     files.write.option("maxRecordsPerFile", ROWS_PER_LOG_FILE).partitionBy("dt").parquet(folder)

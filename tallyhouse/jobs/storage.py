@@ -13,7 +13,7 @@ from tallyhouse.jobs.measures import ORDER_COUNT
 from tallyhouse.operators.aggregates import summarize
 from tallyhouse.operators.buckets import read_buckets, with_bucket_no
 from tallyhouse.plans.sizing import spread, task_count
-from tallyhouse.sources.catalog import Buckets, create_table, drop_table
+from tallyhouse.sources.catalog import Buckets, create_table, detach_table
 from tallyhouse.sources.delimited import TextLayout, read_delimited, write_delimited
 from tallyhouse.sources.exports import export_folder
 from tallyhouse.sources.formats import FORMATS
@@ -55,7 +55,7 @@ def attach_external_table(spark: SparkSession, data_dir: str) -> DataFrame:
     read_table(spark, data_dir, "order_facts").hint("rebalance", "dt").write.partitionBy("dt").parquet(folder)
     table = f"{new_database(spark, 'storage')}.orders"
     create_table(spark, table, SCHEMAS["order_facts"], partition_by=["dt"], location=folder)
-    drop_table(spark, table)
+    detach_table(spark, table)
     create_table(spark, table, SCHEMAS["order_facts"], partition_by=["dt"], location=folder)
     return spark.table(table)
 
@@ -132,7 +132,9 @@ SELECT * FROM order_facts
 """
 
 
-def file_format_round_trip(spark: SparkSession, data_dir: str, file_formats: Sequence[str] = tuple(FORMATS)) -> DataFrame:
+def file_format_round_trip(
+    spark: SparkSession, data_dir: str, file_formats: Sequence[str] = tuple(FORMATS)
+) -> DataFrame:
     """Store the merchants as one table per file format and read them all back; the copies are equal."""
     merchants = read_table(spark, data_dir, "merchants")
     database = new_database(spark, "storage")

@@ -33,7 +33,8 @@ from tallyhouse.sources.delimited import LINE
 from tallyhouse.sources.filesystem import subfolders
 from tallyhouse.sources.warehouse import FILE_ROW, SCHEMAS, read_table, with_file_row
 from tallyhouse.sources.workspace import new_database, new_folder
-from tallyhouse.streaming.files import read_inbox, replay
+from tallyhouse.streaming.copies import thin_out_copies
+from tallyhouse.streaming.files import read_inbox, replay, with_folder_value
 from tallyhouse.streaming.sinks import append_to_table, keep_current
 
 REPLAY_ARRIVALS = 3
@@ -42,11 +43,14 @@ REPLAY_ARRIVALS = 3
 LOG_BYTES_PER_STATE_PARTITION = 2_000_000
 
 
-def _replay_log(spark: SparkSession, data_dir: str, log: str, follow: Callable[..., StreamingQuery], **options) -> DataFrame:
-    """Deal a stored log's rows out to several arrivals and feed these to ``follow``."""
-    rows = read_table(spark, data_dir, log)
+def _replay_log(
+    spark: SparkSession, data_dir: str, log: str, follow: Callable[..., StreamingQuery], **options
+) -> DataFrame:
+    """Feed a stored log to ``follow`` in several arrivals, in the order in which its files hold the rows."""
+    rows = with_file_row(read_table(spark, data_dir, log))
+    longest_file = rows.selectExpr(f"coalesce(max({FILE_ROW}), 0) + 1").first()[0]
+    arrivals = rows.selectExpr("*", f"{FILE_ROW} * {REPLAY_ARRIVALS} DIV {longest_file} AS arrival").drop(FILE_ROW)
     held = new_folder(spark, log)
-    arrivals = with_file_row(rows).withColumn("arrival", F.col(FILE_ROW) % REPLAY_ARRIVALS).drop(FILE_ROW)
     arrivals.write.partitionBy("arrival").parquet(held)
 
     table = f"{new_database(spark, 'streams')}.current"
@@ -63,7 +67,7 @@ def _replay_log(spark: SparkSession, data_dir: str, log: str, follow: Callable[.
 def follow_order_files(spark: SparkSession, inbox: str, table: str, checkpoint: str, **options) -> StreamingQuery:
     """Append each line of the order files below ``inbox`` to the day that its ``dt=`` folder names."""
     create_table(spark, table, DAILY_ORDERS_SCHEMA, partition_by=["dt"])
-    lines = read_inbox(spark, inbox, f"{LINE} STRING, dt STRING", "text")
+    lines = with_folder_value(read_inbox(spark, inbox, f"{LINE} STRING", "text"), "dt")
     return append_to_table(ORDER_FILE.decode(lines, keep=["dt"]), table, checkpoint, **options)
 
 
@@ -137,7 +141,8 @@ def follow_high_revenue(
 
 def stream_high_revenue_merchants(spark: SparkSession, data_dir: str) -> DataFrame:
     """The list of merchants with high daily revenue in a city, kept current while orders stream in."""
-    listed = _replay_log(spark, data_dir, "order_facts", follow_high_revenue, cities=read_table(spark, data_dir, "cities"))
+    cities = read_table(spark, data_dir, "cities")
+    listed = _replay_log(spark, data_dir, "order_facts", follow_high_revenue, cities=cities)
     return listed.select(*MERCHANT_DAY, "city_name", "amount")
 
 
@@ -154,7 +159,8 @@ def follow_hourly_entries(spark: SparkSession, inbox: str, table: str, checkpoin
     """
     timed = read_inbox(spark, inbox, SCHEMAS["entry_events"]).where("event_time IS NOT NULL")
     entries = timed.select("log_id", hour_start(F.col("event_time")).alias("hour_start"), "entry_event_id")
-    hours = summarize(entries.dropDuplicates(["log_id"]), ["hour_start", "entry_event_id"], n_entries="count(1)")
+    distinct = thin_out_copies(entries).dropDuplicates(["log_id"])
+    hours = summarize(distinct, ["hour_start", "entry_event_id"], n_entries="count(1)")
     create_table(spark, table, hours.schema)
     return keep_current(hours, table, ["hour_start", "entry_event_id"], checkpoint, **options)
 

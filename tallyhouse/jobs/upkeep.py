@@ -88,7 +88,9 @@ SELECT * REPLACE (coalesce(strftime(sub_time, '%Y%m%d'), dt) AS dt) FROM order_f
 
 def city_days(orders: DataFrame) -> DataFrame:
     """Orders, distinct merchants and revenue per day and city."""
-    return summarize(orders, ["dt", "city_id"], n_orders=ORDER_COUNT, n_merchants="count(DISTINCT poi_id)", amount=REVENUE)
+    return summarize(
+        orders, ["dt", "city_id"], n_orders=ORDER_COUNT, n_merchants="count(DISTINCT poi_id)", amount=REVENUE
+    )
 
 
 def backfill_city_days(

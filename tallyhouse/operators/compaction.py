@@ -44,7 +44,7 @@ def compact(
     """
     if not 0 < small_file_bytes <= target_file_bytes:
         raise ValueError("the small-file size must be positive and at most the target size")
-    before = store_step(measure_files(table))
+    before = table.spark.createDataFrame(measure_files(table).toArrow())
     new_files = {}
     for day, n_files, n_bytes in before.collect():
         wanted = math.ceil(n_bytes / target_file_bytes)

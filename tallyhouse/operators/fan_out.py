@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Mapping
 from dataclasses import dataclass
-from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -41,10 +40,10 @@ def store_distinct_values(source: DataFrame, tables: Mapping[str, str]) -> None:
     flags = [F.expr(f"grouping({column}) = 0 AS _is{place}") for place, column in enumerate(columns)]
     values = source.groupingSets([[column] for column in columns], *columns).agg(*flags)
 
-    def values_of(place: int, rows: DataFrame) -> DataFrame:
-        return rows.where(f"_is{place}").select(columns[place]).hint("rebalance")
+    def branch(place: int, table: str) -> Branch:
+        return Branch(
+            lambda rows: rows.where(f"_is{place}").select(columns[place]).hint("rebalance"),
+            lambda rows: store_table(rows, table),
+        )
 
-    fan_out(
-        values,
-        [Branch(partial(values_of, place), partial(store_table, table=table)) for place, table in enumerate(tables.values())],
-    )
+    fan_out(values, [branch(place, table) for place, table in enumerate(tables.values())])

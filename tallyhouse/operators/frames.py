@@ -46,13 +46,17 @@ class Frame:
         return f"{self.function}({identifier(self.column) if self.column else 1})"
 
 
-def with_row_frames(rows: DataFrame, *, order_by: Order, partition_by: Sequence[str] = (), **frames: Frame) -> DataFrame:
+def with_row_frames(
+    rows: DataFrame, *, order_by: Order, partition_by: Sequence[str] = (), **frames: Frame
+) -> DataFrame:
     """Add one column per frame, measured in rows. The order should end in a tie-breaker."""
     numbered = with_windows(rows, order_by=order_by, partition_by=partition_by, _position=row_number())
     return _over_blocks(numbered, partition_by, frames)
 
 
-def with_range_frames(rows: DataFrame, *, order_by: str, partition_by: Sequence[str] = (), **frames: Frame) -> DataFrame:
+def with_range_frames(
+    rows: DataFrame, *, order_by: str, partition_by: Sequence[str] = (), **frames: Frame
+) -> DataFrame:
     """Add one column per frame, measured in the values of an integer column or the days of a date.
 
     Rows with a null in that column are in each other's frames and in no others. Equal values share

@@ -65,7 +65,8 @@ def with_file_places(exported: DataFrame) -> DataFrame:
 def with_reading_places(exported: DataFrame) -> DataFrame:
     """Prepend ``row_no``, from 1, counting through exported Parquet files in name order."""
     placed = with_file_places(exported)
+    files = placed.groupBy("file_no").count()
     # One row per file, so this unpartitioned window sees at most MAX_TASKS rows.
-    starts = placed.groupBy("file_no").count().selectExpr("file_no", "sum(count) OVER (ORDER BY file_no) - count AS _start")
+    starts = files.selectExpr("file_no", "sum(count) OVER (ORDER BY file_no) - count AS _start")
     numbered = skew_join(placed, materialize(starts), ["file_no"])
     return numbered.selectExpr("_start + row_no AS row_no", *map(identifier, exported.columns))

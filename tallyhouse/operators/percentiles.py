@@ -32,7 +32,8 @@ def exact_percentiles(rows: DataFrame, keys: Sequence[str], column: str, fractio
 
     def percentile(fraction: str) -> str:
         place = f"(_size - 1) * CAST({fraction} AS DECIMAL(16, 15))"
-        below, above = (f"CAST(min(IF(_through > {side}({place}), _value, NULL)) AS DOUBLE)" for side in ("floor", "ceil"))
+        below = f"CAST(min(IF(_through > floor({place}), _value, NULL)) AS DOUBLE)"
+        above = f"CAST(min(IF(_through > ceil({place}), _value, NULL)) AS DOUBLE)"
         return f"{below} + ({above} - {below}) * max({place} % 1)"
 
     return counted.groupBy(*map(identifier, keys)).agg(

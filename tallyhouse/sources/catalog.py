@@ -60,6 +60,8 @@ def create_table(
     ``schema`` includes the partition columns and may carry column comments. A ``location`` makes the
     table external: the partition folders already there become visible, and the files outlive it.
     """
+    if if_absent and spark.catalog.tableExists(table_identifier(name)):
+        return
     columns = schema if isinstance(schema, str) else schema.toNullable().toDDL()
     options = ", ".join(f"{key} {literal(value)}" for key, value in format_options(file_format).read.items())
     clauses = [
@@ -78,9 +80,11 @@ def create_table(
         spark.catalog.recoverPartitions(table_identifier(name))
 
 
-def drop_table(spark: SparkSession, name: str) -> None:
-    """Take a table out of the catalog. The files of an external table stay."""
-    spark.sql(f"DROP TABLE IF EXISTS {table_identifier(name)}")
+def detach_table(spark: SparkSession, name: str) -> None:
+    """Drop an external table, whose files stay. A managed table is refused, as its files would go too."""
+    if _describe(spark, table_identifier(name))["type"] != "EXTERNAL":
+        raise ValueError(f"{name} is not an external table")
+    spark.sql(f"DROP TABLE {table_identifier(name)}")
 
 
 def describe_table(spark: SparkSession, name: str) -> TableInfo:

@@ -1,7 +1,9 @@
-"""Write query results to folders, and read back where each row ended up."""
+"""Write query results to a shared folder or to this machine."""
 
 from __future__ import annotations
 
+import os
+from collections.abc import Iterable
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,45 +11,59 @@ from pyspark.sql.types import StructType
 
 from tallyhouse.plans.inputs import input_folders
 from tallyhouse.sources.delimited import TextLayout, read_delimited, write_delimited
-from tallyhouse.sources.filesystem import download_joined, qualify
+from tallyhouse.sources.filesystem import download_joined, folder_bytes, names_in, qualify
 from tallyhouse.sources.formats import file_writer
 from tallyhouse.sources.loads import share_local_files
 from tallyhouse.sources.workspace import new_folder
 
-LOCAL_FILE = "rows.tsv"
-_UNFINISHED_LOCAL_FILE = ".rows.tsv.part"
+LOCAL_FILE = "part-all.tsv"
+MAX_LOCAL_BYTES = 1024**3
+
+# How the names of an export's data files, markers and checksums begin.
+_EXPORT_NAMES = ("part-", ".part-", "_SUCCESS", "._SUCCESS", "_temporary")
 
 
 def export_folder(rows: DataFrame, folder: str, file_format: str = "parquet") -> None:
-    """Replace a shared folder with the rows, one file per partition of the DataFrame.
+    """Replace the export in a shared folder with the rows, one file per partition of the DataFrame.
 
-    A folder that overlaps the query's input is refused, since Spark clears it before reading.
+    Spark clears the folder first, so one that holds anything but an earlier export is refused, as is
+    one that overlaps the query's input.
     """
-    target = qualify(rows.sparkSession, folder)
+    spark = rows.sparkSession
+    target = qualify(spark, folder)
     for source in input_folders(rows):
         if f"{source}/".startswith(f"{target}/") or target.startswith(f"{source}/"):
             raise ValueError(f"cannot overwrite {target}: the query reads {source}")
+    _refuse_other_files(target, names_in(spark, target))
     file_writer(rows, file_format).option("maxRecordsPerFile", 0).mode("overwrite").save(target)
 
 
-def export_local(rows: DataFrame, local_folder: str) -> None:
+def export_local(rows: DataFrame, local_folder: str, max_bytes: int = MAX_LOCAL_BYTES) -> None:
     """Replace the export in a folder of this machine with the rows, as one tab-separated file.
 
-    Meant for report-sized results. Executors cannot reach this machine's disk, so they write to the
-    shared folder and the bytes are fetched from there. The earlier export stays until the new one is
+    Executors cannot reach this machine's disk, so they write to the shared folder, and the bytes are
+    fetched from there if they are at most ``max_bytes``. The earlier export stays until the new one is
     complete. A folder that holds anything else is refused.
     """
-    folder = Path(local_folder)
-    folder.mkdir(parents=True, exist_ok=True)
-    if others := {entry.name for entry in folder.iterdir()} - {LOCAL_FILE, _UNFINISHED_LOCAL_FILE}:
-        raise FileExistsError(f"{folder} holds files that are not an earlier export: {sorted(others)}")
-    shared = new_folder(rows.sparkSession, "export")
+    spark = rows.sparkSession
+    finished, unfinished = Path(local_folder, LOCAL_FILE), Path(local_folder, f".{LOCAL_FILE}")
+    finished.parent.mkdir(parents=True, exist_ok=True)
+    _refuse_other_files(local_folder, os.listdir(local_folder), (finished.name, unfinished.name))
+
+    shared = new_folder(spark, "export")
     write_delimited(rows, shared, TextLayout.lossless(rows.schema))
-    download_joined(rows.sparkSession, shared, folder / _UNFINISHED_LOCAL_FILE)
-    (folder / _UNFINISHED_LOCAL_FILE).replace(folder / LOCAL_FILE)
+    if folder_bytes(spark, shared) > max_bytes:
+        raise ValueError(f"the result is over {max_bytes} bytes, too large for one machine; it is in {shared}")
+    download_joined(spark, shared, unfinished)
+    unfinished.replace(finished)
 
 
 def read_local_export(spark: SparkSession, local_folder: str, schema: StructType | str) -> DataFrame:
     """The rows that ``export_local`` wrote."""
     shared = share_local_files(spark, f"{local_folder}/{LOCAL_FILE}")
     return read_delimited(spark, shared, TextLayout.lossless(schema))
+
+
+def _refuse_other_files(folder: str, names: Iterable[str], expected: tuple[str, ...] = _EXPORT_NAMES) -> None:
+    if others := sorted(name for name in names if not name.startswith(expected)):
+        raise FileExistsError(f"{folder} holds more than an earlier export: {', '.join(others[:5])}")

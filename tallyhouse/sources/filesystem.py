@@ -26,6 +26,17 @@ def files_in(spark: SparkSession, folder: str) -> list[str]:
     return sorted(entry.getPath().toString() for entry in _entries(spark, folder) if entry.isFile())
 
 
+def names_in(spark: SparkSession, folder: str) -> list[str]:
+    """The names of all that is directly inside ``folder``; none if it does not exist."""
+    return [entry.getPath().getName() for entry in _entries(spark, folder)]
+
+
+def folder_bytes(spark: SparkSession, folder: str) -> int:
+    """The total size of the files below ``folder``."""
+    system, target = _resolve(spark, folder)
+    return system.getContentSummary(target).getLength()
+
+
 def partition_folders(spark: SparkSession, folder: str, column: str) -> dict[str, str]:
     """The ``column=value`` folders directly inside ``folder``, by value."""
     named = ((path.rpartition("/")[2].partition("="), path) for path in subfolders(spark, folder))
@@ -39,9 +50,8 @@ def make_folder(spark: SparkSession, folder: str) -> None:
 
 
 def move_into(spark: SparkSession, path: str, folder: str) -> None:
-    """Move a file or folder into ``folder`` under its own name."""
+    """Move a file or folder into an existing ``folder``, under its own name."""
     system, source = _resolve(spark, path)
-    make_folder(spark, folder)
     if not system.rename(source, _resolve(spark, f"{folder}/{source.getName()}")[1]):
         raise OSError(f"could not move {path} into {folder}")
 

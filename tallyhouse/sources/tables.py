@@ -6,7 +6,7 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 
-from tallyhouse.quoting import identifier, identifiers, literal, table_identifier
+from tallyhouse.quoting import identifiers, table_identifier
 from tallyhouse.session import scoped_settings
 from tallyhouse.sources.catalog import Buckets, TableInfo, create_table, describe_table, partition_clause
 from tallyhouse.sources.versions import PENDING_VERSION, DayTable

@@ -1,0 +1,22 @@
+"""Removal of copies ahead of a stream's shuffle."""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+
+import pyarrow as pa
+from pyspark.sql import DataFrame
+
+
+def thin_out_copies(rows: DataFrame) -> DataFrame:
+    """Drop the exact copies within each Arrow batch of a task.
+
+    A stream's ``dropDuplicates`` has no map-side step, so without this a flood of copies of one row
+    would all be sent to the single task that holds its state.
+    """
+
+    def distinct_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield from pa.table(batch).group_by(batch.schema.names, use_threads=False).aggregate([]).to_batches()
+
+    return rows.mapInArrow(distinct_rows, rows.schema)

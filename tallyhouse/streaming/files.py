@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from tallyhouse.quoting import identifier, literal
 from tallyhouse.sources.filesystem import make_folder, move_into
 from tallyhouse.sources.workspace import new_folder
 
@@ -15,19 +16,32 @@ BATCH_BYTES = 32 * 1024**3
 
 
 def read_inbox(
-    spark: SparkSession, inbox: str, schema: StructType | str, file_format: str = "parquet", batch_bytes: int = BATCH_BYTES
+    spark: SparkSession,
+    inbox: str,
+    schema: StructType | str,
+    file_format: str = "parquet",
+    batch_bytes: int = BATCH_BYTES,
 ) -> DataFrame:
-    """Stream the files that appear below ``inbox``, each once, however old its timestamp is.
+    """Stream the files that appear anywhere below ``inbox``, each once, however old its timestamp is.
 
     Writers must publish a file by moving it in once it is complete.
     """
-    return spark.readStream.load(inbox, file_format, schema, maxBytesPerTrigger=batch_bytes, maxFileAge="36500d")
+    options = {"recursiveFileLookup": True, "maxBytesPerTrigger": batch_bytes, "maxFileAge": "36500d"}
+    return spark.readStream.load(inbox, file_format, schema, **options)
 
 
-def replay(spark: SparkSession, arrivals: Iterable[str], catch_up: Callable[[str, str], None]) -> None:
+def with_folder_value(files: DataFrame, column: str) -> DataFrame:
+    """Add the value of the ``column=value`` folder that each row's file lies in; null outside of one."""
+    path, marker = "_metadata.file_path", literal(f"/{column}=")
+    value = f"substring_index(substring_index({path}, {marker}, -1), '/', 1)"
+    return files.selectExpr("*", f"IF(contains({path}, {marker}), {value}, NULL) AS {identifier(column)}")
+
+
+def replay(spark: SparkSession, arrivals: Sequence[str], catch_up: Callable[[str, str], None]) -> None:
     """Publish folders to a new inbox one by one, calling ``catch_up(inbox, checkpoint)`` after each.
 
-    The stream stops between arrivals, as under a scheduler, and resumes from the checkpoint.
+    The stream stops between arrivals, as under a scheduler, and resumes from the checkpoint. Without
+    any arrival it still runs once.
     """
     folder = new_folder(spark, "stream")
     inbox, checkpoint = f"{folder}/inbox", f"{folder}/checkpoint"
@@ -35,3 +49,5 @@ def replay(spark: SparkSession, arrivals: Iterable[str], catch_up: Callable[[str
     for arrival in arrivals:
         move_into(spark, arrival, inbox)
         catch_up(inbox, checkpoint)
+    if not arrivals:
+        catch_up(inbox, checkpoint)

@@ -31,10 +31,15 @@ TIMES = [
     datetime(2016, 3, 31, 8),
     datetime(1969, 12, 31, 23, 59, 59),
 ]
-EPOCHS = [None, -1, 0, 1508027400, 1509494399, 1509494400, 1509580799, 1509580800, 1509494400000, 10**11 - 1, 10**11, 2**63 - 1]
+NOVEMBER_FIRST = 1509494400
+EPOCHS = [
+    *(None, -1, 0, 1508027400, NOVEMBER_FIRST * 1000, 10**11 - 1, 10**11, 2**63 - 1),
+    *(NOVEMBER_FIRST + seconds for seconds in (-1, 0, 86399, 86400)),
+]
 AMOUNTS = [
-    None, "", " ", "12", " 12 ", "+12", "-12", "1.9", "-1.9", "1.005", "-1.005", "0.999", "1,5", "1e3", ".5", "5.", "¥5",
-    "12\n", "\t12", "１２", "007", "9999999999999999.99", "9999999999999999.995", "9223372036854775807", "9223372036854775808",
+    *(None, "", " ", "12", " 12 ", "+12", "-12", "1.9", "-1.9", "1.005", "-1.005", "0.999", "007"),
+    *("1,5", "1e3", ".5", "5.", "¥5", "12\n", "\t12", "１２"),
+    *("9999999999999999.99", "9999999999999999.995", str(2**63 - 1), str(2**63)),
 ]
 STATUS_NAMES = [False, False, True, "false", "False", "false ", 0, None, [False], {"a": "é"}, "", '"q"', "{x}", "1.50"]
 AD_MARKERS = [None, None, None, "", "", " ", "null", False, 0, {}, [1], {"plan": 1}, "{plan}", "[1]", "plan.4"]
@@ -89,23 +94,25 @@ def odd_tables() -> dict[str, list[tuple]]:
     dates = [None, *(date(2017, 10, 28) + timedelta(offset) for offset in range(14))]
     minutes = [None, -1, 0, 20, 21, 25, 30, 31, 2**31 - 1]
     methods = [None, "", "sendevent", "sendevent", "SendEvent", "sendevent "]
+    order_ids = [None, *range(80)]
+    orders = rows(400, order_ids, USERS, MERCHANTS, CITIES, TIMES, PRICES, minutes, CHANNELS, AWKWARD_TEXTS, DAYS)
+    files = rows(400, [1, 2, 10], [*DAYS[2:], "20171201"])
+    daily = rows(400, USERS, dates, [None, -1, 0, 1, 1, 2], DAYS)
+    checks = rows(400, USERS, methods, [None, 31, 32], [None, -1, 1, 1], AMOUNTS, EPOCHS, ["20180714", "20180715"])
+    cells = [None, "", " ", "a", "a", "a", "A", "b", "c"]
+    snapshots = rows(300, MERCHANTS[1:], EPOCHS, [None, True, False], DAYS)
+    pay = [None, -(2**31), 2**31 - 1, *[100] * 10, *range(90, 112)]
     return {
         "entry_events": with_copies(entries, (0, 1, 1, "b_IWSaX", '{"attribute":{"poi_id":1}}', TIMES[1], "20171101")),
-        "order_facts": with_copies(
-            rows(400, [None, *range(80)], USERS, MERCHANTS, CITIES, TIMES, PRICES, minutes, CHANNELS, AWKWARD_TEXTS, DAYS),
-            (1, 1, 1, 1, TIMES[3], Decimal("60.00"), 20, "app", None, "20171101"),
-        ),
-        "order_file_lines": numbered([(batch, line(), day) for batch, day in rows(400, [1, 2, 10], [*DAYS[2:], "20171201"])]),
-        "user_daily_orders": with_copies(rows(400, USERS, dates, [None, -1, 0, 1, 1, 2], DAYS), (1, dates[6], 1, "20171102")),
-        "payment_events": with_copies(
-            numbered(rows(400, USERS, methods, [None, 31, 32], [None, -1, 1, 1], AMOUNTS, EPOCHS, ["20180714", "20180715"])),
-            (0, 1, "sendevent", 32, 1, "1.50", 0, "20180715"),
-        ),
-        "merchants": numbered(rows(120, AWKWARD_TEXTS, CITIES, [None, "", " ", "a", "a", "a", "A", "b", "c"], CHANNELS))[3:],
-        "merchant_days": with_copies(rows(300, MERCHANTS[1:], EPOCHS, [None, True, False], DAYS), (4, EPOCHS[5], True, "20171101")),
+        "order_facts": with_copies(orders, (1, 1, 1, 1, TIMES[3], Decimal("60.00"), 20, "app", None, "20171101")),
+        "order_file_lines": numbered([(batch, line(), day) for batch, day in files]),
+        "user_daily_orders": with_copies(daily, (1, dates[6], 1, "20171102")),
+        "payment_events": with_copies(numbered(checks), (0, 1, "sendevent", 32, 1, "1.50", 0, "20180715")),
+        "merchants": numbered(rows(120, AWKWARD_TEXTS, CITIES, cells, CHANNELS))[3:],
+        "merchant_days": with_copies(snapshots, (4, NOVEMBER_FIRST, True, "20171101")),
         "cities": [(1, "One", "North"), (2, "", None), (3, "Three", "north")],
         "access_logs": with_copies(rows(300, USERS, AWKWARD_TEXTS, DAYS), (None, None, "20171102")),
-        "salaries": numbered(rows(300, [None, "", "a", "a", "a", "A"], [None, -(2**31), 2**31 - 1, *[100] * 10, *range(90, 112)])),
+        "salaries": numbered(rows(300, [None, "", "a", "a", "a", "A"], pay)),
         "json_docs": numbered([(status(),) for _ in range(300)]),
         "review_docs": numbered([(words(),) for _ in range(60)]),
         "documents": numbered([(words(), "en", "test", 0) for _ in range(60)]),

@@ -19,7 +19,8 @@ def test_the_help_lists_every_job(capsys):
 
 
 def test_options_reach_the_job_and_the_result_is_written(spark, tmp_path):
-    orders = [(1, 1, poi_id, 1, None, Decimal(price), None, None, None, "20200229") for poi_id, price in [(1, "5.50"), (2, "5.51")]]
+    prices = {1: Decimal("5.50"), 2: Decimal("5.51")}
+    orders = [(1, 1, poi_id, 1, None, price, None, None, None, "20200229") for poi_id, price in prices.items()]
     data_dir, output = write_warehouse(tmp_path / "data", {"order_facts": orders}), str(tmp_path / "result")
     main(["high_revenue_merchants", data_dir, "--day", "20200229", "--threshold", "5.50", "--output", output])
     assert_same_rows(spark.read.parquet(output), [("20200229", 1, 2, Decimal("5.51"))])

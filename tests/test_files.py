@@ -14,7 +14,8 @@ from tallyhouse.sources.tables import write_table
 from tallyhouse.sources.versions import replace_table
 from tests.helpers import AWKWARD_TEXTS, assert_same_rows, frame, tuples
 
-SCHEMA = "head STRING, n BIGINT, price DECIMAL(18,2), time TIMESTAMP_NTZ, day DATE, share DOUBLE, flag BOOLEAN, tail STRING"
+SCHEMA = """head STRING, n BIGINT, price DECIMAL(18,2), time TIMESTAMP_NTZ, day DATE, share DOUBLE, flag BOOLEAN,
+    tail STRING"""
 VALUES = [
     (-(2**63), Decimal("-9999999999999999.99"), datetime(2017, 10, 15, 0, 30, 0, 1), date(2017, 10, 15), 1 / 3, True),
     (0, Decimal("0.10"), datetime(1969, 12, 31, 23, 59, 59), date(1969, 12, 31), 1e-300, False),
@@ -70,7 +71,8 @@ def test_an_ambiguous_delimiter_is_refused(delimiter):
 
 
 def test_lines_get_the_first_verdict_that_applies(spark):
-    layout = TextLayout([Field("id", "INT", "[0-9]+", required=True), Field("n", "INT", "[0-9]+"), Field("note", "STRING")])
+    numbers = [Field("id", "INT", "[0-9]+", required=True), Field("n", "INT", "[0-9]+")]
+    layout = TextLayout([*numbers, Field("note", "STRING")])
     # Deliberately corrupted lines, made up for the test.
     expected = [
         ("1\t2\tok", 1, 2, "ok", "loaded"),
@@ -109,8 +111,16 @@ def test_a_local_export_is_one_file_that_replaces_the_earlier_one(spark, tmp_pat
     assert_same_rows(read_local_export(spark, folder, SCHEMA), ROWS)
 
 
-def test_a_local_export_leaves_other_files_alone(spark, tmp_path):
+@pytest.mark.parametrize("export", [export_folder, export_local])
+def test_an_export_leaves_other_files_alone(spark, tmp_path, export):
     (tmp_path / "notes.txt").write_text("mine")
     with pytest.raises(FileExistsError, match="notes.txt"):
-        export_local(spark.range(1), str(tmp_path))
+        export(spark.range(1), str(tmp_path))
     assert (tmp_path / "notes.txt").read_text() == "mine"
+
+
+def test_a_result_too_large_for_one_machine_leaves_the_earlier_export(spark, tmp_path):
+    export_local(spark.range(1), str(tmp_path))
+    with pytest.raises(ValueError, match="too large"):
+        export_local(spark.range(1000), str(tmp_path), max_bytes=100)
+    assert (tmp_path / LOCAL_FILE).read_text() == "0\n"

@@ -41,13 +41,15 @@ def test_adding_days_to_a_day_key(check):
 
 def test_subtracting_months_and_hours(check):
     check(lambda day: days.subtract(day, 1, "month"), "DATE", {date(2024, 3, 31): datetime(2024, 2, 29), None: None})
-    check(lambda time: days.subtract(time, 12, "hour"), "TIMESTAMP_NTZ", {datetime(2017, 10, 15, 12, 30): datetime(2017, 10, 15, 0, 30)})
+    into_the_gap = {datetime(2017, 10, 15, 12, 30): datetime(2017, 10, 15, 0, 30)}
+    check(lambda time: days.subtract(time, 12, "hour"), "TIMESTAMP_NTZ", into_the_gap)
 
 
 def test_formatting_epoch_seconds(check):
     utc = {1508027400: "2017-10-15 00:30", 0: "1970-01-01 00:00", -1: None, 10**11: None, 2**63 - 1: None, None: None}
     check(lambda epoch: days.format_epoch(epoch, "yyyy-MM-dd HH:mm"), "BIGINT", utc)
-    check(lambda epoch: days.format_epoch(epoch, ' MMM d, "yy" ', "Asia/Shanghai"), "BIGINT", {1704139200: ' Jan 2, "24" '})
+    local = {1704139200: ' Jan 2, "24" '}
+    check(lambda epoch: days.format_epoch(epoch, ' MMM d, "yy" ', "Asia/Shanghai"), "BIGINT", local)
 
 
 def test_the_day_of_epoch_seconds_in_another_zone(check):

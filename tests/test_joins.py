@@ -50,7 +50,8 @@ def test_outer_joins_that_salting_would_falsify_are_refused(events, details):
 
 def test_group_totals_equal_a_window_over_the_group(events, any_size):
     result = with_group_totals(events, ["key"], n="count(1)", last="max(event)")
-    assert_same_rows(result, events.selectExpr("*", "count(1) OVER (PARTITION BY key)", "max(event) OVER (PARTITION BY key)"))
+    expected = events.selectExpr("*", "count(1) OVER (PARTITION BY key)", "max(event) OVER (PARTITION BY key)")
+    assert_same_rows(result, expected)
 
 
 def test_the_pairs_of_a_large_group_come_once_and_from_many_tasks(spark, any_size):

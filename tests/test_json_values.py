@@ -40,7 +40,8 @@ def random_documents(count):
     """Documents made up for the test, about a quarter of them deliberately corrupted."""
     draw = random.Random(5)
     numbers = ["0", "-0", "7", "-12", "1.50", "-0.0", "1e3", "2E-7", "1e999", "12345678.9", "1" + "0" * 40]
-    texts = ["", " ", "false", "1.50", "-0", "{x}", "[1]", '{"b":1.0}', 'q"\\', "é/外", "\U0001f35c", "\\uD83D", "a\nb", "it's"]
+    texts = ["", " ", "false", "1.50", "-0", "{x}", "[1]", '{"b":1.0}']
+    texts += ['q"\\', "é/外", "\U0001f35c", "\\uD83D", "a\nb", "it's"]
 
     def value(depth):
         space = draw.choice(["", "", " ", "\n  "])
@@ -55,12 +56,11 @@ def random_documents(count):
         return draw.choice(numbers if kind == "n" else ["true", "false", "null"])
 
     def corrupt(text):
-        place = draw.randrange(len(text))
-        return draw.choice(
-            [None, "", "null", "timed out", text[:place], text[:-1], text + "}", text + "]", text + " x", text + text]
-            + [f" {text}\r\n", f'{text},"b":1', f"{text},{text}", f"[{text}]", json.dumps(text), text.replace('"', "'"), text.replace("true", "tru")]
-            + [text.replace("7", "NaN"), text.replace(",", ",,", 1), text.replace("\\n", "\n"), text.replace("]", ",]")]
-        )
+        not_objects = [None, "", "null", "timed out", f"[{text}]", json.dumps(text)]
+        cut_off = [text[: draw.randrange(len(text))], text[:-1]]
+        trailed = [text + tail for tail in ("}", "]", " x", "\r\n", ',"b":1', ',"b":1}', text, f",{text}")]
+        swaps = [('"', "'"), ("true", "tru"), ("7", "NaN"), (",", ",,"), ("\\n", "\n"), ("\\n", "\x01"), ("]", ",]")]
+        return draw.choice(not_objects + cut_off + trailed + [text.replace(*swap) for swap in swaps])
 
     return [corrupt(text) if draw.random() < 0.25 else text for text in (value(0) for _ in range(count))]
 

@@ -58,7 +58,10 @@ def test_a_running_stream_updates_its_table_after_each_batch(stream):
     payments = stream(streams.follow_payment_counts, state_partitions=2, every="100 milliseconds")
     query = payments.start()
     try:
-        for rows, expected in [([check(TUE)], [(TUE, 1, 1)]), ([check(MON, 31), check(TUE)], [(MON, 1, 0), (TUE, 2, 2)])]:
+        for rows, expected in [
+            ([check(TUE)], [(TUE, 1, 1)]),
+            ([check(MON, 31), check(TUE)], [(MON, 1, 0), (TUE, 2, 2)]),
+        ]:
             payments.deliver("payment_events", *rows)
             query.processAllAvailable()
             query.processAllAvailable()
@@ -68,7 +71,8 @@ def test_a_running_stream_updates_its_table_after_each_batch(stream):
 
 
 def test_a_refund_takes_a_merchant_off_the_list_and_other_days_stay_untouched(spark, stream):
-    orders = stream(streams.follow_high_revenue, state_partitions=2, cities=frame(spark, [(1, "One", None)], SCHEMAS["cities"]))
+    cities = frame(spark, [(1, "One", None)], SCHEMAS["cities"])
+    orders = stream(streams.follow_high_revenue, state_partitions=2, cities=cities)
     orders.deliver("order_facts", order(MON, 1, "10000.01"), order(TUE, None, "10000.01"))
     before = files_by_day(orders.caught_up())
     assert len(before) == 2
@@ -104,7 +108,8 @@ def test_each_file_is_loaded_once_however_old_it_is(stream):
     files.caught_up()
     os.utime(write_lines(files.inbox / f"dt={MON}" / "b.txt", "2"), (10**9, 10**9))
     files.caught_up()
-    assert_same_rows(files.caught_up().select("id", "remark", "dt"), [(1, "first", TUE), (None, None, TUE), (2, None, MON)])
+    expected = [(1, "first", TUE), (None, None, TUE), (2, None, MON)]
+    assert_same_rows(files.caught_up().select("id", "remark", "dt"), expected)
 
 
 def test_order_files_can_arrive_after_the_stream_has_started(stream):

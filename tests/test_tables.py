@@ -8,7 +8,7 @@ from pyspark.errors import AnalysisException
 from tallyhouse.jobs.storage import declare_merchants
 from tallyhouse.operators.buckets import read_buckets
 from tallyhouse.session import scoped_settings
-from tallyhouse.sources.catalog import Buckets, create_table, describe_table, drop_table, list_partitions
+from tallyhouse.sources.catalog import Buckets, create_table, describe_table, detach_table, list_partitions
 from tallyhouse.sources.delimited import Field, TextLayout
 from tallyhouse.sources.loads import load_days, load_days_checked, load_files
 from tallyhouse.sources.tables import store_table, write_table
@@ -29,6 +29,8 @@ def test_a_second_declaration_keeps_rows_types_and_comments(spark, database):
     assert all(column.description for column in spark.catalog.listColumns(table))
     with pytest.raises(AnalysisException, match="ALREADY_EXISTS"):
         create_table(spark, table, "other INT", if_absent=False)
+    with pytest.raises(ValueError, match="not an external table"):
+        detach_table(spark, table)
 
 
 def test_a_comment_may_hold_any_text(spark, database):
@@ -44,7 +46,7 @@ def test_an_external_table_shows_existing_days_and_never_touches_its_files(spark
 
     create_table(spark, table, "n INT, dt STRING", partition_by=["dt"], location=str(folder))
     assert_same_rows(spark.table(table), rows)
-    drop_table(spark, table)
+    detach_table(spark, table)
     assert not spark.catalog.tableExists(table)
     assert {path: path.stat().st_mtime_ns for path in folder.rglob("*")} == files
 

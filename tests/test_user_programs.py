@@ -35,14 +35,18 @@ def test_a_reducer_gets_all_records_of_a_key_next_to_each_other(spark):
 
 
 def test_a_row_gives_none_one_or_many_rows(spark):
+    def repeat(row):
+        return ((row.n, at, None) for at in range(row.n))
+
     counts = [0, 1, 2 * OUTPUT_BATCH_ROWS + 1]
-    result = map_rows(frame(spark, zip(counts), "n INT"), lambda row: ((row.n, at, None) for at in range(row.n)), "n INT, at INT, no DATE")
+    result = map_rows(frame(spark, zip(counts), "n INT"), repeat, "n INT, at INT, no DATE")
     assert_same_rows(result, [(n, at, None) for n in counts for at in range(n)])
 
 
 def test_python_code_sees_nulls_and_large_integers_unchanged(spark):
     rows = [(text, number) for text in AWKWARD_TEXTS for number in (None, 2**63 - 1)]
-    assert_same_rows(map_rows(frame(spark, rows, "text STRING, n BIGINT"), lambda row: [row], "text STRING, n BIGINT"), rows)
+    schema = "text STRING, n BIGINT"
+    assert_same_rows(map_rows(frame(spark, rows, schema), lambda row: [row], schema), rows)
 
 
 def test_a_group_arrives_together_and_in_order_across_batches(spark):
@@ -52,5 +56,6 @@ def test_a_group_arrives_together_and_in_order_across_batches(spark):
 
     rows = spark.range(1200).selectExpr("id", "nullif(id % 2, 0) AS a", "id % 3 AS b")
     with scoped_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": 7}):
-        result = reduce_groups(rows, ends, "a INT, b INT, n INT, ordered BOOLEAN", keys=["a", "b"], order_by=[desc("id")])
+        columns = "a INT, b INT, n INT, ordered BOOLEAN"
+        result = reduce_groups(rows, ends, columns, keys=["a", "b"], order_by=[desc("id")])
         assert_same_rows(result, [(a, b, 200, True) for a in (None, 1) for b in range(3)])

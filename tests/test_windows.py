@@ -96,7 +96,12 @@ def test_tiny_tables(staff, size):
 
 
 def test_result_types_do_not_depend_on_the_plan(staff, any_size):
-    functions = {"n": windows.rank(), "share": windows.cume_dist(), "tile": windows.ntile(2), "total": windows.sum_from_row("pay")}
+    functions = {
+        "n": windows.rank(),
+        "share": windows.cume_dist(),
+        "tile": windows.ntile(2),
+        "total": windows.sum_from_row("pay"),
+    }
     result = with_windows(staff, partition_by=["team"], order_by=["id"], **functions)
     assert result.dtypes[-4:] == [("n", "bigint"), ("share", "double"), ("tile", "int"), ("total", "decimal(28,2)")]
 
@@ -118,7 +123,8 @@ def test_no_task_gets_a_busy_partition_or_a_large_tie(spark, as_if_large, partit
 
 @pytest.mark.parametrize("partition_by", [[], ["team"]])
 def test_row_frames_reach_across_blocks(spark, any_size, partition_by):
-    rows = spark.range(9000).selectExpr("id", "nullif(id % 2, 0) AS team", "IF(id % 50 < 12, NULL, id * 7 % 101) AS level")
+    level = "IF(id % 50 < 12, NULL, id * 7 % 101) AS level"
+    rows = spark.range(9000).selectExpr("id", "nullif(id % 2, 0) AS team", level)
     spec = f"{'PARTITION BY team' if partition_by else ''} ORDER BY id DESC"
     result = with_row_frames(
         rows,
@@ -139,13 +145,16 @@ def test_row_frames_reach_across_blocks(spark, any_size, partition_by):
 
 @pytest.mark.parametrize("partition_by", [[], ["team"]])
 def test_range_frames_reach_across_blocks(spark, any_size, partition_by):
-    rows = spark.range(12_000).selectExpr("id", "nullif(id % 2, 0) AS team", "IF(id % 9 = 0, NULL, id * 7 % 9001 - 4500) AS level")
+    level = "IF(id % 9 = 0, NULL, id * 7 % 9001 - 4500) AS level"
+    rows = spark.range(12_000).selectExpr("id", "nullif(id % 2, 0) AS team", level)
     spec = f"{'PARTITION BY team' if partition_by else ''} ORDER BY level"
     result = with_range_frames(
         rows, partition_by=partition_by, order_by="level", n=Frame("count", None, 5, 5), top=Frame("max", "id", 9, 0)
     )
     expected = rows.selectExpr(
-        "*", f"count(1) OVER ({spec} RANGE BETWEEN 5 PRECEDING AND 5 FOLLOWING)", f"max(id) OVER ({spec} RANGE 9 PRECEDING)"
+        "*",
+        f"count(1) OVER ({spec} RANGE BETWEEN 5 PRECEDING AND 5 FOLLOWING)",
+        f"max(id) OVER ({spec} RANGE 9 PRECEDING)",
     )
     assert_same_rows(result, expected)
 

@@ -8,11 +8,13 @@ from __future__ import annotations
 
 import argparse
 import inspect
+import sys
 import types
 import typing
 from collections.abc import Callable, Sequence
 from decimal import Decimal
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.jobs.index import all_jobs
@@ -52,9 +54,15 @@ def main(arguments: Sequence[str] | None = None) -> None:
     """Run one subcommand, and show, explain or store its result."""
     parsed = _parser().parse_args(arguments)
     spark = SparkSession.getActiveSession() or build_session(parsed.master)
-    result = parsed.function(spark, **{name: getattr(parsed, name) for name in _parameters(parsed.function)})
-    if result is None:
-        return
+    try:
+        result = parsed.function(spark, **{name: getattr(parsed, name) for name in _parameters(parsed.function)})
+        if result is not None:
+            _deliver(result, parsed)
+    except (AnalysisException, OSError, ValueError) as error:
+        sys.exit(f"tallyhouse: {str(error).splitlines()[0]}")
+
+
+def _deliver(result: DataFrame, parsed: argparse.Namespace) -> None:
     if parsed.explain:
         result.explain("formatted")
     elif parsed.output:
@@ -74,7 +82,7 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="tallyhouse", description="Reports and upkeep for daily warehouse tables.")
     subcommands = parser.add_subparsers(required=True, metavar="COMMAND")
     for name, function in (COMMANDS | all_jobs()).items():
-        description = inspect.getdoc(function)
+        description = inspect.getdoc(function).replace("``", "")
         summary = description.splitlines()[0]
         command = subcommands.add_parser(name, parents=[common], help=summary, description=description)
         command.set_defaults(function=function)

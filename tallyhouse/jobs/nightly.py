@@ -37,7 +37,7 @@ def run_nightly(spark: SparkSession, deliveries: str, database: str) -> DataFram
     """Load each day's latest delivery into ``<database>.orders`` and rebuild ``<database>.daily_report``.
 
     Both steps replace data only once its successor is complete, so after a stop the run is started again.
-    The tables are external, so this also works with a catalog that ends with its session.
+    With a catalog that ends with its session, the tables hold just the days still found in ``deliveries``.
     """
     orders, report = f"{database}.orders", f"{database}.daily_report"
     create_database(spark, database)

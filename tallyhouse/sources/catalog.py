@@ -11,7 +11,7 @@ from pyspark.sql import SparkSession
 from pyspark.sql.types import StructType
 
 from tallyhouse.quoting import identifier, identifiers, literal, table_identifier
-from tallyhouse.sources.filesystem import qualify, subfolders
+from tallyhouse.sources.filesystem import exists, qualify
 from tallyhouse.sources.formats import format_options
 
 
@@ -76,7 +76,7 @@ def create_table(
         comment and f"COMMENT {literal(comment)}",
     ]
     spark.sql(" ".join(filter(None, clauses)))
-    if location and partition_by and subfolders(spark, location):
+    if location and partition_by and exists(spark, location):
         spark.catalog.recoverPartitions(table_identifier(name))
 
 

@@ -11,7 +11,7 @@ from pyspark.sql.types import StructType
 
 from tallyhouse.plans.inputs import input_folders
 from tallyhouse.sources.delimited import TextLayout, read_delimited, write_delimited
-from tallyhouse.sources.filesystem import download_joined, folder_bytes, names_in, qualify
+from tallyhouse.sources.filesystem import download_joined, exists, folder_bytes, names_in, qualify
 from tallyhouse.sources.formats import file_writer
 from tallyhouse.sources.loads import share_local_files
 from tallyhouse.sources.workspace import new_folder
@@ -34,7 +34,8 @@ def export_folder(rows: DataFrame, folder: str, file_format: str = "parquet") ->
     for source in input_folders(rows):
         if f"{source}/".startswith(f"{target}/") or target.startswith(f"{source}/"):
             raise ValueError(f"cannot overwrite {target}: the query reads {source}")
-    _refuse_other_files(target, names_in(spark, target))
+    if exists(spark, target):
+        _refuse_other_files(target, names_in(spark, target))
     file_writer(rows, file_format).option("maxRecordsPerFile", 0).mode("overwrite").save(target)
 
 

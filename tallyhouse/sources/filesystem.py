@@ -16,18 +16,24 @@ def qualify(spark: SparkSession, path: str) -> str:
     return system.makeQualified(target).toString()
 
 
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder at ``path``."""
+    system, target = _resolve(spark, path)
+    return system.exists(target)
+
+
 def subfolders(spark: SparkSession, folder: str) -> list[str]:
-    """The folders directly inside ``folder``, sorted; none if it does not exist."""
+    """The folders directly inside ``folder``, sorted."""
     return sorted(entry.getPath().toString() for entry in _entries(spark, folder) if entry.isDirectory())
 
 
 def files_in(spark: SparkSession, folder: str) -> list[str]:
-    """The files directly inside ``folder``, sorted; none if it does not exist."""
+    """The files directly inside ``folder``, sorted."""
     return sorted(entry.getPath().toString() for entry in _entries(spark, folder) if entry.isFile())
 
 
 def names_in(spark: SparkSession, folder: str) -> list[str]:
-    """The names of all that is directly inside ``folder``; none if it does not exist."""
+    """The names of all that is directly inside ``folder``."""
     return [entry.getPath().getName() for entry in _entries(spark, folder)]
 
 
@@ -80,7 +86,9 @@ def download_joined(spark: SparkSession, folder: str, local_file: Path) -> None:
 
 def _entries(spark: SparkSession, folder: str) -> Iterable[JavaObject]:
     system, target = _resolve(spark, folder)
-    return system.listStatus(target) if system.exists(target) else ()
+    if not system.exists(target):
+        raise FileNotFoundError(f"{qualify(spark, folder)} does not exist")
+    return system.listStatus(target)
 
 
 def _resolve(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.quoting import identifier, literal, table_identifier
 from tallyhouse.sources.catalog import TableInfo, describe_table, list_partitions, partition_clause, partition_location
-from tallyhouse.sources.filesystem import files_in, make_folder, partition_folders, subfolders
+from tallyhouse.sources.filesystem import exists, files_in, make_folder, partition_folders, subfolders
 
 VERSIONS = "_versions"
 PENDING_VERSION = "tallyhouse.pending_version"
@@ -124,14 +124,17 @@ def superseded_paths(spark: SparkSession, table: str) -> list[str]:
     """
     info = describe_table(spark, table)
     root = _root(info)
+    if not exists(spark, f"{root}/{VERSIONS}"):
+        return []
     versions = subfolders(spark, f"{root}/{VERSIONS}")
     if not info.partition_by:
         first_files = [] if info.location == root else files_in(spark, root)
         return first_files + [version for version in versions if version != info.location]
     days = DayTable(spark, table)
     live = {partition_location(spark, table, {days.day_column: day}) for day in days.days()}
-    stored = (partition_folders(spark, folder, days.day_column).values() for folder in [root, *versions])
-    return [path for paths in stored for path in paths if path not in live]
+    in_use = {path.rpartition("/")[0] for path in live}.intersection(versions)
+    stored = (partition_folders(spark, folder, days.day_column).values() for folder in [root, *in_use])
+    return sorted({path for paths in stored for path in paths} - live | set(versions) - in_use)
 
 
 def _root(info: TableInfo) -> str:

@@ -26,6 +26,13 @@ def test_options_reach_the_job_and_the_result_is_written(spark, tmp_path):
     assert_same_rows(spark.read.parquet(output), [("20200229", 1, 2, Decimal("5.51"))])
 
 
+def test_mistakes_end_with_one_line_that_names_them(spark, odd_dir, database, tmp_path):
+    with pytest.raises(SystemExit, match="'2017-11-01' is not a day key"):
+        main(["period_report", odd_dir, "--begin", "2017-11-01"])
+    with pytest.raises(SystemExit, match="misspelt does not exist"):
+        main(["nightly", str(tmp_path / "misspelt"), database])
+
+
 def test_bound_values_are_never_read_as_sql(spark, odd_dir, capsys):
     main(["sql", odd_dir, "SELECT :a || count(*) FROM cities WHERE city_name <> :a", "--bind", "a=' OR 1=1 --"])
     assert "' OR 1=1 --3" in capsys.readouterr().out

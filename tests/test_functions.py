@@ -66,4 +66,4 @@ def test_parsing_numerals(check):
 
 def test_null_empty_and_blank_are_different(check):
     check(text.is_missing, "STRING", {None: True, "": True, " ": False, "null": False})
-    check(text.is_spaces, "STRING", {"": False, "  ": True, "\t": False, "　": False})
+    check(text.is_spaces, "STRING", {"": False, "  ": True, "\t": False, "\u3000": False})

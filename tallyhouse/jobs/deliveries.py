@@ -49,8 +49,7 @@ DELIVERED_LINES_SQL = rf"""
 def unpack_deliveries(spark: SparkSession, data_dir: str, levels: Sequence[str] = ("batch_no", "dt")) -> str:
     """Restore the archived ``order_file_lines`` as text files in a new folder, and return it."""
     root = new_folder(spark, "deliveries")
-    lines = read_table(spark, data_dir, "order_file_lines").select("line_text", *levels)
-    lines.hint("rebalance", *levels).write.partitionBy(*levels).text(root)
+    read_table(spark, data_dir, "order_file_lines").select("line_text", *levels).write.partitionBy(*levels).text(root)
     return root
 
 

@@ -40,7 +40,10 @@ SELECT id, poi_id, city_id, original_price, remark FROM ({DELIVERED_LINES_SQL})
 
 
 def load_files_append(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Add the deliveries to one table. Every line becomes a row, with null for what cannot be read."""
+    """Add the deliveries to one table. Every line becomes a row, with null for what cannot be read.
+
+    ``load_files``, which does each load, takes a relative path, an absolute path or a URI.
+    """
     return _load_each_delivery(spark, data_dir, overwrite=False)
 
 

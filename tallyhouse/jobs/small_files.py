@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.jobs.payments import SUCCESS
@@ -13,7 +15,7 @@ from tallyhouse.operators.compaction import (
     measure_files,
     run_in_portions,
 )
-from tallyhouse.plans.sizing import split_count, spread
+from tallyhouse.plans.sizing import spread, task_count
 from tallyhouse.sources.catalog import create_table
 from tallyhouse.sources.formats import read_files
 from tallyhouse.sources.versions import DayTable
@@ -46,7 +48,7 @@ SELECT dt, method, count(*) AS n_rows, count(*) FILTER (result = 1) AS n_success
 def _store_like_collectors(entries: DataFrame, collectors: int) -> DayTable:
     """Store the log by day as ``collectors`` writers taking turns would: in that many files or more."""
     spark = entries.sparkSession
-    writers = collectors * split_count(entries)
+    writers = collectors * math.ceil(task_count(entries) / collectors)
     turn = f"spark_partition_id() * {collectors} + monotonically_increasing_id() % {collectors}"
     turns = entries.sortWithinPartitions("dt", "log_id").selectExpr("*", f"CAST({turn} AS INT) AS writer")
     folder, table = new_folder(spark, "entry_events"), f"{new_database(spark, 'upkeep')}.entry_events"

@@ -27,7 +27,7 @@ from tallyhouse.jobs.payments import is_watched_check
 from tallyhouse.jobs.revenue import MERCHANT_DAY
 from tallyhouse.operators.aggregates import summarize
 from tallyhouse.operators.joins import skew_join
-from tallyhouse.plans.sizing import estimated_bytes
+from tallyhouse.plans.sizing import estimated_bytes, task_count
 from tallyhouse.sources.catalog import create_table
 from tallyhouse.sources.delimited import LINE
 from tallyhouse.sources.filesystem import subfolders
@@ -55,7 +55,7 @@ def _replay_log(
 
     table = f"{new_database(spark, 'streams')}.current"
     by_size = 1 + estimated_bytes(rows) // LOG_BYTES_PER_STATE_PARTITION
-    state_partitions = min(by_size, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    state_partitions = min(by_size, task_count(rows), int(spark.conf.get("spark.sql.shuffle.partitions")))
 
     def catch_up(inbox: str, checkpoint: str) -> None:
         follow(spark, inbox, table, checkpoint, state_partitions=state_partitions, **options).awaitTermination()

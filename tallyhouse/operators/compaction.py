@@ -3,14 +3,14 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable
-from itertools import accumulate
+from collections.abc import Mapping
+from functools import reduce
 
 from pyspark.sql import DataFrame
 
 from tallyhouse.operators.aggregates import summarize
 from tallyhouse.plans.reuse import store_step
-from tallyhouse.quoting import identifier, literal
+from tallyhouse.quoting import identifier
 from tallyhouse.session import scoped_settings
 from tallyhouse.sources.versions import DayTable
 
@@ -18,6 +18,9 @@ from tallyhouse.sources.versions import DayTable
 SMALL_FILE_BYTES = 16_000_000
 TARGET_FILE_BYTES = 256_000_000
 
+# Days per Spark job. This bounds both the size of a plan and the work that a stop can lose.
+DAYS_PER_STEP = 64
+
 
 def run_in_portions(query: DataFrame, portion_bytes: int = TARGET_FILE_BYTES) -> DataFrame:
     """Run a query now, packing its input files into tasks of at most ``portion_bytes``.
@@ -50,19 +53,22 @@ def compact(
         wanted = math.ceil(n_bytes / target_file_bytes)
         if n_bytes < n_files * small_file_bytes and wanted < n_files:
             new_files[str(day)] = wanted
-    if new_files:
-        table.replace(new_files.keys(), _one_task_per_new_file(table, new_files), rebalance=False)
+    days = sorted(new_files)
+    for first in range(0, len(days), DAYS_PER_STEP):
+        _merge_files(table, {day: new_files[day] for day in days[first : first + DAYS_PER_STEP]}, target_file_bytes)
     return before
 
 
-def _one_task_per_new_file(table: DayTable, new_files: dict[str, int]) -> DataFrame:
-    """The days' rows, partitioned by new file. An old file's rows stay together, as they compress best so."""
-
-    def per_day(numbers: Iterable[int]) -> str:
-        entries = ", ".join(f"{literal(day)}, {number}" for day, number in zip(new_files, numbers))
-        return f"map({entries})[CAST({identifier(table.day_column)} AS STRING)]"
-
-    counts = new_files.values()
-    old_file = "hash(_metadata.file_name, _metadata.file_block_start)"
-    new_file = f"{per_day(accumulate(counts, initial=0))} + pmod({old_file}, {per_day(counts)})"
-    return table.read(new_files).selectExpr("*", f"{new_file} AS _file").repartitionById(sum(counts), "_file")
+def _merge_files(table: DayTable, new_files: Mapping[str, int], target_file_bytes: int) -> None:
+    """Rewrite each day into its number of files. A task reads the old files of one new file; nothing is shuffled."""
+    settings = {
+        # Splits that are small and even in bytes, whatever their number of files, add up to even new files.
+        "spark.sql.files.maxPartitionBytes": math.ceil(target_file_bytes / 8),
+        "spark.sql.files.openCostInBytes": math.ceil(target_file_bytes / 1000),
+        # Otherwise a union of single-file days would be written by one task.
+        "spark.sql.unionOutputPartitioning": "false",
+    }
+    with scoped_settings(table.spark, settings):
+        stored = table.read()
+        days = (stored.where(table.among([day])).coalesce(count) for day, count in new_files.items())
+        table.replace(new_files.keys(), reduce(DataFrame.union, days), rebalance=False)

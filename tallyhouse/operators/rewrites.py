@@ -39,11 +39,17 @@ def merge_rows(table: DayTable, changes: DataFrame, keys: Sequence[str]) -> set[
 
 
 def refile_rows(table: DayTable, proper_day: Column) -> set[str]:
-    """Move each row to the day that ``proper_day`` gives for it. Where that is null, the row stays."""
-    filed_day = F.col(identifier(table.day_column))
-    moves = table.read().where(proper_day != filed_day)
-    days = table.days_of(moves.select(F.explode(F.array(filed_day, proper_day)).alias(table.day_column)))
-    table.replace(days, table.read(days).withColumn(table.day_column, F.coalesce(proper_day, filed_day)))
+    """Move each row to the day that ``proper_day`` gives for it. Where that is null, the row stays.
+
+    Only the rows that move are shuffled.
+    """
+    day = table.day_column
+    misfiled = F.coalesce(proper_day != F.col(identifier(day)), F.lit(False))
+    movers = table.read().where(misfiled)
+    days = table.days_of(movers.select(F.explode(F.array(identifier(day), proper_day)).alias(day)))
+    rows = table.read(days)
+    moved = rows.where(misfiled).withColumn(day, proper_day).hint("rebalance", day)
+    table.replace(days, rows.where(~misfiled).union(moved), rebalance=False)
     return days
 
 

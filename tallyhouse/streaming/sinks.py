@@ -19,7 +19,6 @@ STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
@@ -58,7 +57,10 @@ def keep_current(
         with cached(batch) as changed:
             upsert(spark, table, changed.select(*keys), present(changed))
 
-    settings = STATE_SETTINGS | ({"spark.sql.shuffle.partitions": state_partitions} if state_partitions else {})
+    # A change log makes frequent batches cheap, while snapshots make frequent restarts cheap.
+    settings = STATE_SETTINGS | {"spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": bool(every)}
+    if state_partitions:
+        settings["spark.sql.shuffle.partitions"] = state_partitions
     with scoped_settings(spark, settings):
         return _scheduled(totals.writeStream.outputMode("update").foreachBatch(store), checkpoint, every).start()
 

@@ -75,9 +75,9 @@ def _comparable(value: object) -> object:
     return f"{value + 0.0:.9e}" if isinstance(value, float) else value
 
 
-def plan_of(rows: DataFrame) -> str:
+def plan_of(rows: DataFrame, mode: str = "simple") -> str:
     with redirect_stdout(io.StringIO()) as printed:
-        rows.explain()
+        rows.explain(mode)
     return printed.getvalue()
 
 

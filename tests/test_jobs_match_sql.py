@@ -1,30 +1,105 @@
 """Every job with a fixed result equals its SQL, as DuckDB computes it."""
 
 import inspect
+import re
+from decimal import Decimal
 
 import pytest
 from pyspark.sql.pandas.types import from_arrow_type
 
 from tallyhouse.jobs.index import all_jobs
-from tests.helpers import assert_same_rows, duckdb_result
+from tests.helpers import assert_same_rows, duckdb_result, plan_of, write_warehouse
 
 JOBS = all_jobs()
 SQL = {name: getattr(inspect.getmodule(job), f"{name.upper()}_SQL", None) for name, job in JOBS.items()}
 FIXED = [name for name in JOBS if SQL[name]]
 
 
-def check(spark, name, data_dir):
-    result, expected = JOBS[name](spark, data_dir), duckdb_result(data_dir, SQL[name])
+def check(result, data_dir, sql):
+    expected = duckdb_result(data_dir, sql)
     types = [from_arrow_type(kind, prefer_timestamp_ntz=True).simpleString() for kind in expected.schema.types]
     assert result.dtypes == list(zip(expected.column_names, types))
     assert_same_rows(result, expected)
+    return expected
 
 
 @pytest.mark.parametrize("name", FIXED)
 def test_on_the_sample_tables(spark, sample_dir, name):
-    check(spark, name, sample_dir)
+    assert check(JOBS[name](spark, sample_dir), sample_dir, SQL[name]).num_rows > 0
 
 
 @pytest.mark.parametrize("name", FIXED)
 def test_on_odd_rows_with_the_plans_for_large_tables(spark, odd_dir, as_if_large, name):
-    check(spark, name, odd_dir)
+    result = JOBS[name](spark, odd_dir)
+    plan = plan_of(result)
+    assert not re.search("CartesianProduct|NestedLoop|EvalPython", plan)
+    assert all("_slice" in join for join in re.findall("BroadcastHashJoin.*", plan))
+    assert check(result, odd_dir, SQL[name]).num_rows > 0
+
+
+@pytest.mark.parametrize(
+    "name",
+    ["top_quintile_revenue", "order_table_totals", "order_time_quartiles", "nightly_load_and_report"]
+    + ["refile_late_orders", "stream_payment_counts"],
+)
+def test_on_empty_tables(spark, tmp_path, name):
+    empty_dir = write_warehouse(tmp_path, {})
+    check(JOBS[name](spark, empty_dir), empty_dir, SQL[name])
+
+
+OTHER_DAYS = {"20171101": "20171031", "20171107": "20171102"}
+
+
+@pytest.mark.parametrize(
+    ("name", "parameters", "changes_to_sql"),
+    [
+        ("top_quintile_revenue", {"day": "20171031"}, OTHER_DAYS),
+        ("high_revenue_merchants", {"day": "20171031", "threshold": Decimal("0.5")}, OTHER_DAYS | {"10000": "0.5"}),
+        ("period_report", {"begin": "20171031", "end": "20171102"}, OTHER_DAYS),
+        ("named_city_revenue", {"begin": "20171031", "end": "20171102"}, OTHER_DAYS),
+        ("merchant_penetration", {"begin": "20171031", "end": "20171102"}, OTHER_DAYS),
+        ("organic_entries", {"event_ids": ["", "b_MdbaO"], "end": "20171102"}, {"b_IWSaX": "", "20171107": "20171102"}),
+        ("weekly_running_orders", {"include_begin": True}, {"dt > ": "dt >= "}),
+        (
+            "weekly_running_orders",
+            {"begin": "20171030"},
+            {"20171101": "20171030", "20171108": "20171106", "11-01": "10-30", "11-08": "11-06"},
+        ),
+        (
+            "payment_event_count",
+            {"day": "20180714", "method": "", "paytype_above": 30, "result": -1},
+            {"20180715": "20180714", "sendevent": "", "31": "30", "= 1": "= -1"},
+        ),
+        (
+            "format_payment_times",
+            {"time_format": "HH.mm", "local_zone": "-03:00"},
+            {"%Y-%m-%d %H:%M:%S": "%H.%M", "+ INTERVAL 8": "- INTERVAL 3"},
+        ),
+        ("order_page", {"number": 3, "size": 7}, {"601 AND 700": "15 AND 21"}),
+        ("top_merchants_per_city", {"places": 1}, {"<= 3": "<= 1"}),
+        ("trailing_week_orders", {"days": 2}, {"- 6": "- 1"}),
+        ("salary_neighbour_range", {"reach": 2}, {" 5 ": " 2 "}),
+    ],
+)
+def test_with_other_parameters(spark, odd_dir, name, parameters, changes_to_sql):
+    sql = SQL[name]
+    for old, new in changes_to_sql.items():
+        sql = sql.replace(old, new)
+    assert sql != SQL[name]
+    check(JOBS[name](spark, odd_dir, **parameters), odd_dir, sql)
+
+
+@pytest.mark.parametrize(
+    ("name", "pushed", "columns"),
+    [
+        ("top_quintile_revenue", "EqualTo(dt,20171101)", 5),
+        ("period_report", "LessThanOrEqual(dt,20171107)", 4),
+        ("organic_entries", "In(entry_event_id", 4),
+        ("weekly_running_orders", "GreaterThanOrEqual(dt,20171102)", 4),
+        ("payment_event_count", "GreaterThan(paytype,31)", 4),
+    ],
+)
+def test_filters_and_column_choices_reach_the_scan(spark, sample_dir, name, pushed, columns):
+    plan = plan_of(JOBS[name](spark, sample_dir), "formatted")
+    assert pushed in re.search("PushedFilters: .*", plan)[0]
+    assert re.search("ReadSchema: (.*)", plan)[1].count(":") == columns

@@ -10,6 +10,7 @@ import pytest
 
 from tallyhouse.jobs import streams
 from tallyhouse.sources.warehouse import SCHEMAS
+from tallyhouse.streaming.copies import thin_out_copies
 from tests.helpers import arrow_table, assert_same_rows, files_by_day, frame, stopping_at, write_lines
 
 MON, TUE = "20171106", "20171107"
@@ -101,6 +102,12 @@ def test_copies_are_recognised_after_a_restart_and_late_rows_count(stream):
     assert_same_rows(entries.caught_up(), [(datetime(2017, 10, 15), None, 2), (datetime(2001, 1, 1, 5), None, 1)])
 
 
+def test_a_flood_of_copies_is_thinned_out_before_the_shuffle(spark):
+    flood = spark.range(0, 50_000, 1, 2).selectExpr("nullif(id % 3, 0) AS log_id", "'x' AS control")
+    thinned = thin_out_copies(flood).collect()
+    assert len(thinned) < 20 and set(thinned) == {(None, "x"), (1, "x"), (2, "x")}
+
+
 def test_each_file_is_loaded_once_however_old_it_is(stream):
     files = stream(streams.follow_order_files)
     assert_same_rows(files.caught_up(), [])

@@ -70,9 +70,9 @@ def compare(rows, partition_by, order_by, functions):
     ("partition_by", "order_by"),
     [
         ([], ["level"]),
-        ([], [desc("text"), "pay"]),
+        ([], [desc("text"), desc("pay")]),
         (["team"], [desc("level")]),
-        (["team"], ["score"]),
+        (["team"], [desc("score")]),
         (["team", "unit"], [desc("time"), desc("unit")]),
     ],
 )

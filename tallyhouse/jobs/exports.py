@@ -1,11 +1,11 @@
 """Hand data to other systems: several outputs from one source, and files in a chosen order.
 
-Where ``shards`` is not given, the number of files or shards grows with the input.
+Without a ``folder`` an export goes to a new one. Without ``files`` their number grows with the input.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,15 +15,16 @@ from tallyhouse.functions.days import checked_day
 from tallyhouse.operators.aggregates import summarize
 from tallyhouse.operators.fan_out import Branch, fan_out, store_distinct_values
 from tallyhouse.operators.layout import (
-    cluster_by,
+    SHARD,
     distribute_by,
-    sort_across_shards,
-    sort_within_shards,
+    into_shards,
+    sort_across_partitions,
+    sort_each_partition,
     with_file_places,
     with_reading_places,
-    with_shard_places,
 )
 from tallyhouse.operators.ordering import desc
+from tallyhouse.plans.sizing import task_count
 from tallyhouse.sources.exports import export_folder, export_local, read_local_export
 from tallyhouse.sources.formats import read_files
 from tallyhouse.sources.tables import store_table
@@ -31,9 +32,9 @@ from tallyhouse.sources.warehouse import FILE_ROW, read_table, with_file_row
 from tallyhouse.sources.workspace import new_database, new_folder, new_local_folder
 
 
-def _exported(rows: DataFrame, folder: str | None) -> DataFrame:
+def _exported(rows: DataFrame, folder: str | None, by: Sequence[str] = ()) -> DataFrame:
     folder = folder or new_folder(rows.sparkSession, "export")
-    export_folder(rows, folder)
+    export_folder(rows, folder, by=by)
     return read_files(rows.sparkSession, folder, rows.schema)
 
 
@@ -103,11 +104,11 @@ FROM order_facts WHERE delivery_minutes > 30 GROUP BY channel
 
 
 def export_orders_sorted(
-    spark: SparkSession, data_dir: str, folder: str | None = None, shards: int | None = None
+    spark: SparkSession, data_dir: str, folder: str | None = None, files: int | None = None
 ) -> DataFrame:
     """Export all orders, dearest first, to files that are in one total order when read in sequence."""
     orders = with_file_row(read_table(spark, data_dir, "order_facts")).select("id", "original_price", "dt", FILE_ROW)
-    in_order = sort_across_shards(orders, [desc("original_price"), "id", "dt", FILE_ROW], shards)
+    in_order = sort_across_partitions(orders, [desc("original_price"), "id", "dt", FILE_ROW], files)
     return with_reading_places(_exported(in_order.drop(FILE_ROW), folder))
 
 
@@ -120,19 +121,23 @@ FROM order_facts
 def sort_within_files(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Export the payment log so that each file is in time order, without ordering the whole."""
     payments = read_table(spark, data_dir, "payment_events").select("log_id", "event_epoch")
-    return with_file_places(_exported(sort_within_shards(payments, ["event_epoch"]), folder))
+    return with_file_places(_exported(sort_each_partition(payments, ["event_epoch"]), folder))
 
 
 def user_timelines_in_files(
-    spark: SparkSession, data_dir: str, folder: str | None = None, shards: int | None = None
+    spark: SparkSession, data_dir: str, folder: str | None = None, files: int | None = None
 ) -> DataFrame:
-    """Export the entry log so that one file replays a user's whole history in time order."""
+    """Export the entry log so that one file replays a user's whole history in time order.
+
+    A file has one writer, so this takes as long as the busiest user's file does.
+    """
     entries = read_table(spark, data_dir, "entry_events").select("log_id", "user_id", "event_time")
-    return with_file_places(_exported(distribute_by(entries, ["user_id"], ["event_time", "log_id"], shards), folder))
+    timelines = distribute_by(entries, ["user_id"], ["event_time", "log_id"], files or task_count(entries))
+    return with_file_places(_exported(timelines, folder))
 
 
 def order_histories_newest_first(
-    spark: SparkSession, data_dir: str, folder: str | None = None, shards: int | None = None
+    spark: SparkSession, data_dir: str, folder: str | None = None, files: int | None = None
 ) -> DataFrame:
     """Export the orders by user, each user's newest first, for readers that want recent history.
 
@@ -140,7 +145,7 @@ def order_histories_newest_first(
     still skips all but a few, and a very busy user continues into the next file.
     """
     orders = with_file_row(read_table(spark, data_dir, "order_facts")).select("user_id", "sub_time", "id", FILE_ROW)
-    in_order = sort_across_shards(orders, ["user_id", desc("sub_time"), "id", FILE_ROW], shards)
+    in_order = sort_across_partitions(orders, ["user_id", desc("sub_time"), "id", FILE_ROW], files)
     return with_reading_places(_exported(in_order.drop(FILE_ROW), folder))
 
 
@@ -151,12 +156,17 @@ FROM order_facts
 """
 
 
-def distribute_entries_by_merchant(spark: SparkSession, data_dir: str, shards: int | None = None) -> DataFrame:
-    """Divide the entry log into shards so that all of a merchant's rows are in one of them."""
+def distribute_entries_by_merchant(
+    spark: SparkSession, data_dir: str, folder: str | None = None, shards: int = 8
+) -> DataFrame:
+    """Export the entry log as shards so that all of a merchant's rows are in one of them."""
     entries = read_table(spark, data_dir, "entry_events").select("log_id", "poi_id")
-    return with_shard_places(distribute_by(entries, ["poi_id"], shards=shards)).drop("row_no")
+    return _exported(into_shards(entries, ["poi_id"], shards), folder, by=[SHARD]).select(SHARD, *entries.columns)
 
 
-def cluster_logs_by_id(spark: SparkSession, data_dir: str, shards: int | None = None) -> DataFrame:
-    """Divide the access log into shards in which each user's rows form one unbroken run."""
-    return with_shard_places(cluster_by(read_table(spark, data_dir, "access_logs"), ["id"], shards))
+def cluster_logs_by_id(spark: SparkSession, data_dir: str, folder: str | None = None, shards: int = 8) -> DataFrame:
+    """Export the access log as shards in which each user's rows form one unbroken run."""
+    visits = read_table(spark, data_dir, "access_logs")
+    clustered = into_shards(with_file_row(visits), ["id"], shards, sort_by=["id", FILE_ROW]).drop(FILE_ROW)
+    placed = with_reading_places(_exported(clustered, folder, by=[SHARD]), within=[SHARD])
+    return placed.select(SHARD, "row_no", *visits.columns)

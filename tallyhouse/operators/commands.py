@@ -14,7 +14,8 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyhouse.quoting import identifier, literal
+from tallyhouse.operators.layout import cluster_by
+from tallyhouse.quoting import literal
 from tallyhouse.sources.delimited import LINE, TextLayout
 
 # No line holds a line feed, so with this format Spark hands each over as a single field.
@@ -50,5 +51,4 @@ def map_reduce(rows: DataFrame, mapper: Command, reducer: Command, keys: Sequenc
 
     A mapper that combines its own records per key keeps a common key from flooding one reducer.
     """
-    names = [identifier(key) for key in keys]
-    return transform(transform(rows, mapper).repartition(*names).sortWithinPartitions(*names), reducer)
+    return transform(cluster_by(transform(rows, mapper), keys), reducer)

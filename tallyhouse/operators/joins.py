@@ -4,8 +4,9 @@ from __future__ import annotations
 
 from collections import Counter
 from collections.abc import Sequence
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, VariantType
 
@@ -36,23 +37,24 @@ def skew_join(
     """Join ``rows``, in which a few keys may hold much of the data, to ``other``.
 
     ``other`` is broadcast only if it is within the session's threshold. Otherwise both sides are
-    shuffled: keys that a sample shows to be busy are salted, and only their partners in ``other`` are
-    repeated, once per salt. The result is always that of the plain join.
+    shuffled: keys that a sample shows to be busy are salted, and only their partners are repeated, once
+    per salt. An inner join to a stored table treats that table's busy keys likewise. The result is
+    always that of the plain join.
     """
     if fits_broadcast(other):
         return join_on_keys(rows, F.broadcast(other), keys, how, nulls_match=nulls_match)
 
     key_hash = _key_hash(rows, other, keys)
-    marks = share_marks(rows.selectExpr(f"{key_hash} AS _hash"), ["_hash"]).collect()
-    busy = {value: shares for value, shares in Counter(mark[0] for mark in marks).items() if shares > 1}
-    if not busy:
-        return join_on_keys(rows, other, keys, how, nulls_match=nulls_match)
-
-    salts = 2 * max(busy.values())
-    is_busy = f"{key_hash} IN ({', '.join(f'{value}L' for value in busy)})"
-    salted = rows.selectExpr("*", f"IF({is_busy}, {row_salt(rows, salts)}, 0) AS _salt")
-    repeated = other.selectExpr("*", f"explode(sequence(0, IF({is_busy}, {salts - 1}, 0))) AS _salt")
-    return join_on_keys(salted, repeated, [*keys, "_salt"], how, nulls_match=nulls_match).drop("_salt")
+    ours = _salting(rows, key_hash)
+    theirs = _salting(other, key_hash) if how == "inner" and is_plain_scan(other) else None
+    salts = []
+    if ours:
+        rows, other = rows.withColumn("_salt", ours.one), other.withColumn("_salt", ours.each)
+        salts.append("_salt")
+    if theirs:
+        rows, other = rows.withColumn("_their_salt", theirs.each), other.withColumn("_their_salt", theirs.one)
+        salts.append("_their_salt")
+    return join_on_keys(rows, other, [*keys, *salts], how, nulls_match=nulls_match).drop(*salts)
 
 
 def row_salt(rows: DataFrame, salts: int) -> str:
@@ -106,6 +108,27 @@ def self_join_pairs(rows: DataFrame, keys: Sequence[str], id_column: str, block_
     )
 
 
+class _Salting(NamedTuple):
+    """``one`` salt for each row of the busy side, and ``each`` salt of its key for the rows of the other."""
+
+    one: Column
+    each: Column
+
+
+def _salting(rows: DataFrame, key_hash: str) -> _Salting | None:
+    """How to salt the keys that hold more than a task's share of ``rows``, if there are any."""
+    marks = share_marks(rows.selectExpr(f"{key_hash} AS _hash"), ["_hash"]).collect()
+    busy = {value: shares for value, shares in Counter(mark[0] for mark in marks).items() if shares > 1}
+    if not busy:
+        return None
+    salts = 2 * max(busy.values())
+    is_busy = f"{key_hash} IN ({', '.join(f'{value}L' for value in busy)})"
+    return _Salting(
+        one=F.expr(f"IF({is_busy}, {row_salt(rows, salts)}, 0)"),
+        each=F.expr(f"explode(sequence(0, IF({is_busy}, {salts - 1}, 0)))"),
+    )
+
+
 def _key_hash(rows: DataFrame, other: DataFrame, keys: Sequence[str]) -> str:
     """SQL for a hash that is equal on both sides for equal keys, even if their types differ."""
     names = [identifier(key) for key in keys]

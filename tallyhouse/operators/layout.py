@@ -1,6 +1,7 @@
-"""Decide which shard or file a row goes to and in what order, and report where rows ended up.
+"""Decide where rows go and in what order, and report where exported rows ended up.
 
-A shard is a partition of the DataFrame, and becomes one file when it is exported.
+A partition of a DataFrame is handled by one task and becomes one file. A shard is a folder, which any
+number of tasks may fill.
 """
 
 from __future__ import annotations
@@ -9,51 +10,58 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
+from tallyhouse.operators.aggregates import summarize
 from tallyhouse.operators.joins import skew_join
 from tallyhouse.operators.ordering import Order, sort_columns
 from tallyhouse.plans.reuse import materialize
 from tallyhouse.plans.sizing import MAX_TASKS, spread, task_count
-from tallyhouse.quoting import identifier
+from tallyhouse.quoting import identifier, identifiers
 
-# monotonically_increasing_id() counts the rows of a partition in its lower 33 bits.
-_ROW_BITS = 2**33 - 1
+SHARD = "shard_no"
 
 
-def distribute_by(rows: DataFrame, keys: Sequence[str], sort_by: Order = (), shards: int | None = None) -> DataFrame:
-    """Put all rows with equal keys, null too, in one shard; optionally sort each shard.
+def distribute_by(
+    rows: DataFrame, keys: Sequence[str], sort_by: Order = (), partitions: int | None = None
+) -> DataFrame:
+    """Put all rows with equal keys, null too, in one partition; optionally sort each partition.
 
-    A busy key makes a large shard, as that is what is asked for. Its task streams the rows, and its
-    sort spills to disk. By default the number of shards grows with the input.
+    A busy key makes a long task, which streams its rows and spills its sort. Where one folder per key
+    will do, ``into_shards`` has no such limit. Without ``partitions``, Spark chooses their number.
     """
-    placed = rows.repartition(shards or task_count(rows), *map(identifier, keys))
+    names = [identifier(key) for key in keys]
+    placed = rows.repartition(partitions, *names) if partitions else rows.repartition(*names)
     return placed.sortWithinPartitions(*sort_columns(sort_by)) if sort_by else placed
 
 
-def cluster_by(rows: DataFrame, keys: Sequence[str], shards: int | None = None) -> DataFrame:
-    """Place and sort by the same keys, so that each key's rows form one unbroken run."""
-    return distribute_by(rows, keys, sort_by=keys, shards=shards)
+def cluster_by(rows: DataFrame, keys: Sequence[str], then_by: Order = ()) -> DataFrame:
+    """Place and sort by the same keys, so that each key's rows form one unbroken run in a partition."""
+    return distribute_by(rows, keys, sort_by=[*keys, *then_by])
 
 
-def sort_within_shards(rows: DataFrame, order_by: Order) -> DataFrame:
-    """Sort each shard on its own. A large input keeps its shards and is not shuffled."""
+def sort_each_partition(rows: DataFrame, order_by: Order) -> DataFrame:
+    """Sort each partition on its own. A large input keeps its partitions and is not shuffled."""
     return spread(rows).sortWithinPartitions(*sort_columns(order_by))
 
 
-def sort_across_shards(rows: DataFrame, order_by: Order, shards: int | None = None) -> DataFrame:
-    """Sort so that the shards, taken in sequence, are in one total order.
+def sort_across_partitions(rows: DataFrame, order_by: Order, partitions: int | None = None) -> DataFrame:
+    """Sort so that the partitions, taken in sequence, are in one total order.
 
-    Rows that tie stay in one shard, so the order should end in a tie-breaker.
+    Rows that tie stay together, so the order should end in a tie-breaker.
     """
     order = sort_columns(order_by)
-    shards = min(shards or task_count(rows), MAX_TASKS)
-    return rows.repartitionByRange(shards, *order).sortWithinPartitions(*order)
+    partitions = min(partitions or task_count(rows), MAX_TASKS)
+    return rows.repartitionByRange(partitions, *order).sortWithinPartitions(*order)
 
 
-def with_shard_places(rows: DataFrame) -> DataFrame:
-    """Prepend ``shard_no``, from 0, and ``row_no``, the row's place in its shard from 1."""
-    return rows.selectExpr(
-        "spark_partition_id() AS shard_no", f"(monotonically_increasing_id() & {_ROW_BITS}) + 1 AS row_no", "*"
-    )
+def into_shards(rows: DataFrame, keys: Sequence[str], shards: int, sort_by: Order = ()) -> DataFrame:
+    """Add ``SHARD``, from 0 and the same for equal keys, and arrange the rows for an export by it.
+
+    Several tasks share a large shard. With ``sort_by``, its files taken in sequence are in that order.
+    """
+    if shards < 1:
+        raise ValueError("there must be at least one shard")
+    numbered = rows.selectExpr("*", f"pmod(hash({identifiers(keys)}), {shards:d}) AS {SHARD}")
+    return sort_across_partitions(numbered, [SHARD, *sort_by]) if sort_by else numbered.hint("rebalance", SHARD)
 
 
 def with_file_places(exported: DataFrame) -> DataFrame:
@@ -62,11 +70,13 @@ def with_file_places(exported: DataFrame) -> DataFrame:
     return exported.selectExpr(f"CAST({part_number} AS INT) AS file_no", "_metadata.row_index + 1 AS row_no", "*")
 
 
-def with_reading_places(exported: DataFrame) -> DataFrame:
-    """Prepend ``row_no``, from 1, counting through exported Parquet files in name order."""
-    placed = with_file_places(exported)
-    files = placed.groupBy("file_no").count()
-    # One row per file, so this unpartitioned window sees at most MAX_TASKS rows.
-    starts = files.selectExpr("file_no", "sum(count) OVER (ORDER BY file_no) - count AS _start")
-    numbered = skew_join(placed, materialize(starts), ["file_no"])
+def with_reading_places(exported: DataFrame, within: Sequence[str] = ()) -> DataFrame:
+    """Prepend ``row_no``, counting from 1 through the Parquet files of each ``within`` folder in name order."""
+    placed, file = with_file_places(exported), [*within, "file_no"]
+    folder = f"PARTITION BY {identifiers(within)}" if within else ""
+    # One row per file, so this window sees at most MAX_TASKS rows per folder.
+    starts = summarize(placed, file, n="count(1)").selectExpr(
+        *map(identifier, file), f"sum(n) OVER ({folder} ORDER BY file_no) - n AS _start"
+    )
+    numbered = skew_join(placed, materialize(starts), file)
     return numbered.selectExpr("_start + row_no AS row_no", *map(identifier, exported.columns))

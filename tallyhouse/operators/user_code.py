@@ -18,8 +18,8 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 import tallyhouse
-from tallyhouse.operators.ordering import Order, sort_columns
-from tallyhouse.quoting import identifier
+from tallyhouse.operators.layout import cluster_by
+from tallyhouse.operators.ordering import Order
 
 OUTPUT_BATCH_ROWS = 10_000
 
@@ -51,8 +51,7 @@ def reduce_groups(
         for key, group in groupby(records, key_of):
             yield from function(key, group)
 
-    clustered = rows.repartition(*map(identifier, keys)).sortWithinPartitions(*sort_columns([*keys, *order_by]))
-    return _run(clustered, reduce_all, columns)
+    return _run(cluster_by(rows, keys, order_by), reduce_all, columns)
 
 
 def _run(rows: DataFrame, process: Callable[[Iterator[tuple]], Iterator[tuple]], columns: str) -> DataFrame:

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import os
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,8 +23,8 @@ MAX_LOCAL_BYTES = 1024**3
 _EXPORT_NAMES = ("part-", ".part-", "_SUCCESS", "._SUCCESS", "_temporary")
 
 
-def export_folder(rows: DataFrame, folder: str, file_format: str = "parquet") -> None:
-    """Replace the export in a shared folder with the rows, one file per partition of the DataFrame.
+def export_folder(rows: DataFrame, folder: str, file_format: str = "parquet", by: Sequence[str] = ()) -> None:
+    """Replace the export in a shared folder with the rows: one file per task, in subfolders ``by`` columns.
 
     Spark clears the folder first, so one that holds anything but an earlier export is refused, as is
     one that overlaps the query's input.
@@ -35,8 +35,8 @@ def export_folder(rows: DataFrame, folder: str, file_format: str = "parquet") ->
         if f"{source}/".startswith(f"{target}/") or target.startswith(f"{source}/"):
             raise ValueError(f"cannot overwrite {target}: the query reads {source}")
     if exists(spark, target):
-        _refuse_other_files(target, names_in(spark, target))
-    file_writer(rows, file_format).option("maxRecordsPerFile", 0).mode("overwrite").save(target)
+        _refuse_other_files(target, names_in(spark, target), (*_EXPORT_NAMES, *(f"{name}=" for name in by)))
+    file_writer(rows, file_format).option("maxRecordsPerFile", 0).partitionBy(*by).mode("overwrite").save(target)
 
 
 def export_local(rows: DataFrame, local_folder: str, max_bytes: int = MAX_LOCAL_BYTES) -> None:
@@ -65,6 +65,6 @@ def read_local_export(spark: SparkSession, local_folder: str, schema: StructType
     return read_delimited(spark, shared, TextLayout.lossless(schema))
 
 
-def _refuse_other_files(folder: str, names: Iterable[str], expected: tuple[str, ...] = _EXPORT_NAMES) -> None:
+def _refuse_other_files(folder: str, names: Iterable[str], expected: tuple[str, ...]) -> None:
     if others := sorted(name for name in names if not name.startswith(expected)):
         raise FileExistsError(f"{folder} holds more than an earlier export: {', '.join(others[:5])}")

@@ -33,6 +33,19 @@ def test_salting_spreads_the_busy_key(events, details, as_if_large):
     assert largest_share(skew_join(events, details, ["key"])) < 0.25
 
 
+def test_an_inner_join_also_spreads_a_key_that_is_busy_on_the_other_side(events, details, as_if_large):
+    result = skew_join(details, events, ["key"])
+    assert largest_share(result) < 0.25
+    assert_same_rows(result, details.join(events, "key"))
+
+
+def test_a_key_that_is_busy_on_both_sides_gives_each_pair_once(spark, as_if_large):
+    left, right = (spark.range(600).selectExpr("IF(id % 3 = 0, 0, id) AS key", f"id AS {name}") for name in "ab")
+    result = skew_join(left, right, ["key"])
+    assert "_their_salt" in plan_of(result)
+    assert_same_rows(result, left.join(right, "key"))
+
+
 def test_even_keys_are_not_salted(spark, details, as_if_large):
     assert "_salt" not in plan_of(skew_join(spark.range(30_000).toDF("key"), details, ["key"]))
 

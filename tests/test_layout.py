@@ -30,7 +30,7 @@ def in_shards(placed):
 
 
 def in_files(folder):
-    return [rows for path in sorted(folder.glob("*.parquet")) if (rows := tuples(pq.read_table(path)))]
+    return [rows for path in sorted(folder.glob("*.parquet")) if (rows := tuples(pq.ParquetFile(path).read()))]
 
 
 def assert_one_shard_per_key(keys_and_shards):
@@ -39,7 +39,7 @@ def assert_one_shard_per_key(keys_and_shards):
 
 
 def test_a_sorted_export_is_ordered_across_evenly_filled_files(spark, odd_dir, tmp_path):
-    numbered = sorted(tuples(exports.export_orders_sorted(spark, odd_dir, str(tmp_path), shards=8)))
+    numbered = sorted(tuples(exports.export_orders_sorted(spark, odd_dir, str(tmp_path), files=8)))
     files = in_files(tmp_path)
     assert [row for rows in files for row in rows] == [row[1:] for row in numbered]
     assert max(map(len, files)) < len(numbered) / 4
@@ -67,8 +67,12 @@ def test_a_merchant_is_in_one_of_the_requested_shards(spark, data_dir):
     assert_same_rows([row[1:] for row in rows], duckdb_result(data_dir, "SELECT log_id, poi_id FROM entry_events"))
 
 
-def test_clustered_keys_form_unbroken_runs(spark, data_dir):
-    shards = in_shards(exports.cluster_logs_by_id(spark, data_dir).orderBy("name"))
+def test_clustered_keys_form_unbroken_runs_across_evenly_filled_files(spark, data_dir, tmp_path):
+    exports.cluster_logs_by_id(spark, data_dir, str(tmp_path), shards=5)
+    shards = in_shards(exports.cluster_logs_by_id(spark, data_dir, str(tmp_path), shards=3))
+    files = [in_files(folder) for folder in sorted(tmp_path.glob("shard_no=*"))]
+    assert shards == [sum(its_files, []) for its_files in files]
+    assert max(len(rows) for its_files in files for rows in its_files) < sum(map(len, shards)) / 3
     assert all(rows == sorted(rows, key=lambda row: null_first(row[:1])) for rows in shards)
     assert_one_shard_per_key((row[0], number) for number, rows in enumerate(shards) for row in rows)
     assert_same_rows(sum(shards, []), duckdb_result(data_dir, "SELECT * FROM access_logs"))

@@ -1,4 +1,4 @@
-"""Numbers sent as text. Anything but a plain numeral that fits the type gives null, never an error.
+"""Numbers sent as text. Anything but a plain numeral that fits the type gives null, or if ``strict`` an error.
 
 A bare ``try_cast`` is too generous for money: it also accepts exponents, ``.5`` and non-ASCII digits.
 """
@@ -12,16 +12,23 @@ _INTEGER = r"\A *[+-]?[0-9]+ *\z"
 _NUMERAL = r"\A *[+-]?[0-9]+(\.[0-9]+)? *\z"
 
 
-def parse_bigint(text: Column) -> Column:
+def parse_bigint(text: Column, *, strict: bool = False) -> Column:
     """A numeral without a point, ignoring outer spaces."""
-    return F.when(text.rlike(_INTEGER), text.try_cast("bigint"))
+    return _parse(text, _INTEGER, "bigint", strict)
 
 
-def parse_decimal(text: Column, precision: int = 18, scale: int = 2) -> Column:
+def parse_decimal(text: Column, precision: int = 18, scale: int = 2, *, strict: bool = False) -> Column:
     """A numeral rounded to ``scale`` decimals, halves away from zero, ignoring outer spaces."""
-    return F.when(text.rlike(_NUMERAL), text.try_cast(f"decimal({precision},{scale})"))
+    return _parse(text, _NUMERAL, f"decimal({precision},{scale})", strict)
 
 
 def ratio(part: Column, whole: Column) -> Column:
     """A quotient as a double, free of decimal rounding; null if ``whole`` is zero."""
     return F.try_divide(part.cast("double"), whole.cast("double"))
+
+
+def _parse(text: Column, pattern: str, kind: str, strict: bool) -> Column:
+    number = F.when(text.rlike(pattern), text.try_cast(kind))
+    if not strict:
+        return number
+    return F.coalesce(number, F.when(text.isNotNull(), F.raise_error(F.concat(F.lit(f"not a {kind}: "), text))))

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.days import add_days, subtract
 from tallyhouse.jobs.measures import MEAN_PRICE, REVENUE
-from tallyhouse.operators.aggregates import summarize
+from tallyhouse.operators.aggregates import integer_moments, summarize
 from tallyhouse.operators.joins import skew_join
 from tallyhouse.operators.percentiles import (
     DEFAULT_ACCURACY,
@@ -62,14 +62,8 @@ FROM order_facts GROUP BY city_id
 
 def delivery_time_variance(spark: SparkSession, data_dir: str) -> DataFrame:
     """How steady delivery times are: their mean and variance per city and channel."""
-    return summarize(
-        read_table(spark, data_dir, "order_facts"),
-        ["city_id", "channel"],
-        n_values="count(delivery_minutes)",
-        mean_minutes="avg(delivery_minutes)",
-        population_variance="var_pop(delivery_minutes)",
-        sample_variance="var_samp(delivery_minutes)",
-    )
+    orders = read_table(spark, data_dir, "order_facts")
+    return integer_moments(orders, ["city_id", "channel"], "delivery_minutes").withColumnRenamed("mean", "mean_minutes")
 
 
 DELIVERY_TIME_VARIANCE_SQL = """

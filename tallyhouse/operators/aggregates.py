@@ -29,6 +29,27 @@ def latest_per_key(rows: DataFrame, keys: Sequence[str], newest_by: Sequence[str
     return latest.select(*map(identifier, keys), "_latest.*")
 
 
+def integer_moments(rows: DataFrame, keys: Sequence[str], column: str) -> DataFrame:
+    """``n_values``, ``mean``, ``population_variance`` and ``sample_variance`` of an integer column.
+
+    The sums are exact, so unlike those of ``var_pop`` even the last digits do not depend on how the
+    input is divided. Deviations are taken from the rounded mean, which avoids cancellation.
+    """
+    value = f"CAST({identifier(column)} AS DECIMAL(19,0))"
+    counts = summarize(rows, [*keys, column], _n=f"count({identifier(column)})")
+    sums = summarize(counts, keys, _n="sum(_n)", _sum=f"sum(_n * {value})", _squares=f"sum(_n * {value} * {value})")
+    centre = "CAST(round(_sum / nullif(_n, 0)) AS BIGINT)"
+    rest = f"(_sum - CAST(_n AS DECIMAL(19,0)) * {centre})"
+    deviations = f"(CAST(_squares - {centre} * (_sum + {rest}) AS DOUBLE) - pow({rest}, 2) / nullif(_n, 0))"
+    return sums.selectExpr(
+        *map(identifier, keys),
+        "coalesce(_n, 0) AS n_values",
+        "CAST(_sum AS DOUBLE) / nullif(_n, 0) AS mean",
+        f"{deviations} / nullif(_n, 0) AS population_variance",
+        f"{deviations} / nullif(_n - 1, 0) AS sample_variance",
+    )
+
+
 def sorted_set(column: str) -> str:
     """The aggregate for a column's distinct non-null values, ascending; empty if there are none."""
     return f"sort_array(collect_set({identifier(column)}))"

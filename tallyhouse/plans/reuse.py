@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 
 from tallyhouse.plans.sizing import fits_one_task
 from tallyhouse.quoting import identifier
+from tallyhouse.session import scoped_settings
 from tallyhouse.sources.workspace import new_folder
 
 
@@ -30,7 +31,9 @@ def materialize(rows: DataFrame) -> DataFrame:
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Cache rows for the actions inside a block. Lost blocks are rebuilt from their lineage."""
-    rows.persist()
+    # By default a cached result keeps every shuffle partition, however small it turns out to be.
+    with scoped_settings(rows.sparkSession, {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"}):
+        rows.persist()
     try:
         yield rows
     finally:

@@ -10,6 +10,9 @@ import re
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
+
+from tallyhouse.quoting import table_identifier
 
 SCHEMAS = {
     "access_logs": "id BIGINT, name STRING, dt STRING",
@@ -33,11 +36,18 @@ SCHEMAS = {
     "user_daily_orders": "user_id BIGINT, ord_time DATE, ord_num BIGINT, dt STRING",
 }
 
+DATABASE_PREFIX = "database:"
 FILE_ROW = "file_row"
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read ``<data_dir>/<name>.parquet``, a file or a folder, with its declared schema."""
+    """Read ``<data_dir>/<name>.parquet``, a file or a folder, with its declared schema.
+
+    A ``data_dir`` written ``database:<database>`` stands for the Parquet tables of that database instead.
+    """
+    if str(data_dir).startswith(DATABASE_PREFIX):
+        table = spark.table(table_identifier(f"{data_dir.removeprefix(DATABASE_PREFIX)}.{name}"))
+        return table.select(*StructType.fromDDL(SCHEMAS[name]).names)
     return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
 
 

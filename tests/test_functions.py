@@ -64,6 +64,12 @@ def test_parsing_numerals(check):
     check(numbers.parse_bigint, "STRING", {"+7": 7, padded: 1, "1.9": None, str(-(2**63)): -(2**63), str(2**63): None})
 
 
+def test_strict_parsing_names_the_bad_value(check):
+    check(lambda value: numbers.parse_bigint(value, strict=True), "STRING", {"7": 7, None: None})
+    with pytest.raises(Exception, match="not a bigint: 1.9"):
+        check(lambda value: numbers.parse_bigint(value, strict=True), "STRING", {"1.9": None})
+
+
 def test_null_empty_and_blank_are_different(check):
     check(text.is_missing, "STRING", {None: True, "": True, " ": False, "null": False})
     check(text.is_spaces, "STRING", {"": False, "  ": True, "\t": False, "\u3000": False})

@@ -8,6 +8,8 @@ import pytest
 from pyspark.sql.pandas.types import from_arrow_type
 
 from tallyhouse.jobs.index import all_jobs
+from tallyhouse.sources.tables import store_table
+from tallyhouse.sources.warehouse import read_table
 from tests.helpers import assert_same_rows, duckdb_result, plan_of, write_warehouse
 
 JOBS = all_jobs()
@@ -103,3 +105,11 @@ def test_filters_and_column_choices_reach_the_scan(spark, sample_dir, name, push
     plan = plan_of(JOBS[name](spark, sample_dir), "formatted")
     assert pushed in re.search("PushedFilters: .*", plan)[0]
     assert re.search("ReadSchema: (.*)", plan)[1].count(":") == columns
+
+
+def test_jobs_also_read_day_partitioned_tables_of_a_database(spark, odd_dir, database):
+    store_table(read_table(spark, odd_dir, "order_facts"), f"{database}.order_facts", partition_by=["dt"])
+    for name in ("top_quintile_revenue", "number_orders_newest_first"):
+        check(JOBS[name](spark, f"database:{database}"), odd_dir, SQL[name])
+    plan = plan_of(JOBS["top_quintile_revenue"](spark, f"database:{database}"), "formatted")
+    assert "= 20171101" in re.search("PartitionFilters: .*", plan)[0]

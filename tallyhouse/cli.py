@@ -1,4 +1,4 @@
-"""The command line: one subcommand per job, and a few that act on tables of the catalog.
+"""The command line: one subcommand per job, and one per upkeep routine.
 
 A function's parameters become the subcommand's arguments: required ones by position, the others as
 options.
@@ -17,37 +17,31 @@ from decimal import Decimal
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
+from tallyhouse import routines
 from tallyhouse.jobs.index import all_jobs
 from tallyhouse.jobs.nightly import run_nightly
-from tallyhouse.operators.compaction import SMALL_FILE_BYTES, TARGET_FILE_BYTES, compact
 from tallyhouse.session import build_session
 from tallyhouse.sources.formats import FORMATS, file_writer
-from tallyhouse.sources.versions import DayTable, superseded_paths
+from tallyhouse.sources.versions import superseded_paths
 from tallyhouse.sources.warehouse import run_statement
 
 
-def _compact(
-    spark: SparkSession,
-    table: str,
-    small_file_bytes: int = SMALL_FILE_BYTES,
-    target_file_bytes: int = TARGET_FILE_BYTES,
-) -> DataFrame:
-    """Merge the small files of a day-partitioned table, and show its files as they were before."""
-    return compact(DayTable(spark, table), small_file_bytes, target_file_bytes)
-
-
-def _superseded(spark: SparkSession, table: str) -> None:
-    """Print the paths that rewrites of a table have left behind."""
-    for path in superseded_paths(spark, table):
-        print(path)
-
-
 def _sql(spark: SparkSession, data_dir: str, statement: str, bind: Sequence[str] = ()) -> DataFrame:
     """Run a SQL statement on the raw tables, with --bind name=value for each :name in it."""
     return run_statement(spark, data_dir, statement, dict(pair.split("=", 1) for pair in bind))
 
 
-COMMANDS = {"nightly": run_nightly, "compact": _compact, "superseded": _superseded, "sql": _sql}
+COMMANDS = {
+    "nightly": run_nightly,
+    "load": routines.load_delivery,
+    "merge": routines.merge_corrections,
+    "refile": routines.refile_table,
+    "backfill": routines.backfill_summary,
+    "compact": routines.compact_table,
+    "follow": routines.follow_inbox,
+    "superseded": superseded_paths,
+    "sql": _sql,
+}
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
@@ -56,8 +50,10 @@ def main(arguments: Sequence[str] | None = None) -> None:
     spark = SparkSession.getActiveSession() or build_session(parsed.master)
     try:
         result = parsed.function(spark, **{name: getattr(parsed, name) for name in _parameters(parsed.function)})
-        if result is not None:
+        if isinstance(result, DataFrame):
             _deliver(result, parsed)
+        elif result:
+            print(*result, sep="\n")
     except (AnalysisException, OSError, ValueError) as error:
         sys.exit(f"tallyhouse: {str(error).splitlines()[0]}")
 

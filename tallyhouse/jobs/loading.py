@@ -17,7 +17,7 @@ from tallyhouse.operators.aggregates import summarize
 from tallyhouse.sources.catalog import create_table
 from tallyhouse.sources.delimited import ACCEPTED, VERDICT
 from tallyhouse.sources.filesystem import partition_folders
-from tallyhouse.sources.loads import load_days, load_days_checked, load_files
+from tallyhouse.sources.loads import QUARANTINE_COLUMNS, load_days, load_days_checked, load_files
 from tallyhouse.sources.workspace import new_database
 
 
@@ -87,7 +87,7 @@ def load_files_validated(spark: SparkSession, data_dir: str) -> DataFrame:
     database = new_database(spark, "loading")
     table, quarantine = f"{database}.orders", f"{database}.quarantine"
     create_table(spark, table, DAILY_ORDERS_SCHEMA, partition_by=["dt"])
-    create_table(spark, quarantine, f"line_text STRING, {VERDICT} STRING, dt STRING", partition_by=["dt"])
+    create_table(spark, quarantine, f"{QUARANTINE_COLUMNS}, dt STRING", partition_by=["dt"])
     load_days_checked(spark, unpack_deliveries(spark, data_dir, ["dt"]), table, quarantine, ORDER_FILE)
 
     loaded = spark.table(table).withColumn(VERDICT, F.lit(ACCEPTED))

@@ -5,7 +5,9 @@ from __future__ import annotations
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from tallyhouse.functions.days import ALL_DAYS, checked_day
 from tallyhouse.jobs.deliveries import (
     DAILY_ORDERS_SCHEMA,
     DELIVERED_LINES_SQL,
@@ -18,7 +20,7 @@ from tallyhouse.jobs.revenue import merchants_in_fifths
 from tallyhouse.operators.aggregates import summarize
 from tallyhouse.sources.catalog import create_database, create_table
 from tallyhouse.sources.loads import load_days
-from tallyhouse.sources.versions import replace_table
+from tallyhouse.sources.versions import DayTable, replace_table
 from tallyhouse.sources.workspace import new_database
 
 
@@ -33,21 +35,25 @@ def daily_report(orders: DataFrame) -> DataFrame:
     )
 
 
-def run_nightly(spark: SparkSession, deliveries: str, database: str) -> DataFrame:
+def run_nightly(spark: SparkSession, deliveries: str, database: str, since: str = ALL_DAYS.begin) -> DataFrame:
     """Load each day's latest delivery into ``<database>.orders`` and rebuild ``<database>.daily_report``.
 
-    Both steps replace data only once its successor is complete, so after a stop the run is started again.
-    With a catalog that ends with its session, the tables hold just the days still found in ``deliveries``.
+    Days before ``since`` are neither loaded nor reported again, so a night's work need not grow with
+    the history; keeping them needs a catalog that outlives the session. Both steps replace data only
+    once its successor is complete, so after a stop the run is simply started again.
     """
+    checked_day(since)
+    delivered = {day: path for day, path in latest_day_folders(spark, deliveries).items() if day >= since}
     orders, report = f"{database}.orders", f"{database}.daily_report"
     create_database(spark, database)
     folder = unquote(spark.catalog.getDatabase(database).locationUri)
     create_table(spark, orders, DAILY_ORDERS_SCHEMA, partition_by=["dt"], location=f"{folder}/orders")
-    load_days(spark, deliveries, orders, ORDER_FILE, latest_day_folders(spark, deliveries))
+    load_days(spark, deliveries, orders, ORDER_FILE, delivered)
 
-    days = daily_report(spark.table(orders))
+    recent = F.col("dt") >= since
+    days = daily_report(DayTable(spark, orders).read().where(recent))
     create_table(spark, report, days.schema, location=f"{folder}/daily_report")
-    replace_table(days, report)
+    replace_table(spark.table(report).where(~recent).union(days), report)
     return spark.table(report)
 
 

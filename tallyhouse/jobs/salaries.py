@@ -13,15 +13,17 @@ from pyspark.sql import DataFrame, SparkSession
 from tallyhouse.operators.aggregates import summarize
 from tallyhouse.operators.frames import Frame, with_range_frames, with_row_frames
 from tallyhouse.operators.joins import skew_join, with_group_totals
-from tallyhouse.operators.windows import partition_sum, percent_rank, running_sum, with_windows
+from tallyhouse.operators.windows import partition_sum, running_sum, with_windows
 from tallyhouse.plans.reuse import materialize
 from tallyhouse.sources.warehouse import read_table
 
 
 def _pay_levels(staff: DataFrame, within: Sequence[str], figure: str) -> DataFrame:
-    """One row per distinct salary with a figure, given as SQL over ``n_through``, ``n_all`` and ``pay_through``.
+    """One row per distinct salary with a figure, given as SQL.
 
-    Pay ties heavily, so these rows are few, and the staff usually need no shuffle to be joined to them.
+    The figure may use the staff counts ``n`` (at that salary), ``n_through`` (up to it) and ``n_all``, and
+    the payroll ``pay_through``. Pay ties heavily, so these rows are few, and the staff usually need no
+    shuffle to be joined to them.
     """
     levels = materialize(summarize(staff, [*within, "salary"], n="count(1)", pay="sum(salary)"))
     accumulated = with_windows(
@@ -54,7 +56,8 @@ FROM salaries
 def salary_relative_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each employee's pay rank in the department, from 0 for the lowest to 1."""
     staff = read_table(spark, data_dir, "salaries")
-    return with_windows(staff, partition_by=["dept"], order_by=["salary"], relative_rank=percent_rank())
+    levels = _pay_levels(staff, ["dept"], "(n_through - n) / greatest(n_all - 1, 1) AS relative_rank")
+    return skew_join(staff, levels, ["dept", "salary"], nulls_match=True)
 
 
 SALARY_RELATIVE_RANK_SQL = """

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.days import ALL_DAYS, DayRange, checked_day, day_key
+from tallyhouse.functions.days import ALL_DAYS, DayRange, checked_day, day_date, day_key
 from tallyhouse.jobs.deliveries import DELIVERED_LINES_SQL, ORDER_FILE
 from tallyhouse.jobs.measures import ORDER_COUNT, REVENUE
 from tallyhouse.operators.aggregates import latest_per_key, summarize
@@ -74,6 +74,20 @@ UNION ALL SELECT * FROM winners
 """
 
 
+def late_order_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per load day, the orders and revenue that came how many days late: how far back refiling reaches."""
+    days_late = F.date_diff(day_date(F.col("dt")), F.col("sub_time").cast("date"))
+    orders = read_table(spark, data_dir, "order_facts").withColumn("days_late", days_late)
+    return summarize(orders, ["dt", "days_late"], n_orders=ORDER_COUNT, amount=REVENUE)
+
+
+LATE_ORDER_PROFILE_SQL = """
+SELECT dt, CAST(CAST(strptime(dt, '%Y%m%d') AS DATE) - CAST(sub_time AS DATE) AS INTEGER) AS days_late,
+       count(id) AS n_orders, CAST(sum(original_price) AS DECIMAL(28,2)) AS amount
+FROM order_facts GROUP BY ALL
+"""
+
+
 def refile_late_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Move stored orders from the day they were loaded to the day they were submitted."""
     table = _store_by_day(read_table(spark, data_dir, "order_facts"))

@@ -14,6 +14,8 @@ from tallyhouse.sources.tables import write_table
 from tallyhouse.sources.versions import DayTable
 from tallyhouse.sources.workspace import new_folder
 
+QUARANTINE_COLUMNS = f"{LINE} STRING, {VERDICT} STRING"
+
 
 def load_files(
     spark: SparkSession,
@@ -60,8 +62,8 @@ def load_days(
 def load_days_checked(spark: SparkSession, root: str, table: str, quarantine: str, layout: TextLayout) -> None:
     """Like ``load_days``, but lines that fail the layout's check go to a quarantine table instead.
 
-    The quarantine has the columns ``line_text``, ``verdict`` and the day. Its delivered days are
-    replaced too, so loading a corrected delivery clears the earlier complaints.
+    The quarantine has the ``QUARANTINE_COLUMNS`` and the day. Its delivered days are replaced too, so
+    loading a corrected delivery clears the earlier complaints.
     """
     target, rejects = DayTable(spark, table), DayTable(spark, quarantine)
     folders = partition_folders(spark, root, target.day_column)

@@ -7,9 +7,12 @@ import pytest
 
 from tallyhouse.cli import main
 from tallyhouse.jobs.index import all_jobs
-from tallyhouse.sources.warehouse import run_statement
+from tallyhouse.jobs.streams import STREAM_HIGH_REVENUE_MERCHANTS_SQL
+from tallyhouse.sources.catalog import partition_location
+from tallyhouse.sources.tables import store_table
+from tallyhouse.sources.warehouse import SCHEMAS, read_table, run_statement
 from tallyhouse.sources.workspace import shared_folder
-from tests.helpers import assert_same_rows, duckdb_result, plan_of, write_warehouse
+from tests.helpers import assert_same_rows, duckdb_result, frame, plan_of, write_lines, write_warehouse
 
 
 def test_the_help_lists_every_job(capsys):
@@ -31,6 +34,43 @@ def test_mistakes_end_with_one_line_that_names_them(spark, odd_dir, database, tm
         main(["period_report", odd_dir, "--begin", "2017-11-01"])
     with pytest.raises(SystemExit, match="misspelt does not exist"):
         main(["nightly", str(tmp_path / "misspelt"), database])
+    with pytest.raises(SystemExit, match="no dt= folder"):
+        main(["load", str(tmp_path), f"{database}.orders"])
+
+
+def test_a_table_is_loaded_corrected_and_compacted(spark, database, tmp_path, capsys):
+    orders, bad, lines = (f"{database}.{name}" for name in ("orders", "bad", "lines"))
+    write_lines(tmp_path / "dt=20171101" / "a.txt", "1\t7\t1\t5\t", "2\t7\t1\t6\t", "junk")
+    store_table(frame(spark, [(1, 1, "2\t7\t1\t9\t", "20171102")], SCHEMAS["order_file_lines"]), lines)
+    main(["load", str(tmp_path), orders, "--quarantine", bad])
+    first_version = partition_location(spark, orders, {"dt": "20171101"}).removesuffix("/dt=20171101")
+    main(["merge", lines, orders])
+    assert capsys.readouterr().out == "20171101\n20171102\n"
+
+    main(["superseded", orders])
+    assert capsys.readouterr().out == f"{first_version}\n"
+    main(["compact", orders])
+    assert_same_rows(spark.table(orders).select("id", "original_price", "dt"), [(1, 5, "20171101"), (2, 9, "20171102")])
+    assert spark.table(bad).count() == 1
+
+
+def test_a_table_is_refiled_and_then_summarised(spark, odd_dir, database, capsys):
+    orders, summary = f"{database}.orders", f"{database}.city_days"
+    store_table(read_table(spark, odd_dir, "order_facts"), orders, partition_by=["dt"])
+    main(["refile", orders])
+    assert "20160331" in capsys.readouterr().out.split()
+    for expected in ("20160331\n", ""):
+        main(["backfill", orders, summary, "20160101", "20161231"])
+        assert capsys.readouterr().out == expected
+
+
+def test_a_stream_catches_up_with_its_inbox(spark, odd_dir, database, tmp_path):
+    inbox, table, cities = str(tmp_path / "inbox"), f"{database}.high", f"{database}.cities"
+    read_table(spark, odd_dir, "order_facts").write.parquet(inbox)
+    store_table(read_table(spark, odd_dir, "cities"), cities)
+    main(["follow", "high_revenue", inbox, table, str(tmp_path / "checkpoint"), "--cities-table", cities])
+    expected = duckdb_result(odd_dir, STREAM_HIGH_REVENUE_MERCHANTS_SQL)
+    assert_same_rows(spark.table(table).select(*expected.column_names), expected)
 
 
 def test_bound_values_are_never_read_as_sql(spark, odd_dir, capsys):

@@ -185,3 +185,11 @@ def test_a_restarted_nightly_run_reports_on_the_latest_deliveries(spark, databas
     for _ in range(2):
         report = run_nightly(spark, str(tmp_path), database)
         assert_same_rows(report, [(MON, 1, Decimal("5.00"), 0), (TUE, 3, Decimal("10000.01"), 1)])
+
+
+def test_a_nightly_run_leaves_the_days_before_its_start_alone(spark, database, tmp_path):
+    for batch, since in [(1, MON), (2, TUE)]:
+        for day in (MON, TUE):
+            write_lines(tmp_path / f"batch_no={batch}" / f"dt={day}" / "orders.txt", f"1\t7\t1\t{batch}\t")
+        report = run_nightly(spark, str(tmp_path), database, since)
+    assert_same_rows(report, [(MON, 1, Decimal(1), 0), (TUE, 1, Decimal(2), 0)])

@@ -29,7 +29,7 @@ def page(rows: DataFrame, order_by: Order, number: int, size: int, place_column:
     if last <= LAST_SHALLOW_PLACE:
         order = sort_columns(order_by)
         # One task per core, so that the number of candidates to merge does not grow with the table.
-        best = rows.coalesce(core_count(rows)).orderBy(*order).limit(last)
+        best = rows.coalesce(core_count(rows.sparkSession)).orderBy(*order).limit(last)
         numbered = best.withColumn("_place", F.row_number().over(Window.orderBy(*order)))
     else:
         numbered = with_windows(rows, order_by=order_by, _place=row_number())

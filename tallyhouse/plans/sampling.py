@@ -24,7 +24,7 @@ def share_marks(rows: DataFrame, order_by: Sequence[Column | str]) -> DataFrame:
     collect. A key that holds several marks has more rows than one task should take.
     """
     n_rows = rows.count()
-    shares = min(MAX_SHARES, max(SHARES_PER_CORE * core_count(rows), n_rows // ROWS_PER_SHARE))
+    shares = min(MAX_SHARES, max(SHARES_PER_CORE * core_count(rows.sparkSession), n_rows // ROWS_PER_SHARE))
     fraction = min(1.0, shares * DRAWS_PER_SHARE / max(n_rows, 1))
     return (
         rows.sample(fraction, seed=0)

@@ -7,7 +7,7 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.session import size_setting
 
@@ -23,9 +23,9 @@ def estimated_bytes(rows: DataFrame) -> int:
     return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
-def core_count(rows: DataFrame) -> int:
+def core_count(spark: SparkSession) -> int:
     """How many tasks the cluster runs at once; at least two."""
-    return max(2, rows.sparkSession.sparkContext.defaultParallelism)
+    return max(2, spark.sparkContext.defaultParallelism)
 
 
 def fits_broadcast(rows: DataFrame) -> bool:
@@ -52,7 +52,7 @@ def split_count(rows: DataFrame) -> int:
 
 def task_count(rows: DataFrame) -> int:
     """A number of tasks that uses every core and grows with the rows, up to ``MAX_TASKS``."""
-    return min(MAX_TASKS, max(core_count(rows), split_count(rows)))
+    return min(MAX_TASKS, max(core_count(rows.sparkSession), split_count(rows)))
 
 
 def spread(rows: DataFrame) -> DataFrame:
@@ -61,7 +61,7 @@ def spread(rows: DataFrame) -> DataFrame:
     That happens with small inputs, and with files that Spark splits but that have a single row group.
     Streams, and inputs large enough to occupy the cluster, are not shuffled.
     """
-    cores = core_count(rows)
+    cores = core_count(rows.sparkSession)
     if rows.isStreaming or split_count(rows) > cores:
         return rows
     size = estimated_bytes(rows)

@@ -7,12 +7,13 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from tallyhouse.plans.sizing import core_count
 from tallyhouse.quoting import identifier, literal
 from tallyhouse.sources.filesystem import make_folder, move_into
 from tallyhouse.sources.workspace import new_folder
 
-# A backlog is worked off in batches of at most this much input.
-BATCH_BYTES = 32 * 1024**3
+# By default a backlog is worked off in batches of at most this much input per core.
+BATCH_BYTES_PER_CORE = 256 * 1024**2
 
 
 def read_inbox(
@@ -20,12 +21,13 @@ def read_inbox(
     inbox: str,
     schema: StructType | str,
     file_format: str = "parquet",
-    batch_bytes: int = BATCH_BYTES,
+    batch_bytes: int | None = None,
 ) -> DataFrame:
     """Stream the files that appear anywhere below ``inbox``, each once, however old its timestamp is.
 
     Writers must publish a file by moving it in once it is complete.
     """
+    batch_bytes = batch_bytes or BATCH_BYTES_PER_CORE * core_count(spark)
     options = {"recursiveFileLookup": True, "maxBytesPerTrigger": batch_bytes, "maxFileAge": "36500d"}
     return spark.readStream.load(inbox, file_format, schema, **options)
 

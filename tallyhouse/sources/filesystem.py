@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+import uuid
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
 from pathlib import Path
 from urllib.parse import unquote
 
@@ -55,6 +57,17 @@ def make_folder(spark: SparkSession, folder: str) -> None:
     system.mkdirs(target)
 
 
+@contextmanager
+def temporary_folder(spark: SparkSession, parent: str) -> Iterator[str]:
+    """Make a folder with a new name inside ``parent``, and remove that folder alone after the block."""
+    system, target = _resolve(spark, f"{parent}/temporary_{uuid.uuid4().hex}")
+    system.mkdirs(target)
+    try:
+        yield system.makeQualified(target).toString()
+    finally:
+        system.delete(target, True)
+
+
 def move_into(spark: SparkSession, path: str, folder: str) -> None:
     """Move a file or folder into an existing ``folder``, under its own name."""
     system, source = _resolve(spark, path)

@@ -2,21 +2,23 @@
 
 Texts are cut into overlapping pieces (see ``pieces``) and dealt to shards by anchor, so that all occurrences of
 a string meet in one shard. Pieces whose anchor is unique stay out, and identical pieces go in once, with their
-number. Each task sorts its shard's suffixes on disk (see ``induced_sorting``); a string is repeated if the
-neighbouring suffixes that share it stand for two occurrences or more.
+number. Anchors that first occur side by side share a shard, where their pieces are joined up again. Each task
+sorts its shard's suffixes on disk (see ``induced_sorting``); a string is repeated if the neighbouring suffixes
+that share it stand for two occurrences or more.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from functools import partial
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.llm.arrays import combine, minimizer_runs, octets_of, offsets_of, owners_of, runs_of, span_hashes
+from tallyhouse.llm.arrays import changes, combine, minimizer_runs, octets_of, offsets_of, owners_of, span_hashes
 from tallyhouse.llm.induced_sorting import BLOCK, MAX_PREFIX, MAX_SYMBOLS, Text, sort_suffixes
 from tallyhouse.llm.pieces import OCCURRENCE_COLUMNS, keyed_texts, name_pieces, occurrences, remove_spans, with_texts
 from tallyhouse.llm.spans import merged, shifted
@@ -28,6 +30,7 @@ from tallyhouse.plans.sizing import MAX_TASKS, core_count, spread
 SHARD_BYTES = 4 << 20
 MAX_GROUP = 1024
 SPLIT_WAYS = 8
+ANCHORS_PER_HOME = 64
 SCAN_BYTES = 1 << 16
 
 
@@ -53,10 +56,11 @@ def remove_repeated_bytes(
     with Scratch() as scratch:
         with Scratch() as early:
             anchored = early.store(_anchored_pieces(docs, min_bytes, anchor_bytes))
-            shared = totals(anchored, ["anchor"], n=F.count("*")).where("n > 1")
-            candidates = early.store(anchored.join(shared, "anchor", "left_semi"))
+            home = F.expr(f"min(occurrence) DIV {ANCHORS_PER_HOME}")
+            shared = totals(anchored, ["anchor"], n=F.count("*"), home=home).where("n > 1").drop("n")
+            candidates = early.store(anchored.join(shared, "anchor"))
             found = scratch.store(name_pieces(candidates, copies=F.count("*")))
-        pieces = with_texts(found.where("occurrence = piece"), docs, "piece", "anchor", "lead", "copies")
+        pieces = with_texts(found.where("occurrence = piece"), docs, "piece", "anchor", "home", "lead", "copies")
         search = _Search(min_bytes, shard_bytes, max_group, block, scratch)
         repeats = search.repeats(pieces, min_bytes - anchor_bytes + 1)
         marked = store(found.join(repeats, "piece").select("doc", "start", "spans"))
@@ -69,7 +73,7 @@ def _anchored_pieces(docs: DataFrame, min_bytes: int, anchor_bytes: int) -> Data
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         for rows, texts in sliced(batches):
             data, offsets = joined_bytes(texts)
-            fits = _window_marks(np.diff(offsets), min_bytes + 1, True)
+            fits = _window_marks(np.diff(offsets), np.maximum(np.diff(offsets) - min_bytes, 0), True)
             runs = []
             for start in range(0, len(fits), SCAN_BYTES):
                 octets = octets_of(data[start : start + SCAN_BYTES + min_bytes]).copy()
@@ -87,16 +91,15 @@ def _anchored_pieces(docs: DataFrame, min_bytes: int, anchor_bytes: int) -> Data
     return found.withColumn("occurrence", F.monotonically_increasing_id())
 
 
-def _window_marks(sizes: np.ndarray, width: int, marks: np.ndarray | bool) -> np.ndarray:
-    """For each byte of consecutive items: the item's mark if ``width`` of its bytes start there, otherwise 0."""
-    windows = np.maximum(sizes - width + 1, 0)
+def _window_marks(sizes: np.ndarray, windows: np.ndarray, marks: np.ndarray | bool) -> np.ndarray:
+    """For each byte of consecutive items: the item's mark in its first ``windows`` bytes, and 0 in the others."""
     values = np.zeros((len(sizes), 2), np.asarray(marks).dtype)
     values[:, 0] = marks
     return np.repeat(values.ravel(), np.column_stack([windows, sizes - windows]).ravel())
 
 
 class _Search:
-    """Finds the repeated spans of distinct pieces: rows of piece, anchor, lead, copies and text."""
+    """Finds the repeated spans of distinct pieces: rows of piece, anchor, home, lead, copies and text."""
 
     def __init__(self, min_bytes: int, shard_bytes: int, max_group: int, block: int, scratch: Scratch) -> None:
         self.min_bytes, self.shard_bytes, self.max_group, self.block = min_bytes, shard_bytes, max_group, block
@@ -118,7 +121,7 @@ class _Search:
     def _sort_shards(self, pieces: DataFrame) -> DataFrame:
         size = pieces.agg(F.sum("size")).first()[0] or 0
         wanted = max(core_count(pieces.sparkSession), min(size // self.shard_bytes, MAX_TASKS), 4 * size // MAX_SYMBOLS)
-        shards = pieces.repartition(wanted, "anchor").select("piece", "copies", "text")
+        shards = pieces.repartition(wanted, "home").sortWithinPartitions("piece").select("piece", "copies", "text")
         scan = partial(_repeats_in_shard, min_bytes=self.min_bytes, block=self.block)
         return map_tasks(shards, scan, "piece BIGINT, start INT, stop INT")
 
@@ -147,26 +150,35 @@ class _Search:
         )
         parts = scratch.store(parts)
         distinct = parts.groupBy("anchor", "lead", "text").agg(
-            F.min("occurrence").alias("piece"), F.sum("copies").alias("copies")
+            F.min("occurrence").alias("piece"), F.col("anchor").alias("home"), F.sum("copies").alias("copies")
         )
         names = parts.groupBy("digest").agg(F.min("occurrence").alias("piece"))
         found = parts.join(names.join(self.repeats(distinct, width), "piece"), "digest")
         return found.select(F.col("whole").alias("piece"), F.inline(shifted(F.col("spans"), F.col("offset"))))
 
 
-def _repeats_in_shard(batches: Iterator[pa.RecordBatch], min_bytes: int, block: int) -> Iterator[Columns]:
-    """Lay a task's pieces end to end, sort the suffixes, and yield the repeated spans of each piece."""
-    tapes = Tape(np.uint8), Tape(np.uint8), Tape(np.int64), Tape(np.int64)
-    length = 0
+def _lay_out(batches: Iterator[pa.RecordBatch], min_bytes: int) -> list[np.ndarray]:
+    """Write a task's pieces end to end, with the bytes in which one overlaps the next only once.
+
+    Returns the bytes; for each, the copies (at most 2) of the window that starts there, or 0 if none does;
+    and the pieces' names and offsets.
+    """
+    tapes, length, overlap = (Tape(np.uint8), Tape(np.uint8), Tape(np.int64), Tape(np.int64)), 0, min_bytes - 1
     for rows, texts in sliced(batches):
-        offsets = length + offsets_of([len(text) for text in texts])
-        counts = _window_marks(np.diff(offsets), min_bytes, np.minimum(rows["copies"], 2).astype(np.uint8))
-        for tape, values in zip(tapes, (np.frombuffer(b"".join(texts), np.uint8), counts, rows["piece"], offsets[:-1])):
+        parts = [text[:-overlap] if after.startswith(text[-overlap:]) else text for text, after in pairwise([*texts, b""])]
+        offsets = length + offsets_of([len(part) for part in parts])
+        n_windows = np.array([len(text) - overlap for text in texts])
+        counts = _window_marks(np.diff(offsets), n_windows, np.minimum(rows["copies"], 2).astype(np.uint8))
+        for tape, values in zip(tapes, (np.frombuffer(b"".join(parts), np.uint8), counts, rows["piece"], offsets[:-1])):
             tape.append(values)
         length = offsets[-1]
-    symbols, counts, names, offsets = (tape.finish() for tape in tapes)
+    return [tape.finish() for tape in tapes]
 
-    # ``counts`` says how often the window at each place is known to occur: 0 where it would leave its piece.
+
+def _repeats_in_shard(batches: Iterator[pa.RecordBatch], min_bytes: int, block: int) -> Iterator[Columns]:
+    """Sort the suffixes of a task's pieces, and yield the repeated spans of each piece."""
+    symbols, counts, names, offsets = _lay_out(batches, min_bytes)
+    length = len(symbols)
     text = Text(symbols, 256, min_bytes, block)
     suffixes, prefixes = sort_suffixes(text)
     windows, strings, n_strings = np.zeros(0, np.int32), np.zeros(0, np.int64), 0
@@ -179,6 +191,10 @@ def _repeats_in_shard(batches: Iterator[pa.RecordBatch], min_bytes: int, block:
         n_strings = numbers[-1]
 
     for part in text.blocks(length):
-        starts, stops = (part.start + edges for edges in runs_of(counts[part] == 2))
+        is_repeated = counts[part] == 2
+        piece_starts = offsets[slice(*np.searchsorted(offsets, [part.start, part.stop]))]
+        bounds = np.union1d(part.start + np.flatnonzero(changes(is_repeated)), piece_starts)
+        chosen = is_repeated[bounds - part.start]
+        starts, stops = bounds[chosen], np.append(bounds[1:], part.stop)[chosen]
         owners = owners_of(starts, offsets)
         yield [names[owners], starts - offsets[owners], stops - 1 + min_bytes - offsets[owners]]

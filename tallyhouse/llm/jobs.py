@@ -6,15 +6,24 @@ state a result, its SQL stands beside the job.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.llm.corpus import read_corpus
+from tallyhouse.llm.corpus import in_fold, read_corpus
+from tallyhouse.llm.decontamination import find_benchmark_items
 from tallyhouse.llm.exact import exact_duplicates
-from tallyhouse.llm.steps import text_or_empty
+from tallyhouse.llm.jaccard import near_duplicate_groups
+from tallyhouse.llm.language_model import score_documents
+from tallyhouse.llm.languages import identify_languages, learn_languages
+from tallyhouse.llm.pii import find_pii, learn_pii
+from tallyhouse.llm.pii_candidates import KINDS
+from tallyhouse.llm.pii_examples import made_up_examples
+from tallyhouse.llm.recipe import mix_by_recipe
+from tallyhouse.llm.steps import text_or_empty, totals
 from tallyhouse.llm.substrings import remove_repeated_passages
 from tallyhouse.llm.suffix_dedup import remove_repeated_bytes
 from tallyhouse.llm.texts import words_of
+from tallyhouse.llm.toxicity import THRESHOLD, learn_toxicity, score_toxicity
 
 _WORDS_SQL = r"regexp_extract_all(coalesce(text, ''), '[^\x20\x09-\x0D]+')"
 
@@ -66,3 +75,65 @@ def repeated_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
         F.size("removed").cast("long").alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"),
     )
+
+
+def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group of near copies: those linked to it by 80% of their five-word shingles, directly or not."""
+    return near_duplicate_groups(read_corpus(spark, data_dir)).drop("doc")
+
+
+def trigram_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's log probability under a trigram model learned from four fifths of the corpus."""
+    return score_documents(read_corpus(spark, data_dir), held_out=in_fold(1, 5)).documents
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's main language and its spans by language, as learned from four fifths of the corpus."""
+    docs = read_corpus(spark, data_dir).withColumn("held_out", in_fold(0, 5))
+    labelled = identify_languages(docs, learn_languages(docs.where("NOT held_out")))
+    return labelled.select("doc_id", "held_out", "lang_pred", "score", _listed(F.col("spans"), "lang").alias("spans"))
+
+
+def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's personal data: counts and a digest of the certain spans, and a list of all selected ones."""
+
+    def of_kind(kind: str) -> Column:
+        return F.filter("spans", lambda one: one.kind == kind)
+
+    def certain(spans: Column) -> Column:
+        return F.filter(spans, lambda one: one.certain)
+
+    found = find_pii(read_corpus(spark, data_dir), learn_pii(made_up_examples(spark)))
+    return found.withColumn("spans", F.concat(*map(of_kind, KINDS))).select(
+        "doc_id",
+        *(F.size(certain(of_kind(kind))).cast("long").alias(f"n_{kind}") for kind in KINDS),
+        F.sha2(_listed(certain(F.col("spans")), "kind"), 256).alias("base_sha256"),
+        _listed(F.col("spans"), "kind").alias("spans"),
+    )
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each document, the benchmark items that it holds and the similarity of the closest."""
+    docs = read_corpus(spark, data_dir)
+    matches = find_benchmark_items(docs, read_corpus(spark, data_dir, "benchmark"))
+    leaks = totals(matches, ["doc_id"], item_ids=F.sort_array(F.collect_set("item_id")), similarity=F.max("similarity"))
+    columns = "similarity IS NOT NULL AS contaminated", "coalesce(item_ids, array()) AS item_ids", "similarity"
+    return docs.select("doc_id").join(leaks, "doc_id", "left").selectExpr("doc_id", *columns)
+
+
+def training_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The documents that the default recipe draws, once for each epoch that takes them."""
+    return mix_by_recipe(read_corpus(spark, data_dir)).documents.drop("text", "n_chars")
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's probability of being toxic, as learned from two thirds of the labels."""
+    docs, held_out = read_corpus(spark, data_dir), in_fold(1, 3)
+    scored = score_toxicity(docs, learn_toxicity(docs, read_corpus(spark, data_dir, "labels").where(~held_out)))
+    predicted = (F.col("score") >= THRESHOLD).cast("int")
+    return scored.select("doc_id", held_out.alias("held_out"), "score", predicted.alias("predicted"))
+
+
+def _listed(spans: Column, label: str) -> Column:
+    """Spans as ``label:start:stop``, joined by commas."""
+    return F.array_join(F.transform(spans, lambda one: F.concat_ws(":", one[label], one.start, one.stop)), ",")

@@ -4,8 +4,9 @@ A string gives its decoded contents, a boolean ``true`` or ``false``, a number i
 and an object or array compact JSON. A missing path or JSON null gives null. So does any document that
 is not one well-formed object: cut off, single-quoted or followed by other text.
 
-Paths such as ``status.person.name`` lead through objects only, and names are case-sensitive. To open
-JSON that is stored inside a string, read that value first and then read from the new column.
+In a path such as ``status.flags[0]``, a name selects a member of an object and is case-sensitive, and a
+subscript selects an element of an array, counted from 0. To open JSON that is stored inside a string,
+read that value first and then read from the new column.
 
 The work is done by ``json_tuple``. Where it is too lenient or respells a value, a cheap test picks out
 the few rows concerned, and only those are parsed again.
@@ -26,6 +27,8 @@ _MARK = "\ufdd0\ufdd1"
 
 _NO_APOSTROPHE_OR_CONTROL = r"\A[^'\x00-\x1f]*+\z"
 _UP_TO_RESPELLED_NUMBER = r'\G((?:"(?:[^"\\]++|\\.)*+"|[^"0-9-]++|(?!-0)-?[0-9]++(?![.eE]))*+)(-?[0-9][0-9.eE+-]*+)'
+_STEP = r"[^.\[\]'?*]+(\[[0-9]{1,18}\])*"
+_FRACTION = r"(?:\A|[:,\[])-?[0-9]++\."
 _MARKED_NUMBER = f'"{_MARK}([^"]*)"'
 
 
@@ -35,11 +38,11 @@ def with_json_values(rows: DataFrame, column: str, paths: Mapping[str, str], *,
     With ``scalars``, objects and arrays give null, while a string that merely looks like one is kept.
     """
     for path in paths.values():
-        if not re.fullmatch(r"[^.\[\]'?*]+(\.[^.\[\]'?*]+)*", path):
-            raise ValueError(f"{path!r} is not a dotted path of member names")
+        if not re.fullmatch(rf"{_STEP}(\.{_STEP})*", path):
+            raise ValueError(f"{path!r} is not a dotted path of member names and subscripts")
     document = identifier(column)
     tops = {f"_top{place}": path for place, path in enumerate(paths.values())}
-    members = ", ".join(literal(path.partition(".")[0]) for path in tops.values())
+    members = ", ".join(literal(re.split(r"[.\[]", path)[0]) for path in tops.values())
     parse = f"json_tuple({_sealed(document)}, '{_MARK}', {members}) AS (_seal, {', '.join(tops)})"
     parsed = rows.selectExpr("*", parse)
 
@@ -73,24 +76,28 @@ def _sealed(document: str) -> str:
 
 def _draft(document: str, path: str, top: str) -> str:
     """The value as Spark spells it, given the top-level member on its path."""
-    if "." not in path:
+    first_step = re.search(r"[.\[]", path)
+    if not first_step:
         return f"IF(_seal IS NULL, NULL, {top})"
-    deeper = f"get_json_object({document}, {literal('$.' + path)})"
-    return f"IF(_seal IS NOT NULL AND startswith({top}, '{{'), {deeper}, NULL)"
+    deeper, opening = f"get_json_object({document}, {literal('$.' + path)})", first_step[0].replace(".", "{")
+    return f"IF(_seal IS NOT NULL AND startswith({top}, '{opening}'), {deeper}, NULL)"
 
 
 def _value(document: str, path: str, draft: str, scalars: bool) -> str:
     """The draft, read again where it may hide the value's kind or its spelling.
 
-    Spark writes 1.50 as 1.5 and -0 as 0, so such numbers cross the parser as marked strings.
+    Spark writes 1.50 as 1.5 and -0 as 0, so such numbers cross the parser as marked strings. It
+    also gives a null element of an array as the text ``null``.
     """
     nested = f"(startswith({draft}, '{{') OR startswith({draft}, '['))"
-    maybe_respelled = f"""contains({draft}, '.') OR contains({draft}, 'Infinity') OR contains({draft}, '\\\\uD')
+    maybe_respelled = f"""(contains({draft}, '.') AND {draft} RLIKE {literal(_FRACTION)})
+        OR contains({draft}, 'Infinity') OR contains({draft}, '\\\\uD')
         OR (({draft} = '0' OR {nested}) AND contains({document}, '-0'))"""
     marked = f"""regexp_replace({document}, {literal(_UP_TO_RESPELLED_NUMBER)}, '$1"{_MARK}$2"')"""
     as_written = f"regexp_replace({_json_at(marked, path)}, {literal(_MARKED_NUMBER)}, '$1')"
     return f"""CASE
         WHEN {draft} IS NULL THEN NULL
+        {f"WHEN {draft} = 'null' AND NOT {is_json_string(document, path)} THEN NULL" if path.endswith("]") else ""}
         {f"WHEN {nested} AND NOT {is_json_string(document, path)} THEN NULL" if scalars else ""}
         WHEN ({maybe_respelled}) AND NOT startswith({as_written}, '"') THEN {as_written}
         ELSE {draft} END"""

@@ -29,6 +29,25 @@ FROM (SELECT id, TRY_CAST(content AS JSON) AS doc FROM json_docs)
 """
 
 
+def json_array_subscripts(
+    spark: SparkSession,
+    data_dir: str,
+    first_flag: str = "status.flags[0]",
+    second_flag: str = "status.flags[1]",
+    name_item: str = f"{NAME_PATH}[0]",
+) -> DataFrame:
+    """Single elements of each document's arrays, as text: by default two flags and the first of several names."""
+    paths = {"first_flag": first_flag, "second_flag": second_flag, "name_item": name_item}
+    return with_json_values(spread(read_table(spark, data_dir, "json_docs")), "content", paths).drop("content")
+
+
+JSON_ARRAY_SUBSCRIPTS_SQL = """
+SELECT id, doc ->> '$.status.flags[0]' AS first_flag, doc ->> '$.status.flags[1]' AS second_flag,
+       doc ->> '$.status.person.name[0]' AS name_item
+FROM (SELECT id, TRY_CAST(content AS JSON) AS doc FROM json_docs)
+"""
+
+
 def json_status_filter(spark: SparkSession, data_dir: str, value: str = "false") -> DataFrame:
     """The documents whose person's name reads ``value``, be it a JSON boolean or a string."""
     return _with_name(spread(read_table(spark, data_dir, "json_docs")), value).drop("name_text")

@@ -1,5 +1,6 @@
 import json
 import random
+import re
 
 import pytest
 
@@ -7,6 +8,7 @@ from tallyhouse.functions.json_values import with_json_values
 from tests.helpers import assert_same_rows, frame, plan_of, tuples
 
 PATHS = {"a": "a", "b": "b", "a_b": "a.b", "a_b_a": "a.b.a"}
+SUBSCRIPTS = {"a_0": "a[0]", "a_b_1": "a.b[1]", "b_0_a": "b[0].a", "b_1_0": "b[1][0]"}
 
 
 class Number(str):
@@ -29,8 +31,9 @@ def brute_force(text, path, scalars):
         value = json.loads(text, parse_int=Number, parse_float=Number, parse_constant=refuse)
     except (TypeError, ValueError):
         return None
-    for name in path.split("."):
-        value = value.get(name) if isinstance(value, dict) else None
+    for step in re.findall(r"\w+", path):
+        choices = {str(place): item for place, item in enumerate(value)} if isinstance(value, list) else value
+        value = choices.get(step) if isinstance(choices, dict) else None
     if value is None or (scalars and isinstance(value, dict | list)):
         return None
     return str(value) if isinstance(value, str) else compact(value)
@@ -66,10 +69,11 @@ def random_documents(count):
 
 
 @pytest.mark.parametrize("scalars", [False, True])
-def test_values_equal_those_of_a_strict_parser(spark, scalars):
+@pytest.mark.parametrize("paths", [PATHS, SUBSCRIPTS], ids=["members", "subscripts"])
+def test_values_equal_those_of_a_strict_parser(spark, paths, scalars):
     texts = random_documents(20_000)
-    result = with_json_values(frame(spark, zip(texts), "doc STRING"), "doc", PATHS, scalars=scalars)
-    assert_same_rows(result, [(text, *(brute_force(text, path, scalars) for path in PATHS.values())) for text in texts])
+    result = with_json_values(frame(spark, zip(texts), "doc STRING"), "doc", paths, scalars=scalars)
+    assert_same_rows(result, [(text, *(brute_force(text, path, scalars) for path in paths.values())) for text in texts])
 
 
 def test_three_depths_of_a_document_spread_over_lines(spark):
@@ -85,7 +89,7 @@ def test_a_filter_on_the_values_does_not_repeat_the_parse(spark):
     assert plan_of(result).count("json_tuple") == 1
 
 
-@pytest.mark.parametrize("path", ["", "a..b", "a[0]", "a.*", ".a"])
-def test_only_dotted_member_names_are_paths(spark, path):
+@pytest.mark.parametrize("path", ["", "a..b", "a[-1]", "a[*]", "a[0", "[0]", "a.*", ".a"])
+def test_only_member_names_and_subscripts_are_paths(spark, path):
     with pytest.raises(ValueError, match="dotted path"):
         with_json_values(frame(spark, [], "doc STRING"), "doc", {"value": path})

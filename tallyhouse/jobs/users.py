@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,7 +14,7 @@ from tallyhouse.operators.aggregates import sorted_set, summarize
 from tallyhouse.operators.commands import Command, transform
 from tallyhouse.operators.frames import Frame, with_row_frames
 from tallyhouse.operators.user_code import reduce_groups
-from tallyhouse.operators.windows import running_sum, sum_from_row, sum_to_row, with_windows
+from tallyhouse.operators.windows import running_sum, sum_from_row, sum_through_group, sum_to_row, with_windows
 from tallyhouse.sources.warehouse import FILE_ROW, read_table, with_file_row
 
 DAILY_ROW_ORDER = ["ord_time", "dt", "ord_num", FILE_ROW]
@@ -95,15 +95,14 @@ FROM ({_NUMBERED_DAILY_ROWS_SQL}) WINDOW history AS (PARTITION BY user_id ORDER
 
 def user_orders_before_and_after(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every daily row, the user's orders up to that row, from it onwards, and through its date."""
-    by_row = with_windows(
+    return with_windows(
         _daily_rows(spark, data_dir),
         partition_by=["user_id"],
         order_by=DAILY_ROW_ORDER,
         so_far=sum_to_row("ord_num"),
         from_here=sum_from_row("ord_num"),
-    )
-    by_date = with_windows(by_row, partition_by=["user_id"], order_by=["ord_time"], through_date=running_sum("ord_num"))
-    return by_date.drop(FILE_ROW)
+        through_date=sum_through_group("ord_num", n_keys=1),
+    ).drop(FILE_ROW)
 
 
 USER_ORDERS_BEFORE_AND_AFTER_SQL = f"""
@@ -131,21 +130,19 @@ def longest_streak(user_id: int, days: Iterator[tuple]) -> Iterator[tuple]:
         yield user_id, n_active_days, best, best_start
 
 
-def reduce_user_order_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each known user's longest run of consecutive days with an order, found by Python code.
+def reduce_user_order_streaks(
+    spark: SparkSession,
+    data_dir: str,
+    reducer: Callable[[int, Iterator[tuple]], Iterable[tuple]] = longest_streak,
+    columns: str = "user_id BIGINT, n_active_days BIGINT, longest_streak BIGINT, streak_start DATE",
+) -> DataFrame:
+    """Fold each known user's daily rows with Python code; by default into their longest run of ordering days.
 
-    A day's rows are folded into one before the shuffle, so the calendar bounds what any user sends.
+    ``reducer(user_id, rows)`` sees every row that has a date and a count, copies included, in date order,
+    and yields rows of ``columns``. A user's rows stream through one task, in constant memory.
     """
-    rows = read_table(spark, data_dir, "user_daily_orders").where(
-        "user_id IS NOT NULL AND ord_time IS NOT NULL AND ord_num IS NOT NULL"
-    )
-    return reduce_groups(
-        summarize(rows, ["user_id", "ord_time"], ord_num="max(ord_num)"),
-        longest_streak,
-        "user_id BIGINT, n_active_days BIGINT, longest_streak BIGINT, streak_start DATE",
-        keys=["user_id"],
-        order_by=["ord_time"],
-    )
+    rows = read_table(spark, data_dir, "user_daily_orders").dropna(subset=["user_id", "ord_time", "ord_num"])
+    return reduce_groups(rows, reducer, columns, keys=["user_id"], order_by=["ord_time"])
 
 
 REDUCE_USER_ORDER_STREAKS_SQL = """

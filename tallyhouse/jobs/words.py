@@ -7,7 +7,7 @@ from __future__ import annotations
 
 import re
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator
 from importlib import resources
 
 from pyspark.sql import DataFrame, SparkSession
@@ -62,10 +62,14 @@ def count_review_words(review: tuple) -> Iterator[tuple]:
         yield review.doc_id, word, count
 
 
-def map_reviews_to_words(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each review's own word counts, produced by Python code that turns one row into many."""
-    reviews = spread(read_table(spark, data_dir, "review_docs"))
-    return map_rows(reviews, count_review_words, "doc_id BIGINT, word STRING, cnt BIGINT")
+def map_reviews_to_words(
+    spark: SparkSession,
+    data_dir: str,
+    mapper: Callable[[tuple], Iterable[tuple]] = count_review_words,
+    columns: str = "doc_id BIGINT, word STRING, cnt BIGINT",
+) -> DataFrame:
+    """Turn each review into any number of rows of ``columns`` with Python code; by default into its word counts."""
+    return map_rows(spread(read_table(spark, data_dir, "review_docs")), mapper, columns)
 
 
 MAP_REVIEWS_TO_WORDS_SQL = r"""

@@ -8,7 +8,7 @@ rows are shuffled once, as for a plain window; the totals have one row per slice
 
 ``row_number``, ``ntile``, ``sum_to_row`` and ``sum_from_row`` give tied rows different values, so their
 order should end in a tie-breaker. The other functions give ties one value, and divide even a huge tie
-among tasks. The input is read more than once: ``materialize`` it first if it is costly to compute.
+among tasks. The input is read more than once: store it first if it is costly to compute.
 """
 
 from __future__ import annotations
@@ -89,6 +89,14 @@ def running_sum(column: str) -> WindowFunction:
     return lambda window: window.as_sum_of(column, window.through_ties(identifier(column)))
 
 
+def sum_through_group(column: str, n_keys: int) -> WindowFunction:
+    """The total from the start through all rows that tie with this one in the order's first ``n_keys`` keys.
+
+    One task adds up a partition's groups, so they should be few, as dates are.
+    """
+    return lambda window: window.as_sum_of(column, window.through_group(identifier(column), n_keys))
+
+
 def sum_to_row(column: str) -> WindowFunction:
     """The total from the start through this very row."""
     return lambda window: window.as_sum_of(column, window.through_row(identifier(column)))
@@ -126,7 +134,7 @@ class _WholeWindow:
         self._rows = rows
         self._partition_by = list(partition_by)
         self._order_by = order_by
-        self._local_terms: dict[tuple[str, str], str] = {}
+        self._local_terms: dict[tuple[str, str, int | None], str] = {}
         self._separates_ties = False
 
     def row_number(self) -> str:
@@ -146,6 +154,9 @@ class _WholeWindow:
     def through_ties(self, value: str) -> str:
         return self._local(f"sum({value})", "RANGE UNBOUNDED PRECEDING")
 
+    def through_group(self, value: str, n_keys: int) -> str:
+        return self._local(f"sum({value})", "RANGE UNBOUNDED PRECEDING", n_keys)
+
     def total(self, value: str) -> str:
         return self._local(f"sum({value})", "ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING")
 
@@ -157,12 +168,17 @@ class _WholeWindow:
     def evaluate(self) -> DataFrame:
         return self._with_local_terms(self._rows, self._partition_by)
 
-    def _local(self, function: str, frame: str = "") -> str:
-        return self._local_terms.setdefault((function, frame), f"_local{len(self._local_terms)}")
+    def _local(self, function: str, frame: str = "", n_keys: int | None = None) -> str:
+        return self._local_terms.setdefault((function, frame, n_keys), f"_local{len(self._local_terms)}")
+
+    def _order(self, n_keys: int | None) -> str:
+        return f"ORDER BY {', '.join(key.sql for key in self._order_by[:n_keys])}"
 
     def _with_local_terms(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-        over = f"PARTITION BY {identifiers(keys) or 0} ORDER BY {', '.join(key.sql for key in self._order_by)}"
-        terms = [f"{function} OVER ({over} {frame}) AS {name}" for (function, frame), name in self._local_terms.items()]
+        terms = (
+            f"{function} OVER (PARTITION BY {identifiers(keys) or 0} {self._order(n_keys)} {frame}) AS {name}"
+            for (function, frame, n_keys), name in self._local_terms.items()
+        )
         return rows.selectExpr("*", *terms)
 
 
@@ -173,6 +189,7 @@ class _SlicedWindow(_WholeWindow):
         super().__init__(rows, partition_by, order_by)
         self._salt = salt
         self._slice_totals: dict[str, str] = {}
+        self._group_ends: dict[tuple[str, int], str] = {}
 
     def row_number(self) -> str:
         return self._after_earlier_slices("sum(1)", super().row_number())
@@ -192,6 +209,13 @@ class _SlicedWindow(_WholeWindow):
         within = f"IF({IN_TIED_SLICE}, {self._per_slice(f'sum({value})')}, {super().through_ties(value)})"
         return self._after_earlier_slices(f"sum({value})", within)
 
+    def through_group(self, value: str, n_keys: int) -> str:
+        # Only a slice's last group can continue in later slices.
+        is_last = f"{SLICE} IS NOT NULL AND {super().through_group('1', n_keys)} = {super().total('1')}"
+        group_end = self._group_ends.setdefault((value, n_keys), f"_group_end{len(self._group_ends)}")
+        within = self._after_earlier_slices(f"sum({value})", super().through_group(value, n_keys))
+        return f"IF({is_last}, {group_end}, {within})"
+
     def total(self, value: str) -> str:
         return f"IF({SLICE} IS NULL, {super().total(value)}, {self._per_slice(f'sum({value})')}_all)"
 
@@ -200,6 +224,8 @@ class _SlicedWindow(_WholeWindow):
         salt = "0" if self._separates_ties else f"IF({IN_TIED_SLICE}, {self._salt}, 0)"
         salted = self._rows.selectExpr("*", f"{salt} AS _salt")
         windowed = self._with_local_terms(salted, [SLICE, *self._partition_by, "_salt"])
+        for (value, n_keys), name in self._group_ends.items():
+            windowed = windowed.join(F.broadcast(self._through_last_groups(value, n_keys, name)), SLICE, "left")
         return windowed.join(F.broadcast(self._totals()), SLICE, "left")
 
     def _per_slice(self, aggregate: str) -> str:
@@ -209,6 +235,15 @@ class _SlicedWindow(_WholeWindow):
         earlier = f"{self._per_slice(aggregate)}_earlier"
         return f"coalesce({earlier} + {within}, {earlier}, {within})"
 
+    def _through_last_groups(self, value: str, n_keys: int, name: str) -> DataFrame:
+        """One row per slice: the total through the end of the group in which the slice ends."""
+        keys = [CUT_PARTITION, SLICE, *(key.name for key in self._order_by[:n_keys])]
+        only_cut = {key: F.expr(f"IF({SLICE} IS NULL, NULL, {identifier(key)})") for key in keys[2:]}
+        parts = summarize(self._rows.withColumns(only_cut), keys, _part=f"sum({value})")
+        over = f"OVER (PARTITION BY {CUT_PARTITION} {self._order(n_keys)})"
+        groups = parts.selectExpr(SLICE, f"sum(_part) {over} AS _through", f"rank() {over} AS _place")
+        return summarize(groups, [SLICE], **{name: "max_by(_through, _place)"})
+
     def _totals(self) -> DataFrame:
         """One row per slice. The number of slices is bounded by ``MAX_SHARES``, not by the data."""
         totals = {name: aggregate for aggregate, name in self._slice_totals.items()}

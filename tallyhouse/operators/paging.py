@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from tallyhouse.operators.ordering import Order, sort_columns
 from tallyhouse.operators.windows import row_number, with_windows
-from tallyhouse.plans.sizing import core_count
 
 # Up to this place, each task keeps its own best rows and one task merges them.
 LAST_SHALLOW_PLACE = 10_000
@@ -28,8 +27,7 @@ def page(rows: DataFrame, order_by: Order, number: int, size: int, place_column:
     last = number * size
     if last <= LAST_SHALLOW_PLACE:
         order = sort_columns(order_by)
-        # One task per core, so that the number of candidates to merge does not grow with the table.
-        best = rows.coalesce(core_count(rows.sparkSession)).orderBy(*order).limit(last)
+        best = rows.orderBy(*order).limit(last)
         numbered = best.withColumn("_place", F.row_number().over(Window.orderBy(*order)))
     else:
         numbered = with_windows(rows, order_by=order_by, _place=row_number())

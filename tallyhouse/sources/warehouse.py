@@ -54,13 +54,16 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def run_statement(
     spark: SparkSession, data_dir: str, statement: str, values: Mapping[str, object] | None = None
 ) -> DataFrame:
-    """Run Spark SQL on the raw tables it names, which become temporary views.
+    """Run a Spark SQL query on the raw tables it names. The session's own views are left alone.
 
     ``values`` are bound to ``:name`` markers and never pasted into the text.
     """
-    for name in SCHEMAS.keys() & set(re.findall(r"\w+", statement.lower())):
-        read_table(spark, data_dir, name).createOrReplaceTempView(name)
-    return spark.sql(statement, args=dict(values or {}))
+    names = sorted(SCHEMAS.keys() & set(re.findall(r"\w+", statement.lower())))
+    if names:
+        query = statement.strip().removesuffix(";").replace("{", "{{").replace("}", "}}")
+        statement = f"WITH {', '.join(f'{name} AS (SELECT * FROM {{{name}}})' for name in names)} ({query}\n)"
+    tables = {name: read_table(spark, data_dir, name) for name in names}
+    return spark.sql(statement, args=dict(values or {}), **tables)
 
 
 def with_file_row(table: DataFrame) -> DataFrame:

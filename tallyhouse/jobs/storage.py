@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.days import checked_day
 from tallyhouse.jobs.measures import ORDER_COUNT
 from tallyhouse.operators.aggregates import summarize
-from tallyhouse.operators.buckets import read_buckets, with_bucket_no
+from tallyhouse.operators.buckets import query_buckets, with_bucket_no
 from tallyhouse.plans.sizing import spread, task_count
 from tallyhouse.sources.catalog import Buckets, create_table, detach_table
 from tallyhouse.sources.delimited import TextLayout, read_delimited, write_delimited
@@ -98,8 +98,7 @@ def bucket_orders_by_user(spark: SparkSession, data_dir: str, buckets: int = 32)
 def bucketed_user_order_match(spark: SparkSession, data_dir: str, buckets: int | None = None) -> DataFrame:
     """Compare each user's booked and submitted orders from two tables stored in matching buckets.
 
-    With even buckets, neither the aggregations nor the join shuffle. By default their number grows
-    with the orders.
+    Only the buckets that a busy user has swollen are shuffled. By default their number grows with the orders.
     """
     orders, daily = read_table(spark, data_dir, "order_facts"), read_table(spark, data_dir, "user_daily_orders")
     by_user = Buckets(buckets or task_count(orders), ["user_id"])
@@ -107,9 +106,11 @@ def bucketed_user_order_match(spark: SparkSession, data_dir: str, buckets: int |
     store_table(orders, f"{database}.orders", buckets=by_user)
     store_table(daily, f"{database}.daily_orders", buckets=by_user)
 
-    booked = summarize(read_buckets(spark, f"{database}.orders"), ["user_id"], n_booked=ORDER_COUNT)
-    submitted = summarize(read_buckets(spark, f"{database}.daily_orders"), ["user_id"], n_submitted="sum(ord_num)")
-    return booked.join(submitted.hint("merge"), "user_id")
+    def match(orders: DataFrame, daily: DataFrame) -> DataFrame:
+        submitted = summarize(daily, ["user_id"], n_submitted="sum(ord_num)")
+        return summarize(orders, ["user_id"], n_booked=ORDER_COUNT).join(submitted.hint("merge"), "user_id")
+
+    return query_buckets(spark, [f"{database}.orders", f"{database}.daily_orders"], match)
 
 
 BUCKETED_USER_ORDER_MATCH_SQL = """

@@ -2,41 +2,52 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable, Sequence
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tallyhouse.operators.aggregates import summarize
-from tallyhouse.plans.sizing import fits_one_task, split_count
+from tallyhouse.plans.sizing import split_count
 from tallyhouse.quoting import table_identifier
 from tallyhouse.sources.catalog import describe_table
 from tallyhouse.sources.formats import read_files
 
-# One task is too few for a bucket with this many times the mean bucket's rows, or a scan split's bytes.
+# One task is too few for a bucket with this many times the mean bucket's rows, or a scan split's share.
 MAX_BUCKET_LOAD = 2
 
 
 def _bucket_of(file_name: str) -> str:
-    return f"CAST(substring_index(substring_index({file_name}, '.', 1), '_', -1) AS INT) AS bucket_no"
+    return f"CAST(substring_index(substring_index({file_name}, '.', 1), '_', -1) AS INT)"
 
 
 def with_bucket_no(table: DataFrame) -> DataFrame:
     """Add ``bucket_no``, the bucket of the file that holds the row, to a scan of a bucketed table."""
-    return table.selectExpr("*", _bucket_of("_metadata.file_name"))
+    return table.selectExpr("*", f"{_bucket_of('_metadata.file_name')} AS bucket_no")
 
 
-def read_buckets(spark: SparkSession, table: str) -> DataFrame:
-    """Read an unpartitioned bucketed table for grouping or joining on its bucket keys.
+def query_buckets(spark: SparkSession, tables: Sequence[str], query: Callable[..., DataFrame]) -> DataFrame:
+    """``query(*tables)`` for tables in matching buckets, where it only groups and joins on the bucket keys.
 
-    Spark then gives each bucket to one task and needs no shuffle. If a busy key has swollen a bucket,
-    or the table has outgrown them all, the same files are read as ordinary splits instead.
+    Spark gives each bucket to one task and needs no shuffle. Buckets that are too large for that, in any of
+    the tables, are queried apart from the others: their files are read as ordinary splits and shuffled.
     """
-    rows = spark.table(table_identifier(table))
-    if fits_one_task(rows):
-        return rows
-    info = describe_table(spark, table)
-    if not info.buckets or info.partition_by:
-        raise ValueError(f"{table} must have buckets and no partitions")
-    files = rows.groupBy("_metadata.file_name").count().selectExpr(_bucket_of("file_name"), "count")
-    sizes = summarize(files, ["bucket_no"], n_rows="sum(count)")
-    swollen = sizes.selectExpr(f"max(n_rows) > {MAX_BUCKET_LOAD} * sum(n_rows) / {info.buckets.count}").first()[0]
-    outgrown = split_count(rows) > MAX_BUCKET_LOAD * info.buckets.count
-    return read_files(spark, info.location, rows.schema, info.file_format) if swollen or outgrown else rows
+    infos = [describe_table(spark, table) for table in tables]
+    if any(info.partition_by or not info.buckets or info.buckets.count != infos[0].buckets.count for info in infos):
+        raise ValueError(f"{', '.join(tables)} must have the same number of buckets and no partitions")
+    bucketed = [spark.table(table_identifier(table)) for table in tables]
+    swollen = sorted({number for rows in bucketed for number in _swollen_buckets(rows, infos[0].buckets.count)})
+    if not swollen:
+        return query(*bucketed)
+    # A condition on file names prunes whole files.
+    is_swollen = F.expr(_bucket_of("_metadata.file_name")).isin(swollen)
+    split = [read_files(spark, info.location, rows.schema, info.file_format) for info, rows in zip(infos, bucketed)]
+    even = query(*(rows.where(~is_swollen) for rows in bucketed))
+    return even.union(query(*(rows.where(is_swollen) for rows in split)))
+
+
+def _swollen_buckets(rows: DataFrame, n_buckets: int) -> list[int]:
+    files = rows.groupBy("_metadata.file_name").count().selectExpr(f"{_bucket_of('file_name')} AS bucket_no", "count")
+    sizes = dict(summarize(files, ["bucket_no"], n_rows="sum(count)").collect())
+    most = MAX_BUCKET_LOAD * sum(sizes.values()) / max(n_buckets, split_count(rows))
+    return [number for number, n_rows in sizes.items() if n_rows > most]

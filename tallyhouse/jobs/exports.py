@@ -136,6 +136,23 @@ def user_timelines_in_files(
     return with_file_places(_exported(timelines, folder))
 
 
+def user_timelines_across_files(
+    spark: SparkSession, data_dir: str, folder: str | None = None, files: int | None = None
+) -> DataFrame:
+    """Export the entry log by user and time in evenly filled files; a busy user continues in the next ones."""
+    entries = with_file_row(read_table(spark, data_dir, "entry_events"))
+    order = ["user_id", "event_time", "log_id", FILE_ROW]
+    in_order = sort_across_partitions(entries.select(*order), order, files)
+    return with_reading_places(_exported(in_order.drop(FILE_ROW), folder))
+
+
+USER_TIMELINES_ACROSS_FILES_SQL = """
+SELECT row_number() OVER (ORDER BY user_id NULLS FIRST, event_time NULLS FIRST, log_id) AS row_no,
+       user_id, event_time, log_id
+FROM entry_events
+"""
+
+
 def order_histories_newest_first(
     spark: SparkSession, data_dir: str, folder: str | None = None, files: int | None = None
 ) -> DataFrame:

@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+from itertools import pairwise
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.days import DayRange, epoch_falls_on
+from tallyhouse.functions.days import DayRange, add_days, day_after, epoch_falls_on
 from tallyhouse.operators.aggregates import summarize
 from tallyhouse.operators.joins import self_join_pairs, with_group_totals
 from tallyhouse.sources.warehouse import read_table
@@ -74,6 +76,37 @@ GROUP BY city_id
 """
 
 
+def merchant_day_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The merchants that appeared, left, opened or closed, by joining each day's snapshot to that of the day before.
+
+    A day is compared only if the table has the day before it at all.
+    """
+    snapshots = read_table(spark, data_dir, "merchant_days")
+    days = sorted(day for (day,) in snapshots.select("dt").distinct().collect())
+    compared = [later for earlier, later in pairwise(days) if day_after(earlier) == later]
+
+    state = "CASE bool_or(is_open) WHEN true THEN 'open' WHEN false THEN 'closed' ELSE 'unknown' END"
+    after = summarize(snapshots, ["dt", "poi_id"], state_after=state)
+    before = after.withColumn("dt", add_days(F.col("dt"), 1)).withColumnRenamed("state_after", "state_before")
+    both = before.join(after, ["dt", "poi_id"], "full").fillna("absent", ["state_before", "state_after"])
+    return both.where(F.col("dt").isin(compared)).where("state_before <> state_after")
+
+
+MERCHANT_DAY_CHANGES_SQL = """
+WITH states AS (
+    SELECT CAST(strptime(dt, '%Y%m%d') AS DATE) AS day, poi_id,
+           CASE WHEN bool_or(is_open) THEN 'open' WHEN count(is_open) > 0 THEN 'closed' ELSE 'unknown' END AS state
+    FROM merchant_days GROUP BY dt, poi_id
+), pairs AS (
+    SELECT coalesce(b.day, a.day + 1) AS day, coalesce(a.poi_id, b.poi_id) AS poi_id,
+           coalesce(a.state, 'absent') AS state_before, coalesce(b.state, 'absent') AS state_after
+    FROM states a FULL JOIN states b ON a.poi_id = b.poi_id AND a.day + 1 = b.day
+)
+SELECT strftime(day, '%Y%m%d') AS dt, poi_id, state_before, state_after FROM pairs
+WHERE state_before <> state_after AND day IN (SELECT day FROM states) AND day - 1 IN (SELECT day FROM states)
+"""
+
+
 def merchants_per_cell(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every merchant with the number of merchants in its map cell. Null is one cell and empty another."""
     merchants = read_table(spark, data_dir, "merchants").select("poi_id", "geohash")

@@ -22,7 +22,7 @@ from tallyhouse.jobs.index import all_jobs
 from tallyhouse.jobs.nightly import run_nightly
 from tallyhouse.session import build_session
 from tallyhouse.sources.formats import FORMATS, file_writer
-from tallyhouse.sources.versions import superseded_paths
+from tallyhouse.sources.retention import superseded_paths
 from tallyhouse.sources.warehouse import run_statement
 
 
@@ -38,6 +38,7 @@ COMMANDS = {
     "refile": routines.refile_table,
     "backfill": routines.backfill_summary,
     "compact": routines.compact_table,
+    "sweep": routines.sweep_database,
     "follow": routines.follow_inbox,
     "superseded": superseded_paths,
     "sql": _sql,

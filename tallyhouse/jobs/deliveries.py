@@ -30,12 +30,13 @@ ORDER_FILE = TextLayout(
 
 DAILY_ORDERS_SCHEMA = f"{ORDER_FILE.schema}, dt STRING"
 
-DELIVERED_LINES_SQL = rf"""
+DELIVERED_LINES_SQL = r"""
     SELECT line_id, batch_no, dt,
-           CASE WHEN regexp_full_match(f[1], '{_ID}') THEN CAST(f[1] AS BIGINT) END AS id,
-           CASE WHEN regexp_full_match(f[2], '{_ID}') THEN CAST(f[2] AS BIGINT) END AS poi_id,
-           CASE WHEN regexp_full_match(f[3], '{_ID}') THEN CAST(f[3] AS BIGINT) END AS city_id,
-           CASE WHEN regexp_full_match(f[4], '{_PRICE}') THEN CAST(f[4] AS DECIMAL(18,2)) END AS original_price,
+           CASE WHEN regexp_full_match(f[1], '-?\d{1,18}') THEN CAST(f[1] AS BIGINT) END AS id,
+           CASE WHEN regexp_full_match(f[2], '-?\d{1,18}') THEN CAST(f[2] AS BIGINT) END AS poi_id,
+           CASE WHEN regexp_full_match(f[3], '-?\d{1,18}') THEN CAST(f[3] AS BIGINT) END AS city_id,
+           CASE WHEN regexp_full_match(f[4], '-?\d{1,16}(\.\d\d?)?')
+                THEN CAST(f[4] AS DECIMAL(18,2)) END AS original_price,
            nullif(f[5], '\N') AS remark,
            CASE WHEN len(f) <> 5 THEN 'field_count'
                 WHEN id IS NULL THEN 'bad_id'

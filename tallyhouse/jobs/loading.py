@@ -1,10 +1,13 @@
-"""Load delivered order files into tables."""
+"""Load delivered files into tables, or attach them where they lie."""
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.days import checked_day
 from tallyhouse.jobs.deliveries import (
     DAILY_ORDERS_SCHEMA,
     DELIVERED_LINES_SQL,
@@ -15,10 +18,14 @@ from tallyhouse.jobs.deliveries import (
 from tallyhouse.jobs.measures import REVENUE
 from tallyhouse.operators.aggregates import summarize
 from tallyhouse.sources.catalog import create_table
-from tallyhouse.sources.delimited import ACCEPTED, VERDICT
-from tallyhouse.sources.filesystem import partition_folders
+from tallyhouse.sources.delimited import ACCEPTED, NULL_MARKER, VERDICT, TextLayout
+from tallyhouse.sources.exports import export_local
+from tallyhouse.sources.filesystem import make_folder, partition_folders
 from tallyhouse.sources.loads import QUARANTINE_COLUMNS, load_days, load_days_checked, load_files
-from tallyhouse.sources.workspace import new_database
+from tallyhouse.sources.tables import store_table
+from tallyhouse.sources.text_tables import declare_text_table, refresh_text_table
+from tallyhouse.sources.warehouse import read_table
+from tallyhouse.sources.workspace import new_database, new_folder, new_local_folder
 
 
 def _load_each_delivery(spark: SparkSession, data_dir: str, overwrite: bool) -> DataFrame:
@@ -100,3 +107,59 @@ SELECT dt, verdict, count(*) AS n_lines,
        CAST(sum(original_price) FILTER (verdict = 'loaded') AS DECIMAL(28,2)) AS amount
 FROM ({DELIVERED_LINES_SQL}) GROUP BY dt, verdict
 """
+
+
+def attach_text_table(
+    spark: SparkSession, data_dir: str, delimiter: str = "\t", null_marker: str = NULL_MARKER
+) -> DataFrame:
+    """Declare a table over the delivered files without loading them; the last delivery arrives afterwards."""
+    lines = read_table(spark, data_dir, "order_file_lines")
+    numbers = sorted(number for (number,) in lines.select("batch_no").distinct().collect())
+    folder, table = new_folder(spark, "deliveries"), f"{new_database(spark, 'loading')}.delivered_orders"
+
+    def deliver(some: list[int]) -> None:
+        for number in some:
+            delivery = lines.where(F.col("batch_no") == number).select("line_text", "dt")
+            delivery.write.mode("append").partitionBy("dt").text(folder)
+
+    make_folder(spark, folder)
+    deliver(numbers[:-1])
+    declare_text_table(spark, table, replace(ORDER_FILE, delimiter=delimiter, null_marker=null_marker), folder, ["dt"])
+    deliver(numbers[-1:])
+    refresh_text_table(spark, table)
+    return spark.table(table)
+
+
+ATTACH_TEXT_TABLE_SQL = f"""
+SELECT id, poi_id, city_id, original_price, remark, dt FROM ({DELIVERED_LINES_SQL})
+"""
+
+
+def load_local_into_subpartitions(
+    spark: SparkSession, data_dir: str, day: str = "20180715", add_to: int = 0, replaced: int = 1
+) -> DataFrame:
+    """Load two local deliveries into a day's payment partitions, adding to one result and replacing another.
+
+    The first brings the ``sendevent`` checks that the stored table lacks, the second its partition without copies.
+    """
+    payments = read_table(spark, data_dir, "payment_events")
+    on_day = F.col("dt") == checked_day(day)
+    is_late = (on_day & (F.col("result") == add_to) & (F.col("method") == "sendevent")).eqNullSafe(True)
+    table = f"{new_database(spark, 'loading')}.payment_events"
+    store_table(payments.where(~is_late), table, partition_by=["dt", "result"])
+
+    def deliver_and_load(rows: DataFrame, result: int, overwrite: bool) -> None:
+        folder, fields = new_local_folder(spark, "payments"), rows.drop("dt", "result")
+        export_local(fields, folder)
+        layout, partition = TextLayout.lossless(fields.schema), {"dt": day, "result": result}
+        load_files(spark, folder, table, layout, overwrite=overwrite, partition=partition, local=True)
+
+    deliver_and_load(payments.where(is_late), add_to, overwrite=False)
+    deliver_and_load(payments.where(on_day & (F.col("result") == replaced)).distinct(), replaced, overwrite=True)
+    return spark.table(table)
+
+
+LOAD_LOCAL_INTO_SUBPARTITIONS_SQL = """
+SELECT log_id, user_id, method, paytype, amount_text, event_epoch, dt, result FROM payment_events
+QUALIFY dt <> '20180715' OR result IS DISTINCT FROM 1 OR row_number() OVER (PARTITION BY log_id) = 1
+"""

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from decimal import Decimal
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,6 +11,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.days import add_days, subtract
 from tallyhouse.jobs.measures import MEAN_PRICE, REVENUE
 from tallyhouse.operators.aggregates import integer_moments, summarize
+from tallyhouse.operators.frames import Frame, with_range_frames
 from tallyhouse.operators.joins import skew_join
 from tallyhouse.operators.percentiles import (
     DEFAULT_ACCURACY,
@@ -83,6 +85,27 @@ def price_percentiles_approx(
     return prices.selectExpr("channel", "pct", "n_values AS n_prices", "price")
 
 
+def price_band_averages(spark: SparkSession, data_dir: str, reach: Decimal = Decimal("5.00")) -> DataFrame:
+    """Each order beside the mean price and delivery time of its city's orders that cost within ``reach`` of it."""
+    return with_range_frames(
+        read_table(spark, data_dir, "order_facts").select("id", "city_id", "original_price", "delivery_minutes"),
+        partition_by=["city_id"],
+        order_by="original_price",
+        n_rows=Frame("count", None, reach, reach),
+        mean_price=Frame("avg", "original_price", reach, reach),
+        mean_minutes=Frame("avg", "delivery_minutes", reach, reach),
+    ).drop("delivery_minutes")
+
+
+PRICE_BAND_AVERAGES_SQL = """
+SELECT id, city_id, original_price, count(*) OVER band AS n_rows, avg(original_price) OVER band AS mean_price,
+       avg(delivery_minutes) OVER band AS mean_minutes
+FROM order_facts WINDOW band AS (
+    PARTITION BY city_id ORDER BY CAST(original_price AS DECIMAL(20,2)) RANGE BETWEEN 5 PRECEDING AND 5 FOLLOWING
+)
+"""
+
+
 def orders_with_merchant_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each order with its merchant's snapshot of the same day. Repeats on either side multiply."""
     orders = read_table(spark, data_dir, "order_facts").select("id", "poi_id", "dt", "original_price")

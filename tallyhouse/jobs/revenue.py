@@ -21,7 +21,7 @@ from tallyhouse.operators.joins import skew_join
 from tallyhouse.operators.ordering import desc
 from tallyhouse.operators.percentiles import one_row_per_percent, sketched_percentiles
 from tallyhouse.operators.windows import cume_dist, ntile, with_windows
-from tallyhouse.plans.reuse import materialize
+from tallyhouse.plans.reuse import store_step
 from tallyhouse.sources.warehouse import read_table, run_statement
 
 MERCHANT_DAY = ["dt", "city_id", "poi_id"]
@@ -32,7 +32,7 @@ def merchants_in_fifths(orders: DataFrame) -> DataFrame:
 
     Ties go to the lower merchant id. The first fifth is rounded up, so every city has a top merchant.
     """
-    merchants = materialize(summarize(orders, MERCHANT_DAY, n_rows="count(1)", n_orders=ORDER_COUNT, amount=REVENUE))
+    merchants = store_step(summarize(orders, MERCHANT_DAY, n_rows="count(1)", n_orders=ORDER_COUNT, amount=REVENUE))
     busiest_first = [desc("n_orders"), "poi_id"]
     return with_windows(merchants, partition_by=["dt", "city_id"], order_by=busiest_first, fifth=ntile(5))
 
@@ -130,7 +130,7 @@ def merchant_revenue_standing(spark: SparkSession, data_dir: str) -> DataFrame:
         revenue=f"coalesce({REVENUE}, 0)",
     )
     located = days.where("listed").join(read_table(spark, data_dir, "merchants"), "poi_id")
-    revenues = materialize(located.select("dt", "poi_id", "city_id", "revenue"))
+    revenues = store_step(located.select("dt", "poi_id", "city_id", "revenue"))
     return with_windows(revenues, partition_by=["dt", "city_id"], order_by=["revenue"], standing=cume_dist())
 
 

@@ -14,7 +14,7 @@ from tallyhouse.operators.aggregates import summarize
 from tallyhouse.operators.frames import Frame, with_range_frames, with_row_frames
 from tallyhouse.operators.joins import skew_join, with_group_totals
 from tallyhouse.operators.windows import partition_sum, running_sum, with_windows
-from tallyhouse.plans.reuse import materialize
+from tallyhouse.plans.reuse import store_step
 from tallyhouse.sources.warehouse import read_table
 
 
@@ -25,7 +25,7 @@ def _pay_levels(staff: DataFrame, within: Sequence[str], figure: str) -> DataFra
     the payroll ``pay_through``. Pay ties heavily, so these rows are few, and the staff usually need no
     shuffle to be joined to them.
     """
-    levels = materialize(summarize(staff, [*within, "salary"], n="count(1)", pay="sum(salary)"))
+    levels = store_step(summarize(staff, [*within, "salary"], n="count(1)", pay="sum(salary)"))
     accumulated = with_windows(
         levels,
         partition_by=within,
@@ -34,7 +34,7 @@ def _pay_levels(staff: DataFrame, within: Sequence[str], figure: str) -> DataFra
         n_all=partition_sum("n"),
         pay_through=running_sum("pay"),
     )
-    return materialize(accumulated.selectExpr(*within, "salary", figure))
+    return store_step(accumulated.selectExpr(*within, "salary", figure))
 
 
 def salary_cumulative_share(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Mapping, Sequence
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.jobs.payments import SUCCESS
@@ -12,18 +14,23 @@ from tallyhouse.operators.compaction import (
     SMALL_FILE_BYTES,
     TARGET_FILE_BYTES,
     compact,
+    compact_database,
     measure_files,
     run_in_portions,
 )
+from tallyhouse.operators.joins import join_on_keys
 from tallyhouse.plans.sizing import spread, task_count
 from tallyhouse.sources.catalog import create_table
+from tallyhouse.sources.filesystem import Partition, copy_into, files_in
 from tallyhouse.sources.formats import read_files
-from tallyhouse.sources.versions import DayTable
-from tallyhouse.sources.warehouse import SCHEMAS, read_table
+from tallyhouse.sources.listing import FolderSize
+from tallyhouse.sources.versions import VersionedTable
+from tallyhouse.sources.warehouse import FILE_ROW, SCHEMAS, read_table, with_file_row
 from tallyhouse.sources.workspace import new_database, new_folder
 
 # A log collector closes a file after this many rows at the latest.
 ROWS_PER_LOG_FILE = 200_000
+COLLECTORS = 4
 
 
 def scan_small_files(
@@ -45,17 +52,40 @@ SELECT dt, method, count(*) AS n_rows, count(*) FILTER (result = 1) AS n_success
 """
 
 
-def _store_like_collectors(entries: DataFrame, collectors: int) -> DayTable:
-    """Store the log by day as ``collectors`` writers taking turns would: in that many files or more."""
-    spark = entries.sparkSession
-    writers = collectors * math.ceil(task_count(entries) / collectors)
-    turn = f"spark_partition_id() * {collectors} + monotonically_increasing_id() % {collectors}"
-    turns = entries.sortWithinPartitions("dt", "log_id").selectExpr("*", f"CAST({turn} AS INT) AS writer")
-    folder, table = new_folder(spark, "entry_events"), f"{new_database(spark, 'upkeep')}.entry_events"
-    files = turns.repartitionById(writers, "writer").drop("writer")
-    files.write.option("maxRecordsPerFile", ROWS_PER_LOG_FILE).partitionBy("dt").parquet(folder)
-    create_table(spark, table, entries.schema, partition_by=["dt"], location=folder)
-    return DayTable(spark, table)
+def _store_like_collectors(log: DataFrame, name: str, partition_by: Sequence[str]) -> VersionedTable:
+    """Store a log as ``COLLECTORS`` writers taking turns would: each partition in that many files or more."""
+    spark = log.sparkSession
+    writers = COLLECTORS * math.ceil(task_count(log) / COLLECTORS)
+    turn = f"spark_partition_id() * {COLLECTORS} + monotonically_increasing_id() % {COLLECTORS}"
+    in_order = with_file_row(log).sortWithinPartitions(*partition_by, FILE_ROW)
+    files = in_order.selectExpr("*", f"CAST({turn} AS INT) AS writer").repartitionById(writers, "writer")
+    folder = new_folder(spark, "log")
+    files.select(*log.columns).write.option("maxRecordsPerFile", ROWS_PER_LOG_FILE).parquet(folder, None, partition_by)
+    create_table(spark, name, log.schema, partition_by=partition_by, location=folder)
+    return VersionedTable(spark, name)
+
+
+def _add_idle_files(table: VersionedTable) -> None:
+    """Give every partition the file without rows that an idle collector leaves."""
+    spark, folder = table.spark, new_folder(table.spark, "idle")
+    table.read().drop(*table.info.partition_by).limit(0).write.parquet(folder)
+    (idle_file,) = (path for path in files_in(spark, folder) if path.endswith(".parquet"))
+    for partition_folder in table.folders().values():
+        copy_into(spark, idle_file, partition_folder)
+    spark.catalog.refreshTable(table.name)
+
+
+def _compaction_report(table: VersionedTable, before: Mapping[Partition, FolderSize], **measures: str) -> DataFrame:
+    """Per partition: its columns, the measures of its rows, ``files_before`` and ``files_after``."""
+    after, by = measure_files(table), table.info.partition_by
+    counts = {
+        "_values": pa.array(list(after), pa.list_(pa.string())),
+        "files_before": pa.array([before[partition].n_files for partition in after], pa.int64()),
+        "files_after": pa.array([size.n_files for size in after.values()], pa.int64()),
+    }
+    values = f"CAST(array({', '.join(f'string({column})' for column in by)}) AS ARRAY<STRING>) AS _values"
+    contents = summarize(table.read(), by, **measures).selectExpr("*", values)
+    return join_on_keys(contents, table.spark.createDataFrame(pa.table(counts)), ["_values"]).drop("_values")
 
 
 def compact_small_files(
@@ -65,14 +95,32 @@ def compact_small_files(
     target_file_bytes: int = TARGET_FILE_BYTES,
 ) -> DataFrame:
     """Store the entry log in small daily files, compact it, and report each day's rows and files."""
-    table = _store_like_collectors(read_table(spark, data_dir, "entry_events"), collectors=4)
-    before = compact(table, small_file_bytes, target_file_bytes).selectExpr("dt", "n_files AS files_before")
-    after = measure_files(table).selectExpr("dt", "n_files AS files_after")
-    contents = summarize(
-        table.read(),
-        ["dt"],
+    name = f"{new_database(spark, 'upkeep')}.entry_events"
+    table = _store_like_collectors(read_table(spark, data_dir, "entry_events"), name, ["dt"])
+    return _compaction_report(
+        table,
+        compact(table, small_file_bytes, target_file_bytes),
         n_rows="count(1)",
         n_log_ids="count(DISTINCT log_id)",
         detail_chars="coalesce(sum(length(entry_detail)), 0)",
     )
-    return contents.join(before, "dt").join(after, "dt")
+
+
+def compact_database_tables(
+    spark: SparkSession,
+    data_dir: str,
+    small_file_bytes: int = SMALL_FILE_BYTES,
+    target_file_bytes: int = TARGET_FILE_BYTES,
+) -> DataFrame:
+    """Store two logs in small and empty files, compact their database, and report each partition."""
+    database = new_database(spark, "upkeep")
+    for log, partition_by in {"payment_events": ["dt", "result"], "access_logs": []}.items():
+        _add_idle_files(_store_like_collectors(read_table(spark, data_dir, log), f"{database}.{log}", partition_by))
+    before = compact_database(spark, database, small_file_bytes, target_file_bytes)
+
+    def report(log: str, user: str) -> DataFrame:
+        table = VersionedTable(spark, f"{database}.{log}")
+        partitions = _compaction_report(table, before[log], n_rows="count(1)", n_users=f"count(DISTINCT {user})")
+        return partitions.selectExpr(f"'{log}' AS table_name", "*")
+
+    return report("payment_events", "user_id").unionByName(report("access_logs", "id"), allowMissingColumns=True)

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tallyhouse.functions.days import hour_start
+from tallyhouse.functions.days import day_key, hour_start
 from tallyhouse.jobs.deliveries import (
     DAILY_ORDERS_SCHEMA,
     DELIVERED_LINES_SQL,
@@ -26,41 +26,44 @@ from tallyhouse.jobs.measures import HIGH_REVENUE, REVENUE
 from tallyhouse.jobs.payments import is_watched_check
 from tallyhouse.jobs.revenue import MERCHANT_DAY
 from tallyhouse.operators.aggregates import summarize
+from tallyhouse.operators.compaction import compact
 from tallyhouse.operators.joins import skew_join
-from tallyhouse.plans.sizing import estimated_bytes, task_count
+from tallyhouse.operators.rewrites import drop_copies
+from tallyhouse.plans.reuse import cached
+from tallyhouse.quoting import literal
 from tallyhouse.sources.catalog import create_table
 from tallyhouse.sources.delimited import LINE
-from tallyhouse.sources.filesystem import subfolders
+from tallyhouse.sources.filesystem import partition_folders, subfolders
+from tallyhouse.sources.versions import DayTable
 from tallyhouse.sources.warehouse import FILE_ROW, SCHEMAS, read_table, with_file_row
 from tallyhouse.sources.workspace import new_database, new_folder
-from tallyhouse.streaming.copies import thin_out_copies
 from tallyhouse.streaming.files import read_inbox, replay, with_folder_value
-from tallyhouse.streaming.sinks import append_to_table, keep_current
+from tallyhouse.streaming.sinks import append_batch, append_to_table, for_each_batch, keep_current
 
 REPLAY_ARRIVALS = 3
 
-# Each state partition has a fixed cost per batch, so a replay gets one for this much stored log.
-LOG_BYTES_PER_STATE_PARTITION = 2_000_000
 
-
-def _replay_log(
-    spark: SparkSession, data_dir: str, log: str, follow: Callable[..., StreamingQuery], **options
-) -> DataFrame:
-    """Feed a stored log to ``follow`` in several arrivals, in the order in which its files hold the rows."""
+def _hold_arrivals(spark: SparkSession, data_dir: str, log: str, phase: str = "0") -> dict[str, list[str]]:
+    """Lay a stored log out as folders that can arrive one by one, in stored order, for each value of ``phase``."""
     rows = with_file_row(read_table(spark, data_dir, log))
     longest_file = rows.selectExpr(f"coalesce(max({FILE_ROW}), 0) + 1").first()[0]
-    arrivals = rows.selectExpr("*", f"{FILE_ROW} * {REPLAY_ARRIVALS} DIV {longest_file} AS arrival").drop(FILE_ROW)
+    arrivals = rows.selectExpr("*", f"{phase} AS phase", f"{FILE_ROW} * {REPLAY_ARRIVALS} DIV {longest_file} AS part")
     held = new_folder(spark, log)
-    arrivals.write.partitionBy("arrival").parquet(held)
+    named = arrivals.withColumn("arrival", F.concat_ws("-", "phase", "part")).drop(FILE_ROW, "part")
+    named.write.partitionBy("phase", "arrival").parquet(held)
+    return {value: subfolders(spark, folder) for value, folder in partition_folders(spark, held, "phase").items()}
+
 
+def _replay_log(
+    spark: SparkSession, data_dir: str, log: str, follow: Callable[..., StreamingQuery], **options
+) -> DataFrame:
+    """Feed a stored log to ``follow`` in several arrivals."""
     table = f"{new_database(spark, 'streams')}.current"
-    by_size = 1 + estimated_bytes(rows) // LOG_BYTES_PER_STATE_PARTITION
-    state_partitions = min(by_size, task_count(rows), int(spark.conf.get("spark.sql.shuffle.partitions")))
 
     def catch_up(inbox: str, checkpoint: str) -> None:
-        follow(spark, inbox, table, checkpoint, state_partitions=state_partitions, **options).awaitTermination()
+        follow(spark, inbox, table, checkpoint, **options).awaitTermination()
 
-    replay(spark, subfolders(spark, held), catch_up)
+    replay(spark, _hold_arrivals(spark, data_dir, log).get("0", []), catch_up)
     return spark.table(table)
 
 
@@ -79,7 +82,6 @@ def stream_load_order_files(spark: SparkSession, data_dir: str) -> DataFrame:
         follow_order_files(spark, inbox, table, checkpoint).awaitTermination()
 
     replay(spark, delivery_folders(spark, unpack_deliveries(spark, data_dir)), catch_up)
-    spark.catalog.refreshTable(table)
     return spark.table(table)
 
 
@@ -88,6 +90,35 @@ SELECT id, poi_id, city_id, original_price, remark, dt FROM ({DELIVERED_LINES_SQ
 """
 
 
+def follow_entries(spark: SparkSession, inbox: str, table: str, checkpoint: str, **options) -> StreamingQuery:
+    """Append the entry log below ``inbox`` to a table partitioned by load day."""
+    create_table(spark, table, SCHEMAS["entry_events"], partition_by=["dt"])
+    return append_to_table(read_inbox(spark, inbox, SCHEMAS["entry_events"]), table, checkpoint, **options)
+
+
+def maintain_streamed_entries(spark: SparkSession, data_dir: str, pause_at: str = "2017-11-01 12:00:00") -> DataFrame:
+    """Stream the entry log into a table, pausing once to remove copies and merge small files."""
+    name, stream = f"{new_database(spark, 'streams')}.entry_events", new_folder(spark, "stream")
+    phase = f"IF(event_time < CAST({literal(pause_at)} AS TIMESTAMP_NTZ), 'before', 'after')"
+    arrivals = _hold_arrivals(spark, data_dir, "entry_events", phase)
+
+    def catch_up(inbox: str, checkpoint: str) -> None:
+        follow_entries(spark, inbox, name, checkpoint).awaitTermination()
+
+    replay(spark, arrivals.get("before", []), catch_up, stream)
+    table = DayTable(spark, name)
+    drop_copies(table, "log_id")
+    compact(table)
+    replay(spark, arrivals.get("after", []), catch_up, stream)
+    return table.read()
+
+
+MAINTAIN_STREAMED_ENTRIES_SQL = """
+SELECT DISTINCT * FROM entry_events WHERE event_time < TIMESTAMP '2017-11-01 12:00:00'
+UNION ALL SELECT * FROM entry_events WHERE event_time >= TIMESTAMP '2017-11-01 12:00:00' OR event_time IS NULL
+"""
+
+
 def follow_payment_counts(spark: SparkSession, inbox: str, table: str, checkpoint: str, **options) -> StreamingQuery:
     """Keep each day's number of payment checks, and of watched ones, in ``table``."""
     checks = read_inbox(spark, inbox, SCHEMAS["payment_events"]).withColumn("watched", is_watched_check())
@@ -96,9 +127,9 @@ def follow_payment_counts(spark: SparkSession, inbox: str, table: str, checkpoin
     return keep_current(days, table, ["dt"], checkpoint, **options)
 
 
-def stream_payment_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_payment_counts(spark: SparkSession, data_dir: str, state_partitions: int | None = None) -> DataFrame:
     """Each day's count of successful watched payment checks, kept current while the log streams in."""
-    return _replay_log(spark, data_dir, "payment_events", follow_payment_counts)
+    return _replay_log(spark, data_dir, "payment_events", follow_payment_counts, state_partitions=state_partitions)
 
 
 STREAM_PAYMENT_COUNTS_SQL = """
@@ -115,9 +146,10 @@ def follow_organic_entries(spark: SparkSession, inbox: str, table: str, checkpoi
     return keep_current(counts, table, ["dt", "poi_id"], checkpoint, **options)
 
 
-def stream_organic_entries(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_organic_entries(spark: SparkSession, data_dir: str, state_partitions: int | None = None) -> DataFrame:
     """Each merchant's daily entries without an advertisement, kept current while the log streams in."""
-    return _replay_log(spark, data_dir, "entry_events", follow_organic_entries).select("dt", "poi_id", "n_entries")
+    counts = _replay_log(spark, data_dir, "entry_events", follow_organic_entries, state_partitions=state_partitions)
+    return counts.select("dt", "poi_id", "n_entries")
 
 
 STREAM_ORGANIC_ENTRIES_SQL = f"""
@@ -139,10 +171,10 @@ def follow_high_revenue(
     return keep_current(totals, table, MERCHANT_DAY, checkpoint, present=listed, **options)
 
 
-def stream_high_revenue_merchants(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_high_revenue_merchants(spark: SparkSession, data_dir: str, state_partitions: int | None = None) -> DataFrame:
     """The list of merchants with high daily revenue in a city, kept current while orders stream in."""
-    cities = read_table(spark, data_dir, "cities")
-    listed = _replay_log(spark, data_dir, "order_facts", follow_high_revenue, cities=cities)
+    options = {"cities": read_table(spark, data_dir, "cities"), "state_partitions": state_partitions}
+    listed = _replay_log(spark, data_dir, "order_facts", follow_high_revenue, **options)
     return listed.select(*MERCHANT_DAY, "city_name", "amount")
 
 
@@ -155,19 +187,30 @@ FROM order_facts LEFT JOIN cities USING (city_id) GROUP BY ALL HAVING amount > 1
 def follow_hourly_entries(spark: SparkSession, inbox: str, table: str, checkpoint: str, **options) -> StreamingQuery:
     """Keep the number of distinct entries per hour of their own time and control in ``table``.
 
-    Every ``log_id`` is remembered, so a copy is recognised however much later it arrives.
+    Entries are remembered in ``<table>_seen`` by the day of their own time, so a copy is recognised however
+    much later it arrives. A batch reads and recounts only the days it brings.
     """
+    keys = ["day", "hour_start", "entry_event_id"]
     timed = read_inbox(spark, inbox, SCHEMAS["entry_events"]).where("event_time IS NOT NULL")
-    entries = timed.select("log_id", hour_start(F.col("event_time")).alias("hour_start"), "entry_event_id")
-    distinct = thin_out_copies(entries).dropDuplicates(["log_id"])
-    hours = summarize(distinct, ["hour_start", "entry_event_id"], n_entries="count(1)")
-    create_table(spark, table, hours.schema)
-    return keep_current(hours, table, ["hour_start", "entry_event_id"], checkpoint, **options)
+    times = {"day": day_key(F.col("event_time")), "hour_start": hour_start(F.col("event_time"))}
+    entries = timed.withColumns(times).select("log_id", *keys)
+    create_table(spark, f"{table}_seen", entries.schema, partition_by=["day"])
+    create_table(spark, table, summarize(entries, keys, n_entries="count(1)").schema, partition_by=["day"])
+
+    def store(batch: DataFrame, number: int) -> None:
+        seen = DayTable(spark, f"{table}_seen")
+        with cached(batch.distinct()) as arrived:
+            days = seen.days_of(arrived)
+            unseen = arrived.join(seen.read(days).select("log_id"), "log_id", "anti")
+            append_batch(seen, unseen.hint("rebalance", "day"), number)
+        DayTable(spark, table).replace(days, summarize(seen.read(days), keys, n_entries="count(1)"))
+
+    return for_each_batch(entries, store, checkpoint, **options)
 
 
 def stream_hourly_distinct_entries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Page entries per hour, kept current while the log streams in, ignoring copies and keeping late rows."""
-    return _replay_log(spark, data_dir, "entry_events", follow_hourly_entries)
+    return _replay_log(spark, data_dir, "entry_events", follow_hourly_entries).drop("day")
 
 
 STREAM_HOURLY_DISTINCT_ENTRIES_SQL = """

@@ -8,14 +8,20 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.days import ALL_DAYS, DayRange, checked_day, day_date, day_key
 from tallyhouse.jobs.deliveries import DELIVERED_LINES_SQL, ORDER_FILE
 from tallyhouse.jobs.measures import ORDER_COUNT, REVENUE
-from tallyhouse.operators.aggregates import latest_per_key, summarize
+from tallyhouse.operators.aggregates import latest_per_key, sorted_set, summarize
+from tallyhouse.operators.fan_out import Branch, fan_out
 from tallyhouse.operators.rewrites import backfill, merge_rows, refile_rows
-from tallyhouse.sources.catalog import create_table
+from tallyhouse.sources.catalog import create_table, detach_table
 from tallyhouse.sources.delimited import ACCEPTED, LINE, VERDICT
+from tallyhouse.sources.retention import superseded_files
 from tallyhouse.sources.tables import store_table, write_table
-from tallyhouse.sources.versions import DayTable, replace_table
+from tallyhouse.sources.versions import DayTable, VersionedTable, replace_table
 from tallyhouse.sources.warehouse import read_table
-from tallyhouse.sources.workspace import new_database
+from tallyhouse.sources.workspace import new_database, new_folder
+
+# The key by which each grain of the summary table groups a day's orders.
+SUMMARY_KEYS = {"city": "city_id", "merchant": "poi_id", "user": "user_id"}
+SUMMARY_COLUMNS = "key_id BIGINT, n_orders BIGINT, amount DECIMAL(28,2), dt STRING, grain STRING"
 
 
 def _store_by_day(orders: DataFrame) -> DayTable:
@@ -130,3 +136,70 @@ SELECT dt, city_id, count(id) AS n_orders, count(DISTINCT poi_id) AS n_merchants
        CAST(sum(original_price) AS DECIMAL(28,2)) AS amount
 FROM order_facts GROUP BY ALL
 """
+
+
+def refresh_summaries(orders: DataFrame, table: str, days: DayRange) -> None:
+    """From one scan of the orders of ``days``, replace those days in every grain of a summary table."""
+    create_table(orders.sparkSession, table, SUMMARY_COLUMNS, partition_by=["dt", "grain"])
+    target = VersionedTable(orders.sparkSession, table)
+    stale = [(day, grain) for day, grain in target.partitions() if days.begin <= day <= days.end]
+
+    def branch(grain: str, key: str) -> Branch:
+        def query(source: DataFrame) -> DataFrame:
+            keyed = source.withColumns({"grain": F.lit(grain), "key_id": F.col(key)})
+            return summarize(keyed, ["dt", "grain", "key_id"], n_orders=ORDER_COUNT, amount=REVENUE)
+
+        own = [partition for partition in stale if partition[1] == grain]
+        return Branch(query, lambda rows: target.replace_partitions(own, rows, others=True))
+
+    source = orders.where(days.covers()).select("dt", "id", "original_price", *SUMMARY_KEYS.values())
+    fan_out(source, [branch(grain, key) for grain, key in SUMMARY_KEYS.items()])
+
+
+def refresh_summary_partitions(
+    spark: SparkSession, data_dir: str, begin: str = "20171101", end: str = "20171101"
+) -> DataFrame:
+    """Build daily city, merchant and user summaries, then redo a range of days from its distinct orders."""
+    orders, table = read_table(spark, data_dir, "order_facts"), f"{new_database(spark, 'upkeep')}.summaries"
+    refresh_summaries(orders, table, ALL_DAYS)
+    refresh_summaries(orders.distinct(), table, DayRange(begin, end))
+    return spark.table(table).select("dt", "grain", "key_id", "n_orders", "amount")
+
+
+REFRESH_SUMMARY_PARTITIONS_SQL = f"""
+SELECT dt, grain, key_id, count(id) AS n_orders, CAST(sum(original_price) AS DECIMAL(28,2)) AS amount
+FROM (
+    SELECT *, unnest(['city', 'merchant', 'user']) AS grain, unnest([city_id, poi_id, user_id]) AS key_id
+    FROM ({OVERWRITE_ONE_DAY_SQL})
+) GROUP BY dt, grain, key_id
+"""
+
+
+def superseded_table_files(
+    spark: SparkSession, data_dir: str, begin: str = "20171101", end: str = "20171107"
+) -> DataFrame:
+    """Clean the stored orders twice, then list per day the old files that a retention job may clear.
+
+    Orders without an id go from a range of days, and then those without a price from its first day.
+    """
+    orders, days = read_table(spark, data_dir, "order_facts"), DayRange(begin, end)
+    name, folder = f"{new_database(spark, 'upkeep')}.orders", new_folder(spark, "orders")
+    create_table(spark, name, orders.schema, partition_by=["dt"], location=folder)
+    write_table(orders, name)
+    table = DayTable(spark, name)
+    cleaned = [day for day in table.days() if days.begin <= day <= days.end]
+    table.replace(cleaned, table.read(cleaned).where("id IS NOT NULL"), rebalance=False)
+    table.replace([begin], table.read([begin]).where("original_price IS NOT NULL"), rebalance=False)
+
+    # A retention job need not share a catalog with the writer: the folder alone says what is current.
+    detach_table(spark, name)
+    create_table(spark, name, orders.schema, partition_by=["dt"], location=folder)
+    live = summarize(spark.table(name), ["dt"], n_live="count(1)")
+    return summarize(
+        superseded_files(spark, name).unionByName(live, allowMissingColumns=True),
+        ["dt"],
+        file_paths=sorted_set("path"),
+        superseded_bytes="coalesce(sum(n_bytes), 0)",
+        superseded_rows="coalesce(sum(n_rows), 0)",
+        live_rows="coalesce(sum(n_live), 0)",
+    )

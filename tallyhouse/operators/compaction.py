@@ -3,23 +3,26 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
-from tallyhouse.operators.aggregates import summarize
 from tallyhouse.plans.reuse import store_step
 from tallyhouse.quoting import identifier
 from tallyhouse.session import scoped_settings
-from tallyhouse.sources.versions import DayTable
+from tallyhouse.sources.catalog import describe_table
+from tallyhouse.sources.filesystem import Partition
+from tallyhouse.sources.formats import FORMATS
+from tallyhouse.sources.listing import FolderSize, folder_sizes
+from tallyhouse.sources.versions import VersionedTable
 
-# A day is compacted if its mean file is below the first size, into files of about the second.
+# A partition is compacted if its mean file is below the first size, into files of about the second.
 SMALL_FILE_BYTES = 16_000_000
 TARGET_FILE_BYTES = 256_000_000
 
-# Days per Spark job. This bounds both the size of a plan and the work that a stop can lose.
-DAYS_PER_STEP = 64
+# Partitions per Spark job. This bounds both the size of a plan and the work that a stop can lose.
+PARTITIONS_PER_STEP = 64
 
 
 def run_in_portions(query: DataFrame, portion_bytes: int = TARGET_FILE_BYTES) -> DataFrame:
@@ -31,44 +34,63 @@ def run_in_portions(query: DataFrame, portion_bytes: int = TARGET_FILE_BYTES) ->
         return store_step(query)
 
 
-def measure_files(table: DayTable) -> DataFrame:
-    """Per day, ``n_files`` and ``n_bytes`` of the files that hold rows. No data column is read."""
-    files = table.read().select(identifier(table.day_column), "_metadata.file_name", "_metadata.file_size").distinct()
-    return summarize(files, [table.day_column], n_files="count(1)", n_bytes="sum(file_size)")
+def measure_files(table: VersionedTable, partitions: Iterable[Partition] | None = None) -> dict[Partition, FolderSize]:
+    """The data files of all partitions or the given ones, those without rows included. No row is read."""
+    folders = table.folders(partitions)
+    sizes = folder_sizes(table.spark, folders.values())
+    return {partition: sizes[folder] for partition, folder in folders.items()}
 
 
 def compact(
-    table: DayTable, small_file_bytes: int = SMALL_FILE_BYTES, target_file_bytes: int = TARGET_FILE_BYTES
-) -> DataFrame:
-    """Rewrite the days that consist of small files, and return ``measure_files`` as it was before.
-
-    Days that would not end up with fewer files are left alone, so a second run does nothing. A day
+    table: VersionedTable,
+    small_file_bytes: int = SMALL_FILE_BYTES,
+    target_file_bytes: int = TARGET_FILE_BYTES,
+    partitions: Iterable[Partition] | None = None,
+) -> dict[Partition, FolderSize]:
+    """Rewrite the partitions that consist of small files, and return ``measure_files`` as it was before.
+
+    Partitions that would not end up with fewer files are left alone, so a second run does nothing. Each
     switches to its new files only once they are complete, so a stop loses and doubles no row.
     """
     if not 0 < small_file_bytes <= target_file_bytes:
         raise ValueError("the small-file size must be positive and at most the target size")
-    before = table.spark.createDataFrame(measure_files(table).toArrow())
-    new_files = {}
-    for day, n_files, n_bytes in before.collect():
-        wanted = math.ceil(n_bytes / target_file_bytes)
+    before, new_files = measure_files(table, partitions), []
+    for partition, (n_files, n_bytes) in sorted(before.items(), key=str):
+        wanted = max(1, math.ceil(n_bytes / target_file_bytes))
         if n_bytes < n_files * small_file_bytes and wanted < n_files:
-            new_files[str(day)] = wanted
-    days = sorted(new_files)
-    for first in range(0, len(days), DAYS_PER_STEP):
-        _merge_files(table, {day: new_files[day] for day in days[first : first + DAYS_PER_STEP]}, target_file_bytes)
+            new_files.append((partition, wanted))
+    for first in range(0, len(new_files), PARTITIONS_PER_STEP):
+        _merge_files(table, dict(new_files[first : first + PARTITIONS_PER_STEP]), target_file_bytes)
+    return before
+
+
+def compact_database(
+    spark: SparkSession,
+    database: str,
+    small_file_bytes: int = SMALL_FILE_BYTES,
+    target_file_bytes: int = TARGET_FILE_BYTES,
+) -> dict[str, dict[Partition, FolderSize]]:
+    """:func:`compact` each table of a database, except views, bucketed tables and attached text files."""
+    before = {}
+    for entry in spark.catalog.listTables(identifier(database)):
+        name = f"{database}.{entry.name}"
+        if entry.tableType in ("MANAGED", "EXTERNAL"):
+            info = describe_table(spark, name)
+            if info.file_format in FORMATS and not info.buckets:
+                before[entry.name] = compact(VersionedTable(spark, name), small_file_bytes, target_file_bytes)
     return before
 
 
-def _merge_files(table: DayTable, new_files: Mapping[str, int], target_file_bytes: int) -> None:
-    """Rewrite each day into its number of files. A task reads the old files of one new file; nothing is shuffled."""
+def _merge_files(table: VersionedTable, new_files: Mapping[Partition, int], target_file_bytes: int) -> None:
+    """Rewrite each partition into its number of files. A task reads the old files of one new one, with no shuffle."""
     settings = {
         # Splits that are small and even in bytes, whatever their number of files, add up to even new files.
         "spark.sql.files.maxPartitionBytes": math.ceil(target_file_bytes / 8),
         "spark.sql.files.openCostInBytes": math.ceil(target_file_bytes / 1000),
-        # Otherwise a union of single-file days would be written by one task.
+        # Otherwise a union of single-file partitions would be written by one task.
         "spark.sql.unionOutputPartitioning": "false",
     }
     with scoped_settings(table.spark, settings):
         stored = table.read()
-        days = (stored.where(table.among([day])).coalesce(count) for day, count in new_files.items())
-        table.replace(new_files.keys(), reduce(DataFrame.union, days), rebalance=False)
+        parts = (stored.where(table.selects(partition)).coalesce(count) for partition, count in new_files.items())
+        table.replace_partitions(new_files.keys(), reduce(DataFrame.union, parts), rebalance=False)

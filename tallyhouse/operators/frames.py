@@ -7,15 +7,17 @@ neighbouring block, so every frame is complete within one block, and the copies
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from decimal import Decimal
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DateType, DecimalType, IntegralType
 
 from tallyhouse.operators.joins import skew_join
 from tallyhouse.operators.ordering import Order
 from tallyhouse.operators.windows import row_number, with_windows
-from tallyhouse.plans.reuse import materialize
+from tallyhouse.plans.reuse import store_step
 from tallyhouse.quoting import identifier, identifiers
 
 # Small enough for Spark's window operator to keep a block in memory.
@@ -34,8 +36,8 @@ class Frame:
 
     function: str
     column: str | None = None
-    preceding: int = 0
-    following: int = 0
+    preceding: int | Decimal = 0
+    following: int | Decimal = 0
 
     def __post_init__(self) -> None:
         if self.preceding < 0 or self.following < 0:
@@ -57,28 +59,45 @@ def with_row_frames(
 def with_range_frames(
     rows: DataFrame, *, order_by: str, partition_by: Sequence[str] = (), **frames: Frame
 ) -> DataFrame:
-    """Add one column per frame, measured in the values of an integer column or the days of a date.
+    """Add one column per frame, measured exactly in the values of an integer or decimal, or the days of a date.
 
     Rows with a null in that column are in each other's frames and in no others. Equal values share
-    their frame, so it is computed once per distinct value and joined back.
+    their frame, so it is computed once per distinct value and joined back. ``avg`` gives a double.
     """
-    if unsupported := {frame.function for frame in frames.values()} - _COMBINED_BY.keys():
-        raise ValueError(f"a range frame supports {', '.join(_COMBINED_BY)}, not {', '.join(sorted(unsupported))}")
-    order_type = dict(rows.dtypes)[order_by]
-    if order_type not in ("tinyint", "smallint", "int", "bigint", "date"):
-        raise ValueError(f"a range frame needs an integer or a date, and {order_by} is {order_type}")
-    position = f"unix_date({identifier(order_by)})" if order_type == "date" else identifier(order_by)
+    parts, means = {}, {}
+    for name, frame in frames.items():
+        if frame.function == "avg":
+            parts |= {name: replace(frame, function="sum"), f"_n_{name}": replace(frame, function="count")}
+            means[name] = F.try_divide(F.col(identifier(name)).cast("double"), F.col(identifier(f"_n_{name}")))
+        elif frame.function in _COMBINED_BY:
+            parts[name] = frame
+        else:
+            raise ValueError(f"a range frame supports avg, {', '.join(_COMBINED_BY)}, not {frame.function}")
+    position, steps = _position(rows, order_by)
 
     keys = [*partition_by, order_by]
     per_value = rows.groupBy(*map(identifier, keys)).agg(
-        *(F.expr(frame.aggregate).alias(name) for name, frame in frames.items())
+        *(F.expr(frame.aggregate).alias(name) for name, frame in parts.items())
     )
     combined = {
-        name: Frame(_COMBINED_BY[frame.function], name, frame.preceding, frame.following)
-        for name, frame in frames.items()
+        name: Frame(_COMBINED_BY[frame.function], name, int(frame.preceding * steps), int(frame.following * steps))
+        for name, frame in parts.items()
     }
     framed = _over_blocks(per_value.selectExpr("*", f"CAST({position} AS BIGINT) AS _position"), partition_by, combined)
-    return skew_join(rows, materialize(framed), keys, "left", nulls_match=True)
+    results = framed.withColumns(means).select(*map(identifier, [*keys, *frames]))
+    return skew_join(rows, store_step(results), keys, "left", nulls_match=True)
+
+
+def _position(rows: DataFrame, column: str) -> tuple[str, int]:
+    """SQL for a column's values as whole steps, and how many steps make one unit."""
+    kind, name = rows.schema[column].dataType, identifier(column)
+    if isinstance(kind, DateType):
+        return f"unix_date({name})", 1
+    if isinstance(kind, IntegralType):
+        return name, 1
+    if isinstance(kind, DecimalType) and kind.precision <= 18:
+        return f"{name} * {10**kind.scale}", 10**kind.scale
+    raise ValueError(f"a range frame needs an integer or a date, or a decimal of up to 18 digits; {column} is neither")
 
 
 def _over_blocks(rows: DataFrame, partition_by: Sequence[str], frames: Mapping[str, Frame]) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql.types import AtomicType, VariantType
 
 from tallyhouse.operators.aggregates import summarize
 from tallyhouse.plans.inputs import is_plain_scan
-from tallyhouse.plans.reuse import materialize
+from tallyhouse.plans.reuse import store_step
 from tallyhouse.plans.sampling import share_marks
 from tallyhouse.plans.sizing import fits_broadcast, task_count
 from tallyhouse.quoting import identifier
@@ -78,7 +78,7 @@ def with_group_totals(rows: DataFrame, keys: Sequence[str], **aggregates: str) -
 
     This equals ``aggregate OVER (PARTITION BY keys)``, but no group is gathered in one task.
     """
-    return skew_join(rows, materialize(summarize(rows, keys, **aggregates)), keys, "left", nulls_match=True)
+    return skew_join(rows, store_step(summarize(rows, keys, **aggregates)), keys, "left", nulls_match=True)
 
 
 def self_join_pairs(rows: DataFrame, keys: Sequence[str], id_column: str, block_rows: int = 512) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from tallyhouse.operators.aggregates import summarize
 from tallyhouse.operators.joins import skew_join
 from tallyhouse.operators.ordering import Order, sort_columns
-from tallyhouse.plans.reuse import materialize
+from tallyhouse.plans.reuse import store_step
 from tallyhouse.plans.sizing import MAX_TASKS, spread, task_count
 from tallyhouse.quoting import identifier, identifiers
 
@@ -78,5 +78,5 @@ def with_reading_places(exported: DataFrame, within: Sequence[str] = ()) -> Data
     starts = summarize(placed, file, n="count(1)").selectExpr(
         *map(identifier, file), f"sum(n) OVER ({folder} ORDER BY file_no) - n AS _start"
     )
-    numbered = skew_join(placed, materialize(starts), file)
+    numbered = skew_join(placed, store_step(starts), file)
     return numbered.selectExpr("_start + row_no AS row_no", *map(identifier, exported.columns))

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.operators.joins import join_on_keys, skew_join
 from tallyhouse.operators.windows import partition_sum, running_sum, with_windows
-from tallyhouse.plans.reuse import materialize
+from tallyhouse.plans.reuse import store_step
 from tallyhouse.quoting import identifier
 
 DEFAULT_ACCURACY = 10_000
@@ -66,7 +66,7 @@ def bounded_percentiles(
     counts = _value_counts(rows, keys, column)
     few_values = counts.groupBy(*names).agg(F.expr("count(_value) AS _distinct")).where(f"_distinct < {bins:d}")
     exact = (
-        skew_join(counts, materialize(few_values), keys, "semi", nulls_match=True)
+        skew_join(counts, store_step(few_values), keys, "semi", nulls_match=True)
         .groupBy(*names)
         .agg(F.expr(f"percentile(_value, array({', '.join(_literals(fractions))}), _count) AS _exact"))
     )
@@ -85,7 +85,7 @@ def one_row_per_percent(groups: DataFrame, percents: Sequence[int], value_name:
 
 def _value_counts(rows: DataFrame, keys: Sequence[str], column: str) -> DataFrame:
     value = identifier(column)
-    return materialize(
+    return store_step(
         rows.groupBy(*map(identifier, keys), F.expr(f"{value} AS _value")).agg(F.expr(f"count({value}) AS _count"))
     )
 

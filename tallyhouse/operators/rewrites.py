@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.days import DayRange
 from tallyhouse.operators.aggregates import summarize
 from tallyhouse.operators.joins import skew_join
-from tallyhouse.plans.reuse import materialize
+from tallyhouse.plans.reuse import store_step
 from tallyhouse.quoting import identifier
 from tallyhouse.sources.versions import DayTable
 
@@ -22,14 +22,16 @@ def merge_rows(table: DayTable, changes: DataFrame, keys: Sequence[str]) -> set[
     """Let each change replace all stored rows with its key, on any day, or be added to its own day.
 
     ``changes`` has the table's columns and one row per key, and no key is null. A change that is
-    already stored exactly so causes no rewrite.
+    already stored exactly so causes no rewrite. Of the days without a changed key, only the keys are read.
     """
     stored = table.read()
     columns = [identifier(column) for column in stored.columns]
-    changes = materialize(changes.select(*columns))
+    changes = store_step(changes.select(*columns))
     changed_keys = changes.select(*map(identifier, keys))
 
-    lost = skew_join(stored, changed_keys, keys, "semi").selectExpr("*", "-1 AS _gain")
+    filed_keys = stored.select(*map(identifier, dict.fromkeys([*keys, table.day_column])))
+    touched = table.read(table.days_of(skew_join(filed_keys, changed_keys, keys, "semi")))
+    lost = skew_join(touched, changed_keys, keys, "semi").selectExpr("*", "-1 AS _gain")
     balance = summarize(lost.union(changes.selectExpr("*", "1 AS _gain")), stored.columns, _gain="sum(_gain)")
     days = table.days_of(balance.where("_gain <> 0"))
     if days:
@@ -38,6 +40,14 @@ def merge_rows(table: DayTable, changes: DataFrame, keys: Sequence[str]) -> set[
     return days
 
 
+def drop_copies(table: DayTable, key: str) -> set[str]:
+    """Keep one row per ``key`` in a table where rows with the same key are exact copies."""
+    uses = summarize(table.read(), [table.day_column, key], _uses="count(1)")
+    days = table.days_of(uses.where("_uses > 1"))
+    table.replace(days, table.read(days).distinct(), rebalance=False)
+    return days
+
+
 def refile_rows(table: DayTable, proper_day: Column) -> set[str]:
     """Move each row to the day that ``proper_day`` gives for it. Where that is null, the row stays.
 

@@ -7,10 +7,9 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame
 
-from tallyhouse.plans.sizing import fits_one_task
 from tallyhouse.quoting import identifier
 from tallyhouse.session import scoped_settings
-from tallyhouse.sources.workspace import new_folder
+from tallyhouse.sources.workspace import step_folder
 
 
 def store_step(rows: DataFrame) -> DataFrame:
@@ -18,16 +17,11 @@ def store_step(rows: DataFrame) -> DataFrame:
 
     The stored rows outlive any executor, and their real size replaces an estimate in later size checks.
     """
-    folder = new_folder(rows.sparkSession, "step")
+    folder = step_folder(rows.sparkSession)
     rows.write.parquet(folder)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
-def materialize(rows: DataFrame) -> DataFrame:
-    """``store_step``, except for rows that fit one task and are cheaper to compute again."""
-    return rows if fits_one_task(rows) else store_step(rows)
-
-
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Cache rows for the actions inside a block. Lost blocks are rebuilt from their lineage."""

@@ -5,23 +5,27 @@ Any of them can be started again after a stop.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Mapping
+
+from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.days import DayRange, day_key
+from tallyhouse.functions.days import ALL_DAYS, DayRange, day_key
 from tallyhouse.jobs import streams
 from tallyhouse.jobs.deliveries import DAILY_ORDERS_SCHEMA, ORDER_FILE
 from tallyhouse.jobs.upkeep import city_days, winning_corrections
-from tallyhouse.operators.compaction import SMALL_FILE_BYTES, TARGET_FILE_BYTES, compact
+from tallyhouse.operators.compaction import SMALL_FILE_BYTES, TARGET_FILE_BYTES, compact, compact_database
 from tallyhouse.operators.rewrites import backfill, merge_rows, refile_rows
 from tallyhouse.quoting import identifier
 from tallyhouse.sources.catalog import create_table
-from tallyhouse.sources.filesystem import partition_folders
+from tallyhouse.sources.filesystem import Partition, partition_folders
+from tallyhouse.sources.listing import FolderSize
 from tallyhouse.sources.loads import QUARANTINE_COLUMNS, load_days, load_days_checked
-from tallyhouse.sources.versions import DayTable
+from tallyhouse.sources.versions import DayTable, VersionedTable
 
 STREAMS = {
     "order_files": streams.follow_order_files,
+    "entries": streams.follow_entries,
     "payment_counts": streams.follow_payment_counts,
     "organic_entries": streams.follow_organic_entries,
     "hourly_entries": streams.follow_hourly_entries,
@@ -63,9 +67,32 @@ def compact_table(
     table: str,
     small_file_bytes: int = SMALL_FILE_BYTES,
     target_file_bytes: int = TARGET_FILE_BYTES,
-) -> DataFrame:
-    """Merge the small files of a day-partitioned table, and show its files as they were before."""
-    return compact(DayTable(spark, table), small_file_bytes, target_file_bytes)
+    begin: str = ALL_DAYS.begin,
+    end: str = ALL_DAYS.end,
+) -> list[str]:
+    """Merge the small files of a table, or of a range of its load days, and list its files as they were before."""
+    target, days = VersionedTable(spark, table), DayRange(begin, end)
+    partitions = target.partitions()
+    if days != ALL_DAYS:
+        place = target.info.partition_by.index("dt")
+        partitions = {partition for partition in partitions if begin <= (partition[place] or "") <= end}
+    return _listed(table, compact(target, small_file_bytes, target_file_bytes, partitions))
+
+
+def sweep_database(
+    spark: SparkSession,
+    database: str,
+    small_file_bytes: int = SMALL_FILE_BYTES,
+    target_file_bytes: int = TARGET_FILE_BYTES,
+) -> list[str]:
+    """Merge the small files of all tables of a database, and list their files as they were before."""
+    before = compact_database(spark, database, small_file_bytes, target_file_bytes)
+    return [line for table, sizes in before.items() for line in _listed(table, sizes)]
+
+
+def _listed(table: str, sizes: Mapping[Partition, FolderSize]) -> list[str]:
+    names = ("/".join(map(str, (table, *partition))) for partition in sizes)
+    return sorted(f"{name}: {size.n_files} files, {size.n_bytes} bytes" for name, size in zip(names, sizes.values()))
 
 
 def follow_inbox(

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import json
-from collections.abc import Mapping, Sequence
+from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass
 from urllib.parse import unquote
 
@@ -11,8 +11,9 @@ from pyspark.sql import SparkSession
 from pyspark.sql.types import StructType
 
 from tallyhouse.quoting import identifier, identifiers, literal, table_identifier
-from tallyhouse.sources.filesystem import exists, qualify
-from tallyhouse.sources.formats import format_options
+from tallyhouse.sources.commits import committed_folders
+from tallyhouse.sources.filesystem import NULL_PARTITION, Partition, exists, qualify
+from tallyhouse.sources.formats import LINES, format_options
 
 
 @dataclass(frozen=True)
@@ -58,12 +59,13 @@ def create_table(
     """Declare a table. With ``if_absent``, an existing one keeps its rows, types and comments.
 
     ``schema`` includes the partition columns and may carry column comments. A ``location`` makes the
-    table external: the partition folders already there become visible, and the files outlive it.
+    table external: its files outlive it, and it shows what is already there, as last rewritten.
     """
     if if_absent and spark.catalog.tableExists(table_identifier(name)):
         return
     columns = schema if isinstance(schema, str) else schema.toNullable().toDDL()
-    options = ", ".join(f"{key} {literal(value)}" for key, value in format_options(file_format).read.items())
+    read_options = {} if file_format == LINES else format_options(file_format).read
+    options = ", ".join(f"{key} {literal(value)}" for key, value in read_options.items())
     clauses = [
         f"CREATE TABLE {'IF NOT EXISTS' if if_absent else ''} {table_identifier(name)} ({columns})",
         f"USING {file_format}",
@@ -76,8 +78,27 @@ def create_table(
         comment and f"COMMENT {literal(comment)}",
     ]
     spark.sql(" ".join(filter(None, clauses)))
-    if location and partition_by and exists(spark, location):
-        spark.catalog.recoverPartitions(table_identifier(name))
+    if location and exists(spark, location):
+        _recover(spark, name, partition_by, qualify(spark, location))
+
+
+def point_at_folders(
+    spark: SparkSession,
+    name: str,
+    partition_by: Sequence[str],
+    folders: Mapping[Partition, str],
+    listed: Collection[Partition] = (),
+) -> None:
+    """Let a table read partitions from the given folders, adding those that are not ``listed`` yet."""
+    added = []
+    for partition, folder in folders.items():
+        clause = partition_clause(dict(zip(partition_by, partition)))
+        if partition in listed or not partition_by:
+            spark.sql(f"ALTER TABLE {table_identifier(name)}{clause} SET LOCATION {literal(folder)}")
+        else:
+            added.append(f"{clause} LOCATION {literal(folder)}")
+    if added:
+        spark.sql(f"ALTER TABLE {table_identifier(name)} ADD{''.join(added)}")
 
 
 def detach_table(spark: SparkSession, name: str) -> None:
@@ -104,20 +125,30 @@ def describe_table(spark: SparkSession, name: str) -> TableInfo:
     )
 
 
-def list_partitions(spark: SparkSession, name: str) -> list[dict[str, str]]:
+def list_partitions(spark: SparkSession, name: str) -> list[dict[str, str | None]]:
     """The partitions the catalog lists, each as its column values in text form."""
     listed = spark.sql(f"SHOW PARTITIONS {table_identifier(name)}").collect()
-    return [dict(map(unquote, level.split("=", 1)) for level in row[0].split("/")) for row in listed]
+    pairs = ((map(unquote, level.split("=", 1)) for level in row[0].split("/")) for row in listed)
+    return [{column: None if value == NULL_PARTITION else value for column, value in own} for own in pairs]
 
 
 def partition_clause(values: Mapping[str, object]) -> str:
-    """SQL that names a partition by its column values."""
-    return f"PARTITION ({', '.join(f'{identifier(column)} = {literal(value)}' for column, value in values.items())})"
+    """SQL that follows a table's name to name one of its partitions; nothing if there are no values."""
+    pairs = ", ".join(f"{identifier(column)} = {literal(value)}" for column, value in values.items())
+    return f" PARTITION ({pairs})" if pairs else ""
 
 
 def partition_location(spark: SparkSession, name: str, values: Mapping[str, object]) -> str:
-    """The folder that holds a partition's files."""
-    return qualify(spark, _describe(spark, f"{table_identifier(name)} {partition_clause(values)}")["location"])
+    """The folder that holds a partition's files, or without values the table's."""
+    return qualify(spark, _describe(spark, f"{table_identifier(name)}{partition_clause(values)}")["location"])
+
+
+def _recover(spark: SparkSession, name: str, partition_by: Sequence[str], root: str) -> None:
+    listed = set()
+    if partition_by:
+        spark.catalog.recoverPartitions(table_identifier(name))
+        listed = {tuple(partition.values()) for partition in list_partitions(spark, name)}
+    point_at_folders(spark, name, partition_by, committed_folders(spark, root, partition_by), listed)
 
 
 def _describe(spark: SparkSession, target: str) -> dict:

@@ -1,6 +1,6 @@
 r"""Rows as lines of delimited text, without quoting.
 
-Null is ``\N``, so it stays apart from the empty string. Layouts with ``escaped`` set write the
+Null is ``\N`` by default, so it stays apart from the empty string. Layouts with ``escaped`` set write the
 backslash, the delimiter and line breaks as octal escapes (a tab is ``\011``). One row is then always
 one line, which keeps files splittable and lets line-based programs handle any text. The escapes
 hold no letters, so they also survive programs that change case.
@@ -22,7 +22,7 @@ LINE = "line_text"
 VERDICT = "verdict"
 ACCEPTED = "loaded"
 
-_NULL = literal("\\N")
+NULL_MARKER = "\\N"
 _BYTE_ORDER_MARK = "\ufeff"
 
 
@@ -43,10 +43,13 @@ class TextLayout:
     fields: Sequence[Field]
     delimiter: str = "\t"
     escaped: bool = False
+    null_marker: str = NULL_MARKER
 
     def __post_init__(self) -> None:
         if len(self.delimiter) != 1 or re.match(r"[0-9A-Za-z\\\r\n :.+-]", self.delimiter):
             raise ValueError(f"{self.delimiter!r} is not one character that no number, time or escape contains")
+        if self.escaped and self.null_marker != NULL_MARKER:
+            raise ValueError("an escaped layout keeps null apart from all text only with the default marker")
         for field in self.fields:
             if field.type.lower().startswith(("array", "map", "struct", "binary")):
                 raise ValueError(f"field {field.name} has type {field.type}, which has no text form")
@@ -69,7 +72,7 @@ class TextLayout:
         """One ``LINE`` per row."""
         if not self.escaped:
             raise ValueError("only an escaped layout can write arbitrary text")
-        texts = ", ".join(f"coalesce({self._text(field)}, {_NULL})" for field in self.fields)
+        texts = ", ".join(f"coalesce({self._text(field)}, {self._null})" for field in self.fields)
         return rows.selectExpr(f"concat_ws({literal(self.delimiter)}, {texts}) AS {LINE}")
 
     def decode(self, lines: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
@@ -77,8 +80,11 @@ class TextLayout:
 
         No line is an error: missing and unreadable fields are null, and extra fields are ignored.
         """
-        values = [f"{sql} AS {identifier(name)}" for name, sql in self._values().items()]
-        return self._split(lines).selectExpr(*values, *map(identifier, keep))
+        return self._split(lines).selectExpr(*self._decoded(keep))
+
+    def decoding_sql(self, lines_table: str, keep: Sequence[str] = ()) -> str:
+        """:meth:`decode` as a SQL query on a table of lines."""
+        return f"SELECT {', '.join(self._decoded(keep))} FROM (SELECT *, {self._fields} FROM {lines_table})"
 
     def check(self, lines: DataFrame) -> DataFrame:
         """The lines with their typed fields and a ``VERDICT``, the first of these that applies.
@@ -92,7 +98,8 @@ class TextLayout:
             if field.required
         ]
         unreadable = [
-            f"({identifier(name)} IS NULL AND _fields[{place}] <> {_NULL})" for place, name in enumerate(self.names)
+            f"({identifier(name)} IS NULL AND _fields[{place}] <> {self._null})"
+            for place, name in enumerate(self.names)
         ]
         verdict = f"""CASE
             WHEN size(_fields) <> {len(self.fields)} THEN 'field_count'
@@ -101,8 +108,19 @@ class TextLayout:
             ELSE '{ACCEPTED}' END AS {VERDICT}"""
         return with_columns_once(self._split(lines), self._values()).selectExpr("*", verdict).drop("_fields")
 
+    @property
+    def _null(self) -> str:
+        return literal(self.null_marker)
+
+    @property
+    def _fields(self) -> str:
+        return f"split({LINE}, {literal(re.escape(self.delimiter))}) AS _fields"
+
     def _split(self, lines: DataFrame) -> DataFrame:
-        return lines.selectExpr("*", f"split({LINE}, {literal(re.escape(self.delimiter))}) AS _fields")
+        return lines.selectExpr("*", self._fields)
+
+    def _decoded(self, keep: Sequence[str]) -> list[str]:
+        return [*(f"{sql} AS {identifier(name)}" for name, sql in self._values().items()), *map(identifier, keep)]
 
     def _escapes(self) -> list[tuple[str, str]]:
         """Pairs of SQL literals. The backslash is escaped first and restored last."""
@@ -123,7 +141,7 @@ class TextLayout:
             if self.escaped and field.type.lower() == "string":
                 for char, escape in reversed(self._escapes()):
                     text = f"replace({text}, {escape}, {char})"
-            readable = f"{raw} <> {_NULL}"
+            readable = f"{raw} <> {self._null}"
             if field.pattern:
                 readable += f" AND {raw} RLIKE " + literal(rf"\A(?:{field.pattern})\z")
             values[field.name] = f"IF({readable}, try_cast({text} AS {field.type}), NULL)"

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import re
 from collections.abc import Iterable, Sequence
 from pathlib import Path
 
@@ -11,16 +12,14 @@ from pyspark.sql.types import StructType
 
 from tallyhouse.plans.inputs import input_folders
 from tallyhouse.sources.delimited import TextLayout, read_delimited, write_delimited
-from tallyhouse.sources.filesystem import download_joined, exists, folder_bytes, names_in, qualify
+from tallyhouse.sources.filesystem import download, exists, files_in, names_in, qualify, temporary_folder
 from tallyhouse.sources.formats import file_writer
 from tallyhouse.sources.loads import share_local_files
-from tallyhouse.sources.workspace import new_folder
-
-LOCAL_FILE = "part-all.tsv"
-MAX_LOCAL_BYTES = 1024**3
+from tallyhouse.sources.workspace import shared_folder
 
 # How the names of an export's data files, markers and checksums begin.
 _EXPORT_NAMES = ("part-", ".part-", "_SUCCESS", "._SUCCESS", "_temporary")
+_LOCAL_PART = re.compile(r"\.?part-[0-9]{6,}\.tsv")
 
 
 def export_folder(rows: DataFrame, folder: str, file_format: str = "parquet", by: Sequence[str] = ()) -> None:
@@ -35,36 +34,40 @@ def export_folder(rows: DataFrame, folder: str, file_format: str = "parquet", by
         if f"{source}/".startswith(f"{target}/") or target.startswith(f"{source}/"):
             raise ValueError(f"cannot overwrite {target}: the query reads {source}")
     if exists(spark, target):
-        _refuse_other_files(target, names_in(spark, target), (*_EXPORT_NAMES, *(f"{name}=" for name in by)))
+        expected = (*_EXPORT_NAMES, *(f"{name}=" for name in by))
+        _refuse_other_files(target, (name for name in names_in(spark, target) if not name.startswith(expected)))
     file_writer(rows, file_format).option("maxRecordsPerFile", 0).partitionBy(*by).mode("overwrite").save(target)
 
 
-def export_local(rows: DataFrame, local_folder: str, max_bytes: int = MAX_LOCAL_BYTES) -> None:
-    """Replace the export in a folder of this machine with the rows, as one tab-separated file.
+def export_local(rows: DataFrame, local_folder: str) -> None:
+    """Replace the export in a folder of this machine with the rows, as one tab-separated file per task.
 
-    Executors cannot reach this machine's disk, so they write to the shared folder, and the bytes are
-    fetched from there if they are at most ``max_bytes``. The earlier export stays until the new one is
-    complete. A folder that holds anything else is refused.
+    Executors cannot reach this machine's disk, so they write to the shared folder, and the files are
+    streamed from there. The earlier export stays until all have arrived; then its files are overwritten,
+    any surplus ones with nothing. A folder that holds anything else is refused.
     """
-    spark = rows.sparkSession
-    finished, unfinished = Path(local_folder, LOCAL_FILE), Path(local_folder, f".{LOCAL_FILE}")
-    finished.parent.mkdir(parents=True, exist_ok=True)
-    _refuse_other_files(local_folder, os.listdir(local_folder), (finished.name, unfinished.name))
-
-    shared = new_folder(spark, "export")
-    write_delimited(rows, shared, TextLayout.lossless(rows.schema))
-    if folder_bytes(spark, shared) > max_bytes:
-        raise ValueError(f"the result is over {max_bytes} bytes, too large for one machine; it is in {shared}")
-    download_joined(spark, shared, unfinished)
-    unfinished.replace(finished)
+    spark, folder = rows.sparkSession, Path(local_folder)
+    folder.mkdir(parents=True, exist_ok=True)
+    _refuse_other_files(local_folder, (name for name in os.listdir(folder) if not _LOCAL_PART.fullmatch(name)))
+
+    with temporary_folder(spark, shared_folder(spark)) as shared:
+        write_delimited(rows, f"{shared}/rows", TextLayout.lossless(rows.schema))
+        parts = [path for path in files_in(spark, f"{shared}/rows") if path.endswith(".txt")]
+        arrived = {folder / f"part-{number:06d}.tsv": path for number, path in enumerate(parts)}
+        for target, path in arrived.items():
+            download(spark, path, target.with_name(f".{target.name}"))
+    for target in sorted({*arrived, *folder.glob("part-*.tsv")}):
+        if target in arrived:
+            target.with_name(f".{target.name}").replace(target)
+        else:
+            target.write_bytes(b"")
 
 
 def read_local_export(spark: SparkSession, local_folder: str, schema: StructType | str) -> DataFrame:
     """The rows that ``export_local`` wrote."""
-    shared = share_local_files(spark, f"{local_folder}/{LOCAL_FILE}")
-    return read_delimited(spark, shared, TextLayout.lossless(schema))
+    return read_delimited(spark, share_local_files(spark, local_folder), TextLayout.lossless(schema))
 
 
-def _refuse_other_files(folder: str, names: Iterable[str], expected: tuple[str, ...]) -> None:
-    if others := sorted(name for name in names if not name.startswith(expected)):
+def _refuse_other_files(folder: str, names: Iterable[str]) -> None:
+    if others := sorted(names):
         raise FileExistsError(f"{folder} holds more than an earlier export: {', '.join(others[:5])}")

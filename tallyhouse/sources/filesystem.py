@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
+import re
 import uuid
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from pathlib import Path
 from urllib.parse import unquote
@@ -11,6 +12,13 @@ from urllib.parse import unquote
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
+# The values of a table's partition columns as text, and how a folder's name spells null.
+Partition = tuple[str | None, ...]
+NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+
+# The characters that Spark escapes in the name of a partition's folder.
+_ESCAPED = re.compile(r"""[\x01-\x1f"#%'*/:=?\\\x7f{\[\]^]""")
+
 
 def qualify(spark: SparkSession, path: str) -> str:
     """The full URI of a relative path, an absolute path or a URI."""
@@ -39,18 +47,36 @@ def names_in(spark: SparkSession, folder: str) -> list[str]:
     return [entry.getPath().getName() for entry in _entries(spark, folder)]
 
 
-def folder_bytes(spark: SparkSession, folder: str) -> int:
-    """The total size of the files below ``folder``."""
-    system, target = _resolve(spark, folder)
-    return system.getContentSummary(target).getLength()
-
-
 def partition_folders(spark: SparkSession, folder: str, column: str) -> dict[str, str]:
     """The ``column=value`` folders directly inside ``folder``, by value."""
     named = ((path.rpartition("/")[2].partition("="), path) for path in subfolders(spark, folder))
     return {unquote(value): path for (name, _, value), path in named if name == column}
 
 
+def partition_tree(spark: SparkSession, folder: str, columns: Sequence[str]) -> dict[Partition, str]:
+    """The innermost of the nested ``column=value`` folders inside ``folder``, by their values."""
+    found = {(): folder}
+    for column in columns:
+        found = {
+            (*outer, None if value == NULL_PARTITION else value): path
+            for outer, parent in found.items()
+            for value, path in partition_folders(spark, parent, column).items()
+        }
+    return found
+
+
+def partition_path(folder: str, columns: Sequence[str], partition: Partition) -> str:
+    """Where Spark would put a partition inside ``folder``."""
+    names = (_ESCAPED.sub(lambda found: f"%{ord(found[0]):02X}", value or NULL_PARTITION) for value in partition)
+    return "/".join([folder, *(f"{column}={name}" for column, name in zip(columns, names))])
+
+
+def make_file(spark: SparkSession, path: str) -> None:
+    """Create an empty file and its parent folders, unless it exists."""
+    system, target = _resolve(spark, path)
+    system.createNewFile(target)
+
+
 def make_folder(spark: SparkSession, folder: str) -> None:
     """Create a folder and its parents."""
     system, target = _resolve(spark, folder)
@@ -68,6 +94,14 @@ def temporary_folder(spark: SparkSession, parent: str) -> Iterator[str]:
         system.delete(target, True)
 
 
+def session_folder(spark: SparkSession, parent: str) -> str:
+    """Make a folder with a new name inside ``parent``, and remove that folder alone when the application ends."""
+    system, target = _resolve(spark, f"{parent}/step_{uuid.uuid4().hex}")
+    system.mkdirs(target)
+    system.deleteOnExit(target)
+    return system.makeQualified(target).toString()
+
+
 def move_into(spark: SparkSession, path: str, folder: str) -> None:
     """Move a file or folder into an existing ``folder``, under its own name."""
     system, source = _resolve(spark, path)
@@ -82,19 +116,16 @@ def upload(spark: SparkSession, local_path: Path, folder: str) -> None:
     system.copyFromLocalFile(_resolve(spark, f"file://{local_path.resolve()}")[1], target)
 
 
-def download_joined(spark: SparkSession, folder: str, local_file: Path) -> None:
-    """Stream the part files of ``folder``, in name order, into one file on this machine."""
-    system, parts = _resolve(spark, f"{folder}/part-*")
-    output = spark._jvm.java.io.FileOutputStream(str(local_file.resolve()))
-    try:
-        for part in system.globStatus(parts):
-            source = system.open(part.getPath())
-            try:
-                source.transferTo(output)
-            finally:
-                source.close()
-    finally:
-        output.close()
+def download(spark: SparkSession, path: str, local_file: Path) -> None:
+    """Stream a file to this machine."""
+    system, source = _resolve(spark, path)
+    system.copyToLocalFile(False, source, _resolve(spark, f"file://{local_file.resolve()}")[1], True)
+
+
+def copy_into(spark: SparkSession, path: str, folder: str) -> None:
+    """Copy a file into an existing ``folder``, under its own name."""
+    copy = getattr(spark._jvm, "org.apache.hadoop.fs.FileUtil").copy
+    copy(*_resolve(spark, path), *_resolve(spark, folder), False, spark._jsc.hadoopConfiguration())
 
 
 def _entries(spark: SparkSession, folder: str) -> Iterable[JavaObject]:

@@ -35,6 +35,9 @@ _CSV = {
 # only if its own null marker is something else, so it gets a run of Unicode noncharacters.
 _UNUSED_TEXT = "\ufdd0\ufdd1\ufdd2"
 
+# Plain lines can be attached as a table, but rows are never written that way.
+LINES = "text"
+
 FORMATS = {
     "parquet": FormatOptions(),
     "orc": FormatOptions(),

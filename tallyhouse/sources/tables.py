@@ -5,11 +5,12 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tallyhouse.quoting import identifiers, table_identifier
 from tallyhouse.session import scoped_settings
 from tallyhouse.sources.catalog import Buckets, TableInfo, create_table, describe_table, partition_clause
-from tallyhouse.sources.versions import PENDING_VERSION, DayTable
+from tallyhouse.sources.versions import PENDING_VERSION, VersionedTable
 
 # Per write mode: the INSERT keyword, and whether an overwrite spares partitions that get no rows.
 _MODES = {
@@ -26,18 +27,23 @@ def write_table(
 
     ``partition`` fixes the values of some partition columns; the rows supply the others. ``append``
     keeps what is there, ``overwrite`` clears the table or the named partition first, and
-    ``overwrite_partitions`` replaces just the partitions that receive rows. A stopped overwrite is
-    repaired by running it again; to rewrite a table from its own rows, see ``sources.versions``.
+    ``overwrite_partitions`` replaces just the partitions that receive rows. An overwrite writes a
+    new version, so the old rows stay if it fails; only a bucketed table is overwritten in place.
     """
     if mode not in _MODES:
         raise ValueError(f"unknown write mode {mode!r}; choose one of {', '.join(_MODES)}")
     spark = rows.sparkSession
     info = describe_table(spark, table)
+    fixed = partition or {}
+    if unknown := fixed.keys() - set(info.partition_by):
+        raise ValueError(f"{table} is not partitioned by {', '.join(sorted(unknown))}")
+    if mode != "append" and not info.buckets:
+        _overwrite(VersionedTable(spark, table), rows, fixed, clear=mode == "overwrite")
+        return
     if PENDING_VERSION in info.properties:
-        DayTable(spark, table)
+        VersionedTable(spark, table)
 
-    fixed = partition or {}
-    target = f"{table_identifier(table)} {partition_clause(fixed) if fixed else ''}"
+    target = f"{table_identifier(table)}{partition_clause(fixed)}"
     columns = identifiers(column for column in info.columns if column not in fixed)
     keyword, overwrite_mode = _MODES[mode]
     with scoped_settings(spark, {"spark.sql.sources.partitionOverwriteMode": overwrite_mode}):
@@ -48,11 +54,24 @@ def store_table(
     rows: DataFrame, table: str, partition_by: Sequence[str] = (), buckets: Buckets | None = None
 ) -> DataFrame:
     """Make ``rows`` the contents of a table, declaring it if it is absent, and return the table."""
+    is_new = not rows.sparkSession.catalog.tableExists(table_identifier(table))
     create_table(rows.sparkSession, table, rows.schema, partition_by=partition_by, buckets=buckets)
-    write_table(rows, table, "overwrite")
+    write_table(rows, table, "append" if is_new else "overwrite")
     return rows.sparkSession.table(table_identifier(table))
 
 
+def _overwrite(table: VersionedTable, rows: DataFrame, fixed: Mapping[str, object], clear: bool) -> None:
+    """Replace the partitions that get rows and, with ``clear``, empty all others that have the ``fixed`` values."""
+    types = dict(table.read().dtypes)
+    values = {column: F.lit(value).cast(types[column]) for column, value in fixed.items()}
+    cleared = table.partitions() if clear else set()
+    for column, value in values.items():
+        spelled = table.spark.sql("SELECT 1").select(value.cast("string")).first()[0] or None
+        cleared = {one for one in cleared if one[table.info.partition_by.index(column)] == spelled}
+    filled = _arrange(rows, table.info, fixed).withColumns(values)
+    table.replace_partitions(cleared, filled, rebalance=False, others=True)
+
+
 def _arrange(rows: DataFrame, info: TableInfo, fixed: Mapping[str, object]) -> DataFrame:
     """Gather the rows of each partition and bucket, so that tasks write few, well-filled files.
 

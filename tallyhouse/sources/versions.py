@@ -1,115 +1,111 @@
-"""Rewrite a table, or some of its days, without ever putting its rows at risk.
+"""Rewrite a table, or some of its partitions, without ever putting its rows at risk.
 
-New files are written in full to ``<table>/_versions/<id>``, and only then is the catalog pointed at
-them. The query that produces them may therefore read the table itself, a failed write changes
-nothing, and readers in mid-scan keep their files. Nothing is deleted here: ``superseded_paths``
-names what a retention job may clear. A table has one writer at a time and is read by its name.
+New files are written in full to a new version (see ``commits``), and only then is the catalog pointed
+at them. The query that produces them may therefore read the table itself, a failed write changes
+nothing, and readers in mid-scan keep their files. Nothing is deleted here: ``retention`` names what
+may be cleared. A table has one writer at a time and is read by its name.
 """
 
 from __future__ import annotations
 
-import uuid
-from collections.abc import Collection, Iterable
+from collections.abc import Collection, Iterable, Mapping
 
-from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.quoting import identifier, literal, table_identifier
-from tallyhouse.sources.catalog import TableInfo, describe_table, list_partitions, partition_clause, partition_location
-from tallyhouse.sources.filesystem import exists, files_in, make_folder, partition_folders, subfolders
+from tallyhouse.sources.catalog import describe_table, list_partitions, partition_location, point_at_folders
+from tallyhouse.sources.commits import commit, new_version, table_root
+from tallyhouse.sources.filesystem import Partition, exists, make_folder, partition_path, partition_tree
 
-VERSIONS = "_versions"
 PENDING_VERSION = "tallyhouse.pending_version"
 
-
-def replace_table(rows: DataFrame, table: str) -> None:
-    """Replace all rows of an unpartitioned table in one catalog update."""
-    spark = rows.sparkSession
-    info = describe_table(spark, table)
-    if info.partition_by or info.buckets:
-        raise ValueError(f"{table} is partitioned or bucketed")
-    version = _new_version(info)
-    _writer(rows, table, info).save(version)
-    spark.sql(f"ALTER TABLE {table_identifier(table)} SET LOCATION {literal(version)}")
+# Where Spark's own file sink lists a table's files. While this exists, readers ignore the catalog's locations.
+_FILE_SINK_LOG = "_spark_metadata"
 
 
-class DayTable:
-    """A table with one partition per day, whose days can be replaced together.
+class VersionedTable:
+    """A table whose partitions can be replaced together.
 
-    The catalog switches one partition at a time, so the new version is noted in a table property
-    until all have switched. A switch that was stopped halfway is completed on the table's next use.
+    A partition is named by its values as text, in a tuple; an unpartitioned table is the one partition ``()``.
+    The catalog switches one partition at a time, so the new version is noted in a table property until all
+    have switched. A switch that was stopped halfway is completed on the table's next use.
     """
 
     def __init__(self, spark: SparkSession, name: str) -> None:
         self.spark = spark
         self.name = name
-        self._info = describe_table(spark, name)
-        if len(self._info.partition_by) != 1 or self._info.buckets:
-            raise ValueError(f"{name} must have exactly one partition column and no buckets")
-        self.day_column = self._info.partition_by[0]
-        self._pending = self._info.properties.get(PENDING_VERSION)
+        self.info = describe_table(spark, name)
+        self.root = table_root(self.info.location)
+        if self.info.buckets:
+            raise ValueError(f"{name} is bucketed, and cannot be rewritten by path")
+        if exists(spark, f"{self.info.location}/{_FILE_SINK_LOG}"):
+            raise ValueError(f"{name} was written by Spark's file sink, whose log would hide any rewrite")
+        self._pending = self.info.properties.get(PENDING_VERSION)
         self._complete_switch()
 
-    def days(self) -> set[str]:
-        """The days the catalog lists."""
+    def partitions(self) -> set[Partition]:
+        """The partitions the catalog lists."""
         self._complete_switch()
-        return self._listed_days()
+        return self._listed()
 
-    def days_of(self, rows: DataFrame) -> set[str]:
-        """The days that occur in ``rows``; the calendar bounds their number."""
-        days = rows.selectExpr(f"CAST({identifier(self.day_column)} AS STRING)").distinct()
-        return {row[0] for row in days.collect()}
+    def folders(self, partitions: Iterable[Partition] | None = None) -> dict[Partition, str]:
+        """The folder that each listed partition, or each given one, is read from."""
+        wanted = self.partitions() if partitions is None else partitions
+        return {one: partition_location(self.spark, self.name, dict(zip(self.info.partition_by, one))) for one in wanted}
 
-    def among(self, days: Iterable[str]) -> Column:
-        """A condition that selects ``days`` and prunes all other partitions."""
-        chosen = ", ".join(map(literal, sorted(days)))
-        return F.expr(f"{identifier(self.day_column)} IN ({chosen})" if chosen else "false")
+    def selects(self, partition: Partition) -> Column:
+        """A condition that selects one partition and prunes all others."""
+        tests = [f"{identifier(column)} <=> {literal(value)}" for column, value in zip(self.info.partition_by, partition)]
+        return F.expr(" AND ".join(tests) or "true")
 
-    def read(self, days: Iterable[str] | None = None) -> DataFrame:
-        """The table's rows, or those of the given days."""
+    def read(self) -> DataFrame:
+        """The table's rows."""
         self._complete_switch()
-        rows = self.spark.table(table_identifier(self.name))
-        return rows if days is None else rows.where(self.among(days))
+        return self.spark.table(table_identifier(self.name))
 
-    def replace(self, days: Collection[str], rows: DataFrame, *, rebalance: bool = True) -> None:
-        """Make ``rows`` the whole contents of ``days``. A day without rows ends up empty.
+    def replace_partitions(
+        self, partitions: Collection[Partition], rows: DataFrame, *, rebalance: bool = True, others: bool = False
+    ) -> None:
+        """Make ``rows`` the whole contents of ``partitions``. One without rows ends up empty.
 
-        Turn ``rebalance`` off if the rows are already partitioned the way their files should be.
+        Rows of other partitions are refused, unless ``others`` lets them replace those too. Turn ``rebalance``
+        off if the rows are already partitioned the way their files should be.
         """
-        if not days:
+        if not partitions and not others:
             return
-        version = _new_version(self._info)
-        arranged = rows.hint("rebalance", self.day_column) if rebalance else rows
-        _writer(arranged, self.name, self._info).partitionBy(self.day_column).save(version)
-
-        folders = partition_folders(self.spark, version, self.day_column)
-        if strays := folders.keys() - set(days):
-            raise ValueError(f"rows for {sorted(strays)} are outside the days being replaced")
-        listed = self.days()
-        for day in listed.intersection(days) - folders.keys():
-            folders[day] = f"{version}/{self.day_column}={day}"
-            make_folder(self.spark, folders[day])
+        listed = self.partitions()
+        version = new_version(self.spark, self.root)
+        folders = self.write_files(rows, version, rebalance=rebalance)
+        if not others and (strays := folders.keys() - set(partitions)):
+            raise ValueError(f"rows for {sorted(strays, key=str)} are outside the days or partitions being replaced")
+        for emptied in listed.intersection(partitions) - folders.keys():
+            folders[emptied] = partition_path(version, self.info.partition_by, emptied)
+            make_folder(self.spark, folders[emptied])
         self._alter(f"SET TBLPROPERTIES ('{PENDING_VERSION}' = {literal(version)})")
         self._pending = version
         self._switch(folders, listed)
 
-    def _listed_days(self) -> set[str]:
-        return {partition[self.day_column] for partition in list_partitions(self.spark, self.name)}
+    def write_files(self, rows: DataFrame, folder: str, *, rebalance: bool = True) -> dict[Partition, str]:
+        """Write rows in the table's layout to a new folder that it does not read, and return their partitions."""
+        by = self.info.partition_by
+        typed = rows.select(*map(identifier, self.info.columns)).to(self.read().schema)
+        arranged = typed.hint("rebalance", *by) if rebalance and by else typed
+        arranged.write.format(self.info.file_format).options(**self.info.options).partitionBy(*by).save(folder)
+        return partition_tree(self.spark, folder, by)
+
+    def _listed(self) -> set[Partition]:
+        if not self.info.partition_by:
+            return {()}
+        return {tuple(partition.values()) for partition in list_partitions(self.spark, self.name)}
 
     def _complete_switch(self) -> None:
         if self._pending:
-            self._switch(partition_folders(self.spark, self._pending, self.day_column), self._listed_days())
-
-    def _switch(self, folders: dict[str, str], listed: set[str]) -> None:
-        added = []
-        for day, folder in folders.items():
-            partition = partition_clause({self.day_column: day})
-            if day in listed:
-                self._alter(f"{partition} SET LOCATION {literal(folder)}")
-            else:
-                added.append(f"{partition} LOCATION {literal(folder)}")
-        if added:
-            self._alter(f"ADD {' '.join(added)}")
+            self._switch(partition_tree(self.spark, self._pending, self.info.partition_by), self._listed())
+
+    def _switch(self, folders: Mapping[Partition, str], listed: set[Partition]) -> None:
+        commit(self.spark, self._pending)
+        point_at_folders(self.spark, self.name, self.info.partition_by, folders, listed)
         self._alter(f"UNSET TBLPROPERTIES IF EXISTS ('{PENDING_VERSION}')")
         self._pending = None
 
@@ -117,34 +113,40 @@ class DayTable:
         self.spark.sql(f"ALTER TABLE {table_identifier(self.name)} {change}")
 
 
-def superseded_paths(spark: SparkSession, table: str) -> list[str]:
-    """The files and folders below a table that it does not read: old versions and failed writes.
+class DayTable(VersionedTable):
+    """A table with one partition per day."""
 
-    They may be deleted once no writer is running and the readers that started before have finished.
-    """
-    info = describe_table(spark, table)
-    root = _root(info)
-    if not exists(spark, f"{root}/{VERSIONS}"):
-        return []
-    versions = subfolders(spark, f"{root}/{VERSIONS}")
-    if not info.partition_by:
-        first_files = [] if info.location == root else files_in(spark, root)
-        return first_files + [version for version in versions if version != info.location]
-    days = DayTable(spark, table)
-    live = {partition_location(spark, table, {days.day_column: day}) for day in days.days()}
-    in_use = {path.rpartition("/")[0] for path in live}.intersection(versions)
-    stored = (partition_folders(spark, folder, days.day_column).values() for folder in [root, *in_use])
-    return sorted({path for paths in stored for path in paths} - live | set(versions) - in_use)
+    def __init__(self, spark: SparkSession, name: str) -> None:
+        if len(describe_table(spark, name).partition_by) != 1:
+            raise ValueError(f"{name} must have exactly one partition column")
+        super().__init__(spark, name)
+        self.day_column = self.info.partition_by[0]
 
+    def days(self) -> set[str]:
+        """The days the catalog lists."""
+        return {day for (day,) in self.partitions()}
 
-def _root(info: TableInfo) -> str:
-    return info.location.partition(f"/{VERSIONS}/")[0]
+    def days_of(self, rows: DataFrame) -> set[str]:
+        """The days that occur in ``rows``; the calendar bounds their number."""
+        days = rows.selectExpr(f"CAST({identifier(self.day_column)} AS STRING)").distinct()
+        return {row[0] for row in days.collect()}
 
+    def among(self, days: Iterable[str]) -> Column:
+        """A condition that selects ``days`` and prunes all other partitions."""
+        days, column = set(days), F.col(identifier(self.day_column))
+        known = column.isin(sorted(days - {None}))
+        return known | column.isNull() if None in days else known
 
-def _new_version(info: TableInfo) -> str:
-    return f"{_root(info)}/{VERSIONS}/{uuid.uuid4().hex}"
+    def read(self, days: Iterable[str] | None = None) -> DataFrame:
+        """The table's rows, or those of the given days."""
+        return super().read() if days is None else super().read().where(self.among(days))
+
+    def replace(self, days: Collection[str], rows: DataFrame, *, rebalance: bool = True) -> None:
+        """Make ``rows`` the whole contents of ``days``, as :meth:`replace_partitions` does."""
+        self.replace_partitions([(day,) for day in days], rows, rebalance=rebalance)
 
 
-def _writer(rows: DataFrame, table: str, info: TableInfo) -> DataFrameWriter:
-    typed = rows.select(*map(identifier, info.columns)).to(rows.sparkSession.table(table_identifier(table)).schema)
-    return typed.write.format(info.file_format).options(**info.options)
+def replace_table(rows: DataFrame, table: str) -> None:
+    """Replace all rows of a table. An unpartitioned one switches in a single catalog update."""
+    target = VersionedTable(rows.sparkSession, table)
+    target.replace_partitions(target.partitions(), rows, others=True)

@@ -10,7 +10,7 @@ from pathlib import Path
 from pyspark.sql import SparkSession
 
 from tallyhouse.sources.catalog import create_database
-from tallyhouse.sources.filesystem import qualify
+from tallyhouse.sources.filesystem import qualify, session_folder
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -23,7 +23,7 @@ def shared_folder(spark: SparkSession) -> str:
     configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if configured:
         return configured
-    if not context.master.startswith("local"):
+    if context.master.partition("[")[0] != "local":
         raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
     temporary = tempfile.TemporaryDirectory(prefix="tallyhouse-", ignore_cleanup_errors=True)
     atexit.register(temporary.cleanup)
@@ -36,6 +36,11 @@ def new_folder(spark: SparkSession, label: str) -> str:
     return qualify(spark, f"{shared_folder(spark)}/{label}_{uuid.uuid4().hex}")
 
 
+def step_folder(spark: SparkSession) -> str:
+    """Like :func:`new_folder`, for an intermediate result: it goes away when the application ends."""
+    return f"{session_folder(spark, shared_folder(spark))}/rows"
+
+
 def new_local_folder(spark: SparkSession, label: str) -> str:
     """A new path on this machine for a local export: in the shared folder if that is mounted here."""
     scheme, _, path = new_folder(spark, label).partition(":")

@@ -39,13 +39,15 @@ def with_folder_value(files: DataFrame, column: str) -> DataFrame:
     return files.selectExpr("*", f"IF(contains({path}, {marker}), {value}, NULL) AS {identifier(column)}")
 
 
-def replay(spark: SparkSession, arrivals: Sequence[str], catch_up: Callable[[str, str], None]) -> None:
-    """Publish folders to a new inbox one by one, calling ``catch_up(inbox, checkpoint)`` after each.
+def replay(
+    spark: SparkSession, arrivals: Sequence[str], catch_up: Callable[[str, str], None], folder: str | None = None
+) -> None:
+    """Publish folders to an inbox one by one, calling ``catch_up(inbox, checkpoint)`` after each.
 
     The stream stops between arrivals, as under a scheduler, and resumes from the checkpoint. Without
-    any arrival it still runs once.
+    any arrival it still runs once. Replays that name the same ``folder`` continue one stream.
     """
-    folder = new_folder(spark, "stream")
+    folder = folder or new_folder(spark, "stream")
     inbox, checkpoint = f"{folder}/inbox", f"{folder}/checkpoint"
     make_folder(spark, inbox)
     for arrival in arrivals:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,8 +12,17 @@ from tallyhouse.operators.joins import join_on_keys
 from tallyhouse.plans.reuse import cached
 from tallyhouse.quoting import table_identifier
 from tallyhouse.session import scoped_settings
-from tallyhouse.sources.catalog import describe_table
-from tallyhouse.sources.versions import DayTable, replace_table
+from tallyhouse.sources.catalog import describe_table, point_at_folders
+from tallyhouse.sources.filesystem import (
+    exists,
+    files_in,
+    make_file,
+    make_folder,
+    move_into,
+    partition_path,
+    partition_tree,
+)
+from tallyhouse.sources.versions import DayTable, VersionedTable, replace_table
 
 # No row is ever too late, so there is no watermark and state only grows. RocksDB keeps it off the heap.
 STATE_SETTINGS = {
@@ -23,15 +33,45 @@ STATE_SETTINGS = {
 }
 
 
-def append_to_table(rows: DataFrame, table: str, checkpoint: str, *, every: str | None = None) -> StreamingQuery:
-    """Start appending a stream to a table of which it is the only writer.
+def for_each_batch(
+    rows: DataFrame, store: Callable[[DataFrame, int], None], checkpoint: str, *, every: str | None = None
+) -> StreamingQuery:
+    """Start calling ``store(batch, number)``, which must bear being called again for the last batch.
 
     With ``every``, such as ``"1 minute"``, the query keeps running; without, it ends once caught up.
-    Readers see the files of committed batches only, and call ``REFRESH TABLE`` to see newer ones.
     """
-    info = describe_table(rows.sparkSession, table)
-    writer = rows.writeStream.format(info.file_format).partitionBy(*info.partition_by)
-    return _scheduled(writer, checkpoint, every).toTable(table_identifier(table))
+    writer = rows.writeStream.outputMode("update").foreachBatch(store).option("checkpointLocation", checkpoint)
+    return (writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)).start()
+
+
+def append_to_table(rows: DataFrame, table: str, checkpoint: str, *, every: str | None = None) -> StreamingQuery:
+    """Start appending a stream to an ordinary table, which may be rewritten or compacted while the stream pauses."""
+    spark = rows.sparkSession
+    return for_each_batch(rows, lambda *batch: append_batch(VersionedTable(spark, table), *batch), checkpoint, every=every)
+
+
+def append_batch(table: VersionedTable, rows: DataFrame, number: int) -> None:
+    """Add a stream's batch to a table once, however often it is tried.
+
+    Its files are written aside, marked as complete, and then moved into their partitions. A later attempt
+    finds the mark and moves only what is left.
+    """
+    spark, partition_by = table.spark, table.info.partition_by
+    staging = f"{table.root}/_batches/{spark.sparkContext.getLocalProperty('sql.streaming.queryId')}/{number}"
+    if not (exists(spark, staging) and files_in(spark, staging)):
+        attempt = f"{staging}/{uuid.uuid4().hex}"
+        table.write_files(rows, attempt, rebalance=False)
+        make_file(spark, f"{attempt}.complete")
+
+    staged = partition_tree(spark, files_in(spark, staging)[0].removesuffix(".complete"), partition_by)
+    new = {one: partition_path(table.root, partition_by, one) for one in staged.keys() - table.partitions()}
+    point_at_folders(spark, table.name, partition_by, new)
+    for partition, folder in (table.folders(staged.keys() - new.keys()) | new).items():
+        make_folder(spark, folder)
+        for path in files_in(spark, staged[partition]):
+            if not path.endswith("/_SUCCESS"):
+                move_into(spark, path, folder)
+    spark.catalog.refreshTable(table_identifier(table.name))
 
 
 def keep_current(
@@ -49,7 +89,7 @@ def keep_current(
     Each batch yields the new totals of the groups it changed. ``present`` turns them into the table's
     rows and may leave groups out, which removes them. Since these are totals and not increments, a
     batch that is replayed after a failure changes nothing. ``state_partitions`` defaults to the
-    session's shuffle partitions and is fixed by the first run; ``every`` is as in ``append_to_table``.
+    session's shuffle partitions and is fixed by the first run; ``every`` is as in ``for_each_batch``.
     """
     spark = totals.sparkSession
 
@@ -62,7 +102,7 @@ def keep_current(
     if state_partitions:
         settings["spark.sql.shuffle.partitions"] = state_partitions
     with scoped_settings(spark, settings):
-        return _scheduled(totals.writeStream.outputMode("update").foreachBatch(store), checkpoint, every).start()
+        return for_each_batch(totals, store, checkpoint, every=every)
 
 
 def upsert(spark: SparkSession, table: str, changed_keys: DataFrame, rows: DataFrame) -> None:
@@ -80,8 +120,3 @@ def upsert(spark: SparkSession, table: str, changed_keys: DataFrame, rows: DataF
         target.replace(days, merged(target.read(days)))
     else:
         replace_table(merged(spark.table(table_identifier(table))).hint("rebalance"), table)
-
-
-def _scheduled(writer: DataStreamWriter, checkpoint: str, every: str | None) -> DataStreamWriter:
-    writer = writer.option("checkpointLocation", checkpoint)
-    return writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)

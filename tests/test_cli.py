@@ -7,6 +7,7 @@ import pytest
 
 from tallyhouse.cli import main
 from tallyhouse.jobs.index import all_jobs
+from tallyhouse.jobs.revenue import top_quintile_revenue
 from tallyhouse.jobs.streams import STREAM_HIGH_REVENUE_MERCHANTS_SQL
 from tallyhouse.sources.catalog import partition_location
 from tallyhouse.sources.tables import store_table
@@ -86,6 +87,22 @@ def test_a_join_written_with_a_comma_is_planned_as_an_equi_join(spark, odd_dir):
     assert_same_rows(result, duckdb_result(odd_dir, statement.format("'20171101'", "'20171102'")))
 
 
+def test_a_query_leaves_the_views_of_its_session_alone(spark, odd_dir):
+    spark.range(99).createTempView("cities")
+    statement = "WITH named AS (SELECT * FROM Cities) SELECT '{n}', count(*) FROM named -- all of them"
+    try:
+        assert_same_rows(run_statement(spark, odd_dir, statement), [("{n}", 3)])
+        assert spark.table("cities").count() == 99
+    finally:
+        spark.catalog.dropTempView("cities")
+
+
+def test_a_job_needs_the_shared_folder_whatever_the_size_of_its_input(spark, odd_dir, any_size):
+    with mock.patch("tallyhouse.sources.workspace.shared_folder", side_effect=RuntimeError("no shared folder")):
+        with pytest.raises(RuntimeError, match="no shared folder"):
+            top_quintile_revenue(spark, odd_dir)
+
+
 @pytest.mark.parametrize("configured", ["hdfs://cluster/shared", None])
 def test_a_cluster_uses_its_configured_folder_or_none(configured):
     cluster = mock.Mock(**{"conf.get.return_value": configured})

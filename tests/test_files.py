@@ -8,11 +8,11 @@ import pytest
 
 from tallyhouse.sources.catalog import create_table
 from tallyhouse.sources.delimited import Field, TextLayout, read_delimited, write_delimited
-from tallyhouse.sources.exports import LOCAL_FILE, export_folder, export_local, read_local_export
+from tallyhouse.sources.exports import export_folder, export_local, read_local_export
 from tallyhouse.sources.formats import FORMATS, read_files
 from tallyhouse.sources.tables import write_table
 from tallyhouse.sources.versions import replace_table
-from tests.helpers import AWKWARD_TEXTS, assert_same_rows, frame, tuples
+from tests.helpers import AWKWARD_TEXTS, assert_same_rows, frame, tuples, write_lines
 
 SCHEMA = """head STRING, n BIGINT, price DECIMAL(18,2), time TIMESTAMP_NTZ, day DATE, share DOUBLE, flag BOOLEAN,
     tail STRING"""
@@ -103,11 +103,11 @@ def test_an_export_never_overwrites_its_own_input(spark, tmp_path, target):
     assert spark.read.parquet(source).count() == 5
 
 
-def test_a_local_export_is_one_file_that_replaces_the_earlier_one(spark, tmp_path):
+def test_a_local_export_keeps_its_parts_and_replaces_an_earlier_one_with_more(spark, tmp_path):
     folder = str(tmp_path / "new folder")
-    export_local(spark.range(1000), folder)
+    export_local(spark.range(0, 1000, 1, 5), folder)
     export_local(frame(spark, ROWS, SCHEMA).repartition(3), folder)
-    assert [entry.name for entry in Path(folder).iterdir()] == [LOCAL_FILE]
+    assert [entry.stat().st_size > 0 for entry in sorted(Path(folder).iterdir())] == [True] * 3 + [False] * 2
     assert_same_rows(read_local_export(spark, folder, SCHEMA), ROWS)
 
 
@@ -119,8 +119,13 @@ def test_an_export_leaves_other_files_alone(spark, tmp_path, export):
     assert (tmp_path / "notes.txt").read_text() == "mine"
 
 
-def test_a_result_too_large_for_one_machine_leaves_the_earlier_export(spark, tmp_path):
+def test_a_failed_local_export_leaves_the_earlier_one(spark, tmp_path):
     export_local(spark.range(1), str(tmp_path))
-    with pytest.raises(ValueError, match="too large"):
-        export_local(spark.range(1000), str(tmp_path), max_bytes=100)
-    assert (tmp_path / LOCAL_FILE).read_text() == "0\n"
+    with pytest.raises(Exception, match="broken"):
+        export_local(spark.range(9).where("IF(id = 7, raise_error('broken'), true)"), str(tmp_path))
+    assert tuples(read_local_export(spark, str(tmp_path), "id BIGINT")) == [(0,)]
+
+
+def test_a_delivered_file_may_begin_with_a_byte_order_mark_but_a_later_line_may_not(spark, tmp_path):
+    path = write_lines(tmp_path / "marked.txt", "\ufeff1", "\ufeff1")
+    assert tuples(read_delimited(spark, str(path), TextLayout([Field("id", "INT", "[0-9]+")]))) == [(1,), (None,)]

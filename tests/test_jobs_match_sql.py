@@ -42,7 +42,8 @@ def test_on_odd_rows_with_the_plans_for_large_tables(spark, odd_dir, as_if_large
 @pytest.mark.parametrize(
     "name",
     ["top_quintile_revenue", "order_table_totals", "order_time_quartiles", "nightly_load_and_report"]
-    + ["refile_late_orders", "stream_payment_counts"],
+    + ["refile_late_orders", "stream_payment_counts", "attach_text_table", "merchant_day_changes"]
+    + ["load_local_into_subpartitions", "maintain_streamed_entries"],
 )
 def test_on_empty_tables(spark, tmp_path, name):
     empty_dir = write_warehouse(tmp_path, {})

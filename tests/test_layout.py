@@ -1,5 +1,6 @@
 """Jobs that leave placement open keep every row and the order they promise."""
 
+import os
 from collections import defaultdict
 from itertools import groupby
 
@@ -7,12 +8,13 @@ import pyarrow.parquet as pq
 import pytest
 
 from tallyhouse.jobs import exports
-from tallyhouse.jobs.small_files import compact_small_files
+from tallyhouse.jobs.small_files import compact_database_tables, compact_small_files
 from tallyhouse.jobs.statuses import JSON_STATUS_FILTER_SQL, preview_matching_rows
 from tallyhouse.jobs.storage import bucket_orders_by_user
+from tallyhouse.jobs.upkeep import superseded_table_files
 from tallyhouse.operators.ordering import desc
 from tallyhouse.operators.paging import LAST_SHALLOW_PLACE, page
-from tests.helpers import assert_same_rows, duckdb_result, plan_of, tuples
+from tests.helpers import assert_same_rows, duckdb_result, plan_of, tuples, write_warehouse
 
 
 def null_first(values):
@@ -60,6 +62,15 @@ def test_one_file_replays_a_user_in_order(spark, data_dir, tmp_path):
     assert_same_rows(sum(files, []), duckdb_result(data_dir, "SELECT log_id, user_id, event_time FROM entry_events"))
 
 
+def test_a_user_with_a_third_of_the_log_continues_over_even_files(spark, tmp_path):
+    entries = [(number, number if number % 3 else 3000, 7, None, None, None, "20171101") for number in range(6000)]
+    data_dir = write_warehouse(tmp_path / "data", {"entry_events": entries})
+    exports.user_timelines_across_files(spark, data_dir, str(tmp_path / "timelines"), files=12)
+    files = in_files(tmp_path / "timelines")
+    assert sum(files, []) == sorted((user_id, None, log_id) for log_id, user_id, *_ in entries)
+    assert max(map(len, files)) < len(entries) / 8
+
+
 def test_a_merchant_is_in_one_of_the_requested_shards(spark, data_dir):
     rows = tuples(exports.distribute_entries_by_merchant(spark, data_dir, shards=3))
     assert {shard for shard, _, _ in rows} == {0, 1, 2}
@@ -97,6 +108,28 @@ def test_the_compacted_log_has_one_file_a_day_and_all_its_rows(spark, data_dir):
     assert_same_rows([row[:4] for row in rows], duckdb_result(data_dir, sql))
 
 
+def test_a_swept_database_has_one_file_a_partition_and_all_its_rows(spark, data_dir):
+    rows = tuples(compact_database_tables(spark, data_dir))
+    assert all(before > min(n_rows, 4) and after == 1 for *_, n_rows, _, before, after in rows)
+    sql = """SELECT 'payment_events', dt, result, count(*), count(DISTINCT user_id) FROM payment_events GROUP BY ALL
+        UNION ALL SELECT 'access_logs', NULL, NULL, count(*), count(DISTINCT id) FROM access_logs"""
+    assert_same_rows([row[:5] for row in rows], duckdb_result(data_dir, sql))
+
+
+def test_the_superseded_files_hold_the_rows_of_earlier_versions(spark, data_dir):
+    days = superseded_table_files(spark, data_dir).collect()
+    for day in days:
+        paths = [path.removeprefix("file:") for path in day.file_paths]
+        assert day.superseded_bytes == sum(map(os.path.getsize, paths))
+        assert day.superseded_rows == sum(pq.read_metadata(path).num_rows for path in paths)
+    sql = """SELECT dt,
+        CASE WHEN dt = '20171101' THEN count(*) + count(id) WHEN cleaned THEN count(*) ELSE 0 END,
+        CASE WHEN dt = '20171101' THEN count(id) FILTER (original_price NOT NULL) WHEN cleaned THEN count(id)
+            ELSE count(*) END
+        FROM (SELECT *, dt BETWEEN '20171101' AND '20171107' AS cleaned FROM order_facts) GROUP BY dt, cleaned"""
+    assert_same_rows([(day.dt, day.superseded_rows, day.live_rows) for day in days], duckdb_result(data_dir, sql))
+
+
 @pytest.mark.parametrize("count", [2, 100_000])
 def test_a_preview_has_different_matching_rows(spark, odd_dir, count):
     matches = {(*row, "false") for row in tuples(duckdb_result(odd_dir, JSON_STATUS_FILTER_SQL))}
@@ -108,6 +141,7 @@ def test_pages_neither_overlap_nor_skip_where_the_plan_changes(spark):
     size = LAST_SHALLOW_PLACE
     pages = [page(spark.range(2 * size + 5), [desc("id")], number, size, "place") for number in (1, 2, 3, 4)]
     assert ["TakeOrderedAndProject" in plan_of(rows) for rows in pages] == [True, False, False, False]
+    assert "Coalesce" not in plan_of(pages[0])
     assert [row for rows in pages for row in sorted(tuples(rows))] == list(enumerate(range(2 * size + 4, -1, -1), 1))
     with pytest.raises(ValueError, match="start at 1"):
         page(spark.range(1), ["id"], 0, 10, "place")

@@ -1,19 +1,24 @@
 """Rewrites touch only the days they must, and a stop at any point loses and doubles nothing."""
 
+import re
 from decimal import Decimal
+from unittest import mock
 
 import pytest
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.days import ALL_DAYS, DayRange
 from tallyhouse.jobs.nightly import run_nightly
-from tallyhouse.operators.compaction import compact, run_in_portions
+from tallyhouse.jobs.upkeep import refresh_summaries
+from tallyhouse.operators.compaction import compact, measure_files, run_in_portions
 from tallyhouse.operators.rewrites import backfill, merge_rows, refile_rows
 from tallyhouse.session import scoped_settings
-from tallyhouse.sources.catalog import Buckets, create_table
+from tallyhouse.sources.catalog import Buckets, create_table, detach_table
+from tallyhouse.sources.retention import superseded_files, superseded_paths
 from tallyhouse.sources.tables import store_table, write_table
-from tallyhouse.sources.versions import DayTable, replace_table, superseded_paths
-from tests.helpers import assert_same_rows, files_by_day, frame, stopping_at, tuples, write_lines
+from tallyhouse.sources.versions import DayTable, replace_table
+from tallyhouse.sources.warehouse import read_table
+from tests.helpers import assert_same_rows, files_by_day, frame, plan_of, stopping_at, tuples, write_lines
 
 SCHEMA = "id INT, note STRING, dt STRING"
 MON, TUE, WED, THU = "20171106", "20171107", "20171108", "20171109"
@@ -76,6 +81,40 @@ def test_superseded_paths_cover_exactly_the_files_no_longer_read(spark, database
     assert kept == {name for (name,) in spark.table(table).select("_metadata.file_name").collect()}
 
 
+@pytest.mark.parametrize("partition_by", [[], ["dt"], ["dt", "note"]])
+def test_rewrites_survive_the_catalog(spark, database, tmp_path, partition_by):
+    table, folder = f"{database}.t", str(tmp_path / "my table")
+    create_table(spark, table, SCHEMA, partition_by=partition_by, location=folder)
+    write_table(frame(spark, [(1, "a", MON), (2, None, TUE)], SCHEMA), table)
+    replace_table(frame(spark, [(3, "a", MON), (4, None, TUE)], SCHEMA), table)
+    replace_table(frame(spark, [(5, None, TUE), (6, "c", WED)], SCHEMA), table)
+    with stopping_at(" SET TBLPROPERTIES"):
+        replace_table(frame(spark, [(7, "never committed", TUE)], SCHEMA), table)
+    write_table(frame(spark, [(8, "c", WED), (9, "d", THU)], SCHEMA), table)
+
+    detach_table(spark, table)
+    create_table(spark, table, SCHEMA, partition_by=partition_by, location=folder)
+    assert_same_rows(spark.table(table).select("id"), [(5,), (6,), (8,), (9,)])
+    old = superseded_files(spark, table).collect()
+    assert sum(file.n_rows for file in old) == 5
+    assert_same_rows(spark.read.parquet(*(file.path for file in old)).select("id"), [(1,), (2,), (3,), (4,), (7,)])
+
+
+def test_committed_rows_are_not_superseded_even_if_the_catalog_overlooks_them(spark, database, tmp_path):
+    create_table(spark, f"{database}.t", SCHEMA, partition_by=["dt"], location=str(tmp_path))
+    replace_table(frame(spark, [(1, "a", MON)], SCHEMA), f"{database}.t")
+    spark.sql(f"CREATE TABLE {database}.plain ({SCHEMA}) USING parquet PARTITIONED BY (dt) LOCATION '{tmp_path}'")
+    assert superseded_paths(spark, f"{database}.plain") == []
+    assert superseded_files(spark, f"{database}.plain").count() == 0
+
+
+def test_a_table_of_the_plain_file_sink_is_refused(spark, database, tmp_path):
+    create_table(spark, f"{database}.t", SCHEMA, partition_by=["dt"], location=str(tmp_path))
+    (tmp_path / "_spark_metadata").mkdir()
+    with pytest.raises(ValueError, match="file sink"):
+        DayTable(spark, f"{database}.t")
+
+
 STORED = [(1, "a", MON), (1, "a", MON), (2, "b", TUE), (1, "c", TUE), (None, "d", TUE), (3, "e", WED), (4, "f", WED)]
 CHANGES = [(1, None, THU), (3, "e", WED), (5, "", TUE)]
 MERGED = [(2, "b", TUE), (None, "d", TUE), (4, "f", WED), *CHANGES]
@@ -90,6 +129,15 @@ def test_a_merge_rewrites_only_the_days_that_gain_or_lose_a_row(spark, by_day, a
     assert merge_rows(table, frame(spark, CHANGES, SCHEMA), ["id"]) == set()
 
 
+def test_a_merge_reads_only_the_keys_of_the_whole_history(spark, by_day):
+    table = by_day(STORED)
+    with mock.patch.object(table, "days_of", wraps=table.days_of) as days_of:
+        merge_rows(table, frame(spark, [(2, "new", TUE)], SCHEMA), ["id"])
+    search, comparison = (plan_of(call.args[0], "formatted") for call in days_of.call_args_list)
+    assert set(re.findall("ReadSchema: (.*)", search)) == {"struct<id:int>"}
+    assert TUE in re.search("PartitionFilters: .*", comparison)[0]
+
+
 @pytest.mark.parametrize("stop", STOPS)
 def test_a_stopped_merge_is_completed_by_a_rerun(spark, by_day, stop):
     table = by_day(STORED)
@@ -153,7 +201,7 @@ def fragmented(spark, database, tmp_path):
 
 def test_compaction_merges_small_files_up_to_the_target_size(fragmented):
     rows, before = tuples(fragmented.read()), files_by_day(fragmented.read())
-    sizes = {day: n_bytes for day, _, n_bytes in compact(fragmented, 20_000, 60_000).collect()}
+    sizes = {day: size.n_bytes for (day,), size in compact(fragmented, 20_000, 60_000).items()}
     after = files_by_day(fragmented.read())
 
     assert_same_rows(fragmented.read(), rows)
@@ -162,6 +210,22 @@ def test_compaction_merges_small_files_up_to_the_target_size(fragmented):
     assert files_by_day(fragmented.read()) == after
 
 
+def test_files_are_measured_unopened_and_those_without_rows_are_merged_away(spark, database, tmp_path):
+    for number in range(5):
+        write_lines(tmp_path / "my table" / f"dt={MON}" / f"empty{number}.json")
+    write_lines(tmp_path / "my table" / f"dt={MON}" / "rows.json", '{"n":1}')
+    # Deliberately corrupted files, made up for the test: opening one would fail.
+    for number in range(2):
+        write_lines(tmp_path / "my table" / f"dt={TUE}" / f"{number}.json.gz", "no gzip")
+    layout = {"partition_by": ["dt"], "file_format": "json", "location": str(tmp_path / "my table")}
+    create_table(spark, f"{database}.t", "n INT, dt STRING", **layout)
+    table = DayTable(spark, f"{database}.t")
+
+    assert compact(table, partitions=[(MON,)]) == {(MON,): (6, 8)}
+    assert measure_files(table) == {(MON,): (1, 8), (TUE,): (2, 16)}
+    assert tuples(table.read([MON])) == [(1, MON)]
+
+
 def test_readers_see_every_row_once_even_if_compaction_stops_midway(spark, fragmented):
     rows = tuples(fragmented.read())
     with stopping_at("SET LOCATION", 1):
@@ -187,9 +251,23 @@ def test_a_restarted_nightly_run_reports_on_the_latest_deliveries(spark, databas
         assert_same_rows(report, [(MON, 1, Decimal("5.00"), 0), (TUE, 3, Decimal("10000.01"), 1)])
 
 
-def test_a_nightly_run_leaves_the_days_before_its_start_alone(spark, database, tmp_path):
+@pytest.mark.parametrize("forget_catalog", [False, True])
+def test_a_nightly_run_leaves_the_days_before_its_start_alone(spark, database, tmp_path, forget_catalog):
     for batch, since in [(1, MON), (2, TUE)]:
         for day in (MON, TUE):
             write_lines(tmp_path / f"batch_no={batch}" / f"dt={day}" / "orders.txt", f"1\t7\t1\t{batch}\t")
-        report = run_nightly(spark, str(tmp_path), database, since)
+        report = tuples(run_nightly(spark, str(tmp_path), database, since))
+        if forget_catalog:
+            detach_table(spark, f"{database}.orders")
+            detach_table(spark, f"{database}.daily_report")
     assert_same_rows(report, [(MON, 1, Decimal(1), 0), (TUE, 1, Decimal(2), 0)])
+
+
+def test_redoing_a_day_of_the_summaries_leaves_the_files_of_other_days(spark, database, odd_dir):
+    orders, table = read_table(spark, odd_dir, "order_facts"), f"{database}.summaries"
+    refresh_summaries(orders, table, ALL_DAYS)
+    before = files_by_day(spark.table(table))
+    refresh_summaries(orders.where("dt <> '20171102'"), table, DayRange("20171101", "20171102"))
+    after = files_by_day(spark.table(table))
+    assert {day for day in before if after.get(day) != before[day]} == {"20171101", "20171102"}
+    assert "20171102" not in after

@@ -4,14 +4,18 @@ import os
 from datetime import datetime
 from decimal import Decimal
 from functools import partial
+from unittest import mock
 
 import pyarrow.parquet as pq
 import pytest
 
 from tallyhouse.jobs import streams
+from tallyhouse.operators.compaction import compact
+from tallyhouse.operators.rewrites import merge_rows
+from tallyhouse.sources.versions import DayTable
 from tallyhouse.sources.warehouse import SCHEMAS
-from tallyhouse.streaming.copies import thin_out_copies
-from tests.helpers import arrow_table, assert_same_rows, files_by_day, frame, stopping_at, write_lines
+from tallyhouse.streaming import sinks
+from tests.helpers import Stopped, arrow_table, assert_same_rows, files_by_day, frame, stopping_at, write_lines
 
 MON, TUE = "20171106", "20171107"
 
@@ -95,17 +99,58 @@ def test_a_batch_that_fails_after_its_rows_are_stored_is_not_counted_twice(spark
 
 def test_copies_are_recognised_after_a_restart_and_late_rows_count(stream):
     now, long_ago = datetime(2017, 10, 15, 0, 59, 59), datetime(2001, 1, 1, 5, 1)
-    entries = stream(streams.follow_hourly_entries, state_partitions=2)
+    entries = stream(streams.follow_hourly_entries)
     entries.deliver("entry_events", entry(1, now), entry(1, now), entry(2, None))
     entries.caught_up()
     entries.deliver("entry_events", entry(1, now), entry(3, now), entry(4, long_ago))
-    assert_same_rows(entries.caught_up(), [(datetime(2017, 10, 15), None, 2), (datetime(2001, 1, 1, 5), None, 1)])
+    expected = [(datetime(2017, 10, 15), None, 2, "20171015"), (datetime(2001, 1, 1, 5), None, 1, "20010101")]
+    assert_same_rows(entries.caught_up(), expected)
 
 
-def test_a_flood_of_copies_is_thinned_out_before_the_shuffle(spark):
-    flood = spark.range(0, 50_000, 1, 2).selectExpr("nullif(id % 3, 0) AS log_id", "'x' AS control")
-    thinned = thin_out_copies(flood).collect()
-    assert len(thinned) < 20 and set(thinned) == {(None, "x"), (1, "x"), (2, "x")}
+def test_a_flood_of_copies_counts_once_despite_a_stop_and_rewrites_only_its_own_day(stream):
+    monday, tuesday = datetime(2017, 11, 6, 9), datetime(2017, 11, 7, 9)
+    entries = stream(streams.follow_hourly_entries)
+    entries.deliver("entry_events", entry(1, monday))
+    before = set(entries.caught_up().inputFiles())
+    entries.deliver("entry_events", *[entry(2, tuesday)] * 50_000)
+    with stopping_at(" SET TBLPROPERTIES"):
+        entries.caught_up()
+    assert_same_rows(entries.caught_up().drop("day"), [(monday, None, 1), (tuesday, None, 1)])
+    assert before < set(entries.table().inputFiles())
+
+
+def test_a_streamed_table_can_be_merged_and_compacted_between_runs(spark, database, stream):
+    files = stream(streams.follow_order_files)
+    for number, day in enumerate([MON, TUE, TUE]):
+        write_lines(files.inbox / f"dt={day}" / f"{number}.txt", f"{number}\t7\t1\t5\tstreamed")
+        files.caught_up()
+    table = DayTable(spark, f"{database}.current")
+    assert table.days() == {MON, TUE}
+
+    merge_rows(table, frame(spark, [(0, 7, 1, None, "corrected", MON)], table.read().schema.toDDL()), ["id"])
+    compact(table)
+    expected = [(0, "corrected", MON), (1, "streamed", TUE), (2, "streamed", TUE)]
+    assert_same_rows(files.table().select("id", "remark", "dt"), expected)
+    assert len(files.table().inputFiles()) == 2
+
+    write_lines(files.inbox / f"dt={MON}" / "3.txt", "3")
+    assert_same_rows(files.caught_up().select("id", "remark", "dt"), [*expected, (3, None, MON)])
+
+
+def test_a_batch_stopped_between_two_files_is_completed_even_after_a_rewrite(spark, database, stream):
+    files, move = stream(streams.follow_order_files), sinks.move_into
+    write_lines(files.inbox / f"dt={MON}" / "a.txt", "1")
+    write_lines(files.inbox / f"dt={TUE}" / "a.txt", "2")
+
+    def move_and_stop(*arguments):
+        move(*arguments)
+        raise Stopped("after one file")
+
+    with mock.patch.object(sinks, "move_into", move_and_stop), pytest.raises(Exception, match="after one file"):
+        files.caught_up()
+    table = DayTable(spark, f"{database}.current")
+    table.replace(table.days(), table.read())
+    assert_same_rows(files.caught_up().select("id", "dt"), [(1, MON), (2, TUE)])
 
 
 def test_each_file_is_loaded_once_however_old_it_is(stream):

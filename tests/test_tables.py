@@ -6,12 +6,13 @@ import pytest
 from pyspark.errors import AnalysisException
 
 from tallyhouse.jobs.storage import declare_merchants
-from tallyhouse.operators.buckets import read_buckets
+from tallyhouse.operators.buckets import query_buckets
 from tallyhouse.session import scoped_settings
 from tallyhouse.sources.catalog import Buckets, create_table, describe_table, detach_table, list_partitions
 from tallyhouse.sources.delimited import Field, TextLayout
 from tallyhouse.sources.loads import load_days, load_days_checked, load_files
 from tallyhouse.sources.tables import store_table, write_table
+from tallyhouse.sources.text_tables import declare_text_table, refresh_text_table
 from tests.helpers import assert_same_rows, files_by_day, frame, plan_of, write_lines
 
 PAIRS = TextLayout([Field("key", "INT", required=True), Field("value", "STRING")])
@@ -92,20 +93,25 @@ def test_a_busy_day_is_written_by_several_tasks(spark, database):
     assert len(files_by_day(stored)["busy"]) >= 3
 
 
+def count_by_id(rows):
+    return rows.groupBy("id").count()
+
+
 def test_matching_buckets_group_and_join_without_a_shuffle(spark, database, as_if_large):
     buckets = Buckets(8, ["id"], sort_by=["n"])
     for name in "ab":
         store_table(spark.range(4000).selectExpr("id", "-id AS n"), f"{database}.{name}", buckets=buckets)
-    left, right = (read_buckets(spark, f"{database}.{name}").groupBy("id").count() for name in "ab")
+    tables = [f"{database}.a", f"{database}.b"]
+    joined = query_buckets(spark, tables, lambda left, right: count_by_id(left).join(count_by_id(right), "id"))
     assert describe_table(spark, f"{database}.a").buckets == buckets
-    assert "Exchange" not in plan_of(left.join(right, "id"))
+    assert "Exchange" not in plan_of(joined)
 
 
-def test_a_swollen_bucket_is_read_as_ordinary_splits(spark, database, as_if_large):
+def test_only_a_swollen_bucket_is_read_as_ordinary_splits(spark, database, as_if_large):
     rows = spark.range(90_000).selectExpr("IF(id % 3 = 0, 0, id % 1000) AS id", "xxhash64(id) AS n")
     store_table(rows, f"{database}.t", buckets=Buckets(8, ["id"]))
-    counts = read_buckets(spark, f"{database}.t").groupBy("id").count()
-    assert "Bucketed: true" not in plan_of(counts)
+    counts = query_buckets(spark, [f"{database}.t"], count_by_id)
+    assert (plan_of(counts).count("Bucketed: true"), plan_of(counts).count("Exchange")) == (1, 1)
     assert_same_rows(counts, rows.groupBy("id").count())
 
 
@@ -163,3 +169,33 @@ def test_bad_lines_are_quarantined_unchanged_until_a_corrected_delivery(spark, d
     load_days_checked(spark, str(tmp_path), table, quarantine, PAIRS)
     assert_same_rows(spark.table(quarantine), [])
     assert_same_rows(spark.table(table), [(1, "a", "20171101"), (2, "b", "20171101")])
+
+
+@pytest.mark.parametrize(("partition_by", "partition"), [([], None), (["dt"], None), (["dt", "key"], {"dt": "a"})])
+def test_a_failed_overwrite_keeps_the_old_rows(spark, database, partition_by, partition):
+    rows = [(1, "old", "a"), (None, "old", "a"), (2, "old", "b")]
+    stored = store_table(frame(spark, rows, DAILY_PAIRS), f"{database}.t", partition_by)
+    with pytest.raises(Exception, match="broken"):
+        write_table(stored.where("IF(value = 'old', raise_error('broken'), true)"), f"{database}.t", "overwrite", partition)
+    assert_same_rows(spark.table(f"{database}.t").select("key", "value", "dt"), rows)
+
+
+def test_overwriting_a_day_empties_its_other_subpartitions_whatever_their_values(spark, database):
+    table, rows = f"{database}.t", [(1, "a/b 50%", "x"), (2, None, "x"), (3, "kept", "y")]
+    store_table(frame(spark, rows, DAILY_PAIRS), table, ["dt", "value"])
+    write_table(frame(spark, [(9, "new")], PAIRS.schema), table, "overwrite", {"dt": "x"})
+    assert_same_rows(spark.table(table), [(9, "x", "new"), (3, "y", "kept")])
+
+
+def test_a_text_table_is_read_by_name_in_its_own_layout_and_sees_later_files(spark, database, tmp_path):
+    table = f"{database}.pairs"
+    write_lines(tmp_path / "dt=01" / "a.txt", "1;NA", "2;", "x;\\N;extra", "")
+    declare_text_table(spark, table, TextLayout(PAIRS.fields, ";", null_marker="NA"), str(tmp_path), ["dt"])
+    first = [(1, None, "01"), (2, "", "01"), (None, "\\N", "01"), (None, None, "01")]
+    assert_same_rows(spark.sql(f"SELECT * FROM {table}"), first)
+
+    delivered = {write_lines(tmp_path / f"dt={day}" / "b.txt", "3;c") for day in ("01", "02")}
+    refresh_text_table(spark, table)
+    assert_same_rows(spark.table(table), [*first, (3, "c", "01"), (3, "c", "02")])
+    assert set(tmp_path.glob("*/*")) == {*delivered, tmp_path / "dt=01" / "a.txt"}
+    assert len(spark.table(table).where("dt = '02'").inputFiles()) == 1

@@ -159,6 +159,13 @@ def test_range_frames_reach_across_blocks(spark, any_size, partition_by):
     assert_same_rows(result, expected)
 
 
+@pytest.mark.parametrize("partition_by", [[], ["team"]])
+def test_a_total_through_a_group_spans_slices(staff, any_size, partition_by):
+    through = windows.sum_through_group("pay", n_keys=1)
+    result = with_windows(staff, partition_by=partition_by, order_by=[desc("level"), "id"], through=through)
+    assert_same_rows(result, native(staff, partition_by, [desc("level")], ["sum(pay) OVER w"]))
+
+
 def test_a_range_frame_over_dates_counts_days(spark):
     days = [date(2017, 10, 31), date(2017, 11, 1), date(2017, 11, 1), date(2017, 11, 7), None]
     result = with_range_frames(frame(spark, zip(days), "day DATE"), order_by="day", week=Frame("count", preceding=6))
@@ -174,5 +181,5 @@ def test_impossible_windows_are_refused(staff):
         Frame("sum", "pay", preceding=-1)
     with pytest.raises(ValueError, match="integer or a date"):
         with_range_frames(staff, order_by="score", n=Frame("count"))
-    with pytest.raises(ValueError, match="not avg"):
-        with_range_frames(staff, order_by="level", mean=Frame("avg", "pay"))
+    with pytest.raises(ValueError, match="not median"):
+        with_range_frames(staff, order_by="level", middle=Frame("median", "pay"))

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.session import scoped_settings
 from tallyhouse.sources.filesystem import temporary_folder
-from tallyhouse.sources.workspace import new_folder, shared_folder
+from tallyhouse.sources.workspace import shared_folder, step_folder
 
 _STEP_SETTINGS = {
     # Once a step is stored, nothing can need its shuffle files again.
@@ -24,7 +24,7 @@ _STEP_OPTIONS = {"compression": "zstd", "parquet.block.size": 8 << 20, "parquet.
 
 def store(rows: DataFrame) -> DataFrame:
     """Write rows to the shared folder, where they outlive any executor, and read them back."""
-    return _store_in(new_folder(rows.sparkSession, "step"), rows)
+    return _store_in(step_folder(rows.sparkSession), rows)
 
 
 class Scratch(ExitStack):

@@ -1,13 +1,14 @@
 """Toxicity scores of texts whose disguised words have first been restored (see ``deobfuscation``).
 
-From labelled examples it learns a lexicon of offensive stems, in whatever language, and a logistic curve over how
-many words of a text, and what share of them, begin with one. It sees single words, not what a sentence means.
+From labelled examples it learns a weighted lexicon of offensive stems, in whatever language, and a logistic curve
+over their total weight in a text and its density. It sees single words, not what a sentence means.
 """
 
 from __future__ import annotations
 
+import re
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -17,9 +18,10 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.llm.arrays import combine, window_hashes
 from tallyhouse.llm.deobfuscation import CharacterModel, learn_characters
-from tallyhouse.llm.steps import Scratch, text_or_empty, unused_name
-from tallyhouse.llm.texts import Columns, map_tasks, sliced, with_text_columns
+from tallyhouse.llm.steps import Scratch, text_or_empty, totals, unused_name
+from tallyhouse.llm.texts import Columns, map_tasks, sliced, split_words, with_text_columns
 from tallyhouse.plans.sizing import spread
 
 THRESHOLD = 0.7
@@ -28,19 +30,20 @@ THRESHOLD = 0.7
 SHORTEST_STEM, LONGEST_STEM = 3, 16
 MAX_CANDIDATES = 2000
 
-# A stem joins the lexicon if this share of its uses is toxic, and if that is this many nats beyond chance.
-MIN_PURITY = 0.75
+# A stem joins the lexicon if toxic text uses it this many times as often, and if that is this many nats beyond chance.
+MIN_LIFT = 15
 MIN_EVIDENCE = 9.0
+MAX_USES_PER_EXAMPLE = 10
 
 CALIBRATION_FOLDS = 5
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """The character model, the offensive stems, and the coefficients of the logistic curve."""
+    """The character model, the offensive stems with their weights, and the coefficients of the logistic curve."""
 
     characters: CharacterModel
-    stems: tuple[str, ...]
+    stems: Mapping[str, float]
     coefficients: np.ndarray
 
     def scores(self, restored: list[bytes]) -> np.ndarray:
@@ -49,31 +52,31 @@ class ToxicityModel:
         if self.stems:
             # Doubled, so that a whole word and the stem after it need not share a space.
             spaced = pa.array([b" %b " % text.replace(b" ", b"  ") for text in restored], pa.large_string())
-            hits = pc.count_substring_regex(spaced, f" (?:{'|'.join(self.stems)})").to_numpy()
+            pattern = f" ({'|'.join(self.stems)})"
+            for row in np.flatnonzero(pc.match_substring_regex(spaced, pattern)):
+                hits[row] = sum(map(self.stems.get, re.findall(pattern, spaced[row].as_py())))
         return _logistic(_features(hits, np.array([len(text) for text in restored])) @ self.coefficients)
 
 
 def learn_toxicity(docs: DataFrame, labels: DataFrame, max_examples: int = 20_000) -> ToxicityModel:
     """Learn the character model from all ``docs``, and the rest from at most ``max_examples`` labelled ones.
 
-    ``labels`` holds ``doc_id`` and ``toxic`` (0 or 1); rows with a null in either are ignored. Equal texts count
-    once, as toxic if any of them is. Without toxic examples no text scores above one half.
+    ``labels`` holds ``doc_id`` and ``toxic`` (0 or 1); rows with a null in either are ignored. An id gives one example,
+    toxic if any of its labels is, and so does a group of near copies. Without toxic examples no score exceeds 0.5.
     """
     characters = learn_characters(docs)
     known = labels.select("doc_id", "toxic").dropna().join(docs.select("doc_id"), "doc_id", "left_semi")
-    chosen = known.groupBy("doc_id").agg(F.expr("max(toxic) = 1 AS toxic")).orderBy(F.xxhash64("doc_id")).limit(max_examples)
-    texts = spread(docs.select("doc_id", text_or_empty().alias("text"))).join(F.broadcast(chosen), "doc_id")
-    restored = with_text_columns(texts, lambda some: [characters.restore(some)], "text STRING")
-    one_per_id = restored.groupBy("doc_id", "toxic").agg(F.max("text").alias("text"))
+    chosen = known.groupBy("doc_id").agg(F.expr("max(toxic) = 1 AS toxic")).orderBy(F.xxhash64("doc_id"))
+    texts = docs.select("doc_id", text_or_empty().alias("text")).join(F.broadcast(chosen.limit(max_examples)), "doc_id")
     with Scratch() as scratch:
-        examples = spread(scratch.store(one_per_id.groupBy("text").agg(F.max("toxic").alias("toxic"))))
+        examples = _distinct_examples(texts, characters, scratch)
         uses = _Uses.gather(examples, _candidate_stems(examples))
 
     # The curve is fitted on examples that had no part in choosing the stems, or any hit would seem conclusive.
     folds, hits = np.arange(len(uses.toxic)) % CALIBRATION_FOLDS, np.zeros(len(uses.toxic))
     for fold in range(CALIBRATION_FOLDS):
-        hits[folds == fold] = uses.hits(uses.choose_stems(folds != fold))[folds == fold]
-    stems = tuple(uses.stems[number] for number in uses.choose_stems(folds >= 0))
+        hits[folds == fold] = uses.hits(uses.weigh_stems(folds != fold))[folds == fold]
+    stems = {stem: weight for stem, weight in zip(uses.stems, uses.weigh_stems(folds >= 0).tolist()) if weight}
     return ToxicityModel(characters, stems, _fit_logistic(_features(hits, uses.lengths), uses.toxic))
 
 
@@ -88,6 +91,24 @@ def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = THRESHO
     return score_toxicity(docs, model, score).where(F.col(score) < threshold).drop(score)
 
 
+def _distinct_examples(texts: DataFrame, characters: CharacterModel, scratch: Scratch) -> DataFrame:
+    """The restored examples without near copies, which would make every word of a much-copied text look telling."""
+
+    def restore(some: list[bytes]) -> Columns:
+        restored = characters.restore(some)
+        words = split_words([text + b" . . ." for text in restored])
+        triples, is_inside = window_hashes(words.hashes, 3), words.remaining() >= 3
+        extremes = [np.maximum.reduceat(combine(triples, seed) * is_inside, words.offsets[:-1]) for seed in range(18)]
+        marks = combine(combine(np.array(extremes[::3]), np.array(extremes[1::3])), np.array(extremes[2::3]))
+        return [restored, list(marks.view(np.int64).T)]
+
+    one_per_id = texts.groupBy("doc_id", "toxic").agg(F.max("text").alias("text"))
+    examples = scratch.store(with_text_columns(one_per_id, restore, "text STRING, marks ARRAY<BIGINT>"))
+    marks = examples.select("doc_id", "toxic", F.explode("marks").alias("mark"))
+    copies = marks.join(totals(marks, ["mark", "toxic"], first=F.min("doc_id")), ["mark", "toxic"])
+    return examples.join(scratch.store(copies.where("doc_id > first").select("doc_id").distinct()), "doc_id", "left_anti")
+
+
 def _stems_in(text: bytes) -> Iterator[tuple[str, int]]:
     """Each stem of each distinct word, with the number of times the word is used."""
     for word, count in Counter(text.decode().split()).items():
@@ -108,8 +129,8 @@ def _candidate_stems(examples: DataFrame) -> list[str]:
                 toxic.update(stems if is_toxic else ())
             yield [list(everywhere), list(everywhere.values()), [toxic.get(stem, 0) for stem in everywhere]]
 
-    counts = map_tasks(examples, count, "stem STRING, n BIGINT, toxic BIGINT").groupBy("stem")
-    counts = counts.agg(F.sum("n").alias("n"), F.sum("toxic").alias("toxic")).where("toxic >= 2 AND 2 * toxic >= n")
+    counts = map_tasks(examples.select("text", "toxic"), count, "stem STRING, n BIGINT, toxic BIGINT").groupBy("stem")
+    counts = counts.agg(F.sum("n").alias("n"), F.sum("toxic").alias("toxic")).where("toxic >= 2 AND 4 * toxic >= n")
     best = counts.orderBy(F.expr("-toxic * toxic / n"), "stem").take(MAX_CANDIDATES)
     return sorted((row.stem for row in best), key=lambda stem: (stem.endswith(" "), -len(stem), stem))
 
@@ -142,31 +163,34 @@ class _Uses(NamedTuple):
         owners = np.repeat(np.arange(len(uses)), np.diff(uses.offsets))
         return _Uses(stems, toxic.to_numpy(), lengths.to_numpy(), owners, uses.keys.to_numpy(), uses.items.to_numpy())
 
-    def hits(self, chosen: list[int]) -> np.ndarray:
-        """How many words of each example begin with a chosen stem."""
-        return np.bincount(self.examples, self.counts * np.isin(self.numbers, chosen), len(self.toxic))
-
-    def choose_stems(self, included: np.ndarray) -> list[int]:
-        """Pick stems one by one. An example counts for less with each that explains it, so chance company does not."""
-        size = (self.lengths + 1.0) * included
-        chance = (size @ self.toxic + 1) / (size.sum() + 2)
-        strength, is_toxic = (1 + np.log(self.counts)) * included[self.examples], self.toxic[self.examples]
-        against = np.bincount(self.numbers, strength * ~is_toxic, len(self.stems))
-        examples, numbers, strength = self.examples[is_toxic], self.numbers[is_toxic], strength[is_toxic]
-        support = np.bincount(numbers, strength, len(self.stems))
-        purity = (support + chance / 2) / (support + against + 1 / 2)
-        worth = np.where(purity >= MIN_PURITY, np.log(purity / chance), 0)
-
-        chosen, explained = [], np.zeros(len(self.toxic))
+    def hits(self, weights: np.ndarray) -> np.ndarray:
+        """The total weight of the stems in each example."""
+        return np.bincount(self.examples, self.counts * weights[self.numbers], len(self.toxic))
+
+    def weigh_stems(self, included: np.ndarray) -> np.ndarray:
+        """Pick stems one by one, and weigh them by how much more toxic text uses them; the others weigh 0.
+
+        An example counts for less with each stem that explains it, so words that merely keep it company stay out.
+        """
+        size, n_stems = (self.lengths + 1.0) * included, len(self.stems)
+        odds = (size @ self.toxic + 1) / (size @ ~self.toxic + 1)
+        counts = np.minimum(self.counts, MAX_USES_PER_EXAMPLE) * included[self.examples]
+        in_toxic = self.toxic[self.examples] & included[self.examples]
+        support, against = (np.bincount(self.numbers, counts * side, n_stems) for side in (in_toxic, ~in_toxic))
+        lift = (support + odds) / (against + 1) / odds
+        worth = np.where(lift >= MIN_LIFT, np.log(lift * (1 + odds) / (1 + lift * odds)), 0)
+
+        examples, numbers, strength = self.examples[in_toxic], self.numbers[in_toxic], 1 + np.log(self.counts[in_toxic])
+        weights, explained = np.zeros(n_stems), np.ones(len(self.toxic))
         while worth.any():
-            evidence = worth * np.bincount(numbers, strength / (1 + explained[examples]), len(self.stems))
-            best = int(evidence.argmax())
+            evidence = worth * np.bincount(numbers, strength / np.sqrt(explained[examples]), n_stems)
+            best = evidence.argmax()
             if evidence[best] < MIN_EVIDENCE:
                 break
-            chosen.append(best)
+            weights[best] = np.log(lift[best]) / np.log(4 * MIN_LIFT)
             explained[examples[numbers == best]] += 1
             worth[[stem.startswith(self.stems[best]) or self.stems[best].startswith(stem) for stem in self.stems]] = 0
-        return chosen
+        return weights
 
 
 def _features(hits: np.ndarray, lengths: np.ndarray) -> np.ndarray:

@@ -8,6 +8,8 @@ is a single pass of built-in functions without a shuffle.
 
 from __future__ import annotations
 
+import codecs
+import math
 from collections.abc import Mapping, Sequence
 from itertools import groupby
 from operator import itemgetter
@@ -37,7 +39,7 @@ def learn_pii(annotated: DataFrame, *, precision: float = 0.95, max_examples: in
     """Learn from at most ``max_examples`` rows of ``text`` and ``spans`` (kind, start, stop, in code points).
 
     A candidate is positive if it equals an annotated span. A kind's threshold is the lowest, but at least one half,
-    at which the uncertain candidates of the held-out texts reach ``precision``.
+    at which the uncertain candidates of the held-out texts reach ``precision``; if there is none, they are all refused.
     """
     sample = annotated.select(text_or_empty().alias("text"), "spans").orderBy(F.xxhash64("text")).limit(max_examples)
     found = sample.repartition(core_count(sample.sparkSession)).select("*", F.inline(candidates_in(F.col("text"))))
@@ -68,7 +70,7 @@ def find_pii(docs: DataFrame, model: PiiModel) -> DataFrame:
 
 def _threshold(trees: Ensemble, cells: Sequence[Cell], precision: float) -> float:
     ranked = sorted(((probability(trees.log_odds(cell.features)), *cell[1:]) for cell in cells), reverse=True)
-    lowest, positives, total = 1.0, 0, 0
+    lowest, positives, total = math.inf, 0, 0
     for value, equals in groupby(ranked, itemgetter(0)):
         for _, own_positives, own_total in equals:
             positives, total = positives + own_positives, total + own_total
@@ -101,7 +103,8 @@ def _redact(text: Column, spans: Column) -> Column:
 
     def rewrite(runs: Column, wide: Column) -> Column:
         def part(gap: Column, run: Column) -> Column:
-            kept = F.decode(F.substring(wide, 4 * gap.start + 1, 4 * (gap.stop - gap.start)), "UTF-32")
+            points = F.substring(wide, 4 * gap.start + 1, 4 * (gap.stop - gap.start))
+            kept = F.decode(F.concat(F.lit(codecs.BOM_UTF32_BE), points), "UTF-32")
             return F.concat_ws("", kept, F.concat(F.lit("["), F.upper(run.kind), F.lit("]")))
 
         return F.array_join(F.zip_with(gaps(runs, F.length(text)), runs, part), "")

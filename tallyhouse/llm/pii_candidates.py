@@ -31,7 +31,7 @@ class Generator(NamedTuple):
 _MAILBOX = r"(?:\G|(?<![A-Za-z0-9._%+-]))[A-Za-z0-9._%+-]++"
 _AT = r"(?: ?[\[(](?:at|AT)[\])] ?| (?:at|AT|@) )"
 _DOT = r"(?: ?[\[(](?:dot|DOT|\.)[\])] ?| (?:dot|DOT) |\.)"
-_SPELLED = ("at]", "at)", "AT]", "AT)", " @ ", "dot]", "dot)", "DOT]", "DOT)", " dot ", " DOT ")
+_SPELLED = ("at]", "at)", "AT]", "AT)", " at ", " AT ", " @ ")
 
 GENERATORS = (
     Generator("email", rf"{_MAILBOX}@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++", True, ("@",)),
@@ -51,7 +51,7 @@ CUES = {
     "email": "mail|contact|write|reach",
     "ip": "ip|host|client|address|login",
     "card": "card|visa|mastercard|amex|carte|karte|tarjeta",
-    "phone": "phone|tel|tél|call|mobile|cell|fax|handy",
+    "phone": "phone|telephone|telefon|teléfono|tel|call|mobile|cell|fax",
 }
 COUNTER_CUES = "order|invoice|isbn|serial|version|ref|tracking|total|price|timestamp|mac"
 CONTEXT_CHARACTERS = 24
@@ -69,12 +69,15 @@ def candidates_in(text: Column) -> Column:
                 "kind": F.lit(kind),
                 "standard": F.lit(standard),
                 "matches": F.regexp_extract_all(text, F.lit(pattern), 0),
-                "gaps": F.split(text, pattern),
+                "pattern": F.lit(pattern),
             }
             searches.append(F.when(is_promising, _struct(**fields)))
         return F.filter(F.array(*searches), lambda found: F.size(found.matches) > 0)
 
-    return F.flatten(F.transform(let(text.rlike("[0-9]"), search), _place))
+    def with_gaps(found: Column) -> Column:
+        return found.withField("gaps", F.split(text, found.pattern))
+
+    return F.flatten(F.transform(F.transform(let(text.rlike("[0-9]"), search), with_gaps), _place))
 
 
 def _place(found: Column) -> Column:
@@ -125,7 +128,7 @@ def _features(found: Column, value: Column, before: Column, after: Column) -> Co
         "has_issuer_digit": value.rlike("^[3-6]"),
         "continues_left": before.rlike(r"(?:\w|[0-9][.,:/-])\z"),
         "continues_right": after.rlike(r"^(?:\w|[.,:/-][0-9])"),
-        "cued": by_kind(**{kind: before.rlike(rf"\b(?:e-?)?(?:{words})") for kind, words in CUES.items()}),
+        "cued": by_kind(**{kind: before.rlike(rf"\b(?:e-?)?(?:{words})s?\b") for kind, words in CUES.items()}),
         "counter_cued": before.rlike(rf"\b(?:{COUNTER_CUES})\b"),
     }
     return _struct(**{name: feature.cast("int") for name, feature in features.items()})

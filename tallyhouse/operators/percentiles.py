@@ -12,7 +12,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.joins import join_on_keys, skew_join
+from tallyhouse.operators.aggregates import summarize
+from tallyhouse.operators.joins import skew_join
 from tallyhouse.operators.windows import partition_sum, running_sum, with_windows
 from tallyhouse.plans.reuse import store_step
 from tallyhouse.quoting import identifier
@@ -64,16 +65,17 @@ def bounded_percentiles(
         return bounded_percentiles(rows.selectExpr("*", "0 AS _all"), ["_all"], column, fractions, bins).drop("_all")
     names = [identifier(key) for key in keys]
     counts = _value_counts(rows, keys, column)
-    few_values = counts.groupBy(*names).agg(F.expr("count(_value) AS _distinct")).where(f"_distinct < {bins:d}")
-    exact = (
-        skew_join(counts, store_step(few_values), keys, "semi", nulls_match=True)
-        .groupBy(*names)
-        .agg(F.expr(f"percentile(_value, array({', '.join(_literals(fractions))}), _count) AS _exact"))
-    )
-    sketched = sketched_percentiles(rows, keys, column, fractions, accuracy=bins)
-    return join_on_keys(sketched, exact, keys, "left", nulls_match=True).selectExpr(
-        *names, "n_values", "coalesce(_exact, percentiles) AS percentiles"
+    sizes = counts.groupBy(*names).agg(F.expr("count(_value) AS _distinct"))
+    many_values = store_step(sizes.where(f"_distinct >= {bins:d}"))
+    exact = summarize(
+        skew_join(counts, many_values, keys, "anti", nulls_match=True),
+        keys,
+        n_values="sum(_count)",
+        percentiles=f"percentile(_value, array({', '.join(_literals(fractions))}), _count)",
     )
+    # With no such group, adaptive execution drops this branch and its second scan.
+    unanswered = skew_join(rows, many_values, keys, "semi", nulls_match=True)
+    return exact.union(sketched_percentiles(unanswered, keys, column, fractions, accuracy=bins))
 
 
 def one_row_per_percent(groups: DataFrame, percents: Sequence[int], value_name: str) -> DataFrame:

@@ -11,7 +11,7 @@ import inspect
 import sys
 import types
 import typing
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from decimal import Decimal
 
 from pyspark.errors import AnalysisException
@@ -45,9 +45,9 @@ COMMANDS = {
 }
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
-    """Run one subcommand, and show, explain or store its result."""
-    parsed = _parser().parse_args(arguments)
+def main(arguments: Sequence[str] | None = None, commands: Mapping[str, Callable] | None = None) -> None:
+    """Run one of the commands, by default the warehouse's, and show, explain or store its result."""
+    parsed = _parser(commands or COMMANDS | all_jobs()).parse_args(arguments)
     spark = SparkSession.getActiveSession() or build_session(parsed.master)
     try:
         result = parsed.function(spark, **{name: getattr(parsed, name) for name in _parameters(parsed.function)})
@@ -68,7 +68,7 @@ def _deliver(result: DataFrame, parsed: argparse.Namespace) -> None:
         result.show(parsed.show)
 
 
-def _parser() -> argparse.ArgumentParser:
+def _parser(commands: Mapping[str, Callable]) -> argparse.ArgumentParser:
     common = argparse.ArgumentParser(add_help=False)
     common.add_argument("--master", help="Spark master; by default the one that spark-submit was given")
     common.add_argument("--output", metavar="FOLDER", help="write the whole result to this new folder")
@@ -76,9 +76,9 @@ def _parser() -> argparse.ArgumentParser:
     common.add_argument("--explain", action="store_true", help="print the plan of the result instead of its rows")
     common.add_argument("--show", type=int, default=20, metavar="ROWS", help="how many rows to print")
 
-    parser = argparse.ArgumentParser(prog="tallyhouse", description="Reports and upkeep for daily warehouse tables.")
+    parser = argparse.ArgumentParser(prog="tallyhouse", description="Reports on tables, and their upkeep.")
     subcommands = parser.add_subparsers(required=True, metavar="COMMAND")
-    for name, function in (COMMANDS | all_jobs()).items():
+    for name, function in commands.items():
         description = inspect.getdoc(function).replace("``", "")
         summary = description.splitlines()[0]
         command = subcommands.add_parser(name, parents=[common], help=summary, description=description)

@@ -6,6 +6,7 @@ import importlib
 import inspect
 import pkgutil
 from collections.abc import Callable
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -16,12 +17,16 @@ def all_jobs() -> dict[str, Callable[..., DataFrame]]:
     """Every public function of the ``jobs`` package that maps ``(spark, data_dir)`` to a DataFrame."""
     found = {}
     for entry in pkgutil.iter_modules(jobs.__path__, f"{jobs.__name__}."):
-        for name, member in vars(importlib.import_module(entry.name)).items():
-            if inspect.isfunction(member) and member.__module__ == entry.name and _is_job(member):
-                found[name] = member
+        found |= jobs_in(importlib.import_module(entry.name))
     return found
 
 
+def jobs_in(module: ModuleType) -> dict[str, Callable[..., DataFrame]]:
+    """The jobs that one module defines."""
+    functions = {name: member for name, member in vars(module).items() if inspect.isfunction(member)}
+    return {name: job for name, job in functions.items() if job.__module__ == module.__name__ and _is_job(job)}
+
+
 def _is_job(function: Callable) -> bool:
     signature = inspect.signature(function)
     return (

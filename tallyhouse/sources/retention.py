@@ -35,19 +35,20 @@ def superseded_paths(spark: SparkSession, table: str) -> list[str]:
 
 
 def superseded_files(spark: SparkSession, table: str) -> DataFrame:
-    """Each data file within :func:`superseded_paths`: its partition values as text, ``path``, ``n_bytes`` and ``n_rows``."""
+    """The data files within :func:`superseded_paths`: partition values as text, ``path``, ``n_bytes``, ``n_rows``."""
     target, paths = VersionedTable(spark, table), superseded_paths(spark, table)
     schema = target.read().drop(*target.info.partition_by).schema
     stored = spark.read.load(paths, target.info.file_format, schema, recursiveFileLookup=True, **target.info.options)
     counts = stored.groupBy("_metadata.file_path").count().select(_unescaped(F.col("file_path")).alias("path"), "count")
-    values = (
-        F.nullif(_unescaped(F.substring_index(F.substring_index("path", f"/{column}=", -1), "/", 1)), F.lit(NULL_PARTITION))
-        .alias(column)
-        for column in target.info.partition_by
-    )
+    values = (_partition_value(column).alias(column) for column in target.info.partition_by)
     files = list_files(spark, paths).join(counts, "path", "left")
     return files.select(*values, "path", F.col("length").alias("n_bytes"), F.expr("coalesce(count, 0) AS n_rows"))
 
 
+def _partition_value(column: str) -> Column:
+    folder = F.substring_index(F.substring_index("path", f"/{column}=", -1), "/", 1)
+    return F.nullif(_unescaped(folder), F.lit(NULL_PARTITION))
+
+
 def _unescaped(text: Column) -> Column:
     return F.url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))

@@ -52,11 +52,13 @@ class VersionedTable:
     def folders(self, partitions: Iterable[Partition] | None = None) -> dict[Partition, str]:
         """The folder that each listed partition, or each given one, is read from."""
         wanted = self.partitions() if partitions is None else partitions
-        return {one: partition_location(self.spark, self.name, dict(zip(self.info.partition_by, one))) for one in wanted}
+        columns = self.info.partition_by
+        return {one: partition_location(self.spark, self.name, dict(zip(columns, one))) for one in wanted}
 
     def selects(self, partition: Partition) -> Column:
         """A condition that selects one partition and prunes all others."""
-        tests = [f"{identifier(column)} <=> {literal(value)}" for column, value in zip(self.info.partition_by, partition)]
+        values = zip(self.info.partition_by, partition)
+        tests = [f"{identifier(column)} <=> {literal(value)}" for column, value in values]
         return F.expr(" AND ".join(tests) or "true")
 
     def read(self) -> DataFrame:

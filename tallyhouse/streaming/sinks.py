@@ -6,7 +6,7 @@ import uuid
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import StreamingQuery
 
 from tallyhouse.operators.joins import join_on_keys
 from tallyhouse.plans.reuse import cached
@@ -47,7 +47,11 @@ def for_each_batch(
 def append_to_table(rows: DataFrame, table: str, checkpoint: str, *, every: str | None = None) -> StreamingQuery:
     """Start appending a stream to an ordinary table, which may be rewritten or compacted while the stream pauses."""
     spark = rows.sparkSession
-    return for_each_batch(rows, lambda *batch: append_batch(VersionedTable(spark, table), *batch), checkpoint, every=every)
+
+    def store(batch: DataFrame, number: int) -> None:
+        append_batch(VersionedTable(spark, table), batch, number)
+
+    return for_each_batch(rows, store, checkpoint, every=every)
 
 
 def append_batch(table: VersionedTable, rows: DataFrame, number: int) -> None:

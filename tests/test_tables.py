@@ -175,8 +175,9 @@ def test_bad_lines_are_quarantined_unchanged_until_a_corrected_delivery(spark, d
 def test_a_failed_overwrite_keeps_the_old_rows(spark, database, partition_by, partition):
     rows = [(1, "old", "a"), (None, "old", "a"), (2, "old", "b")]
     stored = store_table(frame(spark, rows, DAILY_PAIRS), f"{database}.t", partition_by)
+    failing = stored.where("IF(value = 'old', raise_error('broken'), true)")
     with pytest.raises(Exception, match="broken"):
-        write_table(stored.where("IF(value = 'old', raise_error('broken'), true)"), f"{database}.t", "overwrite", partition)
+        write_table(failing, f"{database}.t", "overwrite", partition)
     assert_same_rows(spark.table(f"{database}.t").select("key", "value", "dt"), rows)
 
 

@@ -26,7 +26,8 @@ def order(poi_id, price, minutes=None):
 
 def test_exactly_ten_thousand_is_not_high_revenue(spark, tables):
     orders = [order(1, "9999.99"), order(1, "0.01"), order(2, "10000.02"), order(2, "-0.01"), order(3, None)]
-    assert_same_rows(high_revenue_merchants(spark, tables(order_facts=orders)), [("20171101", 9, 2, Decimal("10000.01"))])
+    result = high_revenue_merchants(spark, tables(order_facts=orders))
+    assert_same_rows(result, [("20171101", 9, 2, Decimal("10000.01"))])
 
 
 def test_the_top_fifth_of_six_merchants_is_two_and_ties_go_to_the_lower_id(spark, tables):
@@ -56,7 +57,8 @@ def test_ids_have_at_most_eighteen_digits_and_prices_two_decimals(spark, tables,
 
 
 def test_only_an_absent_null_or_empty_marker_is_organic(spark, tables):
-    markers = ["", ',"ad":null', ',"ad":""', ',"AD":"x"', ',"ad":" "', ',"ad":"null"', ',"ad":false', ',"ad":0', ',"ad":{}']
+    markers = ["", ',"ad":null', ',"ad":""', ',"AD":"x"']
+    markers += [',"ad":" "', ',"ad":"null"', ',"ad":false', ',"ad":0', ',"ad":{}']
     details = ['{"attribute":{"poi_id":%d%s}}' % pair for pair in enumerate(markers)]
     entries = [(poi_id, 1, poi_id, "b_IWSaX", detail, None, "20171107") for poi_id, detail in enumerate(details)]
     assert_same_rows(organic_entries(spark, tables(entry_events=entries)), [("20171107", n, 1) for n in (0, 1, 2, 3)])

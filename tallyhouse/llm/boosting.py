@@ -51,12 +51,15 @@ class Ensemble(NamedTuple):
     def calibrated(self, held_out: Sequence[Cell]) -> Ensemble:
         """Refit scale and shift on examples that the trees have not seen (Platt, 1999)."""
         margins, scale, shift = [Ensemble(self.trees).log_odds(cell.features) for cell in held_out], 0.0, 0.0
-        for _ in range(50):
-            slopes = [_slope(cell, scale * margin + shift) for cell, margin in zip(held_out, margins)]
-            pull = sum(gradient * margin for (gradient, _), margin in zip(slopes, margins)) - RIDGE * (scale - 1)
-            scale += pull / (sum(curve * margin**2 for (_, curve), margin in zip(slopes, margins)) + RIDGE)
+
+        def newton_step(inputs: Sequence[float], prior_pull: float) -> float:
             slopes = [_slope(cell, scale * margin + shift) for cell, margin in zip(held_out, margins)]
-            shift += (sum(gradient for gradient, _ in slopes) - RIDGE * shift) / (sum(curve for _, curve in slopes) + RIDGE)
+            pull = sum(gradient * x for (gradient, _), x in zip(slopes, inputs)) + RIDGE * prior_pull
+            return pull / (sum(curve * x * x for (_, curve), x in zip(slopes, inputs)) + RIDGE)
+
+        for _ in range(50):
+            scale += newton_step(margins, 1 - scale)
+            shift += newton_step([1.0] * len(margins), -shift)
         return Ensemble(self.trees, scale, shift)
 
 
@@ -69,7 +72,8 @@ def boost(cells: Sequence[Cell], n_trees: int = 30, depth: int = 4, rate: float
     """Fit trees one after another to the gradient of the logistic loss, with Newton steps in the leaves."""
     trees, margins = [], [0.0] * len(cells)
     for _ in range(n_trees):
-        trees.append(_grow([(cell.features, *_slope(cell, margin)) for cell, margin in zip(cells, margins)], depth, rate))
+        slopes = [(cell.features, *_slope(cell, margin)) for cell, margin in zip(cells, margins)]
+        trees.append(_grow(slopes, depth, rate))
         margins = [margin + _leaf(trees[-1], cell.features) for cell, margin in zip(cells, margins)]
     return Ensemble(trees)
 
@@ -110,4 +114,5 @@ def _leaf(tree: Split | float, features: Mapping[str, int]) -> float:
 def _tree_sql(tree: Split | float, struct: str) -> str:
     if not isinstance(tree, Split):
         return f"{tree!r}D"
-    return f"if({struct}.{tree.feature} <= {tree.at_most}, {_tree_sql(tree.low, struct)}, {_tree_sql(tree.high, struct)})"
+    low, high = _tree_sql(tree.low, struct), _tree_sql(tree.high, struct)
+    return f"if({struct}.{tree.feature} <= {tree.at_most}, {low}, {high})"

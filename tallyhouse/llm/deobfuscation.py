@@ -115,7 +115,8 @@ def learn_characters(docs: DataFrame) -> CharacterModel:
             np.add.at(found, grams, 1)
         yield [np.flatnonzero(found), found[found > 0]]
 
-    grams, found = map_tasks(spread(docs.select("text")), count, "gram INT, n BIGINT").groupBy("gram").sum("n").toArrow()
+    tallies = map_tasks(spread(docs.select("text")), count, "gram INT, n BIGINT")
+    grams, found = tallies.groupBy("gram").sum("n").toArrow()
     counts = np.zeros((N_SYMBOLS,) * ORDER, np.float32)
     counts.flat[grams.to_numpy()] = found.to_numpy()
     # Breaks that follow each other are one break: they are neither counted nor charged.

@@ -38,7 +38,8 @@ def chunks_of(text: Column, mean_words: int = MEAN_CHUNK_WORDS, max_bytes: int =
             return F.transform(cuts, lambda cut, i: passage(F.coalesce(F.get(cuts, i - 1), F.lit(0)), cut))
 
         places = F.sequence(F.lit(1), count)
-        return let(F.filter(places, lambda i: (i == count) | (F.hash(words[i - 1], words[i]) % mean_words == 0)), between)
+        ends = F.filter(places, lambda i: (i == count) | (F.hash(words[i - 1], F.get(words, i)) % mean_words == 0))
+        return let(ends, between)
 
     def by_size(passage: Column) -> Column:
         def cut(data: Column) -> Column:

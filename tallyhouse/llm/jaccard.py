@@ -49,7 +49,7 @@ class Similarity:
 
 
 class Pairs(NamedTuple):
-    """A join's result: ``members`` (doc_id, n_shingles, set_id), and ``links`` (left, right, jaccard) between set ids."""
+    """``members`` (doc_id, n_shingles, set_id), and ``links`` (left, right, jaccard) between set ids."""
 
     members: DataFrame
     links: DataFrame
@@ -133,7 +133,8 @@ class _Join:
             ["signature"],
             **{name: F.min_by(name, "node") for name in ("node", "size", "reach")},
         )
-        roots = connected_components(self.verify(postings.join(_other(pivots), "signature").where(_may_link())), self.scratch)
+        links = self.verify(postings.join(_other(pivots), "signature").where(_may_link()))
+        roots = connected_components(links, self.scratch)
 
         done, affordable = 0, postings.count()
         while done < _TURNS:
@@ -150,7 +151,7 @@ class _Join:
         return roots
 
     def _openings(self, postings: DataFrame, roots: DataFrame) -> tuple[DataFrame, DataFrame]:
-        """The postings of signatures that span groups, and each with the other groups in which it may have a partner."""
+        """The postings of signatures that span groups; and each with the other groups that may hold a partner."""
         placed = _with_roots(postings, roots)
         spanning = totals(placed, ["signature"], low=F.min("root"), high=F.max("root")).where("low < high")
         placed = self.scratch.store(placed.join(spanning, "signature", "left_semi"))

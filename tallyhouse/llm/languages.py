@@ -168,7 +168,7 @@ def _word_scores(words: _ScriptWords, profiles: LanguageProfiles) -> np.ndarray:
 
 
 def best_spans(scores: np.ndarray, offsets: np.ndarray, penalty: int) -> np.ndarray:
-    """The Viterbi labelling of the texts that ``offsets`` delimit: each span's text, first word, last word and label."""
+    """The Viterbi labelling of the texts between ``offsets``: each span's text, first word, last word and label."""
     behind = _path_deficits(scores, offsets, penalty)
     # A path that is more than the penalty behind is dropped: the next word's path switches from the leader instead.
     dropped = np.maximum.accumulate(np.where(behind < -penalty, np.arange(len(scores), dtype=np.int32), -1), axis=1)

@@ -66,10 +66,10 @@ def mix_sources(
     plan = F.col(name)
     plans = leaves.selectExpr(f"struct(leaf, budget DIV n_tokens AS full_epochs, last_key) AS {name}")
     is_in_last = F.coalesce(_shuffle_key(identity, plan.full_epochs) <= plan.last_key, F.lit(False))
-    epochs = F.slice(F.sequence(F.lit(0), F.lit(max_epochs)), 1, (plan.full_epochs + is_in_last.cast("int")).cast("int"))
-    draws = F.transform(epochs, lambda epoch: F.struct(epoch.alias("epoch"), _shuffle_key(identity, epoch).alias("key")))
-    drawn = docs.join(plans, leaf == plan.leaf).withColumn(name, F.explode(draws))
-    chosen = drawn.withColumns({"n_tokens": n_tokens, "epoch": plan.epoch, "shuffle_key": plan.key})
+    epochs = F.array_repeat(F.lit(0), (plan.full_epochs + is_in_last.cast("int")).cast("int"))
+    drawn = docs.join(plans, leaf == plan.leaf).withColumns({name: epochs, "n_tokens": n_tokens})
+    drawn = drawn.withColumn("epoch", F.explode(F.transform(name, lambda _, epoch: epoch)))
+    chosen = drawn.withColumn("shuffle_key", _shuffle_key(identity, F.col("epoch")))
     return Mixture(chosen.drop(name), leaves.drop("last_key"))
 
 
@@ -112,7 +112,8 @@ def _divide(nodes: DataFrame) -> DataFrame:
     whole = F.floor("exact")
     by_remainder = siblings.orderBy(whole >= F.col("capacity"), whole - F.col("exact"), "path")
     rounds_up = F.row_number().over(by_remainder) <= F.col("total") - F.sum(whole).over(siblings)
-    return nodes.select(F.col("path").alias("parent"), F.least("capacity", whole + rounds_up.cast("int")).alias("total"))
+    total = F.least("capacity", whole + rounds_up.cast("int"))
+    return nodes.select(F.col("path").alias("parent"), total.alias("total"))
 
 
 def _last_keys(rows: DataFrame, leaves: DataFrame) -> DataFrame:
@@ -122,10 +123,12 @@ def _last_keys(rows: DataFrame, leaves: DataFrame) -> DataFrame:
     runs out, and only that range is put in order, so no task sees more than about sqrt(n) rows of a leaf.
     """
     remaining = leaves.withColumn("wanted", F.col("budget") % F.col("n_tokens")).where("wanted > 0")
-    keyed = rows.join(remaining, "leaf").withColumn("key", _shuffle_key(F.col("identity"), F.expr("budget DIV n_tokens")))
+    key = _shuffle_key(F.col("identity"), F.expr("budget DIV n_tokens"))
+    keyed = rows.join(remaining, "leaf").withColumn("key", key)
     keyed = keyed.withColumn("range", F.expr("shiftright(key, 63 - int(log2(n_documents) / 2))"))
     last_range = _where_met(keyed, "range")
-    return _where_met(keyed.drop("wanted").join(last_range, ["leaf", "range"]), "key").selectExpr("leaf", "key AS last_key")
+    in_last_range = keyed.drop("wanted").join(last_range, ["leaf", "range"])
+    return _where_met(in_last_range, "key").selectExpr("leaf", "key AS last_key")
 
 
 def _where_met(keyed: DataFrame, order: str) -> DataFrame:

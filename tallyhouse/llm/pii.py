@@ -45,20 +45,22 @@ def learn_pii(annotated: DataFrame, *, precision: float = 0.95, max_examples: in
     found = sample.repartition(core_count(sample.sparkSession)).select("*", F.inline(candidates_in(F.col("text"))))
     is_positive = F.expr("exists(spans, s -> s.kind = kind AND s.start = start AND s.stop = stop)")
     keys = (F.hash("text") % HELD_OUT_ONE_IN == 0).alias("held_out"), "certain", "features"
-    rows = sorted(found.groupBy(*keys).agg(F.count_if(is_positive).alias("positives"), F.count("*").alias("n")).collect())
+    counts = found.groupBy(*keys).agg(F.count_if(is_positive).alias("positives"), F.count("*").alias("n"))
+    rows = sorted(counts.collect())
     cells = [(row, Cell(row.features.asDict(), row.positives, row.n)) for row in rows]
 
     trees = boost([cell for row, cell in cells if not row.held_out])
     trees = trees.calibrated([cell for row, cell in cells if row.held_out])
     doubtful = [cell for row, cell in cells if row.held_out and not row.certain]
-    by_kind = {kind: [cell for cell in doubtful if GENERATORS[cell.features["generator"]].kind == kind] for kind in KINDS}
+    kinds = [GENERATORS[cell.features["generator"]].kind for cell in doubtful]
+    by_kind = {kind: [cell for cell, own in zip(doubtful, kinds) if own == kind] for kind in KINDS}
     return PiiModel(trees, {kind: _threshold(trees, own, precision) for kind, own in by_kind.items()})
 
 
 def find_pii(docs: DataFrame, model: PiiModel) -> DataFrame:
     """Add ``spans`` and ``redacted`` to every row, from its text alone.
 
-    Spans have ``kind``, ``start``, ``stop`` (in code points), ``certain`` and ``probability``, and are ordered by start.
+    Spans have ``kind``, ``start``, ``stop`` (in code points), ``certain`` and ``probability``, in order of start.
     An uncertain one that lies inside another is left out. In ``redacted``, each run of overlapping spans is replaced
     by the first one's kind, as in ``[EMAIL]``. A null text has no spans and becomes empty.
     """
@@ -110,5 +112,6 @@ def _redact(text: Column, spans: Column) -> Column:
         return F.array_join(F.zip_with(gaps(runs, F.length(text)), runs, part), "")
 
     # In UTF-32 a cut needs no scan from the start of the text.
-    rewritten = let(F.encode(text, "UTF-32"), lambda wide: let(covering_runs(spans, describe), lambda runs: rewrite(runs, wide)))
+    wide = F.encode(text, "UTF-32")
+    rewritten = let(wide, lambda points: let(covering_runs(spans, describe), lambda runs: rewrite(runs, points)))
     return F.when(F.size(spans) == 0, text).otherwise(rewritten)

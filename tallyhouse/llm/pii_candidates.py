@@ -31,6 +31,7 @@ class Generator(NamedTuple):
 _MAILBOX = r"(?:\G|(?<![A-Za-z0-9._%+-]))[A-Za-z0-9._%+-]++"
 _AT = r"(?: ?[\[(](?:at|AT)[\])] ?| (?:at|AT|@) )"
 _DOT = r"(?: ?[\[(](?:dot|DOT|\.)[\])] ?| (?:dot|DOT) |\.)"
+_COUNTRY_AND_AREA = r"(?:\+[0-9]{1,3}[ .-]?)?(?:\([0-9]{2,4}\)|[0-9]{2,4})"
 _SPELLED = ("at]", "at)", "AT]", "AT)", " at ", " AT ", " @ ")
 
 GENERATORS = (
@@ -42,7 +43,7 @@ GENERATORS = (
     Generator("ip", rf"(?<![0-9])[0-9]{{1,3}}(?:{_DOT}[0-9]{{1,3}}){{3}}(?![0-9])"),
     Generator("ip", r"(?<![\w:])(?:[0-9A-Fa-f]{0,4}:){2,7}[0-9A-Fa-f]{1,4}(?![\w:])"),
     Generator("card", r"(?<![0-9])[0-9]{4}([ ./_-]?)(?:[0-9]{4}\1[0-9]{4}\1[0-9]{4}|[0-9]{6}\1[0-9]{5})(?![0-9])"),
-    Generator("phone", r"(?<![0-9])(?:\+[0-9]{1,3}[ .-]?)?(?:\([0-9]{2,4}\)|[0-9]{2,4})(?:[ ./-]?[0-9]{3,4}){2}(?![0-9])"),
+    Generator("phone", rf"(?<![0-9]){_COUNTRY_AND_AREA}(?:[ ./-]?[0-9]{{3,4}}){{2}}(?![0-9])"),
     Generator("phone", r"(?<![0-9])0[0-9](?:[ .-][0-9]{2}){4}(?![0-9])"),
 )
 

@@ -14,8 +14,13 @@ from tallyhouse.llm.pii_candidates import COUNTER_CUES, CUES, KINDS
 # In these shapes # is a digit, N one from 2 to 9, I an issuer's digit, L a Luhn check digit, O a number up to 255,
 # H a hexadecimal digit and W a word.
 UNMISTAKABLE_SHAPES = {
-    "email": ["W@W.W", "W.##@W#.W.W", "W [at] W [dot] W", "W.W(at)W.W", "W at W dot W", "W## at W dot W dot W", "W @ W.W"],
-    "ip": ["O.O.O.O", "O[.]O[.]O[.]O", "O.O.O[.]O", "O dot O dot O dot O", "2HHH:HHH::HHHH:HH", "fe80::HHHH", "2HHH" + ":HHHH" * 7],
+    "email": [
+        "W@W.W", "W.##@W#.W.W", "W @ W.W", "W [at] W [dot] W", "W.W(at)W.W", "W at W dot W", "W## at W dot W dot W",
+    ],
+    "ip": [
+        "O.O.O.O", "O[.]O[.]O[.]O", "O.O.O[.]O", "O dot O dot O dot O", "2HHH:HHH::HHHH:HH", "fe80::HHHH",
+        "2HHH" + ":HHHH" * 7,
+    ],
     "card": [
         "I##############L", "I### #### #### ###L", "I###-####-####-###L", "I###.####.####.###L", "I###/####/####/###L",
         "3###.######.####L",
@@ -50,7 +55,8 @@ def made_up_examples(spark: SparkSession, count: int = 6000, seed: int = 0) -> D
 
 def _example(chance: random.Random) -> dict:
     kind = chance.choice(KINDS)
-    cue, counter_cue = (chance.choice(words.split("|")) + chance.choice([" ", ": ", " W "]) for words in (CUES[kind], COUNTER_CUES))
+    link = chance.choice([" ", ": ", " W "])
+    cue, counter_cue = (chance.choice(words.split("|")) + link for words in (CUES[kind], COUNTER_CUES))
     cases = [(UNMISTAKABLE_SHAPES[kind], ["", "", cue], True), (HARMLESS_SHAPES, ["", "", counter_cue], False)] * 2
     if kind in AMBIGUOUS_SHAPES:
         cases += [(AMBIGUOUS_SHAPES[kind], [cue], True), (AMBIGUOUS_SHAPES[kind], ["", counter_cue], False)]

@@ -82,7 +82,11 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame, max_examples: int = 20_00
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, column: str = "score") -> DataFrame:
     """Add a score from 0 to 1 to every row, from its text alone. An empty text scores like any inoffensive one."""
-    return with_text_columns(spread(docs), lambda some: [model.scores(model.characters.restore(some))], f"{column} DOUBLE")
+
+    def score(texts: list[bytes]) -> Columns:
+        return [model.scores(model.characters.restore(texts))]
+
+    return with_text_columns(spread(docs), score, f"{column} DOUBLE")
 
 
 def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = THRESHOLD) -> DataFrame:
@@ -106,7 +110,8 @@ def _distinct_examples(texts: DataFrame, characters: CharacterModel, scratch: Sc
     examples = scratch.store(with_text_columns(one_per_id, restore, "text STRING, marks ARRAY<BIGINT>"))
     marks = examples.select("doc_id", "toxic", F.explode("marks").alias("mark"))
     copies = marks.join(totals(marks, ["mark", "toxic"], first=F.min("doc_id")), ["mark", "toxic"])
-    return examples.join(scratch.store(copies.where("doc_id > first").select("doc_id").distinct()), "doc_id", "left_anti")
+    later = scratch.store(copies.where("doc_id > first").select("doc_id").distinct())
+    return examples.join(later, "doc_id", "left_anti")
 
 
 def _stems_in(text: bytes) -> Iterator[tuple[str, int]]:

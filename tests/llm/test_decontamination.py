@@ -59,7 +59,8 @@ def test_whole_reformatted_and_shortened_items_are_found(spark, index_words):
     for size, item in items:
         parts = item.split()
         forms = item, " | ".join(parts).upper(), *(" ".join(parts[int(cut * size) :]) for cut in (0.1, 0.15, 0.3))
-        texts += [item, " ".join(parts[:-2]), " ".join(parts[-2:]), *(f"{prose(1, 30)}\n{form}. The end" for form in forms)]
+        texts += [item, " ".join(parts[:-2]), " ".join(parts[-2:])]
+        texts += [f"{prose(1, 30)}\n{form}. The end" for form in forms]
     rows = list(enumerate(texts))
     found = find_benchmark_items(documents(spark, rows), benchmark(spark, items), index_words=index_words)
     assert_same_rows(found.select("doc_id", "item_id"), brute_force(rows, items))
@@ -68,7 +69,8 @@ def test_whole_reformatted_and_shortened_items_are_found(spark, index_words):
 def test_items_with_a_changed_word_are_nearly_always_found(spark):
     items = [(i, prose(i, 30 + i % 30)) for i in range(200)]
     rows = [(i, f"{prose(-i - 1, 40)} {edited(text, i, 1)} and so on") for i, text in items]
-    found = set(tuples(find_benchmark_items(documents(spark, rows), benchmark(spark, items)).select("doc_id", "item_id")))
+    matches = find_benchmark_items(documents(spark, rows), benchmark(spark, items))
+    found = set(tuples(matches.select("doc_id", "item_id")))
     expected = set(brute_force(rows, items))
     assert found <= expected and len(found) >= 0.95 * len(expected) > 150
 

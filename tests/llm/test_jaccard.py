@@ -61,7 +61,8 @@ def test_similar_sets_share_a_signature_within_reach(percent):
         sizes = np.array([len(one) for one in sets])
         hashes = mix(tokens.view(np.uint64) + chance.randrange(1000))
         reach = defaultdict(dict)
-        for holder, signature, most in zip(*prefix_signatures(TokenSets(sizes, offsets_of(sizes), hashes, classes), percent)):
+        signatures = prefix_signatures(TokenSets(sizes, offsets_of(sizes), hashes, classes), percent)
+        for holder, signature, most in zip(*signatures):
             reach[holder][signature] = most
         for a, b in combinations(range(len(sets)), 2):
             if linked(sets[a], sets[b], percent):

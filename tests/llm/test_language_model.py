@@ -70,7 +70,7 @@ def test_weights_favour_the_order_that_predicts_unseen_text(spark):
 
 def test_expectation_maximisation_recovers_a_mixture():
     # In each cell one order explains the tokens a million times better than the others.
-    cells = {"bucket": [N_LEVELS + 1] * 3, "bigram": [-40, 40, 0], "trigram": [-40, 0, 40], "n": [20_000, 30_000, 50_000]}
+    cells = {"bucket": [N_LEVELS + 1] * 3, "bigram": [-40, 40, 0], "trigram": [-40, 0, 40], "n": [2000, 3000, 5000]}
     assert _fit_weights(pa.table(cells))[1, 1] == pytest.approx([0.2, 0.3, 0.5], abs=1e-3)
 
 

@@ -39,12 +39,14 @@ def test_rounding_loses_no_token(spark):
 
 
 def test_each_leaf_takes_the_shortest_prefix_of_its_epochs_that_meets_its_budget(spark, any_size):
-    docs = documents(spark, [(i, "w " * (i % 23), "web", "en", "busy" if i % 3 else f"s{i % 7}") for i in range(3000)], COLUMNS)
+    rows = [(i, "w " * (i % 23), "web", "en", "busy" if i % 3 else f"s{i % 7}") for i in range(3000)]
+    docs = documents(spark, rows, COLUMNS)
     everything = mix_sources(docs, LEVELS, {}, budget=10**9, max_epochs=3, seed=5).documents
     mixture = mix_sources(docs.repartition(5), LEVELS, {("web", "en", "busy"): 3}, max_epochs=3, seed=5)
 
     left, expected, orders = budgets(mixture), [], defaultdict(list)
-    for epoch, _, source, doc_id, n_tokens in sorted(tuples(everything["epoch", "shuffle_key", "source", "doc_id", "n_tokens"])):
+    draws = sorted(tuples(everything.select("epoch", "shuffle_key", "source", "doc_id", "n_tokens")))
+    for epoch, _, source, doc_id, n_tokens in draws:
         orders[epoch].append(doc_id)
         if left[f"web/en/{source}"] > 0:
             left[f"web/en/{source}"] -= n_tokens
@@ -56,7 +58,8 @@ def test_each_leaf_takes_the_shortest_prefix_of_its_epochs_that_meets_its_budget
 def test_odd_rows(spark):
     rows = [*((None, text, None, "en", None) for text in ODD_TEXTS), *[(1, "same row", "web", None, "")] * 2]
     mixture = mix_sources(documents(spark, rows, COLUMNS), LEVELS, {(None,): 2}, max_epochs=1)
-    assert_same_rows(mixture.documents.select("text", "n_tokens", "epoch"), [(r[1], len(words(r[1])) + 1, 0) for r in rows])
+    expected = [(text, len(words(text)) + 1, 0) for _, text, *_ in rows]
+    assert_same_rows(mixture.documents.select("text", "n_tokens", "epoch"), expected)
 
 
 def test_an_empty_table_and_an_empty_budget(spark):

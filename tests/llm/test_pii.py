@@ -47,7 +47,7 @@ def model(spark):
 
 def test_certain_spans_are_the_valid_leftmost_matches(spark, model):
     chance = random.Random(0)
-    parts = [*"0123456789.. -+()@@_ab\n\U0001f35cé", "1.2.", "255", "256", "0" * 12, "4111111111111111", "+1 (202) ", "x.y"]
+    parts = [*"0123456789.. -+()@@_ab\n\U0001f35cé", "1.2.", "255", "256", "0" * 12, "4" + "1" * 15, "+1 (202) ", "x.y"]
     texts = [*ODD_TEXTS[:-1], "a@b.c_d@e.f", *("".join(chance.choices(parts, k=25)) for _ in range(3000))]
     found = tuples(find_pii(documents(spark, enumerate(texts)), model).select("text", "spans"))
     assert {span["kind"] for _, spans in found for span in spans if span["certain"]} == set(STANDARD)
@@ -68,7 +68,8 @@ def test_form_and_context_decide_what_else_is_redacted(spark, model):
         "﻿mail x@10.0.0.1 now": "﻿mail [EMAIL] now",
         None: "",
     }
-    harmless = ["order 2025550147", "it is 2025550147", "id 4111111111111112", "at 12:30:45 on 2017-11-01", "look at example.com"]
+    harmless = ["order 2025550147", "it is 2025550147", "id 4111111111111112", "at 12:30:45 on 2017-11-01"]
+    harmless += ["look at example.com"]
     expected |= {text: text for text in harmless}
     docs = documents(spark, [(None, text) for text in expected] * 2)
     found = tuples(find_pii(docs, model).select("text", "redacted"))
@@ -101,11 +102,13 @@ def test_boosting_learns_an_interaction_and_its_sql_agrees(spark):
 def test_empty_tables(spark, model):
     assert tuples(find_pii(documents(spark, []), model).select("redacted")) == []
     untaught = learn_pii(made_up_examples(spark, 0))
-    assert tuples(find_pii(documents(spark, [(1, "a@b.c 202-555-0147")]), untaught)[["redacted"]]) == [("[EMAIL] 202-555-0147",)]
+    found = find_pii(documents(spark, [(1, "a@b.c 202-555-0147")]), untaught)
+    assert tuples(found.select("redacted")) == [("[EMAIL] 202-555-0147",)]
 
 
 def test_the_report_matches_the_standard_patterns_and_leaves_clean_texts_alone(spark, sample_dir):
-    report, texts = jobs.personal_data(spark, sample_dir), {row["doc_id"]: row["text"] for row in sample_rows(sample_dir)}
+    report = jobs.personal_data(spark, sample_dir)
+    texts = {row["doc_id"]: row["text"] for row in sample_rows(sample_dir)}
     assert not re.search("Python|Arrow|RDD", plan_of(report))
     for doc_id, *counts, digest, listed in tuples(report):
         spans = standard_spans(text := texts.pop(doc_id))

@@ -23,7 +23,8 @@ ROWS = CLEAN + [row for rows in REMOVED.values() for row in rows]
 
 
 def described(rows):
-    return [(*row, ["en", "de", None][i % 3], ["src0", "src1", "src7", None][i % 4], None) for i, row in enumerate(rows)]
+    languages, sources = ["en", "de", None], ["src0", "src1", "src7", None]
+    return [(*row, languages[i % 3], sources[i % 4], None) for i, row in enumerate(rows)]
 
 
 def write_corpus(folder, **tables):

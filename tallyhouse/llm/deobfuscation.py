@@ -34,6 +34,9 @@ UNLIKELY_SKIP_COST = 5 * SCALE
 # Longer runs without white space are decoded in parts of this length.
 MAX_LATTICE_CHARACTERS = 64
 
+# This bounds the decoder's memory on text that consists of nothing but symbols.
+CHARACTERS_AT_ONCE = 1 << 15
+
 # The model's symbols: 0 for a break between words, then a-z, then classes that all other letters share.
 N_SYMBOLS = 40
 ORDER = 4
@@ -57,7 +60,10 @@ class CharacterModel:
         channel = _Channel(points, self.letters.take(points, mode="clip"))
         starts, lengths = channel.doubtful_runs()
         firsts, kinds = distinct(span_hashes(np.pad(points, (0, 2)).view(np.uint8), 4 * starts, 4 * lengths))
-        decoded = self._best_paths(*channel.lattices(starts[firsts], lengths[firsts]), lengths[firsts] + 1)
+        portions = np.array_split(firsts, 1 + lengths[firsts].sum() // CHARACTERS_AT_ONCE)
+        decoded = np.concatenate(
+            [self._best_paths(*channel.lattices(starts[some], lengths[some]), lengths[some] + 1) for some in portions]
+        )
 
         owners, steps = expand(lengths)
         restored = channel.letters

@@ -143,6 +143,21 @@ def partition_location(spark: SparkSession, name: str, values: Mapping[str, obje
     return qualify(spark, _describe(spark, f"{table_identifier(name)}{partition_clause(values)}")["location"])
 
 
+def partition_locations(spark: SparkSession, name: str, partition_by: Sequence[str]) -> dict[Partition, str]:
+    """The folders of all partitions, in one request to the catalog where SQL would need one for each."""
+    if not partition_by:
+        return {(): partition_location(spark, name, {})}
+    state = spark._jsparkSession.sessionState()
+    table = state.sqlParser().parseTableIdentifier(table_identifier(name))
+    entries = state.catalog().listPartitions(table, getattr(spark._jvm, "scala.Option").empty()).iterator()
+    folders = {}
+    while entries.hasNext():
+        entry = entries.next()
+        values = (None if value == NULL_PARTITION else value for value in map(entry.spec().apply, partition_by))
+        folders[tuple(values)] = qualify(spark, unquote(entry.location().toString()))
+    return folders
+
+
 def _recover(spark: SparkSession, name: str, partition_by: Sequence[str], root: str) -> None:
     listed = set()
     if partition_by:

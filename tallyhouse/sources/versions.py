@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.quoting import identifier, literal, table_identifier
-from tallyhouse.sources.catalog import describe_table, list_partitions, partition_location, point_at_folders
+from tallyhouse.sources.catalog import describe_table, list_partitions, partition_locations, point_at_folders
 from tallyhouse.sources.commits import commit, new_version, table_root
 from tallyhouse.sources.filesystem import Partition, exists, make_folder, partition_path, partition_tree
 
@@ -50,15 +50,17 @@ class VersionedTable:
         return self._listed()
 
     def folders(self, partitions: Iterable[Partition] | None = None) -> dict[Partition, str]:
-        """The folder that each listed partition, or each given one, is read from."""
-        wanted = self.partitions() if partitions is None else partitions
-        columns = self.info.partition_by
-        return {one: partition_location(self.spark, self.name, dict(zip(columns, one))) for one in wanted}
+        """The folder that each listed partition, or each of the given ones, is read from."""
+        self._complete_switch()
+        found = partition_locations(self.spark, self.name, self.info.partition_by)
+        return found if partitions is None else {one: found[one] for one in partitions if one in found}
 
     def selects(self, partition: Partition) -> Column:
         """A condition that selects one partition and prunes all others."""
-        values = zip(self.info.partition_by, partition)
-        tests = [f"{identifier(column)} <=> {literal(value)}" for column, value in values]
+        tests = (
+            f"{identifier(column)} {'IS' if value is None else '='} {literal(value)}"
+            for column, value in zip(self.info.partition_by, partition)
+        )
         return F.expr(" AND ".join(tests) or "true")
 
     def read(self) -> DataFrame:

@@ -68,9 +68,10 @@ def append_batch(table: VersionedTable, rows: DataFrame, number: int) -> None:
         make_file(spark, f"{attempt}.complete")
 
     staged = partition_tree(spark, files_in(spark, staging)[0].removesuffix(".complete"), partition_by)
-    new = {one: partition_path(table.root, partition_by, one) for one in staged.keys() - table.partitions()}
+    folders = table.folders(staged)
+    new = {one: partition_path(table.root, partition_by, one) for one in staged.keys() - folders.keys()}
     point_at_folders(spark, table.name, partition_by, new)
-    for partition, folder in (table.folders(staged.keys() - new.keys()) | new).items():
+    for partition, folder in (folders | new).items():
         make_folder(spark, folder)
         for path in files_in(spark, staged[partition]):
             if not path.endswith("/_SUCCESS"):

@@ -111,14 +111,17 @@ class HammingIndex:
 
     def search(self, queries: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The numbers of the queries and of the fingerprints near them; a pair may come several times."""
-        pairs = []
+        pairs = [(np.zeros(0, np.int64), np.zeros(0, np.int32))]
         for block, (occupied, offsets, entries) in zip(self._blocks(queries), self._tables):
             asking = np.flatnonzero(occupied.take(block))
-            keys = block[asking].astype(np.int64)
-            owners, places = expand(offsets[keys + 1] - offsets[keys])
-            asking, found = asking[owners], entries[offsets[keys][owners] + places]
-            near = np.bitwise_count(queries[asking] ^ self._fingerprints[found]) <= self._radius
-            pairs.append((asking[near], found[near]))
+            keys = block[asking]
+            slots, stops = offsets.take(keys), offsets[1:].take(keys)
+            while len(asking):
+                found = entries.take(slots)
+                near = np.bitwise_count(queries.take(asking) ^ self._fingerprints.take(found)) <= self._radius
+                pairs.append((asking[near], found[near]))
+                more = np.flatnonzero(slots + 1 < stops)
+                asking, slots, stops = asking[more], slots[more] + 1, stops[more]
         return tuple(map(np.concatenate, zip(*pairs)))
 
     @staticmethod
@@ -158,9 +161,8 @@ class _ItemIndex:
 
     def __init__(self, items: pa.Table, matching: Matching) -> None:
         self._matching = matching
-        self._words, self._shingles, self._weights = (
-            [row.values.to_numpy() for row in items[name]] for name in ("words", "shingle", "weight")
-        )
+        self._words = [row.values.to_numpy() for row in items["words"]]
+        self._weights = [dict(zip(*pair)) for pair in zip(items["shingle"].to_pylist(), items["weight"].to_pylist())]
         windows = defaultdict(list)
         for item, words in enumerate(self._words):
             sliding = SlidingSimHash(words.view(np.uint64))
@@ -183,7 +185,8 @@ class _ItemIndex:
             first, stop = max(start, words.offsets[text]), min(start + len(self._words[item]), words.offsets[text + 1])
             window = shingles[first : max(first, stop - self._matching.shingle_words + 1)]
             weights = self._weights[item]
-            similarity = weights[np.isin(self._shingles[item], window, kind="sort")].sum() / weights.sum()
+            shared = weights.keys() & window.tolist()
+            similarity = math.fsum(map(weights.get, shared)) / math.fsum(weights.values()) if shared else 0.0
             if similarity > record and similarity >= self._matching.min_similarity:
                 best[text, item] = similarity, first - words.offsets[text]
         return best

@@ -16,7 +16,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.arrays import changes, distinct, from_binaries, offsets_of, to_binaries
@@ -29,7 +29,7 @@ BUCKET_KEYS = 1 << 20
 
 # A count is one byte of ``small``; this value says that it is the next 64-bit number of ``large`` instead.
 _ESCAPE = 255
-_ANSWER = "bucket INT, block BIGINT, small BINARY, large BINARY"
+_ANSWER = "bucket INT, block BIGINT, marked BOOLEAN, small BINARY, large BINARY"
 _QUESTION = f"{_ANSWER}, keys BINARY"
 
 
@@ -40,6 +40,7 @@ class Block(NamedTuple):
     """
 
     first_row: int
+    marked: bool
     rows: pa.StructArray
     words: np.ndarray
     offsets: np.ndarray
@@ -50,30 +51,39 @@ class Block(NamedTuple):
         vocabulary = np.frombuffer(table["vocabulary"][row].as_buffer(), np.uint64)
         planes = np.frombuffer(table["codes"][row].as_buffer(), np.uint8).reshape(4, -1)
         words = vocabulary[planes.T.ravel().view(np.int32)]
-        return Block(table["block"][row].as_py(), table["rows"][row].values, words, table["offsets"][row].values.to_numpy())
+        rows, offsets = table["rows"][row].values, table["offsets"][row].values.to_numpy()
+        return Block(table["block"][row].as_py(), table["marked"][row].as_py(), rows, words, offsets)
 
 
-def word_blocks(docs: DataFrame, block_bytes: int = BLOCK_BYTES) -> DataFrame:
+def word_blocks(docs: DataFrame, marked: Column | None = None, block_bytes: int = BLOCK_BYTES) -> DataFrame:
     """Blocks of the documents' words, with A-Z in lower case, and of all their columns but ``text``.
 
-    Store the result before using it twice: how documents fall into blocks may differ from scan to scan.
+    The ``marked`` documents get blocks of their own, which can be visited alone. Store the result before using it
+    twice: how documents fall into blocks may differ from scan to scan.
     """
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         first_row = TaskContext.get().partitionId() << 33
-        for rows, texts in sliced(batches, block_bytes):
+        alike = (batch.filter(pc.equal(batch["marked"], mark)) for batch in batches for mark in (False, True))
+        for rows, texts in sliced(alike, block_bytes):
             words = split_words([text.lower() for text in texts])
             coded = pc.dictionary_encode(pa.array(words.hashes))
             # Byte planes, because the high bytes of the codes compress well once they stand together.
             planes = coded.indices.to_numpy().view(np.uint8).reshape(-1, 4).T
-            others = pa.ListArray.from_arrays([0, len(rows)], rows.drop_columns("text").to_struct_array())
-            vocabulary = coded.dictionary.to_numpy().tobytes()
-            yield [[first_row], [len(words.hashes) + len(rows)], others, [words.offsets], [vocabulary], [planes.tobytes()]]
+            yield [
+                [first_row],
+                rows["marked"][:1],
+                [len(words.hashes) + len(rows)],
+                pa.ListArray.from_arrays([0, len(rows)], rows.drop_columns(["text", "marked"]).to_struct_array()),
+                [words.offsets],
+                [coded.dictionary.to_numpy().tobytes()],
+                [planes.tobytes()],
+            ]
             first_row += len(rows)
 
-    others = docs.drop("text").schema.simpleString()
-    columns = f"block BIGINT, n_tokens BIGINT, rows ARRAY<{others}>, offsets ARRAY<BIGINT>, vocabulary BINARY, codes BINARY"
-    return map_tasks(spread(docs), pack, columns)
+    columns = f"""block BIGINT, marked BOOLEAN, n_tokens BIGINT, rows ARRAY<{docs.drop("text").schema.simpleString()}>,
+        offsets ARRAY<BIGINT>, vocabulary BINARY, codes BINARY"""
+    return map_tasks(spread(docs).withColumn("marked", F.lit(False) if marked is None else marked), pack, columns)
 
 
 def map_blocks(blocks: DataFrame, use: Callable[[Block], Columns], columns: str) -> DataFrame:
@@ -107,14 +117,17 @@ class KeyCounts:
         self._blocks = blocks
         self._answers = reduce(DataFrame.union, (scratch.store(_answer(asked)) for asked in questions))
 
-    def map_blocks(self, use: Callable[[Block, np.ndarray], Columns], columns: str) -> DataFrame:
-        """Call ``use(block, counts)``, where ``counts`` holds all kinds of count for each distinct key, in key order."""
+    def map_blocks(
+        self, use: Callable[[Block, np.ndarray], Columns], columns: str, *, only_marked: bool = False
+    ) -> DataFrame:
+        """Call ``use(block, counts)``, where ``counts`` holds each distinct key's kinds of count, in key order."""
         schema = arrow_schema(columns)
 
         def meet(block: pa.Table, answers: pa.Table) -> pa.Table:
             return pa.table(record_batch(use(Block.read(block), _unpack(answers.sort_by("bucket"))), schema))
 
-        return self._blocks.groupBy("block").cogroup(self._answers.groupBy("block")).applyInArrow(meet, columns)
+        blocks, answers = (rows.where("marked") if only_marked else rows for rows in (self._blocks, self._answers))
+        return blocks.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(meet, columns)
 
 
 def _ask(blocks: DataFrame, keys_of: Callable, buckets: range, n_buckets: int) -> DataFrame:
@@ -129,8 +142,8 @@ def _ask(blocks: DataFrame, keys_of: Callable, buckets: range, n_buckets: int) -
         keys = keys[chosen[firsts]]
         owners = (keys // width).astype(np.int32)
         offsets = np.append(np.flatnonzero(changes(owners)), len(keys))
-        sender = np.full(len(offsets) - 1, block.first_row)
-        return [owners[offsets[:-1]], sender, *_pack(counts, offsets), to_binaries(keys, offsets)]
+        sender = (np.full(len(offsets) - 1, value) for value in (block.first_row, block.marked))
+        return [owners[offsets[:-1]], *sender, *_pack(counts, offsets), to_binaries(keys, offsets)]
 
     return map_blocks(blocks, ask, _QUESTION)
 
@@ -143,7 +156,7 @@ def _answer(questions: DataFrame) -> DataFrame:
         _, numbers = distinct(keys)
         kinds = _unpack(asked).reshape(len(keys), -1).T
         sums = np.column_stack([np.bincount(numbers, kind).astype(np.int64)[numbers] for kind in kinds])
-        return pa.table([asked["bucket"], asked["block"], *_pack(sums, offsets)], schema=schema)
+        return pa.table([asked["bucket"], asked["block"], asked["marked"], *_pack(sums, offsets)], schema=schema)
 
     return questions.groupBy("bucket").applyInArrow(answer, _ANSWER)
 

@@ -60,11 +60,11 @@ def score_documents(docs: DataFrame, held_out: Column, *, block_bytes: int = BLO
     ``base_score`` under the unigram estimate alone. That estimate adds a half to every count, unknown words
     included, which keeps all scores finite.
     """
+    texts = docs.select(F.col("doc_id").cast("long"), "text", F.coalesce(held_out, F.lit(False)).alias("held_out"))
     # Chosen by text, so that the copies of a deleted text are deleted with it and cannot predict it.
-    deleted = F.hash(text_or_empty()) % DELETED_ONE_IN == 0
-    marked = docs.select("doc_id", "text", F.coalesce(held_out, F.lit(False)).alias("held_out"), deleted.alias("deleted"))
+    deleted = ~F.col("held_out") & (F.hash(text_or_empty()) % DELETED_ONE_IN == 0)
     with Scratch() as scratch:
-        blocks = scratch.store(word_blocks(marked, block_bytes))
+        blocks = scratch.store(word_blocks(texts, deleted, block_bytes))
         counts = KeyCounts(blocks, _counted_keys, scratch, keys_per_token=3, passes=3)
         training, retained = _measure(blocks, scratch)
         weights = _fit_weights(_deleted_histogram(counts, retained, scratch))
@@ -88,8 +88,8 @@ def _keys(block: Block) -> np.ndarray:
 
 def _roles(block: Block) -> np.ndarray:
     """For each token: whether it is in the training text, and whether it is in the retained part of that."""
-    held_out, deleted = (block.rows.field(name).to_numpy(zero_copy_only=False) for name in ("held_out", "deleted"))
-    return np.repeat([~held_out, ~held_out & ~deleted], np.diff(_token_offsets(block)), axis=1)
+    training = ~block.rows.field("held_out").to_numpy(zero_copy_only=False)
+    return np.repeat([training, training & (not block.marked)], np.diff(_token_offsets(block)), axis=1)
 
 
 def _counted_keys(block: Block) -> tuple[np.ndarray, np.ndarray]:
@@ -127,14 +127,14 @@ def _deleted_histogram(counts: KeyCounts, retained: _Sizes, scratch: Scratch) ->
 
     def tally(block: Block, both: np.ndarray) -> Columns:
         _, estimates, buckets = _estimates(block, both[1::2], retained)
-        chosen = np.flatnonzero(np.not_equal(*_roles(block)))
         with np.errstate(divide="ignore"):
-            steps = np.rint(STEPS_PER_DOUBLING * np.log2(estimates[1:, chosen] / estimates[0, chosen]))
-        cells = pa.table([buckets[chosen], *np.maximum(steps, _NEVER).astype(np.int64)], names=cell)
-        return [column.combine_chunks() for column in cells.group_by(cell, use_threads=False).aggregate([([], "count_all")])]
+            steps = np.rint(STEPS_PER_DOUBLING * np.log2(estimates[1:] / estimates[0]))
+        tokens = pa.table([buckets, *np.maximum(steps, _NEVER).astype(np.int64)], names=cell)
+        counted = tokens.group_by(cell, use_threads=False).aggregate([([], "count_all")])
+        return [column.combine_chunks() for column in counted]
 
     cell = ["bucket", "bigram", "trigram"]
-    cells = counts.map_blocks(tally, "bucket BIGINT, bigram BIGINT, trigram BIGINT, n BIGINT")
+    cells = counts.map_blocks(tally, "bucket BIGINT, bigram BIGINT, trigram BIGINT, n BIGINT", only_marked=True)
     return scratch.store(cells.groupBy(*cell).agg(F.sum("n").alias("n"))).orderBy(*cell).toArrow()
 
 

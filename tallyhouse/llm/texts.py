@@ -86,11 +86,12 @@ def folding_table(categories: str) -> np.ndarray:
     return np.array([ord(c.lower()[0]) if unicodedata.category(c)[0] in categories else 32 for c in characters], "u4")
 
 
-def text_slices(column: pa.Array, max_bytes: int = SLICE_BYTES) -> Iterator[tuple[int, list[bytes]]]:
-    """Consecutive whole texts of about ``max_bytes`` together, each time with the first one's row."""
+def text_slices(column: pa.Array, slice_bytes: int = SLICE_BYTES) -> Iterator[tuple[int, list[bytes]]]:
+    """Consecutive whole texts of about ``slice_bytes`` together, each time with the first one's row."""
     column = column.cast(pa.large_binary()).fill_null(b"")
-    starts = offsets_of(pc.binary_length(column).to_numpy() + 1)[:-1]
-    for first, stop in pairwise([*np.flatnonzero(changes(starts // max_bytes)).tolist(), len(column)]):
+    offsets = offsets_of(pc.binary_length(column).to_numpy() + 1)
+    even_bytes = offsets[-1] // max(1, round(offsets[-1] / slice_bytes)) + 1
+    for first, stop in pairwise([*np.flatnonzero(changes(offsets[:-1] // even_bytes)).tolist(), len(column)]):
         yield first, column[first:stop].to_pylist()
 
 
@@ -110,21 +111,21 @@ def map_tasks(rows: DataFrame, run: Callable[[Iterator[pa.RecordBatch]], Iterabl
     return rows.mapInArrow(lambda batches: (record_batch(made, schema) for made in run(batches)), columns)
 
 
-def sliced(batches: Iterable[pa.RecordBatch], max_bytes: int = SLICE_BYTES) -> Iterator[tuple[pa.RecordBatch, list]]:
+def sliced(batches: Iterable[pa.RecordBatch], slice_bytes: int = SLICE_BYTES) -> Iterator[tuple[pa.RecordBatch, list]]:
     """Cut batches by their column ``text``; yields each slice's rows and texts."""
     for batch in batches:
-        for first, texts in text_slices(batch["text"], max_bytes):
+        for first, texts in text_slices(batch["text"], slice_bytes):
             yield batch.slice(first, len(texts)), texts
 
 
 def with_text_columns(
-    docs: DataFrame, compute: Callable[[list[bytes]], Columns], columns: str, max_bytes: int = SLICE_BYTES
+    docs: DataFrame, compute: Callable[[list[bytes]], Columns], columns: str, slice_bytes: int = SLICE_BYTES
 ) -> DataFrame:
     """Add the columns that ``compute`` derives from each slice of texts. Only the text leaves the JVM."""
     schema = arrow_schema(columns)
 
     def compute_batch(column: pa.Array) -> pa.Array:
-        parts = [record_batch(compute(texts), schema).to_struct_array() for _, texts in text_slices(column, max_bytes)]
+        parts = [record_batch(compute(texts), schema).to_struct_array() for _, texts in text_slices(column, slice_bytes)]
         return pa.chunked_array(parts, pa.struct(schema)).combine_chunks()
 
     # Declared non-deterministic only so that a filter on the result does not evaluate it a second time.

@@ -24,10 +24,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.llm.arrays import expand, offsets_of, owners_of, window_hashes
+from tallyhouse.llm.arrays import offsets_of, owners_of, window_hashes
 from tallyhouse.llm.pieces import keyed_texts
 from tallyhouse.llm.steps import Scratch, store, totals, without_documents
-from tallyhouse.llm.texts import Columns, Words, code_points, encode_texts, folding_table, map_tasks, sliced, split_words
+from tallyhouse.llm.texts import Columns, Words, folded_words, folding_table, map_tasks, sliced
 from tallyhouse.plans.sizing import spread
 
 # An item is indexed at the two largest of these sizes that fit it, so that items of all lengths share a few scans.
@@ -129,17 +129,12 @@ class HammingIndex:
         return fingerprints.view(np.uint16).reshape(-1, _N_BLOCKS).T
 
 
-def _plain_words(texts: list[bytes], letters: np.ndarray) -> Words:
-    points, offsets = code_points(texts)
-    return split_words(encode_texts(letters.take(points, mode="clip"), offsets))
-
-
 def _weighted_items(benchmark: DataFrame, letters: np.ndarray, shingle_words: int, scratch: Scratch) -> DataFrame:
     """Each item's hashed words, and its distinct shingles with the inverse of the number of items that have them."""
 
     def hash_items(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         for rows, texts in sliced(batches):
-            words = _plain_words(texts, letters)
+            words = folded_words(texts, letters)
             shingles, bounds = window_hashes(words.hashes, shingle_words).view(np.int64), list(pairwise(words.offsets))
             yield [
                 rows["item_id"],
@@ -202,9 +197,11 @@ class _ItemIndex:
         return np.unique(np.concatenate(found, axis=1), axis=1)
 
 
-def _scan(items: pa.Table, letters: np.ndarray, matching: Matching, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+def _scan(
+    items: pa.Table, letters: np.ndarray, matching: Matching, batches: Iterator[pa.RecordBatch]
+) -> Iterator[Columns]:
     index = _ItemIndex(items, matching)
     for rows, texts in sliced(batches, SCAN_BYTES):
-        if best := index.matches(_plain_words(texts, letters)):
+        if best := index.matches(folded_words(texts, letters)):
             (owners, numbers), (similarities, starts) = map(list, zip(*best)), map(list, zip(*best.values()))
             yield [rows["doc"].take(owners), items["item_id"].take(numbers).combine_chunks(), similarities, starts]

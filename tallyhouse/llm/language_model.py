@@ -102,13 +102,14 @@ def _measure(blocks: DataFrame, scratch: Scratch) -> list[_Sizes]:
     def count_words(block: Block) -> Columns:
         tokens = np.insert(block.words, block.offsets[1:], _END)
         firsts, numbers = distinct(tokens)
-        return [tokens[firsts].view(np.int64), *(np.bincount(numbers[role], minlength=len(firsts)) for role in _roles(block))]
+        uses = (np.bincount(numbers[role], minlength=len(firsts)) for role in _roles(block))
+        return [tokens[firsts].view(np.int64), *uses]
 
     parts = ["training", "retained"]
     words = map_blocks(blocks, count_words, "word BIGINT, training BIGINT, retained BIGINT")
     words = words.groupBy("word").agg(*(F.sum(part).alias(part) for part in parts))
-    sizes = words.selectExpr(*(f"array(sum(if(word = {_END}, {n}, 0)), sum({n}), count_if({n} > 0)) AS {n}" for n in parts))
-    return [_Sizes(*(size or 0 for size in part)) for part in scratch.store(sizes).first()]
+    sizes = (f"array(sum(if(word = {_END}, {n}, 0)), sum({n}), count_if({n} > 0)) AS {n}" for n in parts)
+    return [_Sizes(*(size or 0 for size in part)) for part in scratch.store(words.selectExpr(*sizes)).first()]
 
 
 def _estimates(block: Block, counts: np.ndarray, sizes: _Sizes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

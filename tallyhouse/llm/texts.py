@@ -86,6 +86,12 @@ def folding_table(categories: str) -> np.ndarray:
     return np.array([ord(c.lower()[0]) if unicodedata.category(c)[0] in categories else 32 for c in characters], "u4")
 
 
+def folded_words(texts: list[bytes], table: np.ndarray) -> Words:
+    """The words that remain once a :func:`folding_table` has been applied."""
+    points, offsets = code_points(texts)
+    return split_words(encode_texts(table.take(points, mode="clip"), offsets))
+
+
 def text_slices(column: pa.Array, slice_bytes: int = SLICE_BYTES) -> Iterator[tuple[int, list[bytes]]]:
     """Consecutive whole texts of about ``slice_bytes`` together, each time with the first one's row."""
     column = column.cast(pa.large_binary()).fill_null(b"")
@@ -111,10 +117,12 @@ def map_tasks(rows: DataFrame, run: Callable[[Iterator[pa.RecordBatch]], Iterabl
     return rows.mapInArrow(lambda batches: (record_batch(made, schema) for made in run(batches)), columns)
 
 
-def sliced(batches: Iterable[pa.RecordBatch], slice_bytes: int = SLICE_BYTES) -> Iterator[tuple[pa.RecordBatch, list]]:
-    """Cut batches by their column ``text``; yields each slice's rows and texts."""
+def sliced(
+    batches: Iterable[pa.RecordBatch], slice_bytes: int = SLICE_BYTES, column: str = "text"
+) -> Iterator[tuple[pa.RecordBatch, list[bytes]]]:
+    """Cut batches by the size of their texts; yields each slice's rows and texts."""
     for batch in batches:
-        for first, texts in text_slices(batch["text"], slice_bytes):
+        for first, texts in text_slices(batch[column], slice_bytes):
             yield batch.slice(first, len(texts)), texts
 
 
@@ -125,7 +133,8 @@ def with_text_columns(
     schema = arrow_schema(columns)
 
     def compute_batch(column: pa.Array) -> pa.Array:
-        parts = [record_batch(compute(texts), schema).to_struct_array() for _, texts in text_slices(column, slice_bytes)]
+        results = (compute(texts) for _, texts in text_slices(column, slice_bytes))
+        parts = [record_batch(result, schema).to_struct_array() for result in results]
         return pa.chunked_array(parts, pa.struct(schema)).combine_chunks()
 
     # Declared non-deterministic only so that a filter on the result does not evaluate it a second time.

@@ -3,6 +3,8 @@
 Documents are stored as blocks of hashed words. Each block counts its own keys and sends them, packed, to the
 buckets that own their ranges of hashes. A bucket adds the counts up and answers each block in the order it
 asked, so answers carry no keys. A key occurs once per block however frequent it is, which keeps buckets even.
+Where buckets are so many that messages would dwindle to single keys, relays in between first add up the messages
+of some blocks each. That keeps messages full, and bounds how many any task receives.
 """
 
 from __future__ import annotations
@@ -10,6 +12,7 @@ from __future__ import annotations
 import math
 from collections.abc import Callable, Iterator
 from functools import reduce
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -19,17 +22,18 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.llm.arrays import changes, distinct, from_binaries, offsets_of, to_binaries
+from tallyhouse.llm.arrays import changes, distinct, from_binaries, mix, to_binaries
 from tallyhouse.llm.steps import Scratch
 from tallyhouse.llm.texts import Columns, arrow_schema, map_tasks, record_batch, sliced, split_words
 from tallyhouse.plans.sizing import core_count, spread
 
 BLOCK_BYTES = 2 << 20
 BUCKET_KEYS = 1 << 20
+FAN_OUT = 1 << 15
 
 # A count is one byte of ``small``; this value says that it is the next 64-bit number of ``large`` instead.
 _ESCAPE = 255
-_ANSWER = "bucket INT, block BIGINT, marked BOOLEAN, small BINARY, large BINARY"
+_ANSWER = "bucket BIGINT, block BIGINT, marked BOOLEAN, small BINARY, large BINARY"
 _QUESTION = f"{_ANSWER}, keys BINARY"
 
 
@@ -99,6 +103,7 @@ class KeyCounts:
     ``keys_of(block)`` returns well-mixed 64-bit keys, one for each occurrence and about ``keys_per_token`` for each
     word, and a boolean matrix that says, for each kind of count, which occurrences it includes. The keys are
     exchanged in ``passes`` ranges, one after the other, which divides the shuffle files on disk by that number.
+    No block or relay writes to much more than ``fan_out`` buckets.
     """
 
     def __init__(
@@ -109,13 +114,15 @@ class KeyCounts:
         *,
         keys_per_token: int,
         passes: int,
+        fan_out: int = FAN_OUT,
     ) -> None:
         n_keys = keys_per_token * (blocks.agg(F.sum("n_tokens")).first()[0] or 0)
-        per_pass = max(core_count(blocks.sparkSession), math.ceil(n_keys / BUCKET_KEYS / passes))
-        ranges = (range(first, first + per_pass) for first in range(0, passes * per_pass, per_pass))
-        questions = (_ask(blocks, keys_of, buckets, passes * per_pass) for buckets in ranges)
+        hops = _plan_hops(max(passes * core_count(blocks.sparkSession), math.ceil(n_keys / BUCKET_KEYS)), fan_out)
+        n_ranges = passes * len(hops)
+        bounds = pairwise((number << 64) // n_ranges for number in range(n_ranges + 1))
+        questions = (_ask(blocks, keys_of, hops[0], lowest, beyond - 1) for lowest, beyond in bounds)
         self._blocks = blocks
-        self._answers = reduce(DataFrame.union, (scratch.store(_answer(asked)) for asked in questions))
+        self._answers = reduce(DataFrame.union, (scratch.store(_answer(asked, hops[1:])) for asked in questions))
 
     def map_blocks(
         self, use: Callable[[Block, np.ndarray], Columns], columns: str, *, only_marked: bool = False
@@ -130,35 +137,66 @@ class KeyCounts:
         return blocks.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(meet, columns)
 
 
-def _ask(blocks: DataFrame, keys_of: Callable, buckets: range, n_buckets: int) -> DataFrame:
-    width = -(-(1 << 64) // n_buckets)
-    lowest, highest = buckets.start * width, min(buckets.stop * width, 1 << 64) - 1
+class _Hop(NamedTuple):
+    """One exchange: it has a bucket for each range of keys and each district of senders."""
 
+    n_ranges: int
+    n_districts: int
+
+    def questions(self, sender: int, marked: bool, keys: np.ndarray, counts: np.ndarray) -> Columns:
+        """A sender's messages, given its distinct keys in order and a row of counts for each."""
+        ranges = (keys // ((1 << 64) // self.n_ranges + 1)).view(np.int64)
+        offsets = np.append(np.flatnonzero(changes(ranges)), len(keys))
+        district = mix(np.array([sender], np.uint64)).item() % self.n_districts
+        buckets = ranges[offsets[:-1]] * self.n_districts + district
+        senders, marks = np.full(len(buckets), sender), np.full(len(buckets), marked)
+        return [buckets, senders, marks, *_pack(counts, offsets), to_binaries(keys, offsets)]
+
+
+def _plan_hops(n_buckets: int, fan_out: int) -> list[_Hop]:
+    """Exchanges with ever finer ranges and fewer districts; in the last, all counts of a key meet."""
+    n_hops = math.ceil(math.log(n_buckets, fan_out))
+    ranges = (math.ceil(n_buckets ** (hop / n_hops)) for hop in range(1, n_hops + 1))
+    return [_Hop(n_ranges, math.ceil(n_buckets / n_ranges)) for n_ranges in ranges]
+
+
+def _ask(blocks: DataFrame, keys_of: Callable, hop: _Hop, lowest: int, highest: int) -> DataFrame:
     def ask(block: Block) -> Columns:
         keys, counted = keys_of(block)
         chosen = np.flatnonzero((keys >= lowest) & (keys <= highest))
         firsts, numbers = distinct(keys[chosen])
         counts = np.column_stack([np.bincount(numbers[kind[chosen]], minlength=len(firsts)) for kind in counted])
-        keys = keys[chosen[firsts]]
-        owners = (keys // width).astype(np.int32)
-        offsets = np.append(np.flatnonzero(changes(owners)), len(keys))
-        sender = (np.full(len(offsets) - 1, value) for value in (block.first_row, block.marked))
-        return [owners[offsets[:-1]], *sender, *_pack(counts, offsets), to_binaries(keys, offsets)]
+        return hop.questions(block.first_row, block.marked, keys[chosen[firsts]], counts)
 
     return map_blocks(blocks, ask, _QUESTION)
 
 
-def _answer(questions: DataFrame) -> DataFrame:
-    schema = arrow_schema(_ANSWER)
+def _answer(questions: DataFrame, further: list[_Hop]) -> DataFrame:
+    """Answer each bucket's questions with its own sums or, as a relay, with those that ``further`` hops return."""
+    question_schema, answer_schema = arrow_schema(_QUESTION), arrow_schema(_ANSWER)
 
-    def answer(asked: pa.Table) -> pa.Table:
-        keys, offsets = from_binaries(asked["keys"], np.uint64)
-        _, numbers = distinct(keys)
-        kinds = _unpack(asked).reshape(len(keys), -1).T
-        sums = np.column_stack([np.bincount(numbers, kind).astype(np.int64)[numbers] for kind in kinds])
-        return pa.table([asked["bucket"], asked["block"], asked["marked"], *_pack(sums, offsets)], schema=schema)
+    def add_up(asked: pa.Table, numbers: np.ndarray) -> np.ndarray:
+        kinds = _unpack(asked).reshape(len(numbers), -1).T
+        return np.column_stack([np.bincount(numbers, kind) for kind in kinds]).astype(np.int64)
 
-    return questions.groupBy("bucket").applyInArrow(answer, _ANSWER)
+    def relay(asked: pa.Table) -> pa.Table:
+        keys, _ = from_binaries(asked["keys"], np.uint64)
+        firsts, numbers = distinct(keys)
+        onward = further[0].questions(asked["bucket"][0].as_py(), False, keys[firsts], add_up(asked, numbers))
+        return pa.table(record_batch(onward, question_schema))
+
+    def reply(asked: pa.Table, returned: pa.Table | None) -> pa.Table:
+        keys, offsets = from_binaries(asked["keys"], np.uint64)
+        firsts, numbers = distinct(keys)
+        sums = add_up(asked, numbers) if returned is None else _unpack(returned.sort_by("bucket"))
+        counts = sums.reshape(len(firsts), -1).take(numbers, axis=0)
+        return pa.table([*asked.select(["bucket", "block", "marked"]), *_pack(counts, offsets)], schema=answer_schema)
+
+    buckets = questions.groupBy("bucket")
+    if not further:
+        return buckets.applyInArrow(lambda asked: reply(asked, None), _ANSWER)
+    returned = _answer(buckets.applyInArrow(relay, _QUESTION), further[1:])
+    return buckets.cogroup(returned.groupBy("block")).applyInArrow(reply, _ANSWER)
 
 
 def _pack(counts: np.ndarray, offsets: np.ndarray) -> tuple[pa.Array, pa.Array]:

@@ -2,7 +2,7 @@
 
 Shingles are counted over the whole corpus (see ``counting``) and ordered from rare to frequent. Documents with
 identical sets are represented by one of them. Representatives that share a token-combination signature (see
-``signatures``), and whose sizes allow it, are candidates, and candidates are verified on their sets.
+``signatures``), and whose sizes allow it, are candidates, and candidates are verified (see ``overlaps``).
 
 A document's set holds its distinct runs of ``shingle_words`` words, with A-Z in lower case, as 64-bit hashes. A
 shorter text is one shingle. A text without words has an empty set and links to nothing, not even to its copies.
@@ -23,15 +23,25 @@ from pyspark.sql import functions as F
 from tallyhouse.llm.arrays import changes, expand, from_binaries, offsets_of, order_of, to_binaries, window_hashes
 from tallyhouse.llm.components import connected_components
 from tallyhouse.llm.counting import Block, KeyCounts, word_blocks
+from tallyhouse.llm.overlaps import parity_allows, parity_sketches, verified_links
 from tallyhouse.llm.signatures import TokenSets, least_overlap, prefix_signatures
 from tallyhouse.llm.steps import Scratch, document_key, one_row_each, store, totals
 from tallyhouse.llm.texts import Columns, map_tasks, sliced
+from tallyhouse.plans.sizing import MAX_TASKS, core_count
 
 _SET_COLUMNS = """
-    node BIGINT, doc STRUCT<doc_id: BIGINT, variant: INT>, size BIGINT, n_rare BIGINT, n_common BIGINT, tokens BINARY"""
+    node BIGINT, doc STRUCT<doc_id: BIGINT, variant: INT>, size BIGINT, n_rare BIGINT, n_common BIGINT,
+    tokens BINARY, sketch ARRAY<BIGINT>"""
 
 # Nodes are dealt into this many turns; groups that have merged after some turns are not compared in later ones.
 _TURNS = 1 << 30
+FIRST_TURN_PAIRS = 1_000_000
+
+# A group of at least this many nodes is ruled in or out as a whole; smaller ones are pooled for that.
+LARGE_GROUP = 32
+
+# The comparisons of a crowded signature are divided among tasks in shares of this many.
+PAIRS_PER_TASK = 8_000_000
 
 
 @dataclass(frozen=True)
@@ -60,7 +70,7 @@ def similar_pairs(docs: DataFrame, similarity: Similarity = Similarity()) -> Pai
     with Scratch() as scratch:
         join = _Join(docs, similarity, scratch)
         members = join.members.selectExpr("doc.doc_id", "size AS n_shingles", "node AS set_id")
-        candidates = join.smaller_sides(join.postings).join(_other(join.postings), "signature").where(_may_link())
+        candidates = _smaller_sides(join.postings).join(_other(join.postings), "signature").where(_may_link())
         return Pairs(store(members), store(join.verify(candidates)))
 
 
@@ -69,7 +79,8 @@ def near_duplicate_groups(docs: DataFrame, similarity: Similarity = Similarity()
 
     ``component_id`` is the smallest id that links lead to, the row's own included; it is null only if all those
     are. ``kept`` marks one document of each group, that with this id, along with its exact repeats. The groups are
-    those of :func:`similar_pairs`, but documents known to be in one group are never compared.
+    those of :func:`similar_pairs`, but documents known to be in one group are never compared. Those that are alike, yet
+    fall just short of linking, have to be ruled out pair by pair, mostly by their sketches.
     """
     with Scratch() as scratch:
         join = _Join(docs, similarity, scratch)
@@ -104,26 +115,20 @@ class _Join:
             self.sets = scratch.store(rows.where("length(tokens) > 0").join(firsts, "node", "left_semi"))
         self.postings = scratch.store(_postings(self.sets, similarity.percent))
 
-    @staticmethod
-    def smaller_sides(postings: DataFrame) -> DataFrame:
-        """The postings that can belong to the smaller set of a pair, of which every pair has one."""
-        return postings.where("reach >= size")
-
     def verify(self, candidates: DataFrame) -> DataFrame:
         """The links among pairs of ``node`` and ``other``."""
-        pairs = candidates.selectExpr("least(node, other) AS left", "greatest(node, other) AS right")
-        pairs = self.scratch.store(pairs.where("left < right").distinct())
-        for side in ("left", "right"):
-            sets = self.sets.selectExpr(f"node AS {side}", f"size AS {side}_size", f"tokens AS {side}_tokens")
-            pairs = pairs.join(sets, side)
-        return _verified(pairs, self.similarity.percent)
+        pairs = candidates.selectExpr(
+            "least(node, other) AS left", "greatest(node, other) AS right", "size + other_size AS sizes"
+        )
+        distinct_pairs = self.scratch.store(pairs.where("left < right").distinct())
+        return verified_links(distinct_pairs, self.sets, self.similarity.percent)
 
     def components(self) -> DataFrame:
         """The roots of the linked nodes.
 
         Each node is first compared with the most promising holder of each of its signatures, which joins up a
-        group of near copies with a few comparisons per member. All pairs that still span two groups follow,
-        in turns whose pairs are about as many as the postings, or twice as many as all turns before.
+        group of near copies with a few comparisons per member. The pairs that still span two groups follow, in
+        turns: the first has about as many as there are postings, and each later one twice as many as all before.
         """
         promise = F.col("reach") / F.col("size")
         best = totals(self.postings, ["signature"], best=F.max(promise), n=F.count("*")).where("n > 1 AND best >= 1")
@@ -136,38 +141,56 @@ class _Join:
         links = self.verify(postings.join(_other(pivots), "signature").where(_may_link()))
         roots = connected_components(links, self.scratch)
 
-        done, affordable = 0, postings.count()
+        done, affordable, turn = 0, max(postings.count(), FIRST_TURN_PAIRS), F.pmod(F.xxhash64("node"), _TURNS)
         while done < _TURNS:
-            postings, openings = self._openings(postings.select(*self.postings.columns), roots)
-            turn = F.pmod(F.xxhash64("node"), _TURNS)
-            n_pairs = openings.where(turn >= done).agg(F.sum("n_others")).first()[0]
+            postings = self._spanning(postings.select(*self.postings.columns), roots)
+            openings = self.scratch.store(_openings(postings).where(turn >= done))
+            n_pairs = openings.agg(F.sum("n_others")).first()[0]
             if not n_pairs:
                 break
             until = done + max(1, 2 * done, (_TURNS - done) * affordable // n_pairs)
-            others = _other(postings).withColumnRenamed("root", "other_root")
-            candidates = openings.where(turn.between(done, until - 1)).join(others, ["signature", "other_root"])
-            links = self.verify(candidates.where(_may_link())).select("left", "right")
-            roots, done = connected_components(links.union(roots), self.scratch), until
+            links = self.scratch.store(self.verify(self._meet(openings.where(turn < until), postings, n_pairs)))
+            if not links.isEmpty():
+                roots = connected_components(links.select("left", "right").union(roots), self.scratch)
+            done = until
         return roots
 
-    def _openings(self, postings: DataFrame, roots: DataFrame) -> tuple[DataFrame, DataFrame]:
-        """The postings of signatures that span groups; and each with the other groups that may hold a partner."""
-        placed = _with_roots(postings, roots)
-        spanning = totals(placed, ["signature"], low=F.min("root"), high=F.max("root")).where("low < high")
-        placed = self.scratch.store(placed.join(spanning, "signature", "left_semi"))
-        groups = totals(
-            placed.withColumnRenamed("root", "other_root"),
-            ["signature", "other_root"],
-            other_size=F.min("size"),
-            other_reach=F.max("reach"),
-            n_others=F.count("*"),
-        )
-        openings = self.smaller_sides(placed).join(groups, "signature").where("root != other_root").where(_may_link())
-        return placed, self.scratch.store(openings.drop("root", "other_size", "other_reach"))
+    def _spanning(self, postings: DataFrame, roots: DataFrame) -> DataFrame:
+        """Postings of signatures that span groups, with ``root``, ``sketch`` and ``party``: a large group, or -1."""
+        large = totals(roots, ["root"], party=F.when(F.count("*") >= LARGE_GROUP, F.col("root")))
+        nodes = _with_roots(self.sets.select("node", "sketch"), roots).join(large, "root", "left")
+        bounds = totals(_with_roots(postings, roots), ["signature"], low=F.min("root"), high=F.max("root"))
+        spanning = postings.join(bounds.where("low < high"), "signature", "left_semi")
+        return self.scratch.store(spanning.join(nodes.fillna({"party": -1}), "node"))
+
+    def _meet(self, openings: DataFrame, postings: DataFrame, n_pairs: int) -> DataFrame:
+        """The members of each opening's party that neither group, size nor sketch rules out as its partner."""
+        work = totals(openings, ["signature", "party"], shares=F.ceil(F.sum("n_others") / PAIRS_PER_TASK))
+        ours = openings.join(work, ["signature", "party"]).withColumn("share", F.expr("pmod(hash(node), shares)"))
+        theirs = _other(postings).join(work, ["signature", "party"])
+        theirs = theirs.withColumn("share", F.expr("explode(sequence(0L, shares - 1))"))
+        keys, cores = ["signature", "party", "share"], core_count(openings.sparkSession)
+        n_tasks = min(MAX_TASKS, cores + n_pairs // PAIRS_PER_TASK)
+        pairs = ours.repartition(n_tasks, *keys).join(theirs.repartition(n_tasks, *keys).hint("merge"), keys)
+        return pairs.where("root != other_root").where(_may_link() & parity_allows(self.similarity.percent))
+
+
+def _smaller_sides(postings: DataFrame) -> DataFrame:
+    """The postings that can belong to the smaller set of a pair, of which every pair has one."""
+    return postings.where("reach >= size")
+
+
+def _openings(postings: DataFrame) -> DataFrame:
+    """Each posting with each ``party`` among the signature's holders in which sizes allow it a partner."""
+    limits = {"other_size": F.min("size"), "other_reach": F.max("reach"), "n_others": F.count("*")}
+    parties = totals(postings, ["signature", "party"], **limits)
+    paired = _smaller_sides(postings).drop("party").join(parties, "signature")
+    return paired.where("root != party").where(_may_link()).drop("other_size", "other_reach")
 
 
 def _other(postings: DataFrame) -> DataFrame:
-    return postings.withColumnsRenamed({"node": "other", "size": "other_size", "reach": "other_reach"})
+    names = {name: f"other_{name}" for name in ("size", "reach", "root", "sketch")}
+    return postings.withColumnsRenamed({"node": "other", **names})
 
 
 def _may_link() -> Column:
@@ -213,8 +236,8 @@ def _ordered_sets(docs: DataFrame, similarity: Similarity, scratch: Scratch) ->
         kept = kept[np.lexsort((counts[kept], owners[kept]))]
         hashes, owners, counts = hashes[kept], owners[kept], counts[kept]
         classes = (per_document(owners[counts <= limit]) for limit in (similarity.rare_up_to, similarity.common_up_to))
-        tokens = to_binaries(hashes, offsets_of(per_document(owners)))
-        return [block.first_row + np.arange(len(sizes)), block.rows.field("doc"), sizes, *classes, tokens]
+        tokens, sketches = to_binaries(hashes, offsets_of(per_document(owners))), parity_sketches(hashes, owners, sizes)
+        return [block.first_row + np.arange(len(sizes)), block.rows.field("doc"), sizes, *classes, tokens, sketches]
 
     with Scratch() as counting:
         blocks = counting.store(word_blocks(docs.select(document_key(), "text")))
@@ -224,8 +247,8 @@ def _ordered_sets(docs: DataFrame, similarity: Similarity, scratch: Scratch) ->
 
 def _postings(sets: DataFrame, percent: int) -> DataFrame:
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        for rows, _ in sliced(batches):
-            tokens, offsets = from_binaries(rows["text"], np.uint64)
+        for rows, _ in sliced(batches, column="tokens"):
+            tokens, offsets = from_binaries(rows["tokens"], np.uint64)
             sizes, n_rare, n_common = (rows[name].to_numpy() for name in ("size", "n_rare", "n_common"))
             owners, places = expand(np.diff(offsets))
             classes = 1 + (places >= n_rare[owners]) + (places >= n_common[owners])
@@ -233,19 +256,4 @@ def _postings(sets: DataFrame, percent: int) -> DataFrame:
             yield [hashes.view(np.int64), rows["node"].take(holders), sizes[holders], reaches]
 
     columns = "signature BIGINT, node BIGINT, size BIGINT, reach BIGINT"
-    return map_tasks(sets.withColumnRenamed("tokens", "text").drop("doc"), sign, columns)
-
-
-def _verified(pairs: DataFrame, percent: int) -> DataFrame:
-    def overlap(left: pa.Scalar, right: pa.Scalar) -> int:
-        both = np.sort(np.frombuffer(left.as_py() + right.as_py(), np.uint64))
-        return np.count_nonzero(both[1:] == both[:-1])
-
-    def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        for rows in batches:
-            shared = np.fromiter(map(overlap, rows["left_tokens"], rows["right_tokens"]), np.int64)
-            union = rows["left_size"].to_numpy() + rows["right_size"].to_numpy() - shared
-            linked = np.flatnonzero(100 * shared >= percent * union)
-            yield [rows["left"].take(linked), rows["right"].take(linked), (shared / union)[linked]]
-
-    return map_tasks(pairs, verify, "left BIGINT, right BIGINT, jaccard DOUBLE")
+    return map_tasks(sets.drop("doc", "sketch"), sign, columns)

@@ -1,7 +1,7 @@
 """The shingle join and its groups, against a comparison of all pairs."""
 
 import random
-from collections import Counter, defaultdict
+from collections import defaultdict
 from itertools import combinations
 from unittest import mock
 
@@ -91,20 +91,35 @@ def test_all_links_between_different_sets(spark):
     assert_same_rows(links, [(a, b, len(sets[a] & sets[b]) / len(sets[a] | sets[b])) for a, b in pairs])
 
 
-def test_a_large_group_of_near_copies_needs_few_comparisons(spark):
-    base = prose("base", 300)
-    rows = [(i, edited(base, i, 2)) for i in range(1500)] + [(None, base), (2000, None), (2001, None), (2001, None)]
-    docs, compared, verify = documents(spark, rows), Counter(), jaccard._verified
+@pytest.fixture
+def verified_pairs():
+    """The numbers of pairs whose sets are compared."""
+    counts, verify = [], jaccard.verified_links
+
+    def counting(pairs, *rest):
+        counts.append(pairs.count())
+        return verify(pairs, *rest)
 
-    def counting(pairs, percent):
-        compared["pairs"] += pairs.count()
-        return verify(pairs, percent)
+    with mock.patch.object(jaccard, "verified_links", counting):
+        yield counts
 
-    with mock.patch.object(jaccard, "_verified", counting):
-        kept = drop_near_duplicates(docs)
+
+def test_a_large_group_of_near_copies_needs_few_comparisons(spark, verified_pairs):
+    base = prose("base", 300)
+    rows = [(i, edited(base, i, 2)) for i in range(1500)] + [(None, base), (2000, None), (2001, None), (2001, None)]
+    docs = documents(spark, rows)
+    kept = drop_near_duplicates(docs)
     assert kept.columns == docs.columns
     assert_same_rows(kept.select("doc_id"), [(0,), (2000,), (2001,)])
-    assert compared["pairs"] < 40 * len(rows)
+    assert sum(verified_pairs) < 40 * len(rows)
+
+
+def test_the_few_links_among_many_almost_linked_texts_are_found_over_several_turns(spark, verified_pairs):
+    rows = [(i, edited(prose("base", 150), i, 3)) for i in range(400)]
+    with mock.patch.multiple(jaccard, FIRST_TURN_PAIRS=100_000, PAIRS_PER_TASK=20_000, LARGE_GROUP=3):
+        groups = near_duplicate_groups(documents(spark, rows))
+    assert_same_rows(groups.select(*GROUPS), brute_force_groups(rows))
+    assert len(verified_pairs) > 2 and sum(verified_pairs) < 40 * len(rows)
 
 
 def test_components_of_a_long_chain(spark):

@@ -9,13 +9,13 @@ from tallyhouse.llm.mixing import Mixture, mix_sources
 
 # The documents name no domain, so the recipe assigns one by source. All other sources are the default domain.
 DOMAIN_SOURCES = {
-    "reference": ["src1", "src2", "src3", "src4", "src5"],
+    "books": ["src1", "src2", "src3", "src4", "src5"],
     "news": ["src6", "src7", "src8", "src9", "src10"],
 }
 DEFAULT_DOMAIN = "web"
 
 # Languages that are not named weigh 1, as does every source.
-DOMAIN_WEIGHTS = {"web": 5, "reference": 3, "news": 2}
+DOMAIN_WEIGHTS = {"web": 5, "books": 3, "news": 2}
 LANGUAGE_WEIGHTS = {"en": 3}
 
 MAX_EPOCHS = 2

@@ -72,5 +72,5 @@ def test_an_empty_table_and_an_empty_budget(spark):
 def test_the_default_recipe_meets_its_shares(spark, sample_dir):
     total = sum(len(words(row["text"])) + 1 for row in sample_rows(sample_dir))
     drawn = dict(jobs.training_mixture(spark, sample_dir).groupBy("domain").sum("n_tokens").collect())
-    for domain, share in {"web": 0.5, "reference": 0.3, "news": 0.2}.items():
+    for domain, share in {"web": 0.5, "books": 0.3, "news": 0.2}.items():
         assert share * total - 1 <= drawn[domain] < 1.15 * share * total

@@ -10,6 +10,7 @@ before it. Queues, text and results are on disk; memory holds a few blocks, howe
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -17,7 +18,7 @@ import numpy as np
 from tallyhouse.llm.arrays import changes
 from tallyhouse.llm.spill import DiskQueue, Tape, disk_array
 
-BLOCK = 1 << 16
+BLOCK = 1 << 15
 MAX_SYMBOLS = 1 << 30
 MAX_PREFIX = (1 << 15) - 2
 
@@ -54,7 +55,7 @@ class Text(NamedTuple):
 
 
 def sort_suffixes(text: Text) -> tuple[np.ndarray, np.ndarray]:
-    """The starts of all suffixes in ascending order, and the prefix each shares with the one before, up to the limit."""
+    """The starts of all suffixes in ascending order, and the prefix that each shares with the one before."""
     length = len(text.symbols)
     if length >= MAX_SYMBOLS or text.limit > MAX_PREFIX:
         raise ValueError(f"a shard has under {MAX_SYMBOLS} symbols, and prefixes count up to {MAX_PREFIX}")
@@ -258,19 +259,20 @@ class _Sweep:
         since = np.searchsorted(self.low_ranks, self.last_inducer[symbols[opening]], "right")
         earlier[opening] = np.minimum(np.append(self.low_prefixes, limit)[since], limit - 1)
 
-        # Suffixes inside the front depend only on earlier ones, so their values settle from below.
-        near = slice(len(inside))
-        while True:
-            minima = _RangeMinima(shared)
-            settled = 1 + np.minimum(earlier[near], minima.between(firsts[near], lasts[near]))
-            if np.array_equal(settled, shared[inside]):
+        # Suffixes inside the front depend on each other. Their values rise from 0 by at least one a step, so
+        # those that have stayed below the step's number are final.
+        rising = np.arange(len(inside))
+        for step in range(1, limit + 1):
+            values = 1 + np.minimum(earlier[rising], _range_minima(shared, firsts[rising], lasts[rising]))
+            if np.array_equal(values, shared[inside[rising]]):
                 break
-            shared[inside] = settled
+            shared[inside[rising]] = values
+            rising = rising[values >= step]
 
         self.last_inducer[symbols[opening - 1]] = self.rank + lasts[opening - 1]
         self.last_bucket, self.last_position = buckets[-1], positions[-1]
         self._remember(shared)
-        return 1 + np.minimum(earlier, minima.between(firsts, lasts))
+        return 1 + np.minimum(earlier, _range_minima(shared, firsts, lasts))
 
     def _remember(self, shared: np.ndarray) -> None:
         lowest = np.minimum.accumulate(shared[::-1])
@@ -280,18 +282,13 @@ class _Sweep:
         self.low_prefixes = np.append(self.low_prefixes[still_low], lowest[drops])
 
 
-class _RangeMinima:
-    """A sparse table: the minima of all ranges whose length is a power of two."""
-
-    def __init__(self, values: np.ndarray) -> None:
-        self.table = np.empty((len(values).bit_length(), len(values)), values.dtype)
-        self.table[0] = values
-        for level, (shorter, longer) in enumerate(zip(self.table, self.table[1:])):
-            np.minimum(shorter[: -(1 << level)], shorter[1 << level :], out=longer[: -(1 << level)])
-
-    def between(self, firsts: np.ndarray, lasts: np.ndarray) -> np.ndarray:
-        """The minima of ranges, both ends included."""
-        # The exponent of a double is the floor of its binary logarithm.
-        levels = ((lasts - firsts + 1.0).view(np.int64) >> 52) - 1023
-        rows = levels * self.table.shape[1]
-        return np.minimum(self.table.take(rows + firsts), self.table.take(rows + lasts + 1 - (1 << levels)))
+def _range_minima(values: np.ndarray, firsts: np.ndarray, lasts: np.ndarray) -> np.ndarray:
+    """The minima of ranges, both ends included, from a table of all ranges whose length is a power of two."""
+    # The exponent of a double is the floor of its binary logarithm.
+    levels = ((lasts - firsts + 1.0).view(np.int64) >> 52) - 1023
+    table = np.empty((levels.max(initial=0) + 1, len(values)), values.dtype)
+    table[0] = values
+    for level, (shorter, longer) in enumerate(pairwise(table)):
+        np.minimum(shorter[: -(1 << level)], shorter[1 << level :], out=longer[: -(1 << level)])
+    rows = levels * len(values)
+    return np.minimum(table.take(rows + firsts), table.take(rows + lasts + 1 - (1 << levels)))

@@ -30,7 +30,6 @@ from tallyhouse.plans.sizing import MAX_TASKS, core_count, spread
 SHARD_BYTES = 4 << 20
 MAX_GROUP = 1024
 SPLIT_WAYS = 8
-ANCHORS_PER_HOME = 64
 SCAN_BYTES = 1 << 16
 
 
@@ -56,8 +55,7 @@ def remove_repeated_bytes(
     with Scratch() as scratch:
         with Scratch() as early:
             anchored = early.store(_anchored_pieces(docs, min_bytes, anchor_bytes))
-            home = F.expr(f"min(occurrence) DIV {ANCHORS_PER_HOME}")
-            shared = totals(anchored, ["anchor"], n=F.count("*"), home=home).where("n > 1").drop("n")
+            shared = totals(anchored, ["anchor"], n=F.count("*"), home=F.min("occurrence")).where("n > 1").drop("n")
             candidates = early.store(anchored.join(shared, "anchor"))
             found = scratch.store(name_pieces(candidates, copies=F.count("*")))
         pieces = with_texts(found.where("occurrence = piece"), docs, "piece", "anchor", "home", "lead", "copies")
@@ -121,9 +119,9 @@ class _Search:
     def _sort_shards(self, pieces: DataFrame) -> DataFrame:
         size = pieces.agg(F.sum("size")).first()[0] or 0
         wanted = max(core_count(pieces.sparkSession), min(size // self.shard_bytes, MAX_TASKS), 4 * size // MAX_SYMBOLS)
-        shards = pieces.repartition(wanted, "home").sortWithinPartitions("piece").select("piece", "copies", "text")
+        shards = pieces.repartitionByRange(wanted, "home").sortWithinPartitions("piece")
         scan = partial(_repeats_in_shard, min_bytes=self.min_bytes, block=self.block)
-        return map_tasks(shards, scan, "piece BIGINT, start INT, stop INT")
+        return map_tasks(shards.select("piece", "copies", "text"), scan, "piece BIGINT, start INT, stop INT")
 
     def _divide(self, pieces: DataFrame, most_windows: int, scratch: Scratch) -> DataFrame:
         """Search a crowded anchor's pieces in parts that have longer, and so rarer, anchors.
@@ -165,7 +163,8 @@ def _lay_out(batches: Iterator[pa.RecordBatch], min_bytes: int) -> list[np.ndarr
     """
     tapes, length, overlap = (Tape(np.uint8), Tape(np.uint8), Tape(np.int64), Tape(np.int64)), 0, min_bytes - 1
     for rows, texts in sliced(batches):
-        parts = [text[:-overlap] if after.startswith(text[-overlap:]) else text for text, after in pairwise([*texts, b""])]
+        neighbours = pairwise([*texts, b""])
+        parts = [text[:-overlap] if after.startswith(text[-overlap:]) else text for text, after in neighbours]
         offsets = length + offsets_of([len(part) for part in parts])
         n_windows = np.array([len(text) - overlap for text in texts])
         counts = _window_marks(np.diff(offsets), n_windows, np.minimum(rows["copies"], 2).astype(np.uint8))
@@ -185,7 +184,8 @@ def _repeats_in_shard(batches: Iterator[pa.RecordBatch], min_bytes: int, block:
     for part in text.blocks(length):
         numbers = n_strings + np.cumsum(prefixes[part] < min_bytes)
         is_window = counts[suffixes[part]] > 0
-        windows, strings = np.append(windows[-1:], suffixes[part][is_window]), np.append(strings[-1:], numbers[is_window])
+        windows = np.append(windows[-1:], suffixes[part][is_window])
+        strings = np.append(strings[-1:], numbers[is_window])
         pairs = np.flatnonzero(strings[1:] == strings[:-1])
         counts[windows[pairs]] = counts[windows[pairs + 1]] = 2
         n_strings = numbers[-1]

@@ -17,6 +17,12 @@ SQL = {name: getattr(inspect.getmodule(job), f"{name.upper()}_SQL", None) for na
 FIXED = [name for name in JOBS if SQL[name]]
 
 
+@pytest.fixture
+def one_plan(monkeypatch):
+    """Leave the revenue reports' steps unstored, so that their scans show in the final plan."""
+    monkeypatch.setattr("tallyhouse.jobs.revenue.store_step", lambda rows: rows)
+
+
 def check(result, data_dir, sql):
     expected = duckdb_result(data_dir, sql)
     types = [from_arrow_type(kind, prefer_timestamp_ntz=True).simpleString() for kind in expected.schema.types]
@@ -102,13 +108,13 @@ def test_with_other_parameters(spark, odd_dir, name, parameters, changes_to_sql)
         ("payment_event_count", "GreaterThan(paytype,31)", 4),
     ],
 )
-def test_filters_and_column_choices_reach_the_scan(spark, sample_dir, name, pushed, columns):
+def test_filters_and_column_choices_reach_the_scan(spark, sample_dir, one_plan, name, pushed, columns):
     plan = plan_of(JOBS[name](spark, sample_dir), "formatted")
     assert pushed in re.search("PushedFilters: .*", plan)[0]
     assert re.search("ReadSchema: (.*)", plan)[1].count(":") == columns
 
 
-def test_jobs_also_read_day_partitioned_tables_of_a_database(spark, odd_dir, database):
+def test_jobs_also_read_day_partitioned_tables_of_a_database(spark, odd_dir, database, one_plan):
     store_table(read_table(spark, odd_dir, "order_facts"), f"{database}.order_facts", partition_by=["dt"])
     for name in ("top_quintile_revenue", "number_orders_newest_first"):
         check(JOBS[name](spark, f"database:{database}"), odd_dir, SQL[name])

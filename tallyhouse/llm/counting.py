@@ -130,11 +130,15 @@ class KeyCounts:
         """Call ``use(block, counts)``, where ``counts`` holds each distinct key's kinds of count, in key order."""
         schema = arrow_schema(columns)
 
-        def meet(block: pa.Table, answers: pa.Table) -> pa.Table:
-            return pa.table(record_batch(use(Block.read(block), _unpack(answers.sort_by("bucket"))), schema))
-
-        blocks, answers = (rows.where("marked") if only_marked else rows for rows in (self._blocks, self._answers))
-        return blocks.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(meet, columns)
+        def meet(rows: pa.Table) -> pa.Table:
+            # The block itself has no bucket, and sorts after its answers.
+            rows = rows.sort_by("bucket")
+            return pa.table(record_batch(use(Block.read(rows, len(rows) - 1), _unpack(rows[:-1])), schema))
+
+        both = self._blocks.unionByName(self._answers, allowMissingColumns=True)
+        chosen = both.where("marked") if only_marked else both
+        # Blocks are few and large, so ranges deal them more evenly than hashes would.
+        return chosen.repartitionByRange("block").groupBy("block").applyInArrow(meet, columns)
 
 
 class _Hop(NamedTuple):

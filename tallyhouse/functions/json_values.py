@@ -18,6 +18,7 @@ import re
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tallyhouse.plans.reuse import with_columns_once
 from tallyhouse.quoting import identifier, literal
@@ -52,6 +53,18 @@ def with_json_values(rows: DataFrame, column: str, paths: Mapping[str, str], *,
     return with_columns_once(drafted, values).drop("_seal", *tops, *drafts)
 
 
+def where_json_equals(rows: DataFrame, column: str, path: str, value: str, name: str) -> DataFrame:
+    """The rows whose value at ``path`` reads ``value``, which is added as the column ``name``.
+
+    A scalar stands in its document as it reads, unless it is written with escapes. Documents that hold neither
+    it nor a backslash are therefore dropped at the scan, without being parsed.
+    """
+    if not value.startswith(("{", "[")):
+        document = F.col(identifier(column))
+        rows = rows.where(document.contains(value) | document.contains("\\"))
+    return with_json_values(rows, column, {name: path}).where(F.col(identifier(name)) == value)
+
+
 def is_json_string(document: str, path: str) -> str:
     """SQL for whether the SQL expression ``document`` holds a JSON string at a path. It parses again."""
     return f"""startswith({_json_at(document, path)}, '"')"""

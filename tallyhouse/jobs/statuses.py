@@ -3,9 +3,8 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from tallyhouse.functions.json_values import with_json_values
+from tallyhouse.functions.json_values import where_json_equals, with_json_values
 from tallyhouse.plans.sizing import spread
 from tallyhouse.sources.warehouse import read_table
 
@@ -13,7 +12,7 @@ NAME_PATH = "status.person.name"
 
 
 def _with_name(documents: DataFrame, value: str) -> DataFrame:
-    return with_json_values(documents, "content", {"name_text": NAME_PATH}).where(F.col("name_text") == value)
+    return where_json_equals(documents, "content", NAME_PATH, value, "name_text")
 
 
 def json_status_paths(spark: SparkSession, data_dir: str) -> DataFrame:

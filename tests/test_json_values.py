@@ -4,7 +4,7 @@ import re
 
 import pytest
 
-from tallyhouse.functions.json_values import with_json_values
+from tallyhouse.functions.json_values import where_json_equals, with_json_values
 from tests.helpers import assert_same_rows, frame, plan_of, tuples
 
 PATHS = {"a": "a", "b": "b", "a_b": "a.b", "a_b_a": "a.b.a"}
@@ -76,6 +76,21 @@ def test_values_equal_those_of_a_strict_parser(spark, paths, scalars):
     assert_same_rows(result, [(text, *(brute_force(text, path, scalars) for path in paths.values())) for text in texts])
 
 
+@pytest.mark.parametrize("value", ["false", "1.50", "1e3", "-0", "", "é/外", "a\nb", 'q"\\', "{}", "[true]"])
+def test_a_search_finds_a_value_however_it_is_written(spark, value):
+    texts = [*random_documents(3000), r'{"a":"f\u0061lse"}', r'{"a":"é\/外"}', '{"a":[ true ]}']
+    found = where_json_equals(frame(spark, zip(texts), "doc STRING"), "doc", "a", value, "a")
+    expected = [(text, value) for text in texts if brute_force(text, "a", False) == value]
+    assert expected
+    assert_same_rows(found, expected)
+
+
+def test_a_search_narrows_the_scan(spark, tmp_path):
+    frame(spark, [('{"a":false}',)], "doc STRING").write.parquet(f"{tmp_path}/docs")
+    found = where_json_equals(spark.read.parquet(f"{tmp_path}/docs").repartition(2), "doc", "a", "false", "a")
+    assert "StringContains(doc,false)" in plan_of(found, "formatted")
+
+
 def test_three_depths_of_a_document_spread_over_lines(spark):
     text = json.dumps({"status": {"person": {"name": False}}}, indent=2)
     paths = {"status": "status", "person": "status.person", "name": "status.person.name"}

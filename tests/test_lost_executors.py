@@ -4,20 +4,7 @@ import pytest
 
 from tallyhouse.operators.joins import skew_join
 from tallyhouse.operators.windows import cume_dist, row_number, with_windows
-from tests.helpers import assert_same_rows
-
-
-def lose_every_other_map_output(spark):
-    """Make the scheduler forget shuffle outputs, as it does when their executor dies."""
-    environment = spark.sparkContext._jsc.sc().env()
-    tracker, executor = environment.mapOutputTracker(), environment.blockManager().blockManagerId()
-    shuffles = sorted(map(int, tracker.shuffleStatuses().keys().mkString(",").split(",")))
-    lost = 0
-    for shuffle in shuffles[-10:]:
-        for task in range(0, tracker.getNumAvailableOutputs(shuffle), 2):
-            tracker.unregisterMapOutput(shuffle, task, executor)
-            lost += 1
-    assert lost > 0
+from tests.helpers import assert_same_rows, lose_every_other_map_output
 
 
 @pytest.mark.parametrize("shuffled", [False, True])

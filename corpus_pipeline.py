@@ -53,7 +53,10 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to ``documents``. Each result is written to the shared folder; only the last stays there."""
+    """Apply the stages to ``documents``, writing each result to the shared folder.
+
+    Only the last result outlasts the call, and only until the application ends: write it out to keep it.
+    """
     *filters, (_, last) = STAGES
     docs = read_corpus(spark, sf_dir)
     with Scratch() as scratch:

@@ -1,13 +1,13 @@
 """The whole pipeline on a made-up corpus in which every stage has something to remove."""
 
+from unittest import mock
+
 import pyarrow.parquet as pq
 import pytest
 
 import corpus_pipeline
 from tallyhouse.llm.corpus import SCHEMAS
 from tallyhouse.llm.steps import store
-from tallyhouse.sources.filesystem import names_in
-from tallyhouse.sources.workspace import shared_folder
 from tests.helpers import arrow_table, assert_same_rows, tuples
 from tests.llm.corpora import documents, edited, prose
 
@@ -51,10 +51,13 @@ def test_each_stage_removes_its_own_cases_and_carries_other_columns(spark, corpu
     assert set(tuples(corpus_pipeline.mix(spark, docs, corpus_dir).select("epoch"))) == {(0,), (1,)}
 
 
-def test_a_run_mixes_only_clean_documents_and_clears_its_scratch_folders(spark, corpus_dir):
-    mixed = set(tuples(corpus_pipeline.run(spark, corpus_dir).select("doc_id", "text")))
+def test_a_run_mixes_only_clean_documents_and_clears_its_scratch_folders(spark, corpus_dir, tmp_path):
+    # The session's shared folder may hold the scratch folders of other applications.
+    shared = tmp_path / "shared"
+    with mock.patch("tallyhouse.llm.steps.shared_folder", return_value=str(shared)):
+        mixed = set(tuples(corpus_pipeline.run(spark, corpus_dir).select("doc_id", "text")))
     assert mixed <= set(CLEAN) and len(mixed) > len(CLEAN) / 2
-    assert not [name for name in names_in(spark, shared_folder(spark)) if name.startswith("temporary")]
+    assert shared.is_dir() and not list(shared.iterdir())
 
 
 def test_an_empty_corpus(spark, tmp_path):

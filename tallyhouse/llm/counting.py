@@ -121,8 +121,10 @@ class KeyCounts:
         n_ranges = passes * len(hops)
         bounds = pairwise((number << 64) // n_ranges for number in range(n_ranges + 1))
         questions = (_ask(blocks, keys_of, hops[0], lowest, beyond - 1) for lowest, beyond in bounds)
+        answers = (scratch.store(_answer(asked, hops[1:])) for asked in questions)
+        numbered = (part.withColumn("pass_number", F.lit(number)) for number, part in enumerate(answers))
         self._blocks = blocks
-        self._answers = reduce(DataFrame.union, (scratch.store(_answer(asked, hops[1:])) for asked in questions))
+        self._answers = reduce(DataFrame.union, numbered)
 
     def map_blocks(
         self, use: Callable[[Block, np.ndarray], Columns], columns: str, *, only_marked: bool = False
@@ -131,8 +133,9 @@ class KeyCounts:
         schema = arrow_schema(columns)
 
         def meet(rows: pa.Table) -> pa.Table:
-            # The block itself has no bucket, and sorts after its answers.
-            rows = rows.sort_by("bucket")
+            # A bucket that spans several passes answers once in each, so only both numbers give the order of the keys.
+            # The block itself has neither, and sorts after its answers.
+            rows = rows.sort_by([("pass_number", "ascending"), ("bucket", "ascending")])
             return pa.table(record_batch(use(Block.read(rows, len(rows) - 1), _unpack(rows[:-1])), schema))
 
         both = self._blocks.unionByName(self._answers, allowMissingColumns=True)

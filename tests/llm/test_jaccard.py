@@ -131,3 +131,11 @@ def test_components_of_a_long_chain(spark):
 
 def test_an_empty_table(spark):
     assert drop_near_duplicates(documents(spark, [])).count() == 0
+
+
+def test_no_link_is_lost_when_passes_share_a_bucket(spark, cut_buckets_answered_backwards):
+    originals = [(i, prose(i, 100)) for i in range(200)]
+    copies = [(1000 + i, edited(text, i, 1)) for i, text in originals[:20]]
+    groups = dict(tuples(near_duplicate_groups(documents(spark, originals + copies)).select("doc_id", "component_id")))
+    assert [groups[1000 + i] for i in range(20)] == [groups[i] for i in range(20)]
+    assert len(set(groups.values())) == len(originals)

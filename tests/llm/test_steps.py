@@ -36,6 +36,11 @@ def test_every_word_learns_its_count_in_the_corpus(spark, fan_out):
         )
 
 
+@pytest.mark.parametrize("fan_out", [1000, 3], ids=["direct", "through relays"])
+def test_counts_keep_their_keys_when_passes_share_a_bucket(spark, cut_buckets_answered_backwards, fan_out):
+    test_every_word_learns_its_count_in_the_corpus(spark, fan_out)
+
+
 def test_a_key_with_a_third_of_the_rows_is_split_when_joined_to_its_total(spark, as_if_large):
     rows = spark.range(0, 300_000, 1, 16).selectExpr("xxhash64(id) AS value", "IF(id % 3 = 0, 0, id) AS key")
     settings = {

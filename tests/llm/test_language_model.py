@@ -47,6 +47,12 @@ def test_scores_match_brute_force_on_odd_rows(spark, any_size):
     assert not scored.weights[0, :, 1].any() and not scored.weights[:, 0, 2].any()
 
 
+def test_scores_match_brute_force_when_passes_share_a_bucket(spark, cut_buckets_answered_backwards):
+    rows = [(i, prose(i, 80, vocabulary=20 + 30 * i), i % 5 == 1) for i in range(60)]
+    scored = score_documents(documents(spark, rows, "test BOOLEAN"), F.col("test"))
+    assert_same_rows(scored.documents, brute_force(rows, scored.weights))
+
+
 def test_the_report_has_the_unigram_figures_and_beats_them(spark, sample_dir):
     rows = [(row["doc_id"], row["text"], zlib.crc32(b"%d" % row["doc_id"]) % 5 == 1) for row in sample_rows(sample_dir)]
     report = tuples(jobs.trigram_scores(spark, sample_dir))

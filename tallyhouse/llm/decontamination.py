@@ -6,8 +6,9 @@ differ by at most a quarter of it in some block, so none is missed. A hit aligns
 similarity is the share of the item's shingle weight that the aligned window holds. A shingle weighs less the more
 items have it, so a template that many items share does not contaminate a document.
 
-Words are runs of letters and digits in lower case; punctuation, markup and case hide nothing. A whole item is always
-found, as is any unbroken four fifths of one. Edited items are found if some window stays within the radius.
+Words are runs of letters and digits in lower case, or single characters in scripts without spaces; punctuation, markup
+and case hide nothing. A whole item is always found, as is any unbroken four fifths of one. Edited items are found if
+some window stays within the radius. An item shorter than a shingle is its own single shingle, and is looked up whole.
 """
 
 from __future__ import annotations
@@ -57,8 +58,8 @@ def find_benchmark_items(
     """One row for each row of ``docs`` and each item of ``benchmark`` (``item_id``, ``text``) that it holds.
 
     The columns are ``doc`` (the key), ``doc_id``, ``item_id``, and the ``similarity`` and ``first_word`` of the best
-    window, the earliest among equals. Ids are only carried along. Repeated items count once, and those too short for
-    a shingle are ignored. A task holds about ``index_words`` words of items; a larger benchmark takes several scans.
+    window, the earliest among equals. Ids are only carried along. Repeated items count once, and those without any
+    word match nothing. A task holds about ``index_words`` words of items; a larger benchmark takes several scans.
     """
     letters = folding_table("LMN")
     with Scratch() as scratch:
@@ -132,15 +133,15 @@ class HammingIndex:
 def _weighted_items(benchmark: DataFrame, letters: np.ndarray, shingle_words: int, scratch: Scratch) -> DataFrame:
     """Each item's hashed words, and its distinct shingles with the inverse of the number of items that have them."""
 
+    def shingles_of(words: np.ndarray) -> np.ndarray:
+        size = min(len(words), shingle_words)
+        return np.unique(window_hashes(words, size).view(np.int64)[: len(words) - size + 1])
+
     def hash_items(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         for rows, texts in sliced(batches):
             words = folded_words(texts, letters)
-            shingles, bounds = window_hashes(words.hashes, shingle_words).view(np.int64), list(pairwise(words.offsets))
-            yield [
-                rows["item_id"],
-                [words.hashes[start:stop].view(np.int64) for start, stop in bounds],
-                [np.unique(shingles[start : max(start, stop - shingle_words + 1)]) for start, stop in bounds],
-            ]
+            hashed = [words.hashes[start:stop] for start, stop in pairwise(words.offsets)]
+            yield [rows["item_id"], [item.view(np.int64) for item in hashed], [shingles_of(item) for item in hashed]]
 
     columns = "item_id BIGINT, words ARRAY<BIGINT>, shingles ARRAY<BIGINT>"
     items = map_tasks(benchmark.select("item_id", "text").distinct(), hash_items, columns)
@@ -152,18 +153,23 @@ def _weighted_items(benchmark: DataFrame, letters: np.ndarray, shingle_words: in
 
 
 class _ItemIndex:
-    """Some of :func:`_weighted_items`, with one Hamming index for each size of window."""
+    """Some of :func:`_weighted_items`, with one Hamming index for each size of window; short items by their shingle."""
 
     def __init__(self, items: pa.Table, matching: Matching) -> None:
         self._matching = matching
         self._words = [row.values.to_numpy() for row in items["words"]]
         self._weights = [dict(zip(*pair)) for pair in zip(items["shingle"].to_pylist(), items["weight"].to_pylist())]
-        windows = defaultdict(list)
+        windows, short = defaultdict(list), defaultdict(lambda: defaultdict(list))
         for item, words in enumerate(self._words):
+            if len(words) < matching.shingle_words:
+                (shingle,) = self._weights[item]
+                short[len(words)][shingle].append(item)
+                continue
             sliding = SlidingSimHash(words.view(np.uint64))
             for size in [size for size in WINDOW_WORDS if size <= len(words)][-2:]:
                 found = sliding.of_size(size)
                 windows[size].append((found, np.full(len(found), item), np.arange(len(found))))
+        self._short = {size: (np.sort(list(owners)), owners) for size, owners in short.items()}
         self._by_size = {}
         for size, entries in windows.items():
             fingerprints, owners, offsets = map(np.concatenate, zip(*entries))
@@ -171,7 +177,7 @@ class _ItemIndex:
 
     def matches(self, words: Words) -> dict[tuple[int, int], tuple[float, int]]:
         """By text and item: the best similarity that reaches the threshold, and where its window starts."""
-        candidates, best = self._alignments(words), {}
+        candidates, best = self._alignments(words), self._short_matches(words)
         shingles = window_hashes(words.hashes, self._matching.shingle_words).view(np.int64)
         for text, item, start in candidates.T.tolist():
             record = best.get((text, item), (0.0, 0))[0]
@@ -186,6 +192,18 @@ class _ItemIndex:
                 best[text, item] = similarity, first - words.offsets[text]
         return best
 
+    def _short_matches(self, words: Words) -> dict[tuple[int, int], tuple[float, int]]:
+        """Like :meth:`matches`, for the first whole copy of each item that is shorter than a shingle."""
+        best = {}
+        for size, (shingles, owners) in self._short.items():
+            windows = window_hashes(words.hashes, size).view(np.int64)
+            known = shingles.take(np.searchsorted(shingles, windows), mode="clip") == windows
+            places = np.flatnonzero(known & (words.remaining() >= size))
+            copies, firsts = np.unique([owners_of(places, words.offsets), windows[places]], axis=1, return_index=True)
+            for (text, shingle), place in zip(copies.T.tolist(), places[firsts]):
+                best.update({(text, item): (1.0, place - words.offsets[text]) for item in owners[shingle]})
+        return best
+
     def _alignments(self, words: Words) -> np.ndarray:
         """The distinct texts, items and places at which an item would start, for all windows within the radius."""
         sliding, found = SlidingSimHash(words.hashes), [np.zeros((3, 0), np.int64)]

@@ -27,6 +27,26 @@ WORD_PATTERN = r"[^\x20\x09-\x0D]+"
 # No letter or digit lies at or beyond the last of these code points.
 TABLE_SIZE = 0x34000
 
+# The starts and stops of the code points of scripts that put no spaces between words.
+_UNSPACED = np.ravel(
+    [
+        (0x0E00, 0x0F00),  # Thai, Lao
+        (0x1000, 0x10A0),  # Myanmar
+        (0x1780, 0x1800),  # Khmer
+        (0x1950, 0x1AB0),  # Tai Le, New Tai Lue, Buginese, Tai Tham
+        (0x1B00, 0x1B80),  # Balinese
+        (0x3000, 0x3130),  # Ideographic marks, kana, Bopomofo
+        (0x3190, 0x3200),  # Kanbun, more Bopomofo and kana
+        (0x3400, 0xA4D0),  # Han, Yi
+        (0xA980, 0xAA00),  # Javanese, more Myanmar
+        (0xAA60, 0xAAE0),  # More Myanmar, Tai Viet
+        (0xF900, 0xFB00),  # Han compatibility forms
+        (0xFF66, 0xFFA0),  # Half-width kana
+        (0x16FE0, 0x1B300),  # Tangut, Khitan, historic kana, Nushu
+        (0x20000, TABLE_SIZE),  # Rare Han
+    ]
+)
+
 Columns = Sequence[np.ndarray | pa.Array | list]
 
 
@@ -87,9 +107,15 @@ def folding_table(categories: str) -> np.ndarray:
 
 
 def folded_words(texts: list[bytes], table: np.ndarray) -> Words:
-    """The words that remain once a :func:`folding_table` has been applied."""
+    """The words that remain once a :func:`folding_table` has been applied; in unspaced scripts, the characters."""
     points, offsets = code_points(texts)
-    return split_words(encode_texts(table.take(points, mode="clip"), offsets))
+    points = table.take(points, mode="clip")
+    high = np.flatnonzero(points >= _UNSPACED.item(0))
+    alone = high[np.searchsorted(_UNSPACED, points[high], "right") % 2 == 1]
+    if len(alone):
+        points = np.insert(points, np.concatenate([alone, alone + 1]), 32)
+        offsets = offsets + 2 * np.searchsorted(alone, offsets)
+    return split_words(encode_texts(points, offsets))
 
 
 def text_slices(column: pa.Array, slice_bytes: int = SLICE_BYTES) -> Iterator[tuple[int, list[bytes]]]:

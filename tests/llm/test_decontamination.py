@@ -75,6 +75,32 @@ def test_items_with_a_changed_word_are_nearly_always_found(spark):
     assert found <= expected and len(found) >= 0.95 * len(expected) > 150
 
 
+@pytest.mark.parametrize("index_words", [100_000, 8])
+def test_items_shorter_than_a_shingle_are_found_whole(spark, index_words):
+    items = ["Quux", "red fox", "RED, fox!", "one two three", "who wrote this book", "a b c d e", "", "?!"]
+    texts = [
+        "quux",
+        "A red fox, a red fox and one-two-three",
+        "So: Who wrote this book? a b c d e",
+        "quuxes, fox red, one two two three, who wrote that book?! red",
+        "fox",
+        None,
+    ]
+    docs = documents(spark, enumerate(texts))
+    found = find_benchmark_items(docs, benchmark(spark, list(enumerate(items))), index_words=index_words)
+    expected = [(0, 0, 1.0, 0), (1, 1, 1.0, 1), (1, 2, 1.0, 1), (1, 3, 1.0, 7), (2, 4, 1.0, 1), (2, 5, 1.0, 5)]
+    assert_same_rows(found.drop("doc"), expected)
+
+
+def test_items_in_scripts_without_spaces_are_found_inside_a_clause(spark):
+    # These questions are made up for the test.
+    items = ["小明有12个苹果吃了三个还剩下多少个苹果", "いちばん高いビルはどこですか", "แมวมีกี่ขา", "外卖"]
+    texts = [f"请问{items[0]}呢", f"さて{items[1]}ね", f"ถาม{items[2]}ครับ", "app外卖ok", f"{items[0][:-1]}梨", "小明有外面卖"]
+    found = find_benchmark_items(documents(spark, enumerate(texts)), benchmark(spark, list(enumerate(items))))
+    expected = [(0, 0, 1.0, 2), (1, 1, 1.0, 2), (2, 2, 1.0, 3), (3, 3, 1.0, 1), (4, 0, 14 / 15, 0)]
+    assert_same_rows(found.drop("doc"), expected)
+
+
 def test_a_template_of_many_items_weighs_little(spark):
     template = prose("template", 60)
     items = benchmark(spark, [(i, f"{template} {prose(i, 6)}") for i in range(30)])
@@ -85,8 +111,8 @@ def test_a_template_of_many_items_weighs_little(spark):
 def test_odd_rows_on_both_sides(spark, any_size):
     item = prose("item", 20)
     items = benchmark(spark, [(None, item), (None, item), (2, None), (3, ""), (4, "too short")])
-    clean = [(1, "too short"), (1, "too short"), (None, None)]
-    docs = documents(spark, [*clean, (1, item), (None, item), (None, item)])
+    clean = [(1, "too long"), (1, "too long"), (None, None)]
+    docs = documents(spark, [*clean, (1, "too short"), (1, "too short"), (1, item), (None, item), (None, item)])
     kept = drop_contaminated(docs, items)
     assert kept.columns == docs.columns
     assert_same_rows(kept.select("doc_id", "text"), clean)
